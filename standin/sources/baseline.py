@@ -18,19 +18,24 @@ BASELINE = BASELINE_LINE | {"file_name": "string", "period": "date"}
 def load_baseline_files(spark: SparkSession, folder: str, out: Out = None, *, prefix: str = BASELINE_FILE_PREFIX) -> DataFrame:
     """Load headed, semicolon-separated files named like ``baseline_2017_M06.txt``.
 
-    Each file replaces its period in the table ``baseline``. Stray files and unusable lines are
-    counted in ``baseline_skipped``. Returns the stored baseline's totals per period and product.
+    Each file replaces its period in the table ``baseline``. Stray files are listed, and unusable
+    lines counted, in ``baseline_skipped``. Returns the stored totals per period and product.
     """
     workspace = Workspace.of(spark, out)
-    lines = read_csv(spark, folder, BASELINE_LINE, separator=";").withColumn("file_name", F.col("_metadata.file_name"))
+    file_name = F.col("_metadata.file_name")
+    lines = read_csv(spark, folder, BASELINE_LINE, separator=";", names_like="*_M[0-9][0-9].txt")
     is_malformed = (F.col("status") == USABLE) & F.col(MALFORMED).isNotNull()
-    status = F.when(is_malformed, "bad_shape").otherwise(F.col("status"))
-    checked = materialize(check_baseline(lines, prefix).withColumn("status", status), "baseline-lines")
+    checked = check_baseline(lines.withColumn("file_name", file_name), prefix).where(F.col("period").isNotNull())
+    checked = checked.withColumn("status", F.when(is_malformed, "bad_shape").otherwise(F.col("status")))
+    checked = materialize(checked, "baseline-lines")
+
+    listing = spark.read.format("binaryFile").load(folder).select(file_name, F.lit("bad_file_name").alias("status"))
+    strays = listing.where(file_period(F.col("file_name"), prefix).isNull())
+    bad_lines = checked.where(F.col("status") != USABLE).groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
+    workspace.publish("baseline_skipped", bad_lines.unionByName(strays, allowMissingColumns=True))
 
-    skipped = checked.where(F.col("status") != USABLE).groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
-    workspace.publish("baseline_skipped", skipped)
     table = workspace.table("baseline", BASELINE, BY_PERIOD)
-    delivered = checked.select("period").dropna().distinct().collect()
+    delivered = checked.select("period").distinct().collect()
     table.replace(checked.where(F.col("status") == USABLE), covering=delivered)
     return table.read().groupBy("period", "product_id").agg(
         F.sum("units").alias("units"),

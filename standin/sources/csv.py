@@ -28,11 +28,13 @@ def read_options(free_text: bool, header: bool = True, separator: str = ",") ->
     return write_options(header, separator) | {"multiLine": free_text, "nullValue": _UNUSED_NULL_MARKER}
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, header: bool = True, separator: str = ",") -> DataFrame:
-    """Read a file or folder, naming columns by position.
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, header: bool = True, separator: str = ",", names_like: str = "*"
+) -> DataFrame:
+    """Read a file, or a folder's files that match the glob ``names_like``, naming columns by position.
 
     A line that does not fit the schema keeps its text in ``malformed_line``.
     """
     options = read_options("string" in schema.values(), header, separator)
     reader = spark.read.schema(ddl({**schema, MALFORMED: "string"}))
-    return reader.options(columnNameOfCorruptRecord=MALFORMED, **options).csv(path)
+    return reader.options(columnNameOfCorruptRecord=MALFORMED, pathGlobFilter=names_like, **options).csv(path)
