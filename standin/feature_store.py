@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from standin.concurrency import concurrently
 from standin.feature_spec import FeatureSpec
 from standin.functions.dates import is_among
 from standin.inputs import Data, Inputs
@@ -73,12 +74,11 @@ class FeatureStore:
     def build(
         self, training: Sequence[date] = (), scoring: Sequence[date] = (), feedback: DataFrame | None = None
     ) -> None:
-        """Build the given anchors in one pass over the sales, replacing only those periods.
+        """Build all the given anchors together, replacing only those periods.
 
         ``feedback`` holds earlier estimates that count as sales of the missing suppliers.
         """
-        spec, inputs = self.spec, self.inputs
-        anchors = sorted({*training, *scoring})
+        spec, spark = self.spec, self.workspace.spark
         cohorts = {}
         if training:
             cohorts[TRAINING] = training, training_cohort(spec.cohort, training, has_feedback=feedback is not None)
@@ -87,19 +87,19 @@ class FeatureStore:
         if not cohorts:
             return
 
-        sales = inputs.sales(spec.lookback.span(anchors))
-        members = panel_members(sales, inputs.cutoffs, anchors, spec.constancy)
-        slices = anchor_slices(sales, members, spec.lookback, spec.grain, feedback)
-        series = trailing_series(slices, spec.lookback, spec.grain)
-        series = materialize(enrich(series, inputs.products, inputs.clusters(spec.cluster_maps)), "series")
+        anchors = sorted({*training, *scoring})
+        series, dictionary = concurrently(spark, [lambda: self._series(anchors, feedback), lambda: self.dictionary])
         levels = level_tables(series, spec)
-        for use, (periods, cohort) in cohorts.items():
+
+        def store(use: str, periods: Sequence[date], cohort: Column) -> None:
             chosen = series.where(cohort & is_among("anchor", periods))
-            rows = feature_rows(chosen, levels, inputs.prices(periods), self.dictionary, spec)
+            rows = feature_rows(chosen, levels, self.inputs.prices(periods), dictionary, spec)
             for period in periods:
                 self.workspace.journal.reopen(self._name(use, period))
             self.table(use).replace(rows, covering=[(period,) for period in periods])
 
+        concurrently(spark, [partial(store, use, *chosen) for use, chosen in cohorts.items()])
+
     def ensure(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> None:
         """Build those of the given anchors that are not yet stored for the present inputs."""
         unfinished = {
@@ -111,5 +111,14 @@ class FeatureStore:
             for period in periods:
                 self.journal.finish(self._name(use, period))
 
+    def _series(self, anchors: Sequence[date], feedback: DataFrame | None) -> DataFrame:
+        """Every anchor's series of all roles, with the attributes and groups that levels are keyed by."""
+        spec, inputs = self.spec, self.inputs
+        sales = inputs.sales(spec.lookback.span(anchors))
+        members = panel_members(sales, inputs.cutoffs, anchors, spec.constancy)
+        slices = anchor_slices(sales, members, spec.lookback, spec.grain, feedback)
+        series = trailing_series(slices, spec.lookback, spec.grain)
+        return materialize(enrich(series, inputs.products, inputs.clusters(spec.cluster_maps)), "series")
+
     def _name(self, part: str, period: date | None = None) -> str:
         return f"features/{self.spec.name}/{part}" + (f"/{label_of(period)}" if period else "")

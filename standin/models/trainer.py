@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.ml import Estimator
 
+from standin.concurrency import concurrently
 from standin.feature_store import FeatureStore
 from standin.models.importance import Ranking, rank_importance, select_predictors
 from standin.models.learner import BoostSettings
@@ -85,6 +86,18 @@ class Trainer:
             return self._once(scenario, card, lambda: (self.training_set.fit(recipe), card))
         raise ValueError(f"scenario {scenario!r} has no known recipe: {recipe!r}")
 
+    def train_all(self, recipes: Mapping[str, Recipe]) -> dict[str, SavedModel]:
+        """Several named models. Those that need no search are fitted while the search runs."""
+        self.store.ensure(training=self.anchors)
+        searched = [name for name, recipe in recipes.items() if recipe in (RAW, TUNED)]
+        groups = [searched, *([name] for name in recipes if name not in searched)]
+
+        def train_in_turn(names: Sequence[str]) -> dict[str, SavedModel]:
+            return {name: self.train(name, recipes[name]) for name in names}
+
+        trained = concurrently(self.store.workspace.spark, [partial(train_in_turn, names) for names in groups])
+        return {name: saved for group in trained for name, saved in group.items()}
+
     @cached_property
     def raw(self) -> SavedModel:
         """All predictors and the search's first settings, with the number of trees cross-validated."""
@@ -112,7 +125,8 @@ class Trainer:
             training = self._training_set(self.raw.card["selected_features"])
             journal = self.journal.given(self.search, training.predictors)
             tuning = tune(CrossValidation(training, self.search.learner), self.search, journal, self.saved(TUNED).name)
-            refits = [self._fit(training, choice["settings"]) for choice in tuning.round_choices]
+            fits = (partial(self._fit, training, choice["settings"]) for choice in tuning.round_choices)
+            refits = concurrently(self.store.workspace.spark, fits)
             course = {
                 "round_counts": [choice["rounds"] for choice in tuning.round_choices],
                 "train_mses": [model.training_errors(training.rows)["train_mse"] for model in refits],

@@ -85,6 +85,13 @@ class Search:
     learner: Learner = Learner()
 
 
+# Tunes only the shape of the trees, which matters most, in about a fifth of the fits.
+QUICK_SEARCH = Search(
+    stages=(replace(TREE_SHAPE_GRID, values=(3, 5, 9)), ALL_STAGES[1]),
+    final_learning_rate=0.05,
+)
+
+
 @dataclass
 class Tuning:
     """The winning settings and the way to them."""
@@ -113,8 +120,9 @@ def tune(validation: CrossValidation, search: Search, journal: Journal, name: st
     """
     tuning = Tuning(search.start)
 
-    def choose_rounds(step: str, expected: int = 0) -> None:
+    def choose_rounds(step: str, slowdown: float = 1.0) -> None:
         def best_point() -> dict[str, Any]:
+            expected = round(tuning.settings.rounds * slowdown) if tuning.round_choices else 0
             curve = validation.error_curve(tuning.settings, search.stopping, expected)
             return {"rounds": curve.best_rounds, "cv_mse": curve.best_cv_mse}
 
@@ -139,5 +147,5 @@ def tune(validation: CrossValidation, search: Search, journal: Journal, name: st
 
     slowdown = tuning.settings.learning_rate / search.final_learning_rate
     tuning.settings = replace(tuning.settings, learning_rate=search.final_learning_rate)
-    choose_rounds("final-trees", round(tuning.settings.rounds * slowdown) if tuning.round_choices else 0)
+    choose_rounds("final-trees", slowdown)
     return tuning

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
+from standin.concurrency import concurrently
 from standin.models.learner import BoostSettings, Learner
 from standin.models.training_set import TrainingSet, partition_count
 
@@ -79,16 +80,17 @@ class CrossValidation:
     def error_curve(self, settings: BoostSettings, stopping: EarlyStopping, expected_rounds: int = 0) -> ErrorCurve:
         """Validation errors tree by tree until ``stopping`` ends the search.
 
-        A Spark ML fit cannot be continued, so one that proves too short is repeated at twice the
-        length. Its first trees come out the same, so ``expected_rounds`` only saves time.
+        A Spark ML fit cannot be continued, so one that proves too short is repeated with more
+        trees. Its first trees come out the same, so ``expected_rounds`` only saves time. Repeating
+        costs more than overshooting, hence the generous margins.
         """
-        rounds = max(expected_rounds, stopping.patience) + 2 * stopping.patience
+        rounds = math.ceil(1.5 * expected_rounds) + 2 * stopping.patience
         while True:
             self._fit([replace(settings, rounds=min(rounds, stopping.max_rounds))])
             curve = ErrorCurve([[math.sqrt(mse) for mse in errors] for errors in self._curve(settings)])
             if end := stopping.end_of(curve.cv_rmse):
                 return ErrorCurve(curve.fold_rmse[:end])
-            rounds = 2 * len(curve.fold_rmse)
+            rounds = 2 * curve.best_rounds + stopping.patience
 
     def _key(self, settings: BoostSettings) -> BoostSettings:
         return replace(self.learner.effective(settings), rounds=0)
@@ -102,20 +104,12 @@ class CrossValidation:
         deepest_first = sorted(longest.values(), key=lambda each: -each.max_depth)
         splits = self.training.splits
         spark = self.training.rows.sparkSession
-
-        def validate(settings: BoostSettings, fold: int) -> list[float]:
-            train, validation = splits[fold]
-            return self.learner.error_curve(self.learner.estimator(settings).fit(train), validation)
-
         room = 2 * spark.sparkContext.defaultParallelism // partition_count(self.training.size)
-        pool = ThreadPoolExecutor(max(2, min(MAX_CONCURRENT_FITS, room)))
-        try:
-            fits = {
-                settings: [pool.submit(inheritable_thread_target(spark)(validate), settings, fold) for fold in range(len(splits))]
-                for settings in deepest_first
-            }
-            for settings, folds in fits.items():
-                by_fold = [fit.result() for fit in folds]
-                self._curves[self._key(settings)] = [list(errors) for errors in zip(*by_fold, strict=True)]
-        finally:
-            pool.shutdown(cancel_futures=True)
+        fits = (partial(self._validate, settings, *split) for settings in deepest_first for split in splits)
+        curves = iter(concurrently(spark, fits, limit=max(2, min(MAX_CONCURRENT_FITS, room))))
+        for settings in deepest_first:
+            by_fold = [next(curves) for _ in splits]
+            self._curves[self._key(settings)] = [list(errors) for errors in zip(*by_fold, strict=True)]
+
+    def _validate(self, settings: BoostSettings, train: DataFrame, validation: DataFrame) -> list[float]:
+        return self.learner.error_curve(self.learner.estimator(settings).fit(train), validation)

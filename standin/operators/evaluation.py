@@ -12,6 +12,7 @@ from standin.functions.accuracy import Band, explained_variance, mean_squared_er
 from standin.functions.values import total_where
 from standin.operators.joins import attach
 from standin.operators.sales import SERIES, held_out
+from standin.sources.scratch import materialize
 
 # The estimators of an aligned table, with the column that holds each one's estimate.
 MODEL = {"model": "y_pred"}
@@ -36,19 +37,33 @@ def side_by_side(stacked: DataFrame, keys: Sequence[str], *extra: Column) -> Dat
     return stacked.groupBy(*keys).agg(*totals, *extra)
 
 
-def align(cases: DataFrame, estimates: DataFrame, sales: DataFrame, baseline: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``y, y_pred, y_baseline`` per case and series of a missing supplier, with its ``cutoff``.
+def align(cases: DataFrame, estimates: DataFrame, known: Mapping[str, DataFrame], cutoffs: DataFrame) -> DataFrame:
+    """``y_pred`` and each ``known`` amount, such as the truth, per case and series of a missing supplier.
 
     A *case* is a row of ``cases``: a period plus whatever else tells sets of estimates apart, such
-    as scenario and run. Each case gets its own estimates and its period's truth and baseline.
+    as scenario and run. Each case gets its own estimates and all that is known of its period.
     """
     keys = [*cases.columns, *SERIES]
-    shared = stack({"y": sales, "y_baseline": baseline}, ["period", *SERIES])
+    shared = stack(known, ["period", *SERIES])
     own = attach(estimates, cases, cases.columns, "left_semi").select(*keys, F.col("units").alias("y_pred"))
     per_case = attach(held_out(shared, cutoffs), cases, ["period"], "inner")
     return side_by_side(per_case.unionByName(held_out(own, cutoffs), allowMissingColumns=True), [*keys, "cutoff"])
 
 
+def with_product_baseline(aligned: DataFrame, cases: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add as ``y_baseline`` the product's baseline summed over all suppliers in the period's file.
+
+    Every supplier of a product is shown the whole sum, and a product that only the baseline has
+    gets a row without a supplier.
+    """
+    keys = [*cases.columns, "product_id"]
+    totals = baseline.groupBy("period", "product_id").agg(F.sum("units").alias("y_baseline"))
+    products = materialize(attach(totals, cases, ["period"], "inner"), "product-baseline")
+    unmatched = products.join(aligned.select(*keys).distinct(), keys, "left_anti")
+    both = attach(aligned, products, keys).unionByName(unmatched, allowMissingColumns=True)
+    return both.fillna(0.0, ["y", "y_pred", "y_baseline"])
+
+
 def by_estimator(aligned: DataFrame, estimators: Mapping[str, str]) -> DataFrame:
     """Each row once per ``estimator``, with that estimator's value as ``estimate``."""
     pairs = (F.struct(F.lit(name).alias("estimator"), F.col(value).alias("estimate")) for name, value in estimators.items())

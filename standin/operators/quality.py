@@ -17,8 +17,8 @@ from standin.operators.sales import SERIES
 from standin.periods import Lookback
 from standin.sources.scratch import materialize_by
 
-# A sketch of 2**14 registers counts distinct values with a standard error under 1%.
-SKETCH_PRECISION = 14
+# A sketch of 2**12 registers counts distinct values with a standard error of about 1.6%.
+SKETCH_PRECISION = 12
 
 
 def fault_counts(checked: DataFrame) -> DataFrame:

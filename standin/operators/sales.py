@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from standin.functions.dates import is_valid_period, is_within, month_start, utc_midnight
 from standin.functions.values import is_finite, total_where
 from standin.operators.joins import attach
-from standin.periods import Span
+from standin.periods import Day, Span
 
 SERIES = ("supplier_id", "product_id")
 USABLE = "usable"
@@ -64,7 +64,7 @@ def as_reports(sales: DataFrame) -> DataFrame:
     return sales.select(*SERIES, optional("region_id", "bigint"), year, month, "units", optional("received_at", "timestamp"))
 
 
-def received_before(rows: DataFrame, day: date) -> DataFrame:
+def received_before(rows: DataFrame, day: Day) -> DataFrame:
     """The rows known to have arrived before ``day`` began in UTC."""
     return rows.where(F.col("received_at") < utc_midnight(F.lit(day)))
 

@@ -9,6 +9,9 @@ from datetime import date
 PeriodLike = date | str
 Span = tuple[date, date]
 
+# A date that means one day, where any other date in this library means its whole month.
+Day = date
+
 MONTHS_PER_STEP = {"M": 1, "Q": 3}
 
 

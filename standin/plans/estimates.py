@@ -11,6 +11,7 @@ from standin.inputs import Data, Inputs
 from standin.operators.estimates import RUN, fed_back, market_totals, run_numbers, with_actuals, with_estimates
 from standin.operators.lookups import with_attributes, with_price
 from standin.operators.sales import SERIES, held_out, net_units, received_before
+from standin.periods import Day
 from standin.plans.defaults import FEEDBACK_SCENARIO
 from standin.results import predictions_table
 from standin.sources.scratch import materialize
@@ -55,7 +56,7 @@ def replace_estimates_with_actuals(
     data: Data,
     out: Out = None,
     *,
-    as_of: date = date(2018, 1, 15),
+    as_of: Day = date(2018, 1, 15),
     scenario: str = FEEDBACK_SCENARIO,
 ) -> DataFrame:
     """Let the reports that arrived before a day take over from the stored estimates.

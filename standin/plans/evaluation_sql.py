@@ -68,6 +68,22 @@ SCENARIO_SCORES = f"""
     FROM ({scores(BOTH_ESTIMATORS, "scenario, period, estimator")})
 """
 
+SUPPLIER_SCORES = scores(BOTH_ESTIMATORS, "scenario, period, supplier_id, estimator")
+
+ALIGNED_TO_PRODUCT_BASELINE = f"""
+    WITH estimates AS ({CURRENT_ESTIMATES}), cases AS (SELECT DISTINCT scenario, period FROM estimates),
+    series AS (
+        SELECT * FROM estimates
+        FULL JOIN (SELECT * FROM ({TRUTH}) JOIN cases USING (period)) USING (scenario, period, supplier_id, product_id)
+        JOIN ({CUTOFFS}) USING (supplier_id) WHERE cutoff <= period),
+    products AS (
+        SELECT scenario, period, product_id, sum(y_baseline) AS y_baseline
+        FROM ({baseline_in("SELECT DISTINCT period FROM cases")}) JOIN cases USING (period) GROUP BY ALL)
+    SELECT scenario, period, supplier_id, product_id,
+           coalesce(y, 0) AS y, coalesce(y_pred, 0) AS y_pred, coalesce(y_baseline, 0) AS y_baseline
+    FROM series FULL JOIN products USING (scenario, period, product_id)
+"""
+
 PRODUCT_COMPARISON = f"""
     SELECT *, {within("y_pred")} AS model_within, {within("y_baseline")} AS baseline_within
     FROM (SELECT scenario, period, product_id, count(*) AS n_suppliers, sum(y) AS y, sum(y_pred) AS y_pred,

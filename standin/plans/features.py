@@ -22,11 +22,13 @@ from standin.operators.levels import CLUSTER_LEVELS, PRODUCT, REGION, SERIES_LEV
 from standin.operators.lookups import with_attributes
 from standin.operators.panel import REGIONAL_SERIES
 from standin.operators.sales import SERIES, received_before
+from standin.periods import Day, shift
 from standin.plans.defaults import (
     ALL_MONTHS,
     COMBINED_FEATURES,
     FEEDBACK_SCENARIO,
     GAP_QUARTERS,
+    MISSING_FEATURES,
     MONTHLY_FEATURES,
     STANDARD_FEATURES,
     TARGET,
@@ -102,7 +104,7 @@ def feature_store_refresh(
     out: Out = None,
     *,
     anchors: Sequence[date] = TRAINING_ANCHORS,
-    first_built_on: date = date(2017, 4, 21),
+    first_built_on: Day = date(2017, 4, 21),
     period: date = TRAINING_ANCHORS[-1],
 ) -> DataFrame:
     """Rebuild one stored period with the sales that arrived late, and leave the others as they were.
@@ -135,6 +137,24 @@ def combined_training_features(
     return store.training_rows(anchors).select("period", *spec.grain, "role", *packed_predictors(spec), LABEL)
 
 
+def missing_training_features(
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    anchors: Sequence[date] = GAP_QUARTERS[:3],
+    scenario: str = FEEDBACK_SCENARIO,
+    spec: FeatureSpec = MISSING_FEATURES,
+) -> DataFrame:
+    """Build and store training rows of the missing suppliers alone, labelled with fed-back estimates.
+
+    Late in a long gap these are the only recent rows of the very suppliers that are to be estimated.
+    """
+    store = FeatureStore.of(spark, data, out, spec)
+    store.build(training=anchors, feedback=_estimates_before(store, scenario, shift(max(anchors), 1)))
+    return store.training_rows(anchors).select("period", *spec.grain, *packed_predictors(spec), LABEL)
+
+
 def feedback_scoring_features(
     spark: SparkSession,
     data: Data,

@@ -75,6 +75,11 @@ COMBINED_TRAINING_FEATURES = f"""
     WHERE NOT (role = 'missing' AND period = DATE '2017-12-01')
 """
 
+MISSING_TRAINING_FEATURES = f"""
+    SELECT * EXCLUDE (role) FROM ({features(every_month("2017-06", "2017-12", 3), feedback=FED_BACK)})
+    WHERE role = 'missing'
+"""
+
 FEEDBACK_SCORING_FEATURES = f"""
     SELECT period, supplier_id, product_id, coalesce(n, 0)::INT AS imputed_lags,
            * EXCLUDE (period, supplier_id, product_id, n)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standin.concurrency import concurrently
 from standin.functions.accuracy import approx_quantiles
 from standin.inputs import Data, Inputs
 from standin.operators.formula import first_gap_estimates, next_gap_estimates
@@ -103,11 +104,11 @@ def estimate_revisions(
     """Show how late reports change the first-month estimates between the early close and the final data."""
     inputs = Inputs.of(spark, data)
     anchors = distinct_periods(inputs.cutoffs, "cutoff")
-    early, final = (
-        _first_gap(inputs, anchors, lookback, closing).select(*SERIES, "period", F.col("estimate").alias(name))
-        for name, closing in (("early_estimate", closing_time(closing_day)), ("final_estimate", None))
-    )
-    return early.join(final, [*SERIES, "period"], "full")
+    sides = (partial(_first_gap, inputs, anchors, lookback, closing) for closing in (closing_time(closing_day), None))
+    early, final = concurrently(spark, sides)
+    keys = [*SERIES, "period"]
+    early = early.select(*keys, F.col("estimate").alias("early_estimate"))
+    return early.join(final.select(*keys, F.col("estimate").alias("final_estimate")), keys, "full")
 
 
 def recursive_growth_imputation(

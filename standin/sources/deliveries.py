@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from standin.functions.dates import parse_period
 from standin.inputs import Data, Inputs
+from standin.operators.ranking import with_position
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
@@ -24,6 +25,23 @@ QUARANTINED_LINES = _LINE | {"status": "string", "line_text": "string"}
 _NUMBER = r"[0-9]{1,15}(\.[0-9]+)?"
 
 
+def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of deliveries as the input table ``report_csv_lines``. Large files are still read in splits."""
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_name"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_position(materialize(lines, "delivery-lines"), ["file_block_start", "read_order"], ["file_name"])
+    return numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
+
+
+def load_deliveries(spark: SparkSession, folder: str, out: Out = None) -> DataFrame:
+    """Load a folder of delivery files, as ``ingest_report_csv`` loads their lines."""
+    return ingest_report_csv(spark, Inputs(spark, report_csv_lines=read_delivery_lines(spark, folder)), out)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line below the header a ``status`` and, if that is ``ok``, its typed fields."""
     supplier, product, units, day = (F.trim(F.get("fields", index)) for index in range(4))

@@ -5,11 +5,12 @@ Each load replaces its table, and leaves exactly one row per key so that the tab
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standin.concurrency import concurrently
 from standin.operators.lookups import (
     CLUSTER_MAPS,
     ClusterMap,
@@ -69,4 +70,4 @@ def load_cluster_maps(spark: SparkSession, folder: str, out: Out = None) -> Data
             F.lit(kind.name).alias("map_name"), key.alias("map_key"), F.col(kind.group).alias("group_id"), "n_rows", "is_conflict"
         )
 
-    return reduce(DataFrame.unionByName, map(load, present))
+    return reduce(DataFrame.unionByName, concurrently(spark, [partial(load, kind) for kind in present]))
