@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -85,6 +86,19 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
             assert left.equals(right.cast(left.type)), f"values differ in {name}"
 
 
+def assert_matches_sql(job: Callable, sql: str, situations: Mapping[str, tuple[SparkSession, str]]) -> None:
+    def check(name: str) -> None:
+        session, folder = situations[name]
+        try:
+            assert_same(job(session, folder), expected(folder, sql))
+        except Exception as error:
+            error.add_note(f"on {name}")
+            raise
+
+    with ThreadPoolExecutor(len(situations)) as pool:
+        list(pool.map(check, situations))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
