@@ -54,8 +54,8 @@ class Learner:
             featureSubsetStrategy=str(float(settings.column_sample)),
             maxBins=self.max_bins,
             seed=settings.seed,
-            # Every task carries the trees grown since the last checkpoint, so keep them few.
-            checkpointInterval=4,
+            # Every task carries the trees grown since the last checkpoint, and deep ones are heavy.
+            checkpointInterval=4 if settings.max_depth > 5 else 10,
         )
 
     def error_curve(self, model: Model, vectors: DataFrame) -> list[float]:

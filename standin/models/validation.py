@@ -14,7 +14,7 @@ from standin.concurrency import concurrently
 from standin.models.learner import BoostSettings, Learner
 from standin.models.training_set import TrainingSet, partition_count
 
-MAX_CONCURRENT_FITS = 16
+MAX_CONCURRENT_FITS = 12
 
 
 @dataclass(frozen=True)
@@ -112,4 +112,7 @@ class CrossValidation:
             self._curves[self._key(settings)] = [list(errors) for errors in zip(*by_fold, strict=True)]
 
     def _validate(self, settings: BoostSettings, train: DataFrame, validation: DataFrame) -> list[float]:
+        # A fit submits thousands of small stages. Naming them saves Spark a stack walk for each.
+        for form in ("short", "long"):
+            train.sparkSession.sparkContext.setLocalProperty(f"callSite.{form}", "cross-validation")
         return self.learner.error_curve(self.learner.estimator(settings).fit(train), validation)
