@@ -116,7 +116,7 @@ class FeatureStore:
         spec, inputs = self.spec, self.inputs
         sales = inputs.sales(spec.lookback.span(anchors))
         members = panel_members(sales, inputs.cutoffs, anchors, spec.constancy)
-        slices = anchor_slices(sales, members, spec.lookback, spec.grain, feedback)
+        slices = anchor_slices(sales, members, anchors, spec.lookback, spec.grain, feedback)
         series = trailing_series(slices, spec.lookback, spec.grain)
         return materialize(enrich(series, inputs.products, inputs.clusters(spec.cluster_maps)), "series")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -37,11 +38,9 @@ def period_label(period: Column | str) -> Column:
 
 def file_period(file_name: Column, prefix: str) -> Column:
     """The period of a file named exactly like ``<prefix>2017_M06.txt``; otherwise null."""
-    rest = F.when(file_name.startswith(prefix), F.substr(file_name, F.lit(len(prefix) + 1)))
-    year, month = (
-        F.regexp_extract(rest, r"\A([0-9]{4})_M([0-9]{2})\.txt\z", group).try_cast("int") for group in (1, 2)
-    )
-    return month_start(year, month)
+    is_named_so = file_name.rlike(rf"\A{re.escape(prefix)}(?!0000)[0-9]{{4}}_M(0[1-9]|1[0-2])\.txt\z")
+    year, month = F.substring(file_name, -len("2017_M06.txt"), 4), F.substring(file_name, -len("06.txt"), 2)
+    return F.when(is_named_so, F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1)))
 
 
 def period_array(periods: Iterable[date]) -> Column:
@@ -70,3 +69,11 @@ def periods_after(column: str, offsets: Iterable[int]) -> Column:
 def utc_midnight(day: Column) -> Column:
     """The instant at which a day starts in UTC, whatever the session's time zone."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
+
+
+def first_open_period(time: Column, closing_day: int) -> Column:
+    """The earliest period still open at ``time``, if each closes as that day of the next month starts in UTC."""
+    if not 1 <= closing_day <= 28:
+        raise ValueError(f"the closing day must be one that every month has, not {closing_day}")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+    return F.trunc(F.date_sub(day, closing_day - 1), "month")

@@ -120,4 +120,7 @@ def packed_predictors(spec: FeatureSpec) -> list[Column | str]:
 def _imputed_lags(spec: FeatureSpec) -> Column:
     """How many of a series' lags are estimates: only those can be above 0 from the cut-off on."""
     steps = zip(spec.history.lags, spec.history.offsets[1:], strict=True)
-    return F.expr(" + ".join(f"IF({lag} > 0 AND add_months(anchor, -{months}) >= cutoff, 1, 0)" for lag, months in steps))
+    flags = ", ".join(f"{lag} > 0 AND add_months(anchor, -{months}) >= cutoff" for lag, months in steps)
+    # The lambda also keeps the wide projection out of whole-stage code generation, where it would
+    # become a single method too large for the JVM to compile.
+    return F.expr(f"size(filter(array({flags}), is_estimate -> is_estimate))")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from standin.functions.dates import months_apart
+from standin.functions.dates import first_open_period, months_apart, period_array
 from standin.operators.joins import attach
-from standin.operators.roster import member_role
+from standin.operators.roster import member_role, membership_spells
 from standin.operators.sales import SERIES, is_hidden, net_units
-from standin.periods import Lookback
+from standin.periods import Lookback, as_periods
 
 # Real ids are above 0, so neither of these can be mistaken for one.
 POOL_ID = -1
@@ -20,8 +21,10 @@ NO_REGION = 0
 REGIONAL_SERIES = ("supplier_id", "region_id", "product_id")
 
 
-def member_sales(sales: DataFrame, members: DataFrame, feedback: DataFrame | None = None) -> DataFrame:
-    """Observed sales, once per anchor at which their supplier is a member, with the pool relabelled.
+def member_sales(
+    sales: DataFrame, members: DataFrame, anchors: Sequence[date], feedback: DataFrame | None = None
+) -> DataFrame:
+    """The members' observed sales, once per spell of membership, with the pool relabelled.
 
     Held-out rows in ``sales`` are dropped here: members carry their cut-off, so the largest table
     needs only this one join. ``feedback`` holds estimates that stand in for those rows.
@@ -30,7 +33,7 @@ def member_sales(sales: DataFrame, members: DataFrame, feedback: DataFrame | Non
     if feedback is not None:
         rows = rows.unionByName(feedback.withColumn("is_imputed", F.lit(True)), allowMissingColumns=True)
     return (
-        attach(rows, members, ["supplier_id"], "inner")
+        attach(rows, membership_spells(members, anchors), ["supplier_id"], "inner")
         .where(F.col("is_imputed") | ~is_hidden())
         .withColumn("supplier_id", F.when(F.col("cutoff").isNull(), POOL_ID).otherwise(F.col("supplier_id")))
     )
@@ -39,23 +42,36 @@ def member_sales(sales: DataFrame, members: DataFrame, feedback: DataFrame | Non
 def anchor_slices(
     sales: DataFrame,
     members: DataFrame,
+    anchors: Sequence[date],
     lookback: Lookback,
     grain: Sequence[str] = SERIES,
     feedback: DataFrame | None = None,
-    closing: Column | None = None,
+    closing_day: int | None = None,
 ) -> DataFrame:
     """Each anchor's panel over all months of its lookback: one row per monthly sum above 0.
 
     Returns net off within ``grain``, across pooled suppliers too, before a sum is tested. With
-    ``closing``, only rows that had arrived by then count.
+    ``closing_day``, an anchor counts only the rows that had arrived when it was closed.
+
+    A sales row counts for a range of anchors. Rows with the same range are summed first, and only
+    those sums are repeated per anchor, after the last shuffle. So overlapping anchors cost about
+    as much shuffling as a single one that spans them all.
     """
-    in_slice = F.col("period").between(F.add_months("anchor", -lookback.months), F.col("anchor"))
-    rows = member_sales(sales, members, feedback).where(in_slice)
-    if closing is not None:
-        rows = rows.where(F.col("received_at") < closing)
+    anchors = as_periods(anchors)
+    rows = member_sales(sales, members, anchors, feedback)
+    earliest = F.greatest("first_anchor", "period")
+    if closing_day is not None:
+        rows = rows.where(F.col("received_at").isNotNull())
+        earliest = F.greatest(earliest, first_open_period(F.col("received_at"), closing_day))
+    latest = F.least("last_anchor", F.add_months("period", lookback.months))
+    rows = rows.withColumns({"first_anchor": earliest, "last_anchor": latest}).where("first_anchor <= last_anchor")
     if "region_id" in grain:
         rows = rows.fillna({"region_id": NO_REGION})
-    return net_units(rows, ["anchor", *grain, "cutoff"]).where(F.col("units") > 0).withColumn("role", member_role())
+
+    # The calendar bounds the sums of one series, so partitioning them by series cannot be skewed.
+    sums = net_units(rows, [*grain, "cutoff", "first_anchor", "last_anchor"]).repartition(*grain)
+    repeated = sums.withColumn("anchor", F.explode(period_array(anchors))).where("anchor >= first_anchor AND anchor <= last_anchor")
+    return net_units(repeated, ["anchor", *grain, "cutoff"]).where(F.col("units") > 0).withColumn("role", member_role())
 
 
 def trailing_series(slices: DataFrame, lookback: Lookback, grain: Sequence[str] = SERIES) -> DataFrame:

@@ -15,7 +15,7 @@ from standin.operators.levels import PRODUCT, REGION, aggregate_levels
 from standin.operators.roster import with_anchors
 from standin.operators.sales import SERIES
 from standin.periods import Lookback
-from standin.sources.scratch import materialize_by
+from standin.sources.scratch import materialize, materialize_by
 
 # A sketch of 2**12 registers counts distinct values with a standard error of about 1.6%.
 SKETCH_PRECISION = 12
@@ -59,7 +59,7 @@ def lookup_audit(sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFram
 def pool_coverage(sold: DataFrame, members: DataFrame) -> DataFrame:
     """Per anchor and category, how much of what was ``sold`` in the anchor month came from the pool."""
     by_supplier = sold.groupBy(F.col("period").alias("anchor"), "category", "supplier_id").agg(F.sum("units").alias("units"))
-    pool = members.where(F.col("cutoff").isNull()).select("anchor", "supplier_id", F.lit(True).alias("in_pool"))
+    pool = materialize(members.where("cutoff IS NULL").selectExpr("anchor", "supplier_id", "true AS in_pool"), "pool")
     coverage = attach(by_supplier, pool, ["anchor", "supplier_id"]).groupBy("anchor", "category").agg(
         F.sum("units").alias("all_units"),
         F.count("*").alias("n_suppliers"),

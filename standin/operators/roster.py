@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from standin.functions.dates import is_among, months_apart, period_array, periods_after, utc_midnight
+from standin.functions.dates import first_open_period, is_among, months_apart, period_array, periods_after
 from standin.functions.values import total_where
 from standin.operators.sales import is_hidden, observed
 from standin.periods import Lookback
@@ -35,11 +35,6 @@ def member_role() -> Column:
     return F.when(F.col("cutoff").isNull(), POOL).when(is_hidden("anchor"), MISSING).otherwise(KEPT)
 
 
-def closing_time(day: int) -> Column:
-    """When an ``anchor`` is closed: as the given day of the following month begins in UTC."""
-    return utc_midnight(F.date_add(F.add_months("anchor", 1), day - 1))
-
-
 def monthly_activity(sales: DataFrame, cutoffs: DataFrame, *measures: Column) -> DataFrame:
     """One row per supplier and observed month, with ``sold_units`` and any further ``measures``."""
     sold_units = total_where(F.col("units") > 0, "units").alias("sold_units")
@@ -52,15 +47,16 @@ def with_anchors(rows: DataFrame, anchors: Sequence[date], offsets: Sequence[int
 
 
 def anchor_activity(
-    activity: DataFrame, anchors: Sequence[date], lookback: Lookback, closing: Column | None = None
+    activity: DataFrame, anchors: Sequence[date], lookback: Lookback, closing_day: int | None = None
 ) -> DataFrame:
     """One row per anchor and supplier that is active in any period on the anchor's stride.
 
-    With ``closing``, a month counts only if its first sale, at ``received_at``, had arrived by then.
+    With ``closing_day``, a month counts only if its first sale, at ``received_at``, had arrived when
+    the anchor was closed.
     """
     active = with_anchors(activity.where(F.col("sold_units") > 0), anchors, lookback.offsets)
-    if closing is not None:
-        active = active.where(F.col("received_at") < closing)
+    if closing_day is not None:
+        active = active.where(first_open_period(F.col("received_at"), closing_day) <= F.col("anchor"))
     return active.groupBy("anchor", "supplier_id").agg(
         F.max("cutoff").alias("cutoff"),
         F.count("*").cast("int").alias("active_periods"),
@@ -70,14 +66,28 @@ def anchor_activity(
 
 
 def panel_members(
-    sales: DataFrame, cutoffs: DataFrame, anchors: Sequence[date], lookback: Lookback, closing: Column | None = None
+    sales: DataFrame, cutoffs: DataFrame, anchors: Sequence[date], lookback: Lookback, closing_day: int | None = None
 ) -> DataFrame:
-    """``anchor, supplier_id, cutoff`` of every supplier that is constant or missing, stored for joins."""
-    first_arrival = [] if closing is None else [F.min("received_at").alias("received_at")]
+    """``anchor, supplier_id, cutoff`` of every supplier that is constant or missing."""
+    first_arrival = [] if closing_day is None else [F.min("received_at").alias("received_at")]
     activity = monthly_activity(sales.where(F.col("units") > 0), cutoffs, *first_arrival)
-    constant = anchor_activity(activity, anchors, lookback, closing).where("is_constant")
+    constant = anchor_activity(activity, anchors, lookback, closing_day).where("is_constant")
     missing = cutoffs.withColumn("anchor", F.explode(period_array(anchors))).where(is_hidden("anchor"))
-    return materialize(constant.select(*missing.columns).unionByName(missing), "members")
+    return constant.select(*missing.columns).unionByName(missing)
+
+
+def membership_spells(members: DataFrame, anchors: Sequence[date]) -> DataFrame:
+    """Members as unbroken runs from ``first_anchor`` to ``last_anchor``, stored for joins.
+
+    Most suppliers have one spell however many anchors there are.
+    """
+    place = F.row_number().over(Window.partitionBy("supplier_id").orderBy("anchor"))
+    spells = (
+        members.withColumn("spell", F.array_position(period_array(sorted(anchors)), F.col("anchor")) - place)
+        .groupBy("supplier_id", "cutoff", "spell")
+        .agg(F.min("anchor").alias("first_anchor"), F.max("anchor").alias("last_anchor"))
+    )
+    return materialize(spells.drop("spell"), "spells")
 
 
 def full_roster(activity: DataFrame, cutoffs: DataFrame, anchors: Sequence[date], lookback: Lookback) -> DataFrame:

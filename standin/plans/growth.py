@@ -17,7 +17,7 @@ from standin.operators.growth import pool_growth, winsorize, with_growth_estimat
 from standin.operators.levels import GROWTH_LEVELS, PRODUCT, REGION, level_key
 from standin.operators.lookups import with_attributes
 from standin.operators.panel import REGIONAL_SERIES
-from standin.operators.roster import KEPT, MISSING, closing_time, panel_members
+from standin.operators.roster import KEPT, MISSING, panel_members
 from standin.operators.sales import SERIES, distinct_periods
 from standin.periods import Lookback, label_of, period_range
 from standin.plans.defaults import ANCHORS, CLOSING_DAY, QUARTERLY
@@ -104,8 +104,8 @@ def estimate_revisions(
     """Show how late reports change the first-month estimates between the early close and the final data."""
     inputs = Inputs.of(spark, data)
     anchors = distinct_periods(inputs.cutoffs, "cutoff")
-    sides = (partial(_first_gap, inputs, anchors, lookback, closing) for closing in (closing_time(closing_day), None))
-    early, final = concurrently(spark, sides)
+    estimate = partial(_first_gap, inputs, anchors, lookback)
+    early, final = concurrently(spark, [partial(estimate, closing_day), estimate])
     keys = [*SERIES, "period"]
     early = early.select(*keys, F.col("estimate").alias("early_estimate"))
     return early.join(final.select(*keys, F.col("estimate").alias("final_estimate")), keys, "full")
@@ -145,7 +145,7 @@ def recursive_growth_imputation(
     return table.read(anchors).drop("cutoff")
 
 
-def _first_gap(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, closing: Column | None = None) -> DataFrame:
+def _first_gap(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, closing_day: int | None = None) -> DataFrame:
     sales = inputs.sales(lookback.span(anchors))
-    members = panel_members(sales, inputs.cutoffs, anchors, lookback, closing)
-    return first_gap_estimates(sales, members, lookback, closing)
+    members = panel_members(sales, inputs.cutoffs, anchors, lookback, closing_day)
+    return first_gap_estimates(sales, members, anchors, lookback, closing_day)

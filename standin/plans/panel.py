@@ -25,7 +25,7 @@ from standin.sources.scratch import materialize
 def panel_slices(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, grain: Sequence[str] = SERIES) -> DataFrame:
     """Each anchor's pooled panel, month by month."""
     sales = inputs.sales(lookback.span(anchors))
-    return anchor_slices(sales, panel_members(sales, inputs.cutoffs, anchors, lookback), lookback, grain)
+    return anchor_slices(sales, panel_members(sales, inputs.cutoffs, anchors, lookback), anchors, lookback, grain)
 
 
 def panel_series(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, grain: Sequence[str] = SERIES) -> DataFrame:
@@ -80,7 +80,7 @@ def build_panel(spark: SparkSession, data: Data, *, period: date = TARGET, lookb
     """
     inputs = Inputs.of(spark, data)
     members = panel_members(inputs.sales(lookback.span([period])), inputs.cutoffs, [period], lookback)
-    return net_units(member_sales(inputs.sales(), members))
+    return net_units(member_sales(inputs.sales(), members, [period]))
 
 
 def anchor_panel(

@@ -10,8 +10,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Feature rows with several window lengths are wider than the default limit of 100 columns.
-    "spark.sql.codegen.maxFields": "200",
+    # Feature rows are wide, and the JVM interprets any generated method longer than this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loops over periods and batches repeat the same plans, but more of them than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No report is ever too late, so running totals never expire and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

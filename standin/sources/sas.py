@@ -10,7 +10,9 @@ import io
 from collections.abc import Iterator
 from urllib.parse import unquote
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from standin.functions.dates import month_start
 from standin.functions.values import id_from_number, id_from_text
 from standin.operators.joins import attach
 from standin.operators.sales import USABLE, report_status
-from standin.sources.schemas import SALES, ddl, from_records
+from standin.sources.schemas import SALES, arrow_schema, ddl, from_records
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
@@ -48,38 +50,40 @@ def decode_extracts(files: DataFrame) -> DataFrame:
     Every file also gives one row without a ``record_no``. If the file cannot be read to its end,
     that row states the ``problem`` and there are no others.
     """
+    schema = arrow_schema(_DECODED)
 
     # Nested functions are sent to the executors whole, so those need not have this package.
-    def records_of(content: bytes) -> pd.DataFrame:
-        with pd.read_sas(io.BytesIO(content), format="sas7bdat", iterator=True) as reader:
+    def rows_of(file_name: str, count: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        columns = columns | {"file_name": pa.repeat(file_name, count)}
+        return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema=schema)
+
+    def records_of(file_name: str, content: bytes) -> pa.RecordBatch:
+        with pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="latin-1", iterator=True) as reader:
             reader.convert_dates = False
-            names = [name.lower() for name in reader.column_names]
-            if absent := sorted(REQUIRED_COLUMNS - set(names)):
+            if absent := sorted(REQUIRED_COLUMNS - {name.lower() for name in reader.column_names}):
                 raise ValueError(f"lacks the columns {', '.join(absent)}")
             table = reader.read() if reader.row_count else pd.DataFrame()
             if len(table) < reader.row_count:
                 raise ValueError(f"ends after {len(table)} of {reader.row_count} records")
-        records = {"record_no": pd.Series(range(1, len(table) + 1), index=table.index)}
-        for name, values in table.rename(columns=str.lower).items():
-            if name in EXTRACT_COLUMNS and values.dtype == object:
-                records[f"{name}_text"] = values.map(lambda text: text.decode("latin-1"), na_action="ignore")
-            elif name in EXTRACT_COLUMNS:
-                records[f"{name}_number"] = values
-        return pd.DataFrame(records)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = {"record_no": pa.array(np.arange(1, len(table) + 1))}
+        for name, values in table.items():
+            form, kind = ("number", pa.float64()) if values.dtype == float else ("text", pa.string())
+            columns[f"{name.lower()}_{form}"] = pa.array(values, kind, from_pandas=True)
+        return rows_of(file_name, len(table), columns)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_name, content in zip(batch["file_name"], batch["content"], strict=True):
+            for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
                 # A damaged file can make the decoder fail in any way, and must not stop the others.
                 try:
-                    parts = [records_of(content), pd.DataFrame({"problem": [None]})]
+                    records = records_of(file_name, content.as_py())
                 except Exception as error:
-                    parts = [pd.DataFrame({"problem": [str(error) or type(error).__name__]})]
-                for part in parts:
-                    absent = {name: None for name in _DECODED if name not in part or part[name].isna().all()}
-                    yield part.assign(**absent | {"file_name": file_name})[list(_DECODED)]
+                    yield rows_of(file_name, 1, {"problem": pa.array([str(error) or type(error).__name__])})
+                else:
+                    yield records
+                    yield rows_of(file_name, 1, {})
 
-    return files.select("file_name", "content").mapInPandas(decode, ddl(_DECODED))
+    return files.select("file_name", "content").mapInArrow(decode, ddl(_DECODED))
 
 
 def typed_records(decoded: DataFrame) -> DataFrame:

@@ -71,6 +71,10 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def arrow_schema(schema: Schema) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl(schema)))
+
+
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer can see is empty."""
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())).limit(0)
@@ -78,8 +82,7 @@ def empty(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: Schema) -> DataFrame:
     """A table of a few records that describe a run, such as a model's error curve."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(ddl(schema)))
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema))
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(schema)))
 
 
 def conform(rows: DataFrame, schema: Schema, name: str) -> DataFrame:

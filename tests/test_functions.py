@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -35,6 +35,12 @@ def test_file_period_needs_the_whole_name(spark):
     assert_maps(spark, ["string"], lambda name: dates.file_period(name, "a.b_"), cases)
 
 
+def test_a_period_closes_as_the_closing_day_starts_in_utc(large_scale_spark):
+    closing = datetime(2017, 7, 21, tzinfo=UTC)
+    cases = [(closing - timedelta(microseconds=1), date(2017, 6, 1)), (closing, date(2017, 7, 1)), (None, None)]
+    assert_maps(large_scale_spark, ["timestamp"], lambda time: dates.first_open_period(time, 21), cases)
+
+
 def test_period_label(spark):
     assert_maps(spark, ["date"], dates.period_label, [(date(2017, 6, 1), "2017M6"), (date(2016, 12, 1), "2016M12")])
 
