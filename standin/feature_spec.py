@@ -22,6 +22,17 @@ COHORT_ROLES = {"missing": (MISSING,), "not_missing": (KEPT,), "combined": (MISS
 ATTRIBUTE_PREDICTORS = {"maker_id": "bigint", "category_code": "int", "launch_month": "int", "launch_year": "int"}
 
 
+@dataclass(frozen=True)
+class Feedback:
+    """Which stored predictions count as sales of the missing suppliers: a scenario's, ``before`` a period."""
+
+    scenario: str
+    before: date
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "before", as_period(self.before))
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """A feature set. The defaults give 78 predictors per supplier and product.
@@ -38,6 +49,7 @@ class FeatureSpec:
         clipped_levels: Names of the growth levels whose extreme values are clipped.
         cohort: Whom to train on: ``not_missing`` (listed suppliers that still report),
             ``missing`` (labelled by fed-back estimates) or ``combined`` (both, and the pool).
+        feedback: The estimates that stand in for missing suppliers, in history and in labels.
         dictionary_horizon: The last month whose sales shape the category dictionary.
     """
 
@@ -50,6 +62,7 @@ class FeatureSpec:
     growth_levels: tuple[str, ...] = ("product", "category", "maker")
     clipped_levels: tuple[str, ...] = ()
     cohort: str = "not_missing"
+    feedback: Feedback | None = None
     dictionary_horizon: date = date(2017, 3, 1)
 
     def __post_init__(self) -> None:
@@ -65,6 +78,8 @@ class FeatureSpec:
         settings = dict(settings)
         if "levels" in settings:
             settings["levels"] = [Level(name, keys) for name, keys in settings["levels"].items()]
+        if settings.get("feedback"):
+            settings["feedback"] = Feedback(**settings["feedback"])
         return cls(**settings)
 
     @property
@@ -136,6 +151,8 @@ class FeatureSpec:
             yield "constant_steps must be at least 1"
         if self.cohort not in COHORT_ROLES:
             yield f"cohort must be one of {', '.join(COHORT_ROLES)}"
+        if self.cohort == "missing" and self.feedback is None:
+            yield "training on missing suppliers needs feedback, which gives them their labels"
 
     def _level_faults(self) -> Iterator[str]:
         keys_of = {level.name: frozenset(level.keys) for level in self.levels}

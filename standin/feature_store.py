@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from standin.concurrency import concurrently
 from standin.feature_spec import FeatureSpec
@@ -18,9 +19,11 @@ from standin.operators.features import feature_rows, level_tables, scoring_cohor
 from standin.operators.lookups import enrich
 from standin.operators.panel import anchor_slices, trailing_series
 from standin.operators.roster import panel_members
+from standin.operators.sales import held_out
 from standin.periods import label_of
-from standin.sources.journal import Journal
-from standin.sources.scratch import materialize
+from standin.results import predictions_as_sales
+from standin.sources.journal import Journal, content_hash
+from standin.sources.scratch import materialize, scratch_scope
 from standin.sources.tables import Table
 from standin.workspace import BY_PERIOD, Out, Workspace
 
@@ -69,36 +72,26 @@ class FeatureStore:
         """The journal of steps that depend on this feature set and on the inputs behind it."""
         tables = ["unit_reports", "supplier_cutoffs", "product_info", "product_prices"]
         tables += [kind.table for kind in self.spec.cluster_maps]
-        return self.workspace.journal.given(self.spec, self.inputs.fingerprint(*tables))
-
-    def build(
-        self, training: Sequence[date] = (), scoring: Sequence[date] = (), feedback: DataFrame | None = None
-    ) -> None:
-        """Build all the given anchors together, replacing only those periods.
-
-        ``feedback`` holds earlier estimates that count as sales of the missing suppliers.
-        """
-        spec, spark = self.spec, self.workspace.spark
+        feedback = self.spec.feedback and content_hash(self.feedback())
+        return self.workspace.journal.given(self.spec, self.inputs.fingerprint(*tables), feedback)
+
+    def feedback(self) -> DataFrame | None:
+        """The stored predictions that count as sales, if the feature set has any."""
+        if self.spec.feedback is None:
+            return None
+        stored = predictions_as_sales(self.workspace, self.spec.feedback.scenario)
+        return held_out(stored.where(F.col("period") < self.spec.feedback.before), self.inputs.cutoffs).drop("cutoff")
+
+    def build(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> None:
+        """Build all the given anchors together, replacing only those periods."""
         cohorts = {}
         if training:
-            cohorts[TRAINING] = training, training_cohort(spec.cohort, training, has_feedback=feedback is not None)
+            cohorts[TRAINING] = training, training_cohort(self.spec)
         if scoring:
             cohorts[SCORING] = scoring, scoring_cohort()
-        if not cohorts:
-            return
-
-        anchors = sorted({*training, *scoring})
-        series, dictionary = concurrently(spark, [lambda: self._series(anchors, feedback), lambda: self.dictionary])
-        levels = level_tables(series, spec)
-
-        def store(use: str, periods: Sequence[date], cohort: Column) -> None:
-            chosen = series.where(cohort & is_among("anchor", periods))
-            rows = feature_rows(chosen, levels, self.inputs.prices(periods), dictionary, spec)
-            for period in periods:
-                self.workspace.journal.reopen(self._name(use, period))
-            self.table(use).replace(rows, covering=[(period,) for period in periods])
-
-        concurrently(spark, [partial(store, use, *chosen) for use, chosen in cohorts.items()])
+        if cohorts:
+            with scratch_scope(self.workspace.spark):
+                self._build(sorted({*training, *scoring}), cohorts)
 
     def ensure(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> None:
         """Build those of the given anchors that are not yet stored for the present inputs."""
@@ -111,12 +104,26 @@ class FeatureStore:
             for period in periods:
                 self.journal.finish(self._name(use, period))
 
-    def _series(self, anchors: Sequence[date], feedback: DataFrame | None) -> DataFrame:
+    def _build(self, anchors: Sequence[date], cohorts: Mapping[str, tuple[Sequence[date], Column]]) -> None:
+        spec, spark = self.spec, self.workspace.spark
+        series, dictionary = concurrently(spark, [lambda: self._series(anchors), lambda: self.dictionary])
+        levels = level_tables(series, spec)
+
+        def store(use: str, periods: Sequence[date], cohort: Column) -> None:
+            chosen = series.where(cohort & is_among("anchor", periods))
+            rows = feature_rows(chosen, levels, self.inputs.prices(periods), dictionary, spec)
+            for period in periods:
+                self.workspace.journal.reopen(self._name(use, period))
+            self.table(use).replace(rows, covering=[(period,) for period in periods])
+
+        concurrently(spark, [partial(store, use, *chosen) for use, chosen in cohorts.items()])
+
+    def _series(self, anchors: Sequence[date]) -> DataFrame:
         """Every anchor's series of all roles, with the attributes and groups that levels are keyed by."""
         spec, inputs = self.spec, self.inputs
         sales = inputs.sales(spec.lookback.span(anchors))
         members = panel_members(sales, inputs.cutoffs, anchors, spec.constancy)
-        slices = anchor_slices(sales, members, anchors, spec.lookback, spec.grain, feedback)
+        slices = anchor_slices(sales, members, anchors, spec.lookback, spec.grain, self.feedback())
         series = trailing_series(slices, spec.lookback, spec.grain)
         return materialize(enrich(series, inputs.products, inputs.clusters(spec.cluster_maps)), "series")
 

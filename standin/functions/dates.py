@@ -43,22 +43,27 @@ def file_period(file_name: Column, prefix: str) -> Column:
     return F.when(is_named_so, F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1)))
 
 
+def period_literal(period: date) -> Column:
+    """A literal period. Unlike ``lit``, this also takes years before 1000."""
+    return F.expr(_sql(period))
+
+
 def period_array(periods: Iterable[date]) -> Column:
     """A literal array of periods."""
-    literals = ", ".join(f"DATE'{period.isoformat()}'" for period in periods)
+    literals = ", ".join(map(_sql, periods))
     return F.expr(f"CAST(array({literals}) AS array<date>)")
 
 
 def is_among(column: str, periods: Iterable[date]) -> Column:
     """Whether a date column holds one of ``periods``, in a form that prunes partitions."""
-    literals = ", ".join(f"DATE'{period.isoformat()}'" for period in periods)
+    literals = ", ".join(map(_sql, periods))
     return F.expr(f"{column} IN ({literals})" if literals else "false")
 
 
 def is_within(column: str, span: Span) -> Column:
     """Whether a date column lies in ``span``, both ends included."""
     first, last = span
-    return F.expr(f"{column} >= DATE'{first.isoformat()}' AND {column} <= DATE'{last.isoformat()}'")
+    return F.expr(f"{column} >= {_sql(first)} AND {column} <= {_sql(last)}")
 
 
 def periods_after(column: str, offsets: Iterable[int]) -> Column:
@@ -77,3 +82,7 @@ def first_open_period(time: Column, closing_day: int) -> Column:
         raise ValueError(f"the closing day must be one that every month has, not {closing_day}")
     day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
     return F.trunc(F.date_sub(day, closing_day - 1), "month")
+
+
+def _sql(day: date) -> str:
+    return f"DATE'{day.isoformat()}'"

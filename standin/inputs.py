@@ -10,13 +10,15 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.functions.dates import is_among
+from standin.functions.dates import is_among, period_literal
 from standin.operators.estimates import clean_runs, usable_baseline
+from standin.operators.joins import fits_one_task
 from standin.operators.lookups import CLUSTER_MAPS, ClusterMap, monthly_prices, prepare_products
-from standin.operators.sales import cutoff_periods, observed, usable_sales
+from standin.operators.sales import cutoff_periods, distinct_periods, observed, usable_sales
 from standin.periods import Span
 from standin.sources import csv
 from standin.sources.files import Location
+from standin.sources.journal import content_hash
 from standin.sources.schemas import INPUT_SCHEMAS, conform, ddl
 
 
@@ -63,12 +65,23 @@ class Inputs:
 
     def observed(self, span: Span | None = None) -> DataFrame:
         """Sales before their supplier's cut-off, optionally only those within ``span``."""
-        return observed(self.sales(span), self.cutoffs)
+        if fits_one_task(self.cutoffs):
+            return observed(self.sales(span), self.cutoffs).drop("cutoff")
+        # So many cut-offs can only be joined by a shuffle, which the months before the first need not share.
+        first, last = span or (date.min, date.max)
+        split = min(self.cutoff_months, default=date.max)
+        earlier = self.sales((first, min(last, split))).where(F.col("period") < period_literal(split))
+        return earlier.unionByName(observed(self.sales((max(first, split), last)), self.cutoffs).drop("cutoff"))
 
     @cached_property
     def cutoffs(self) -> DataFrame:
         return cutoff_periods(self.table("supplier_cutoffs"))
 
+    @cached_property
+    def cutoff_months(self) -> tuple[date, ...]:
+        """The months in which some supplier goes missing."""
+        return distinct_periods(self.cutoffs, "cutoff")
+
     @cached_property
     def products(self) -> DataFrame:
         return prepare_products(self.table("product_info"))
@@ -106,7 +119,7 @@ class Inputs:
         if paths := [self._required_path(name) for name in names if name not in self._given]:
             listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
             evidence.append(listing.drop("content"))
-        return "/".join(str(rows.agg(F.expr("sum(CAST(xxhash64(*) AS decimal(20)))")).first()[0]) for rows in evidence)
+        return "/".join(map(content_hash, evidence))
 
     def _path(self, name: str) -> str | None:
         candidates = [] if self.folder is None else [f"{self.folder}/{name}.{kind}" for kind in ("parquet", "csv")]

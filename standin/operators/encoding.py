@@ -20,7 +20,9 @@ def category_codes(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The categories of all products in ``sales``, coded from 0 in code point order."""
     sold = with_attributes(sales.select("product_id").distinct(), products, ["category"])
     categories = materialize(sold.select("category").distinct(), "categories")
-    return with_position(categories, ["category"]).select("category", F.col("position").cast("int").alias("category_code"))
+    return with_position(categories, ["category"]).select(
+        "category", F.col("position").cast("int").alias("category_code")
+    )
 
 
 @dataclass(frozen=True)

@@ -40,11 +40,15 @@ def run_numbers(runs: DataFrame) -> list[int]:
     return sorted(row.run_no for row in runs.select("run_no").distinct().collect())
 
 
+def current_estimates(runs: DataFrame, scenario: str) -> DataFrame:
+    """The rows of a scenario's highest run in each period."""
+    own = runs.where(F.col("scenario") == scenario)
+    return attach(own, latest_runs(own), RUN, "left_semi")
+
+
 def fed_back(runs: DataFrame, scenario: str, cutoffs: DataFrame) -> DataFrame:
     """A scenario's current estimates for suppliers that are missing, shaped like sales."""
-    own = runs.where(F.col("scenario") == scenario)
-    current = attach(own, latest_runs(own), RUN, "left_semi")
-    return held_out(current, cutoffs).select(*SERIES, "period", "units")
+    return held_out(current_estimates(runs, scenario), cutoffs).select(*SERIES, "period", "units")
 
 
 def with_estimates(observed: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def with_product_baseline(aligned: DataFrame, cases: DataFrame, baseline: DataFr
 
 def by_estimator(aligned: DataFrame, estimators: Mapping[str, str]) -> DataFrame:
     """Each row once per ``estimator``, with that estimator's value as ``estimate``."""
-    pairs = (F.struct(F.lit(name).alias("estimator"), F.col(value).alias("estimate")) for name, value in estimators.items())
+    pairs = (
+        F.struct(F.lit(name).alias("estimator"), F.col(value).alias("estimate")) for name, value in estimators.items()
+    )
     return aligned.select("*", F.inline(F.array(*pairs))).drop(*estimators.values())
 
 
@@ -136,7 +138,9 @@ def accuracy_flags(estimators: Mapping[str, str], band: Band = Band()) -> list[C
 
 def error_detail(aligned: DataFrame, features: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Aligned rows with their flags and, where the series has a feature row, its predictors."""
-    flagged = aligned.select("scenario", "period", *SERIES, "y", "y_pred", "y_baseline", *accuracy_flags(MODEL_AND_BASELINE))
+    flagged = aligned.select(
+        "scenario", "period", *SERIES, "y", "y_pred", "y_baseline", *accuracy_flags(MODEL_AND_BASELINE)
+    )
     keys = ["period", *SERIES]
     return flagged.join(features.select(*keys, *predictors), keys, "left").selectExpr(*flagged.columns, *predictors)
 

@@ -7,8 +7,7 @@ joins; the much wider statistics are computed from them at the very end.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,26 +29,21 @@ class LabelLeakWarning(UserWarning):
 
 
 def scoring_cohort() -> Column:
-    """The series to estimate: those of missing suppliers."""
-    return F.col("role") == MISSING
+    """The series to estimate: those that missing suppliers sold before the anchor."""
+    return (F.col("role") == MISSING) & F.col("sold_before")
 
 
-def training_cohort(cohort: str, anchors: Sequence[date], has_feedback: bool) -> Column:
+def training_cohort(spec: FeatureSpec) -> Column:
     """The series to learn from.
 
-    A missing supplier's only label is a fed-back estimate. The ``combined`` cohort therefore
-    leaves such suppliers out at the last anchor, which is yet to be estimated, and everywhere if
-    nothing is fed back.
+    A missing supplier's only label is a fed-back estimate, so it is left out at the anchors that
+    feedback does not reach.
     """
-    roles = COHORT_ROLES[cohort]
-    chosen = F.col("role").isin(*roles)
-    if roles == (MISSING,) and not has_feedback:
-        raise ValueError("training on missing suppliers needs fed-back estimates as their labels")
+    roles = COHORT_ROLES[spec.cohort]
     if POOL in roles:
         warnings.warn("the pool's label feeds its own growth features", LabelLeakWarning, stacklevel=2)
-        is_estimated = F.col("anchor") < max(anchors, default=date.min) if has_feedback else F.lit(False)
-        chosen &= (F.col("role") != MISSING) | is_estimated
-    return chosen
+    is_estimated = F.col("anchor") < spec.feedback.before if spec.feedback else F.lit(False)
+    return F.col("role").isin(*roles) & ((F.col("role") != MISSING) | is_estimated)
 
 
 def level_tables(series: DataFrame, spec: FeatureSpec) -> dict[Level, DataFrame]:
@@ -102,7 +96,10 @@ def feature_rows(
         _imputed_lags(spec).alias("imputed_lags"),
         *ATTRIBUTE_PREDICTORS,
         *histories,
-        *(growth_estimate(own_mean, F.col(f"{name}_growth")).alias(f"{name}_growth_est") for name in spec.growth_levels),
+        *(
+            growth_estimate(own_mean, F.col(f"{name}_growth")).alias(f"{name}_growth_est")
+            for name in spec.growth_levels
+        ),
         "price",
         F.col("current").alias(LABEL),
     )

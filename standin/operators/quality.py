@@ -13,7 +13,7 @@ from standin.functions.values import is_finite, total_where
 from standin.operators.joins import attach
 from standin.operators.levels import PRODUCT, REGION, aggregate_levels
 from standin.operators.roster import with_anchors
-from standin.operators.sales import SERIES
+from standin.operators.sales import SERIES, net_units
 from standin.periods import Lookback
 from standin.sources.scratch import materialize, materialize_by
 
@@ -58,7 +58,7 @@ def lookup_audit(sales: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFram
 
 def pool_coverage(sold: DataFrame, members: DataFrame) -> DataFrame:
     """Per anchor and category, how much of what was ``sold`` in the anchor month came from the pool."""
-    by_supplier = sold.groupBy(F.col("period").alias("anchor"), "category", "supplier_id").agg(F.sum("units").alias("units"))
+    by_supplier = net_units(sold, ["category", "supplier_id"]).withColumnRenamed("period", "anchor")
     pool = materialize(members.where("cutoff IS NULL").selectExpr("anchor", "supplier_id", "true AS in_pool"), "pool")
     coverage = attach(by_supplier, pool, ["anchor", "supplier_id"]).groupBy("anchor", "category").agg(
         F.sum("units").alias("all_units"),

@@ -17,14 +17,14 @@ from standin.operators.sales import SERIES
 from standin.periods import Lookback, Span, months_from, period_range
 
 
-def monthly_cells(observed: DataFrame, span: Span) -> DataFrame:
+def monthly_cells(sales: DataFrame, span: Span) -> DataFrame:
     """One row per series that sold in ``span``; ``cells`` has each month's net units if above 0, else 0."""
     sums = (f"sum(IF(month_no = {number}, units, 0D))" for number in range(months_from(*span) + 1))
     cells = ", ".join(f"greatest({total}, 0D)" for total in sums)
     return (
-        observed.where(is_within("period", span))
+        sales.where(is_within("period", span))
         .withColumn("month_no", months_apart("period", F.lit(span[0])))
-        .groupBy(*SERIES, "cutoff")
+        .groupBy(*SERIES)
         .agg(F.expr(f"array({cells}) AS cells"))
         .where("array_max(cells) > 0")
     )
@@ -33,19 +33,23 @@ def monthly_cells(observed: DataFrame, span: Span) -> DataFrame:
 def as_wide(cells: DataFrame, span: Span) -> DataFrame:
     """One column ``m_YYYY_MM`` per month."""
     months = enumerate(period_range(*span))
-    return cells.selectExpr(*SERIES, *(f"cells[{number}] AS m_{month.year:04}_{month.month:02}" for number, month in months))
+    return cells.selectExpr(
+        *SERIES, *(f"cells[{number}] AS m_{month.year:04}_{month.month:02}" for number, month in months)
+    )
 
 
 def as_long(cells: DataFrame, span: Span) -> DataFrame:
     """One row per series and month, zeros included."""
-    months = cells.select(*SERIES, "cutoff", F.posexplode("cells").alias("month_no", "units"))
-    return months.select(*SERIES, F.add_months(F.lit(span[0]), "month_no").alias("period"), "units", "cutoff")
+    months = cells.select("*", F.posexplode("cells").alias("month_no", "units"))
+    return months.withColumn("period", F.add_months(F.lit(span[0]), "month_no")).drop("cells", "month_no")
 
 
 def as_lags(cells: DataFrame, span: Span, anchors: Sequence[date], lookback: Lookback) -> DataFrame:
     """One row per series and anchor that has any lag above 0. ``span`` must hold all the lags."""
     anchored = cells.withColumn("anchor", F.explode(period_array(anchors)))
-    lags = (f"cells[month_no - {months}] AS {lag}" for lag, months in zip(lookback.lags, lookback.offsets[1:], strict=True))
+    lags = (
+        f"cells[month_no - {months}] AS {lag}" for lag, months in zip(lookback.lags, lookback.offsets[1:], strict=True)
+    )
     return (
         anchored.withColumn("month_no", months_apart("anchor", F.lit(span[0])))
         .selectExpr("anchor", *SERIES, *lags)

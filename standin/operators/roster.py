@@ -104,7 +104,12 @@ def full_roster(activity: DataFrame, cutoffs: DataFrame, anchors: Sequence[date]
     return (
         suppliers.withColumn("anchor", F.explode(period_array(anchors)))
         .withColumn("active_periods", F.size(F.array_intersect(needed, "active_months")))
-        .select("anchor", "supplier_id", "active_periods", F.when(is_dropped, DROPPED).otherwise(member_role()).alias("role"))
+        .select(
+            "anchor",
+            "supplier_id",
+            "active_periods",
+            F.when(is_dropped, DROPPED).otherwise(member_role()).alias("role"),
+        )
     )
 
 

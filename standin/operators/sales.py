@@ -61,7 +61,9 @@ def as_reports(sales: DataFrame) -> DataFrame:
         return F.col(name) if name in sales.columns else F.lit(None).cast(kind).alias(name)
 
     year, month = F.year("period").alias("report_year"), F.month("period").alias("report_month")
-    return sales.select(*SERIES, optional("region_id", "bigint"), year, month, "units", optional("received_at", "timestamp"))
+    return sales.select(
+        *SERIES, optional("region_id", "bigint"), year, month, "units", optional("received_at", "timestamp")
+    )
 
 
 def received_before(rows: DataFrame, day: Day) -> DataFrame:

@@ -22,7 +22,6 @@ GAP_QUARTERS = period_range(TARGET, LAST_MONTH, QUARTERLY.stride)
 STANDARD_FEATURES = FeatureSpec()
 MONTHLY_FEATURES = FeatureSpec("monthly", periodicity="M")
 COMBINED_FEATURES = FeatureSpec("combined", cohort="combined")
-MISSING_FEATURES = FeatureSpec("missing", cohort="missing")
 
 # For jobs that train without a search: close to what the search finds, at a fraction of its cost.
 ROUTINE_BOOSTING = BoostSettings(rounds=20, max_depth=3, min_leaf_weight=10)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.inputs import Data, Inputs
-from standin.operators.estimates import RUN, fed_back, market_totals, run_numbers, with_actuals, with_estimates
+from standin.operators.estimates import fed_back, market_totals, run_numbers, with_actuals, with_estimates
 from standin.operators.lookups import with_attributes, with_price
 from standin.operators.sales import SERIES, held_out, net_units, received_before
 from standin.periods import Day
 from standin.plans.defaults import FEEDBACK_SCENARIO
-from standin.results import predictions_table
+from standin.results import predictions_table, store_runs
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
@@ -29,11 +29,10 @@ STAND_INS = {
 
 def publish_estimates(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """Store the handed-in runs in order; each replaces only the scenarios and periods it covers."""
-    runs = Inputs.of(spark, data).runs
-    table = predictions_table(Workspace.of(spark, out))
+    runs, workspace = Inputs.of(spark, data).runs, Workspace.of(spark, out)
     for run_no in run_numbers(runs):
-        table.replace(runs.where(F.col("run_no") == run_no).groupBy(*RUN, *SERIES).agg(F.sum("units").alias("y_pred")))
-    return table.read()
+        store_runs(workspace, runs.where(F.col("run_no") == run_no))
+    return predictions_table(workspace).read()
 
 
 def append_estimates(spark: SparkSession, data: Data, *, scenario: str = FEEDBACK_SCENARIO) -> DataFrame:

@@ -16,7 +16,8 @@ def baseline_in(periods: str) -> str:
     """The baseline's totals for a table of periods."""
     return f"""
         SELECT period, supplier_id, product_id, sum(units) AS y_baseline
-        FROM baseline_estimates JOIN ({periods}) ON file_name = printf('baseline_%04d_M%02d.txt', year(period), month(period))
+        FROM baseline_estimates
+        JOIN ({periods}) ON file_name = printf('baseline_%04d_M%02d.txt', year(period), month(period))
         WHERE isfinite(units) AND product_id IS NOT NULL AND supplier_id IS NOT NULL GROUP BY ALL
     """
 

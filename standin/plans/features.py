@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.feature_spec import LABEL, FeatureSpec
+from standin.feature_spec import LABEL, FeatureSpec, Feedback
 from standin.feature_store import FeatureStore
 from standin.inputs import Data
-from standin.operators.estimates import fed_back
+from standin.operators.estimates import current_estimates
 from standin.operators.features import packed_predictors
 from standin.operators.levels import CLUSTER_LEVELS, PRODUCT, REGION, SERIES_LEVEL, Level
 from standin.operators.lookups import with_attributes
@@ -28,12 +28,12 @@ from standin.plans.defaults import (
     COMBINED_FEATURES,
     FEEDBACK_SCENARIO,
     GAP_QUARTERS,
-    MISSING_FEATURES,
     MONTHLY_FEATURES,
     STANDARD_FEATURES,
     TARGET,
     TRAINING_ANCHORS,
 )
+from standin.results import store_runs
 from standin.workspace import Out
 
 # An example of settings beyond the standard ones: a finer grain, cluster levels and two windows.
@@ -48,7 +48,9 @@ REGIONAL_FEATURES = FeatureSpec(
 )
 
 
-def encode_category(spark: SparkSession, data: Data, out: Out = None, *, spec: FeatureSpec = STANDARD_FEATURES) -> DataFrame:
+def encode_category(
+    spark: SparkSession, data: Data, out: Out = None, *, spec: FeatureSpec = STANDARD_FEATURES
+) -> DataFrame:
     """Fit and save a feature set's category dictionary, and code every sold product with it."""
     store = FeatureStore.of(spark, data, out, spec)
     sold = with_attributes(store.inputs.observed().select("product_id").distinct(), store.inputs.products, ["category"])
@@ -131,9 +133,12 @@ def combined_training_features(
     scenario: str = FEEDBACK_SCENARIO,
     spec: FeatureSpec = COMBINED_FEATURES,
 ) -> DataFrame:
-    """Build and store training rows of all cohorts, labelling missing suppliers with fed-back estimates."""
-    store = FeatureStore.of(spark, data, out, spec)
-    store.build(training=anchors, feedback=_estimates_before(store, scenario, max(anchors)))
+    """Build and store training rows of all cohorts, labelling missing suppliers with fed-back estimates.
+
+    The last anchor is yet to be estimated, so missing suppliers get no rows there.
+    """
+    store = _store_with_feedback(spark, data, out, replace(spec, feedback=Feedback(scenario, max(anchors))))
+    store.build(training=anchors)
     return store.training_rows(anchors).select("period", *spec.grain, "role", *packed_predictors(spec), LABEL)
 
 
@@ -144,14 +149,14 @@ def missing_training_features(
     *,
     anchors: Sequence[date] = GAP_QUARTERS[:3],
     scenario: str = FEEDBACK_SCENARIO,
-    spec: FeatureSpec = MISSING_FEATURES,
 ) -> DataFrame:
     """Build and store training rows of the missing suppliers alone, labelled with fed-back estimates.
 
     Late in a long gap these are the only recent rows of the very suppliers that are to be estimated.
     """
-    store = FeatureStore.of(spark, data, out, spec)
-    store.build(training=anchors, feedback=_estimates_before(store, scenario, shift(max(anchors), 1)))
+    spec = FeatureSpec("missing", cohort="missing", feedback=Feedback(scenario, shift(max(anchors), 1)))
+    store = _store_with_feedback(spark, data, out, spec)
+    store.build(training=anchors)
     return store.training_rows(anchors).select("period", *spec.grain, *packed_predictors(spec), LABEL)
 
 
@@ -165,8 +170,8 @@ def feedback_scoring_features(
     spec: FeatureSpec = STANDARD_FEATURES,
 ) -> DataFrame:
     """Build and store scoring rows late in a gap, with earlier estimates standing in for the history."""
-    store = FeatureStore.of(spark, data, out, spec)
-    store.build(scoring=[period], feedback=_estimates_before(store, scenario, period))
+    store = _store_with_feedback(spark, data, out, replace(spec, feedback=Feedback(scenario, period)))
+    store.build(scoring=[period])
     return store.scoring_rows([period]).select("period", *spec.grain, "imputed_lags", *packed_predictors(spec))
 
 
@@ -178,18 +183,19 @@ def custom_feature_set(
     spec: FeatureSpec = REGIONAL_FEATURES,
     training: Sequence[date] = REGIONAL_FEATURES.training_anchors(TARGET),
     scoring: Sequence[date] = (TARGET,),
-    scenario: str | None = None,
 ) -> DataFrame:
     """Build and store training and scoring rows from the caller's own settings.
 
-    All stored columns are returned, with a null label on scoring rows. ``scenario`` names
-    handed-in estimates to feed back, which training on missing suppliers requires.
+    All stored columns are returned, with a null label on scoring rows.
     """
-    store = FeatureStore.of(spark, data, out, spec)
-    feedback = None if scenario is None else _estimates_before(store, scenario, min(scoring, default=date.max))
-    store.build(training, scoring, feedback)
+    store = _store_with_feedback(spark, data, out, spec)
+    store.build(training, scoring)
     return store.training_rows(training).unionByName(store.scoring_rows(scoring), allowMissingColumns=True)
 
 
-def _estimates_before(store: FeatureStore, scenario: str, period: date) -> DataFrame:
-    return fed_back(store.inputs.runs.where(F.col("period") < period), scenario, store.inputs.cutoffs)
+def _store_with_feedback(spark: SparkSession, data: Data, out: Out, spec: FeatureSpec) -> FeatureStore:
+    """Feedback is read from the stored predictions, so a scenario that was handed in is stored first."""
+    store = FeatureStore.of(spark, data, out, spec)
+    if spec.feedback and store.inputs.has("scenario_estimates"):
+        store_runs(store.workspace, current_estimates(store.inputs.runs, spec.feedback.scenario))
+    return store

@@ -18,7 +18,7 @@ from standin.operators.levels import GROWTH_LEVELS, PRODUCT, REGION, level_key
 from standin.operators.lookups import with_attributes
 from standin.operators.panel import REGIONAL_SERIES
 from standin.operators.roster import KEPT, MISSING, panel_members
-from standin.operators.sales import SERIES, distinct_periods
+from standin.operators.sales import SERIES
 from standin.periods import Lookback, label_of, period_range
 from standin.plans.defaults import ANCHORS, CLOSING_DAY, QUARTERLY
 from standin.plans.panel import panel_series
@@ -43,7 +43,9 @@ def panel_growth(
     inputs = Inputs.of(spark, data)
     pool = panel_series(inputs, anchors, lookback).where(F.col("cutoff").isNull())
     growth = pool_growth(with_attributes(pool, inputs.products, ["maker_id", "category"]), GROWTH_LEVELS, lookback.lags)
-    return growth.select("anchor", "level", level_key(GROWTH_LEVELS).alias("level_key"), "current_units", "base", "growth")
+    return growth.select(
+        "anchor", "level", level_key(GROWTH_LEVELS).alias("level_key"), "current_units", "base", "growth"
+    )
 
 
 def approx_growth_bounds(
@@ -51,7 +53,9 @@ def approx_growth_bounds(
 ) -> DataFrame:
     """Approximate the 10%, 50% and 90% points of pool growth, as clipping bounds for very many keys."""
     growth = panel_growth(spark, data, anchors=anchors, lookback=lookback)
-    return growth.groupBy("anchor", "level").agg(F.count("*").alias("n_keys"), *approx_quantiles("growth", (10, 50, 90)))
+    return growth.groupBy("anchor", "level").agg(
+        F.count("*").alias("n_keys"), *approx_quantiles("growth", (10, 50, 90))
+    )
 
 
 def region_growth_winsorized(
@@ -74,7 +78,9 @@ def formula_estimates(inputs: Inputs, anchors: Sequence[date], lookback: Lookbac
     """The trailing mean and the three growth estimates of the ``chosen`` series."""
     series = with_attributes(panel_series(inputs, anchors, lookback), inputs.products, ["maker_id", "category"])
     estimates = with_growth_estimates(materialize(series, "series"), chosen, GROWTH_LEVELS, lookback.lags)
-    return estimates.select("anchor", *SERIES, "role", "cutoff", "own_mean", *(f"{level.name}_growth_est" for level in GROWTH_LEVELS))
+    return estimates.select(
+        "anchor", *SERIES, "role", "cutoff", "own_mean", *(f"{level.name}_growth_est" for level in GROWTH_LEVELS)
+    )
 
 
 def region_level_estimates(
@@ -94,7 +100,7 @@ def impute_by_growth(spark: SparkSession, data: Data, out: Out = None, *, lookba
     The estimates replace the table ``growth_imputation``, which is kept by period.
     """
     inputs = Inputs.of(spark, data)
-    estimates = _first_gap(inputs, distinct_periods(inputs.cutoffs, "cutoff"), lookback)
+    estimates = _first_gap(inputs, inputs.cutoff_months, lookback)
     return Workspace.of(spark, out).publish("growth_imputation", estimates, BY_PERIOD)
 
 
@@ -103,7 +109,7 @@ def estimate_revisions(
 ) -> DataFrame:
     """Show how late reports change the first-month estimates between the early close and the final data."""
     inputs = Inputs.of(spark, data)
-    anchors = distinct_periods(inputs.cutoffs, "cutoff")
+    anchors = inputs.cutoff_months
     estimate = partial(_first_gap, inputs, anchors, lookback)
     early, final = concurrently(spark, [partial(estimate, closing_day), estimate])
     keys = [*SERIES, "period"]
@@ -126,7 +132,7 @@ def recursive_growth_imputation(
     before the next reads it, and a stopped run goes on at the first unfinished one.
     """
     inputs, workspace = Inputs.of(spark, data), Workspace.of(spark, out)
-    earliest_cutoff = min(distinct_periods(inputs.cutoffs, "cutoff"), default=date.max)
+    earliest_cutoff = min(inputs.cutoff_months, default=date.max)
     anchors = [anchor for anchor in period_range(first, last, lookback.stride) if anchor >= earliest_cutoff]
     table = workspace.table("gap_imputation", GAP_ESTIMATES, BY_PERIOD, compact=False)
     journal = workspace.journal.given(inputs.fingerprint("unit_reports", "supplier_cutoffs"), first, lookback)
@@ -145,7 +151,9 @@ def recursive_growth_imputation(
     return table.read(anchors).drop("cutoff")
 
 
-def _first_gap(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, closing_day: int | None = None) -> DataFrame:
+def _first_gap(
+    inputs: Inputs, anchors: Sequence[date], lookback: Lookback, closing_day: int | None = None
+) -> DataFrame:
     sales = inputs.sales(lookback.span(anchors))
     members = panel_members(sales, inputs.cutoffs, anchors, lookback, closing_day)
     return first_gap_estimates(sales, members, anchors, lookback, closing_day)

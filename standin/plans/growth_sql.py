@@ -61,7 +61,8 @@ CLIPPED_GROWTH_OF_PANEL = f"""
 """
 
 _GROWTH_BY_LEVEL = " UNION ALL ".join(
-    f"SELECT anchor, '{level}' AS level, {key}::VARCHAR AS level_key, current_units, base, growth FROM ({growth_by(key)})"
+    f"SELECT anchor, '{level}' AS level, {key}::VARCHAR AS level_key, current_units, base, growth"
+    f" FROM ({growth_by(key)})"
     for level, key in (("product", "product_id"), ("category", "category"), ("maker", "maker_id"))
 )
 

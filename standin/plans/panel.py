@@ -15,20 +15,31 @@ from standin.inputs import Data, Inputs
 from standin.operators import quality
 from standin.operators.lookups import with_attributes, with_price
 from standin.operators.panel import anchor_slices, member_sales, trailing_series
-from standin.operators.roster import MISSING, anchor_activity, full_roster, inactive_runs, monthly_activity, panel_members
+from standin.operators.roster import (
+    MISSING,
+    anchor_activity,
+    full_roster,
+    inactive_runs,
+    monthly_activity,
+    panel_members,
+)
 from standin.operators.sales import SERIES, net_units
 from standin.periods import Lookback
 from standin.plans.defaults import ALL_MONTHS, ANCHORS, LAST_MONTH, MONTHLY, QUARTERLY, TARGET
 from standin.sources.scratch import materialize
 
 
-def panel_slices(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, grain: Sequence[str] = SERIES) -> DataFrame:
+def panel_slices(
+    inputs: Inputs, anchors: Sequence[date], lookback: Lookback, grain: Sequence[str] = SERIES
+) -> DataFrame:
     """Each anchor's pooled panel, month by month."""
     sales = inputs.sales(lookback.span(anchors))
     return anchor_slices(sales, panel_members(sales, inputs.cutoffs, anchors, lookback), anchors, lookback, grain)
 
 
-def panel_series(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, grain: Sequence[str] = SERIES) -> DataFrame:
+def panel_series(
+    inputs: Inputs, anchors: Sequence[date], lookback: Lookback, grain: Sequence[str] = SERIES
+) -> DataFrame:
     """Each anchor's pooled panel, one row per series."""
     return trailing_series(panel_slices(inputs, anchors, lookback, grain), lookback, grain)
 

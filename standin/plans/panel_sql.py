@@ -42,7 +42,8 @@ SUPPLIER_ROSTER = roster()
 ANCHOR_PANEL = f"SELECT anchor, supplier_id, product_id, period, role, maker_id, category, units FROM ({panel()})"
 
 CONSTANT_SUPPLIERS = f"""
-    WITH sold AS (SELECT supplier_id, cutoff, period, sum(units) AS units FROM ({OBSERVED}) WHERE units > 0 GROUP BY ALL)
+    WITH sold AS (
+        SELECT supplier_id, cutoff, period, sum(units) AS units FROM ({OBSERVED}) WHERE units > 0 GROUP BY ALL)
     SELECT periodicity, anchor, supplier_id, min(units) AS min_units, cutoff IS NULL AS in_growth_panel
     FROM sold, ({every_month("2015-04", "2018-03")}), (VALUES ('M', 1), ('Q', 3)) steps(periodicity, step)
     WHERE date_diff('month', period, anchor) IN (0, step, 2 * step, 3 * step)
@@ -65,7 +66,8 @@ REPORTING_GAPS = f"""
 """
 
 POOLED_HISTORY = f"""
-    SELECT CASE WHEN role = 'pool' THEN -1 ELSE s.supplier_id END AS supplier_id, product_id, period, sum(units) AS units
+    SELECT CASE WHEN role = 'pool' THEN -1 ELSE s.supplier_id END AS supplier_id, product_id, period,
+           sum(units) AS units
     FROM ({OBSERVED}) s JOIN ({roster(every_month("2017-06", "2017-06"))}) USING (supplier_id)
     WHERE role <> 'dropped' GROUP BY ALL
 """

@@ -35,7 +35,9 @@ def validate_reports(spark: SparkSession, data: Data, out: Out = None) -> DataFr
     """
     outcome = F.when(F.col("status") == USABLE, USABLE).otherwise("quarantined")
     checked = Inputs.of(spark, data).table("unit_reports").withColumn("status", report_status())
-    stored = Workspace.of(spark, out).publish("checked_reports", checked.withColumn("outcome", outcome), ["outcome"], compact=False)
+    stored = Workspace.of(spark, out).publish(
+        "checked_reports", checked.withColumn("outcome", outcome), ["outcome"], compact=False
+    )
     return quality.fault_counts(stored.drop("outcome"))
 
 
@@ -97,6 +99,6 @@ def pivot_periods(spark: SparkSession, data: Data, *, first: date = FIRST_MONTH,
 
 def dense_series(spark: SparkSession, data: Data, *, first: date = FIRST_MONTH, last: date = LAST_MONTH) -> DataFrame:
     """Give every series a row for every month; ``is_hidden`` marks the zeros that mean "unknown"."""
-    span = first, last
-    months = reshape.as_long(reshape.monthly_cells(Inputs.of(spark, data).observed(span), span), span)
-    return months.select(*SERIES, "period", "units", is_hidden().alias("is_hidden"))
+    inputs, span = Inputs.of(spark, data), (first, last)
+    cells = with_cutoff(reshape.monthly_cells(inputs.observed(span), span), inputs.cutoffs)
+    return reshape.as_long(cells, span).select(*SERIES, "period", "units", is_hidden().alias("is_hidden"))

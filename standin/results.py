@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.dates import period_label
+from standin.operators.estimates import RUN
 from standin.operators.evaluation import MODEL_AND_BASELINE, SCORES, scorecard
 from standin.operators.sales import SERIES
 from standin.sources.tables import Table
@@ -36,9 +37,16 @@ def store_predictions(workspace: Workspace, scenario: str, period: date, scored:
     predictions_table(workspace).replace(rows, covering=[(scenario, period)])
 
 
+def store_runs(workspace: Workspace, runs: DataFrame) -> None:
+    """Store handed-in rows, summed per series, in place of the scenarios and periods that they cover."""
+    predictions_table(workspace).replace(runs.groupBy(*RUN, *SERIES).agg(F.sum("units").alias("y_pred")))
+
+
 def predictions_as_sales(workspace: Workspace, scenario: str, periods: Iterable[date] | None = None) -> DataFrame:
     """A scenario's stored predictions of any number of periods, ready to be fed back."""
-    return predictions_table(workspace).read(periods, scenario).select(*SERIES, "period", F.col("y_pred").alias("units"))
+    return predictions_table(workspace).read(periods, scenario).select(
+        *SERIES, "period", F.col("y_pred").alias("units")
+    )
 
 
 def store_evaluation(workspace: Workspace, aligned: DataFrame, cases: Iterable[Case]) -> DataFrame:

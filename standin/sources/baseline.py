@@ -16,7 +16,9 @@ BASELINE_LINE = {"supplier_id": "bigint", "product_id": "bigint", "units": "doub
 BASELINE = BASELINE_LINE | {"file_name": "string", "period": "date"}
 
 
-def load_baseline_files(spark: SparkSession, folder: str, out: Out = None, *, prefix: str = BASELINE_FILE_PREFIX) -> DataFrame:
+def load_baseline_files(
+    spark: SparkSession, folder: str, out: Out = None, *, prefix: str = BASELINE_FILE_PREFIX
+) -> DataFrame:
     """Load headed, semicolon-separated files named like ``baseline_2017_M06.txt``.
 
     Each file replaces its period in the table ``baseline``. Stray files are listed, and unusable
@@ -32,7 +34,8 @@ def load_baseline_files(spark: SparkSession, folder: str, out: Out = None, *, pr
 
     listing = spark.read.format("binaryFile").load(folder).select(file_name, F.lit("bad_file_name").alias("status"))
     strays = listing.where(file_period(F.col("file_name"), prefix).isNull())
-    bad_lines = checked.where(F.col("status") != USABLE).groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
+    unusable = checked.where(F.col("status") != USABLE)
+    bad_lines = unusable.groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
     workspace.publish("baseline_skipped", bad_lines.unionByName(strays, allowMissingColumns=True))
 
     table = workspace.table("baseline", BASELINE, BY_PERIOD)

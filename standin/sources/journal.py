@@ -8,13 +8,19 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from standin.sources.files import Location
 
 logger = logging.getLogger(__name__)
 
 
+def content_hash(rows: DataFrame) -> str:
+    """A value that changes with the rows, but not with their order."""
+    return str(rows.agg(F.expr("sum(CAST(xxhash64(*) AS decimal(28)))")).first()[0])
+
+
 @dataclass(frozen=True)
 class Journal:
     """One small file per step, named for the output that the step writes.

@@ -35,9 +35,18 @@ def load_product_master(spark: SparkSession, path: str, out: Out = None) -> Data
     master = materialize(read_csv(spark, path, INPUT_SCHEMAS["product_info"]), "product-master")
     per_id = master.groupBy("product_id").agg(F.count("*").alias("lines"), F.count(MALFORMED).alias("malformed"))
     if fault := per_id.where("product_id IS NULL OR lines > 1 OR malformed > 0").first():
-        raise SchemaError(f"product {fault.product_id} has {fault.lines} lines in the master, {fault.malformed} of them malformed")
+        raise SchemaError(
+            f"product {fault.product_id} has {fault.lines} lines in the master, {fault.malformed} of them malformed"
+        )
     products = with_maker_codes(prepare_products(master)).select(
-        "product_id", "maker_id", "maker_code", "code_is_shared", "category", "launch_month", "launch_year", "product_name"
+        "product_id",
+        "maker_id",
+        "maker_code",
+        "code_is_shared",
+        "category",
+        "launch_month",
+        "launch_year",
+        "product_name",
     )
     return Workspace.of(spark, out).publish("products", products)
 
@@ -67,7 +76,11 @@ def load_cluster_maps(spark: SparkSession, folder: str, out: Out = None) -> Data
         lines = read_csv(spark, paths[kind], INPUT_SCHEMAS[kind.table], header=False)
         settled = settle_clusters(lines.where((key != "") & F.col(MALFORMED).isNull()), kind)
         return workspace.publish(kind.table, settled).select(
-            F.lit(kind.name).alias("map_name"), key.alias("map_key"), F.col(kind.group).alias("group_id"), "n_rows", "is_conflict"
+            F.lit(kind.name).alias("map_name"),
+            key.alias("map_key"),
+            F.col(kind.group).alias("group_id"),
+            "n_rows",
+            "is_conflict",
         )
 
     return reduce(DataFrame.unionByName, concurrently(spark, [partial(load, kind) for kind in present]))

@@ -40,7 +40,7 @@ EXTRACT_SALES = {"file_name": "string", "record_no": "bigint", **SALES}
 
 # A SAS column is numeric or text, and the same column can be either in different files.
 _DECODED = {"file_name": "string", "record_no": "bigint", "problem": "string"} | {
-    f"{name}_{form}": kind for name in EXTRACT_COLUMNS for form, kind in (("number", "double"), ("text", "string"))
+    f"{name}_{form}": kind for name in EXTRACT_COLUMNS for form, kind in (("number", "double"), ("text", "binary"))
 }
 
 
@@ -55,19 +55,23 @@ def decode_extracts(files: DataFrame) -> DataFrame:
     # Nested functions are sent to the executors whole, so those need not have this package.
     def rows_of(file_name: str, count: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
         columns = columns | {"file_name": pa.repeat(file_name, count)}
-        return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema=schema)
+        return pa.record_batch(
+            [columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema=schema
+        )
 
     def records_of(file_name: str, content: bytes) -> pa.RecordBatch:
-        with pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="latin-1", iterator=True) as reader:
+        with pd.read_sas(io.BytesIO(content), format="sas7bdat", iterator=True) as reader:
             reader.convert_dates = False
             if absent := sorted(REQUIRED_COLUMNS - {name.lower() for name in reader.column_names}):
                 raise ValueError(f"lacks the columns {', '.join(absent)}")
+            if not reader.compression and reader.row_count * reader.row_length > len(content):
+                raise ValueError(f"is too short for its {reader.row_count} records")
             table = reader.read() if reader.row_count else pd.DataFrame()
             if len(table) < reader.row_count:
                 raise ValueError(f"ends after {len(table)} of {reader.row_count} records")
         columns = {"record_no": pa.array(np.arange(1, len(table) + 1))}
         for name, values in table.items():
-            form, kind = ("number", pa.float64()) if values.dtype == float else ("text", pa.string())
+            form, kind = ("number", pa.float64()) if values.dtype == float else ("text", pa.binary())
             columns[f"{name.lower()}_{form}"] = pa.array(values, kind, from_pandas=True)
         return rows_of(file_name, len(table), columns)
 
@@ -90,11 +94,14 @@ def typed_records(decoded: DataFrame) -> DataFrame:
     """Decoded records with canonical names, integer ids, a ``period`` and a ``status``."""
 
     def whole_number(name: str) -> Column:
-        return F.coalesce(id_from_number(F.col(f"{name}_number")), id_from_text(F.col(f"{name}_text")))
+        text = F.decode(f"{name}_text", "ISO-8859-1")
+        return F.coalesce(id_from_number(F.col(f"{name}_number")), id_from_text(text))
 
     numbers = (whole_number(source).alias(name) for source, name in EXTRACT_COLUMNS.items() if name != "units")
     typed = decoded.select(*RECORD, "problem", *numbers, F.col("unit_number").alias("units"))
-    return typed.withColumns({"period": month_start(F.col("report_year"), F.col("report_month")), "status": report_status()})
+    return typed.withColumns(
+        {"period": month_start(F.col("report_year"), F.col("report_month")), "status": report_status()}
+    )
 
 
 def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> DataFrame:
@@ -108,7 +115,9 @@ def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> Data
     loaded = workspace.table("loaded_extracts", {"file_name": "string"})
 
     files = spark.read.format("binaryFile").load(folder).withColumn("file_name", F.substring_index("path", "/", -1))
-    rows = materialize(typed_records(decode_extracts(attach(files, loaded.read(), ["file_name"], "left_anti"))), "records")
+    rows = materialize(
+        typed_records(decode_extracts(attach(files, loaded.read(), ["file_name"], "left_anti"))), "records"
+    )
     records = rows.where(F.col("record_no").isNotNull()).drop("problem")
     outcomes = rows.where(F.col("record_no").isNull()).select("file_name", "problem")
 
@@ -117,7 +126,9 @@ def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> Data
     loaded.append_new(outcomes.where(F.col("problem").isNull()), ["file_name"])
 
     # Spark lists empty files but hands them to no task, so they show up only in the listing.
-    listing = from_records(spark, ({"file_name": unquote(path.rsplit("/", 1)[1])} for path in files.inputFiles()), loaded.schema)
+    listing = from_records(
+        spark, ({"file_name": unquote(path.rsplit("/", 1)[1])} for path in files.inputFiles()), loaded.schema
+    )
     unreadable = listing.join(loaded.read(), "file_name", "left_anti").join(outcomes, "file_name", "left")
     workspace.publish("unreadable_extracts", unreadable.fillna({"problem": "the file is empty"}))
     return sales.read().drop("record_no")

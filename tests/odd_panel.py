@@ -15,7 +15,19 @@ PRODUCTS = [*range(101, 116), 2**53 + 1, HUGE_ID]
 REGIONS = [None, *range(1, 14), 2**40]
 CATEGORIES = ["A1", "a1", "A1 ", "", "0", "é", "￮", "\U0001f48a", 'x,"y"\nz', " ", "#c", None]
 MAKERS = [7, 7 + 65_536, 65_536, 12, 2**62, None]
-NAMES = ["plain", "", " padded ", 'a "quoted", name', "two\nlines", "cr\rlf\r\n", "back\\slash\\", "颗粒", "x" * 9000, '"', None]
+NAMES = [
+    "plain",
+    "",
+    " padded ",
+    'a "quoted", name',
+    "two\nlines",
+    "cr\rlf\r\n",
+    "back\\slash\\",
+    "颗粒",
+    "x" * 9000,
+    '"',
+    None,
+]
 MONTHS = period_range("2015-01", "2018-05")
 
 CUTOFFS = [
@@ -101,7 +113,12 @@ def odd_tables() -> dict[str, list[tuple]]:
         ]
         + [(300, 12, "launched late", 5, 0, "late")],
         "product_prices": [
-            (draw.choice([product] * 9 + [None]), month.year, draw.choice([month.month] * 9 + [13, None]), _amount(draw))
+            (
+                draw.choice([product] * 9 + [None]),
+                month.year,
+                draw.choice([month.month] * 9 + [13, None]),
+                _amount(draw),
+            )
             for product in PRODUCTS
             for month in [*MONTHS, *MONTHS[::2], date.min]
         ],
@@ -114,7 +131,14 @@ def odd_tables() -> dict[str, list[tuple]]:
             for _ in range(40)
         ],
         "scenario_estimates": [
-            (draw.choice([*SUPPLIERS[:11], HUGE_ID]), draw.choice(PRODUCTS), scenario, run, date.fromisoformat(f"{month}-01"), _amount(draw))
+            (
+                draw.choice([*SUPPLIERS[:11], HUGE_ID]),
+                draw.choice(PRODUCTS),
+                scenario,
+                run,
+                date.fromisoformat(f"{month}-01"),
+                _amount(draw),
+            )
             for scenario, run, months in RUNS
             for month in months
             for _ in range(60)
@@ -127,7 +151,9 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 
 def _amount(draw: random.Random) -> float | None:
-    return draw.choice([NAN, INF, -INF, None, 0.0, -0.0, -2.5, -60.0]) if draw.random() < 0.2 else draw.randint(1, 120) / 4
+    if draw.random() < 0.2:
+        return draw.choice([NAN, INF, -INF, None, 0.0, -0.0, -2.5, -60.0])
+    return draw.randint(1, 120) / 4
 
 
 def _cluster_map(draw: random.Random, keys: list) -> list[tuple]:
@@ -148,9 +174,15 @@ def _reports(draw: random.Random) -> list[tuple]:
                 rows.append((supplier, product, draw.choice(REGIONS), month.year, month.month, _amount(draw), received))
     rows += draw.sample(rows, 200)
     for row in draw.sample(rows, 200):
-        position, value = draw.choice([(0, None), (1, None), (3, None), (3, 0), (3, 10_000), (3, 2**31 - 1), (4, None), (4, 0), (4, 13)])
+        position, value = draw.choice(
+            [(0, None), (1, None), (3, None), (3, 0), (3, 10_000), (3, 2**31 - 1), (4, None), (4, 0), (4, 13)]
+        )
         rows.append((*row[:position], value, *row[position + 1 :]))
-    rows += [(supplier, 101, 1, year, month, 4.0, None) for supplier in (8, 9, 12) for year, month in ((1, 1), (9999, 9), (9999, 12))]
+    rows += [
+        (supplier, 101, 1, year, month, 4.0, None)
+        for supplier in (8, 9, 12)
+        for year, month in ((1, 1), (9999, 9), (9999, 12))
+    ]
     rows += [(500, 101, 1, 2017, 3, -1.0, None), (None,) * 7, (None,) * 7]
     draw.shuffle(rows)
     return rows

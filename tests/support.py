@@ -34,7 +34,12 @@ def sample_folder(scale: str) -> str:
 
 def arrow_table(schema: Mapping[str, str], rows: Sequence[tuple]) -> pa.Table:
     columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
-    return pa.table({name: pa.array(values, ARROW_TYPES[kind]) for (name, kind), values in zip(schema.items(), columns, strict=True)})
+    return pa.table(
+        {
+            name: pa.array(values, ARROW_TYPES[kind])
+            for (name, kind), values in zip(schema.items(), columns, strict=True)
+        }
+    )
 
 
 def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:

@@ -25,7 +25,9 @@ def assert_near_rank(value, values, quantile):
 
 
 def test_growth_bounds_are_actual_values_near_their_rank(spark, data):
-    exact = by_key(expected(data, f"SELECT anchor, level, list(growth) AS v FROM ({PANEL_GROWTH}) GROUP BY ALL"), "anchor", "level")
+    exact = by_key(
+        expected(data, f"SELECT anchor, level, list(growth) AS v FROM ({PANEL_GROWTH}) GROUP BY ALL"), "anchor", "level"
+    )
     bounds = by_key(growth.approx_growth_bounds(spark, data).toArrow(), "anchor", "level")
     assert bounds.keys() == exact.keys()
     for key, row in bounds.items():
@@ -36,7 +38,9 @@ def test_growth_bounds_are_actual_values_near_their_rank(spark, data):
 
 def test_error_quantiles_are_actual_values_near_their_rank(spark, data):
     keys = "scenario", "period", "estimator"
-    exact = by_key(expected(data, f"SELECT {', '.join(keys)}, list(abs(y - p)) AS v FROM ({BOTH_ESTIMATORS}) GROUP BY ALL"), *keys)
+    exact = by_key(
+        expected(data, f"SELECT {', '.join(keys)}, list(abs(y - p)) AS v FROM ({BOTH_ESTIMATORS}) GROUP BY ALL"), *keys
+    )
     quantiles = by_key(evaluation.approx_error_quantiles(spark, data).toArrow(), *keys)
     assert quantiles.keys() == exact.keys()
     for key, row in quantiles.items():

@@ -38,6 +38,7 @@ def test_settings_can_come_from_plain_data():
         ({"windows": (0,)}, "windows"),
         ({"constant_steps": 0}, "constant_steps"),
         ({"cohort": "everyone"}, "cohort"),
+        ({"cohort": "missing"}, "needs feedback"),
         ({"levels": (PRODUCT, Level("item", ("product_id",)))}, "differ"),
         ({"levels": (PRODUCT, REGION)}, "needs region_id"),
         ({"levels": (SERIES_LEVEL,)}, "not one of the levels"),

@@ -13,19 +13,27 @@ from tests.support import frame
 def assert_maps(spark, kinds, function, cases):
     """Each case is a function's arguments followed by its result."""
     names = [f"c{index}" for index in range(len(kinds))]
-    rows = frame(spark, ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds, strict=True)), [case[:-1] for case in cases])
+    rows = frame(
+        spark,
+        ", ".join(f"{name} {kind}" for name, kind in zip(names, kinds, strict=True)),
+        [case[:-1] for case in cases],
+    )
     assert [row[0] for row in rows.select(function(*map(F.col, names))).collect()] == [case[-1] for case in cases]
 
 
 def test_month_start_is_null_for_invalid_periods(spark):
     valid = [(2017, 6, date(2017, 6, 1)), (1, 1, date.min), (9999, 12, date(9999, 12, 1))]
-    invalid = [(year, month, None) for year, month in [(0, 1), (10_000, 1), (2**40, 1), (2017, 0), (2017, 13), (None, 1)]]
+    invalid = [
+        (year, month, None) for year, month in [(0, 1), (10_000, 1), (2**40, 1), (2017, 0), (2017, 13), (None, 1)]
+    ]
     assert_maps(spark, ["bigint", "int"], dates.month_start, valid + invalid)
 
 
 def test_parse_period_takes_only_real_dates(spark):
     valid = [("2016-02-29", date(2016, 2, 1)), ("2017-06-01 00:00:00", date(2017, 6, 1))]
-    invalid = [(text, None) for text in ["2017-02-29", "0000-01-01", "2017-6-1", "2017-06-01\n", "2017-06-01 10:00:00", None]]
+    invalid = [
+        (text, None) for text in ["2017-02-29", "0000-01-01", "2017-6-1", "2017-06-01\n", "2017-06-01 10:00:00", None]
+    ]
     assert_maps(spark, ["string"], dates.parse_period, valid + invalid)
 
 
@@ -56,7 +64,9 @@ def test_ids_from_text_are_digits_with_trailing_blanks(spark):
 
 
 def test_estimates_are_clamped_to_finite_positive_units(spark):
-    assert_maps(spark, ["double"], values.clamp_units, [(2.5, 2.5), *((value, 0.0) for value in (-1.0, NAN, INF, None))])
+    assert_maps(
+        spark, ["double"], values.clamp_units, [(2.5, 2.5), *((value, 0.0) for value in (-1.0, NAN, INF, None))]
+    )
 
 
 def test_launch_year_is_capped_but_null_stays_null(spark):
@@ -68,7 +78,12 @@ def test_maker_code_wraps_at_16_bits(spark):
 
 
 def test_growth_from_a_zero_base_is_ten_times_the_units(spark):
-    assert_maps(spark, ["double"] * 2, growth.growth_rate, [(60.0, 40.0, 0.5), (5.0, 0.0, 50.0), (0.0, 7.0, -1.0), (0.0, 0.0, 0.0)])
+    assert_maps(
+        spark,
+        ["double"] * 2,
+        growth.growth_rate,
+        [(60.0, 40.0, 0.5), (5.0, 0.0, 50.0), (0.0, 7.0, -1.0), (0.0, 0.0, 0.0)],
+    )
 
 
 def test_unknown_growth_gives_zero_not_the_mean(spark):
@@ -76,17 +91,33 @@ def test_unknown_growth_gives_zero_not_the_mean(spark):
 
 
 def test_the_band_includes_its_ends_in_double_arithmetic(spark):
-    cases = [(8.0, 10.0, True), (12.0, 10.0, True), (12.01, 10.0, False), (0.0, 0.0, True), (-5.0, -5.0, False), (2.4, 3.0, False)]
+    cases = [
+        (8.0, 10.0, True),
+        (12.0, 10.0, True),
+        (12.01, 10.0, False),
+        (0.0, 0.0, True),
+        (-5.0, -5.0, False),
+        (2.4, 3.0, False),
+    ]
     assert_maps(spark, ["double"] * 2, accuracy.Band().holds, cases)
     assert_maps(spark, ["double"] * 2, accuracy.Band(slack=1e-9).holds, [(2.4, 3.0, True)])
 
 
 def test_zero_mismatch(spark):
-    assert_maps(spark, ["double"] * 2, accuracy.zero_mismatch, [(0.0, 1.0, 1), (1.0, 0.0, 0), (0.0, 0.0, None), (1.0, 2.0, None)])
+    assert_maps(
+        spark,
+        ["double"] * 2,
+        accuracy.zero_mismatch,
+        [(0.0, 1.0, 1), (1.0, 0.0, 0), (0.0, 0.0, None), (1.0, 2.0, None)],
+    )
 
 
 def test_explained_variance_ignores_bias_and_is_null_for_constant_truth(spark):
-    rows = frame(spark, "part int, p double, y double", [(1, 6.0, 1.0), (1, 8.0, 3.0), (2, 1.0, 0.1), (2, 5.0, 0.1), (2, 2.0, 0.1)])
+    rows = frame(
+        spark,
+        "part int, p double, y double",
+        [(1, 6.0, 1.0), (1, 8.0, 3.0), (2, 1.0, 0.1), (2, 5.0, 0.1), (2, 2.0, 0.1)],
+    )
     result = rows.groupBy("part").agg(accuracy.explained_variance(F.col("p"), F.col("y")))
     assert dict(result.collect()) == {1: 1.0, 2: None}
 
@@ -101,7 +132,9 @@ def test_history_statistics_match_numpy(spark, window):
         x = np.array(latest_first[::-1])
         spread = (np.diff(x).mean(), x.std(ddof=1)) if window > 1 else (0, 0)
         assert (row.diff_mean, row.std) == pytest.approx(spread)
-        assert (row.mean, row.median, row.min, row.max, row.active) == pytest.approx((x.mean(), np.median(x), x.min(), x.max(), (x > 0).sum()))
+        assert (row.mean, row.median, row.min, row.max, row.active) == pytest.approx(
+            (x.mean(), np.median(x), x.min(), x.max(), (x > 0).sum())
+        )
 
 
 def test_equal_values_have_a_deviation_of_exactly_zero(spark):

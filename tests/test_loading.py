@@ -45,13 +45,18 @@ def decoded_by_hand(name, content):
     except ValueError:
         return
     for record in table.to_dict("records"):
-        supplier, product, region, year, month = (whole(record.get(key)) for key in ("phcode", "pfc", "brick", "year", "month"))
+        supplier, product, region, year, month = (
+            whole(record.get(key)) for key in ("phcode", "pfc", "brick", "year", "month")
+        )
         if None not in (supplier, product, year, month) and 1 <= month <= 12 and math.isfinite(record["unit"]):
             yield name, supplier, product, region, date(year, month, 1), record["unit"]
 
 
 def test_extracts_are_decoded_and_bad_files_harm_no_others(spark, inbox, out):
-    files = {row["file_name"]: row["file_bytes"] for row in pq.read_table(f"{sample_folder('sf0.01')}/report_sas_files.parquet").to_pylist()}
+    files = {
+        row["file_name"]: row["file_bytes"]
+        for row in pq.read_table(f"{sample_folder('sf0.01')}/report_sas_files.parquet").to_pylist()
+    }
     largest = max(files.values(), key=len)
     files["upper case.sas7bdat"] = largest.replace(b"phcode", b"PHCODE")
     # These are corrupted on purpose for the test.
@@ -113,7 +118,8 @@ def test_baseline_files_replace_their_period_and_strays_are_reported(spark, inbo
 
     (tmp_path / "later").mkdir()
     (tmp_path / "later" / "baseline_2017_M07.txt").write_text(header + "1;105;8\n")
-    assert tuples(load_baseline_files(spark, str(tmp_path / "later"), out), "period", "product_id") == [(JUNE, 101), (JULY, 105)]
+    totals = load_baseline_files(spark, str(tmp_path / "later"), out)
+    assert tuples(totals, "period", "product_id") == [(JUNE, 101), (JULY, 105)]
 
 
 def test_cluster_maps_keep_their_first_line_and_settle_conflicts(spark, inbox, out):
@@ -128,7 +134,15 @@ def test_cluster_maps_keep_their_first_line_and_settle_conflicts(spark, inbox, o
 
 
 def test_the_price_list_keeps_the_highest_quote_and_sets_the_rest_aside(spark, inbox, out):
-    lines = ["product,year,month,price", "1,2017,6,2", "1,2017,6,3", "1,2017,7,0", "1,2017,13,9", "1,2017,6,NaN", "1,2017,6,9,9"]
+    lines = [
+        "product,year,month,price",
+        "1,2017,6,2",
+        "1,2017,6,3",
+        "1,2017,7,0",
+        "1,2017,13,9",
+        "1,2017,6,NaN",
+        "1,2017,6,9,9",
+    ]
     (inbox / "prices.csv").write_text("\n".join(lines))
     assert tuples(load_price_list(spark, str(inbox), out)) == [(1, JUNE, 3, 2, True), (1, JULY, 0, 1, False)]
     assert spark.read.parquet(str(out / "price_rejects")).count() == 3

@@ -22,8 +22,12 @@ SMALL = BoostSettings(rounds=3, max_depth=2, column_sample=1)
 def rows(spark):
     draw = random.Random(3)
     signals = [draw.uniform(-5, 20) for _ in range(400)]
-    data = [(2**40 + n % 7, n, draw.random(), signal, 1, 3 * signal + draw.random()) for n, signal in enumerate(signals)]
-    return frame(spark, "supplier_id bigint, product_id bigint, noise double, signal double, constant int, y double", data)
+    data = [
+        (2**40 + n % 7, n, draw.random(), signal, 1, 3 * signal + draw.random()) for n, signal in enumerate(signals)
+    ]
+    return frame(
+        spark, "supplier_id bigint, product_id bigint, noise double, signal double, constant int, y double", data
+    )
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +90,9 @@ def test_the_error_curve_does_not_depend_on_the_first_guess_of_its_length(traini
 
 
 def test_folds_are_balanced_even_for_one_supplier_with_patterned_ids(spark):
-    series = spark.range(0, 5000, 5).select(F.lit(10).cast("long").alias("supplier_id"), F.col("id").alias("product_id"))
+    series = spark.range(0, 5000, 5).select(
+        F.lit(10).cast("long").alias("supplier_id"), F.col("id").alias("product_id")
+    )
     sizes = Counter(row[0] for row in series.select(fold_of()).collect())
     assert sorted(sizes) == [0, 1, 2, 3, 4]
     assert all(150 <= size <= 250 for size in sizes.values())

@@ -6,15 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from standin.feature_spec import Feedback
 from standin.feature_store import FeatureStore
 from standin.inputs import Inputs
 from standin.operators.features import LabelLeakWarning, training_cohort
 from standin.operators.sales import is_hidden, report_period, with_cutoff
 from standin.plans import estimates, evaluation, features, growth, preparation
-from standin.plans.defaults import MONTHLY_FEATURES, STANDARD_FEATURES, TARGET, TRAINING_ANCHORS
+from standin.plans.defaults import COMBINED_FEATURES, MONTHLY_FEATURES, STANDARD_FEATURES, TARGET, TRAINING_ANCHORS
 from standin.plans.features_sql import SCORING_FEATURES, TRAINING_FEATURES
 from standin.plans.growth_sql import GAP_ESTIMATES
-from standin.results import predictions_as_sales
 from tests.support import assert_same, data_files, expected, tuples
 
 
@@ -42,7 +42,8 @@ def test_a_new_split_leaves_no_truth_of_the_old_one(spark, example_data, tmp_pat
     inputs = Inputs(spark, example_data)
     preparation.holdout_split(spark, inputs, tmp_path)
     nobody_hidden = inputs.replacing(supplier_cutoffs=inputs.table("supplier_cutoffs").limit(0))
-    assert tuples(preparation.holdout_split(spark, nobody_hidden, tmp_path).groupBy("side").count()) == [("observed", 29)]
+    sides = preparation.holdout_split(spark, nobody_hidden, tmp_path)
+    assert tuples(sides.groupBy("side").count()) == [("observed", 29)]
 
 
 def test_anchors_built_one_by_one_equal_anchors_built_together(spark, odd_data, tmp_path):
@@ -51,7 +52,9 @@ def test_anchors_built_one_by_one_equal_anchors_built_together(spark, odd_data,
     first_files = data_files(tmp_path)
     features.training_features(spark, odd_data, tmp_path, anchors=TRAINING_ANCHORS[1:])
     assert first_files < data_files(tmp_path)
-    stored = store.training_rows(TRAINING_ANCHORS).select("period", *store.spec.grain, *features.packed_predictors(store.spec), "y")
+    stored = store.training_rows(TRAINING_ANCHORS).select(
+        "period", *store.spec.grain, *features.packed_predictors(store.spec), "y"
+    )
     assert_same(stored, expected(odd_data, TRAINING_FEATURES))
 
 
@@ -61,7 +64,9 @@ def test_held_out_rows_change_no_feature(spark, odd_data):
     altered = reports.withColumns(
         {name: F.when(is_hidden(), 777).otherwise(F.col(name)) for name in ("units", "product_id")}
     )
-    assert_same(features.scoring_features(spark, inputs.replacing(unit_reports=altered)), expected(odd_data, SCORING_FEATURES))
+    assert_same(
+        features.scoring_features(spark, inputs.replacing(unit_reports=altered)), expected(odd_data, SCORING_FEATURES)
+    )
 
 
 def test_a_backfill_builds_only_unfinished_periods(spark, odd_data, tmp_path):
@@ -78,7 +83,8 @@ def test_a_feature_set_keeps_its_first_dictionary(spark, odd_data, tmp_path):
     later = replace(STANDARD_FEATURES, dictionary_horizon=date(2018, 3, 1))
     assert any(first["is_unseen"].to_pylist())
     assert_same(features.encode_category(spark, odd_data, tmp_path, spec=later), first)
-    assert not features.encode_category(spark, odd_data, tmp_path, spec=replace(later, name="new")).where("is_unseen").count()
+    refitted = features.encode_category(spark, odd_data, tmp_path, spec=replace(later, name="new"))
+    assert not refitted.where("is_unseen").count()
 
 
 def test_a_stopped_gap_filling_goes_on_at_the_first_unfinished_period(spark, odd_data, tmp_path, monkeypatch):
@@ -113,17 +119,25 @@ def test_evaluating_one_scenario_leaves_the_others_on_the_scorecard(spark, examp
     assert tuples(stored.groupBy("scenario").count()) == [("desk_a", 2), ("other", 2)]
 
 
-def test_published_estimates_can_be_fed_back(spark, example_data, tmp_path):
-    estimates.publish_estimates(spark, example_data, tmp_path)
-    store = FeatureStore.of(spark, example_data, tmp_path, STANDARD_FEATURES)
-    september = date(2017, 9, 1)
-    store.build(scoring=[september], feedback=predictions_as_sales(store.workspace, "desk_a"))
+def test_stored_estimates_are_fed_back_and_changing_them_rebuilds_the_features(spark, example_data, tmp_path):
+    inputs, september = Inputs(spark, example_data), date(2017, 9, 1)
+    spec = replace(STANDARD_FEATURES, cohort="missing", feedback=Feedback("desk_a", september))
+
+    def built_from(handed_in):
+        estimates.publish_estimates(spark, inputs.replacing(scenario_estimates=handed_in), tmp_path)
+        store = FeatureStore.of(spark, inputs, tmp_path, spec)
+        store.ensure(training=[TARGET], scoring=[TARGET, september])
+        return store
+
+    store = built_from(inputs.table("scenario_estimates"))
     rows = tuples(store.scoring_rows([september]), "product_id", "series_lag1", "series_lag2", "imputed_lags")
     assert rows == [(101, 10.5, 11, 1), (102, 51, 0, 1), (103, 0, 3, 0), (104, 0, 2, 0)]
 
+    store = built_from(inputs.table("scenario_estimates").replace(102, 107, "product_id"))
+    assert tuples(store.training_rows([TARGET]).where("y > 0"), "product_id", "y") == [(101, 10.5), (107, 51)]
+    assert tuples(store.scoring_rows([TARGET]), "product_id") == [(101,), (102,), (103,), (104,)]
+
 
-def test_cohorts_warn_of_leaks_and_need_labels(spark):
+def test_training_on_the_pool_warns_of_the_leak(spark):
     with pytest.warns(LabelLeakWarning):
-        training_cohort("combined", TRAINING_ANCHORS, has_feedback=False)
-    with pytest.raises(ValueError, match="fed-back"):
-        training_cohort("missing", TRAINING_ANCHORS, has_feedback=False)
+        training_cohort(COMBINED_FEATURES)

@@ -2,10 +2,12 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from standin.inputs import Inputs
 from standin.operators.growth import winsorize
 from standin.operators.joins import attach
 from standin.operators.levels import REGION
@@ -22,7 +24,11 @@ def plan_of(rows) -> str:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(large_scale_spark, how):
-    rows = frame(large_scale_spark, "supplier_id bigint, product_id bigint", [(key, n) for key in (1, 1, 2, 3, None) for n in range(40)])
+    rows = frame(
+        large_scale_spark,
+        "supplier_id bigint, product_id bigint",
+        [(key, n) for key in (1, 1, 2, 3, None) for n in range(40)],
+    )
     lookup = frame(large_scale_spark, "supplier_id bigint, tag string", [(1, "a"), (2, "b"), (2, "c"), (None, "d")])
     joined = attach(rows, lookup, ["supplier_id"], how)
     assert "Broadcast" not in plan_of(joined)
@@ -46,6 +52,11 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(large_scale_spark):
     assert max(row["count"] for row in per_task) < 64_000 / 3
 
 
+def test_months_before_the_first_cutoff_bypass_the_join_and_lose_nothing(spark, large_scale_spark, example_data):
+    for span in (None, (date(2016, 12, 1), date(2017, 3, 1)), (date(2017, 6, 1), date(2017, 9, 1))):
+        assert_same(*(Inputs(session, example_data).observed(span) for session in (large_scale_spark, spark)))
+
+
 def test_positions_from_sorted_blocks_are_exact(large_scale_spark):
     values = random.Random(1).sample(range(10**6), 3000)
     rows = frame(large_scale_spark, "part int, value bigint", [(int(value % 5 == 0), value) for value in values])
@@ -61,7 +72,8 @@ def test_clipping_rounds_both_positions_toward_the_middle(spark):
     rows = [(size, region, float(region)) for size in (1, 2, 5, 11) for region in range(1, size + 1)] + [(5, 99, None)]
     clipped = winsorize(frame(spark, "anchor int, region_id bigint, growth double", rows), REGION)
     assert tuples(clipped.select("anchor", "low", "high").distinct()) == [(1, 1, 1), (2, 2, 1), (5, 2, 4), (11, 2, 10)]
-    assert tuples(clipped.where("anchor IN (2, 5)"), "clipped_growth") == [(None,), (1,), (1,), (2,), (2,), (3,), (4,), (4,)]
+    values = tuples(clipped.where("anchor IN (2, 5)"), "clipped_growth")
+    assert [value for (value,) in values] == [None, 1, 1, 2, 2, 3, 4, 4]
 
 
 def test_scans_skip_years_and_columns_that_are_not_needed(spark, odd_data):
@@ -71,7 +83,9 @@ def test_scans_skip_years_and_columns_that_are_not_needed(spark, odd_data):
 
 
 def test_more_anchors_add_no_shuffle(spark, odd_data):
-    one, all_of_them = (plan_of(history.level_history(spark, odd_data, anchors=anchors)) for anchors in (ANCHORS[-1:], ANCHORS))
+    one, all_of_them = (
+        plan_of(history.level_history(spark, odd_data, anchors=anchors)) for anchors in (ANCHORS[-1:], ANCHORS)
+    )
     assert one.count(") Exchange") == all_of_them.count(") Exchange") == 3
 
 
@@ -81,8 +95,16 @@ def test_the_worst_products_are_cut_down_before_the_shuffle(spark, odd_data):
 
 @pytest.mark.parametrize(
     "job",
-    [preparation.load_inputs, preparation.dense_series, panel.supplier_roster, history.level_totals, evaluation.align_estimates],
+    [
+        preparation.load_inputs,
+        preparation.dense_series,
+        panel.supplier_roster,
+        history.level_totals,
+        evaluation.align_estimates,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_plans_pair_no_rows_without_keys_and_stay_in_the_jvm(large_scale_spark, odd_data, job):
-    assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython|SinglePartition", plan_of(job(large_scale_spark, odd_data)))
+    assert not re.search(
+        "Cartesian|NestedLoop|Broadcast|EvalPython|SinglePartition", plan_of(job(large_scale_spark, odd_data))
+    )

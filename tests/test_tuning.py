@@ -42,7 +42,9 @@ def journal(spark, tmp_path):
 
 def test_each_stage_fixes_its_winner_and_ties_go_to_the_smaller_value(journal):
     tuning = tune(KnownSurface(), Search(learner=Learner(has_penalties=True)), journal, "model")
-    assert tuning.settings == BoostSettings(rounds=400, learning_rate=0.01, column_sample=0.55, l2_penalty=0.00001, **BEST)
+    assert tuning.settings == BoostSettings(
+        rounds=400, learning_rate=0.01, column_sample=0.55, l2_penalty=0.00001, **BEST
+    )
     by_stage = [[trial for trial in tuning.trials if trial["stage"] == stage] for stage in range(1, 9)]
     assert [len(trials) for trials in by_stage] == [36, 9, 5, 3, 16, 9, 11, 11]
     assert [sum(trial["is_best"] for trial in trials) for trials in by_stage] == [1] * 8
@@ -92,6 +94,7 @@ def test_early_stopping_waits_for_a_new_lowest_error():
 
 def test_selection_compares_with_the_mean_of_used_predictors():
     ranking = rank_importance({"c": 6, "b": 3, "a": 3, "unused": 0, "d": 4})
-    assert [(entry["feature"], entry["selected"]) for entry in ranking] == [("c", True), ("d", False), ("a", False), ("b", False)]
+    assert [entry["feature"] for entry in ranking] == ["c", "d", "a", "b"]
+    assert [entry["selected"] for entry in ranking] == [True, False, False, False]
     assert select_predictors(ranking, ["a", "b", "c"]) == ["c"]
     assert select_predictors(rank_importance({"a": 2, "b": 2}), ["a", "b", "c"]) == ["a", "b", "c"]

@@ -32,7 +32,12 @@ def test_returns_net_off_across_the_pool(spark, example_data):
 
 def test_formula_estimates(spark, example_data):
     estimates = growth.impute_by_growth(spark, example_data)
-    assert tuples(estimates, "product_id", "own_mean", "estimate") == [(101, 7, 10.5), (102, 1, 51), (103, 3, 0), (104, 2, 0)]
+    assert tuples(estimates, "product_id", "own_mean", "estimate") == [
+        (101, 7, 10.5),
+        (102, 1, 51),
+        (103, 3, 0),
+        (104, 2, 0),
+    ]
 
 
 def test_scoring_features(spark, example_data):
@@ -72,4 +77,5 @@ def test_one_missing_supplier_gets_the_same_baseline_by_product_as_by_series(spa
 
 
 def test_a_product_first_sold_in_the_hidden_month_is_unreachable(spark, example_data):
-    assert tuples(evaluation.unreachable_volume(spark, example_data)) == [(MISSING_SUPPLIER, PERIOD, 4, 21, 1, 7, 1 / 3)]
+    volume = evaluation.unreachable_volume(spark, example_data)
+    assert tuples(volume) == [(MISSING_SUPPLIER, PERIOD, 4, 21, 1, 7, 1 / 3)]
