@@ -43,8 +43,8 @@ class FeatureSpec:
         grain: What is forecast: supplier and product, optionally by region.
         levels: The grouping levels whose history every row gets.
         windows: The lengths, in steps, of the trailing windows that are summarised.
-        constant_steps: How many steps back a supplier must have sold to be constant. Growth is
-            measured against the mean of the same steps.
+        constant_steps: How many steps back a supplier must have sold to be constant.
+        growth_steps: How many steps make up the trailing mean that growth is measured against.
         growth_levels: Names of the levels that also give a growth estimate.
         clipped_levels: Names of the growth levels whose extreme values are clipped.
         cohort: Whom to train on: ``not_missing`` (listed suppliers that still report),
@@ -59,6 +59,7 @@ class FeatureSpec:
     levels: tuple[Level, ...] = HISTORY_LEVELS
     windows: tuple[int, ...] = (3,)
     constant_steps: int = 3
+    growth_steps: int = 3
     growth_levels: tuple[str, ...] = ("product", "category", "maker")
     clipped_levels: tuple[str, ...] = ()
     cohort: str = "not_missing"
@@ -84,9 +85,14 @@ class FeatureSpec:
 
     @property
     def constancy(self) -> Lookback:
-        """The periods that decide who is constant and that give growth its base."""
+        """The periods that decide who is constant."""
         return Lookback(self.periodicity, self.constant_steps)
 
+    @property
+    def growth_base(self) -> Lookback:
+        """The periods whose mean growth is measured against."""
+        return Lookback(self.periodicity, self.growth_steps)
+
     @property
     def history(self) -> Lookback:
         """The periods that the history statistics read."""
@@ -94,8 +100,8 @@ class FeatureSpec:
 
     @property
     def lookback(self) -> Lookback:
-        """All periods that an anchor reads."""
-        return Lookback(self.periodicity, max(self.constant_steps, *self.windows))
+        """All periods that an anchor's features read."""
+        return Lookback(self.periodicity, max(self.growth_steps, *self.windows))
 
     def training_anchors(self, period: date, count: int = 3) -> tuple[date, ...]:
         """The anchors that teach a model to estimate ``period``: the steps just before it."""
@@ -147,8 +153,8 @@ class FeatureSpec:
             yield "the grain must be supplier_id and product_id, optionally with region_id"
         if not self.windows or min(self.windows) < 1 or len(set(self.windows)) < len(self.windows):
             yield "windows must be distinct lengths of at least 1"
-        if self.constant_steps < 1:
-            yield "constant_steps must be at least 1"
+        if min(self.constant_steps, self.growth_steps) < 1:
+            yield "constant_steps and growth_steps must be at least 1"
         if self.cohort not in COHORT_ROLES:
             yield f"cohort must be one of {', '.join(COHORT_ROLES)}"
         if self.cohort == "missing" and self.feedback is None:

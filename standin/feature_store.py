@@ -121,8 +121,8 @@ class FeatureStore:
     def _series(self, anchors: Sequence[date]) -> DataFrame:
         """Every anchor's series of all roles, with the attributes and groups that levels are keyed by."""
         spec, inputs = self.spec, self.inputs
+        members = panel_members(inputs.sales(spec.constancy.span(anchors)), inputs.cutoffs, anchors, spec.constancy)
         sales = inputs.sales(spec.lookback.span(anchors))
-        members = panel_members(sales, inputs.cutoffs, anchors, spec.constancy)
         slices = anchor_slices(sales, members, anchors, spec.lookback, spec.grain, self.feedback())
         series = trailing_series(slices, spec.lookback, spec.grain)
         return materialize(enrich(series, inputs.products, inputs.clusters(spec.cluster_maps)), "series")

@@ -78,6 +78,8 @@ class Trainer:
             return self.raw
         if recipe == TUNED:
             return self.tuned
+        if scenario in (RAW, TUNED):
+            raise ValueError(f"the name {scenario!r} is kept for the model that the search makes")
         if isinstance(recipe, BoostSettings):
             return self._once(scenario, recipe, lambda: (self._fit(self.training_set, recipe), asdict(recipe)))
         if isinstance(recipe, Estimator):

@@ -55,7 +55,7 @@ def level_tables(series: DataFrame, spec: FeatureSpec) -> dict[Level, DataFrame]
     levels = [level for level in spec.levels if set(level.keys) != set(spec.grain)]
     if not levels:
         return {}
-    measures = [*lag_totals(spec.history.lags), *pool_measures(spec.constancy.lags)]
+    measures = [*lag_totals(spec.history.lags), *pool_measures(spec.growth_base.lags)]
     totals = aggregate_levels(series, levels, "anchor", *measures).drop("current_units", "base")
     stored = materialize_by(totals, "level", [level.name for level in levels])
 
@@ -87,7 +87,7 @@ def feature_rows(
         for window in spec.windows:
             histories += history.statistics(lags[:window], spec.window_prefix(level, window))
         histories += [F.expr(f"{lag} AS {name}") for lag, name in zip(lags, names, strict=True)]
-    own_mean = history.mean(spec.constancy.lags)
+    own_mean = history.mean(spec.growth_base.lags)
     return rows.select(
         F.col("anchor").alias("period"),
         *spec.grain,

@@ -134,7 +134,7 @@ def recursive_growth_imputation(
     inputs, workspace = Inputs.of(spark, data), Workspace.of(spark, out)
     earliest_cutoff = min(inputs.cutoff_months, default=date.max)
     anchors = [anchor for anchor in period_range(first, last, lookback.stride) if anchor >= earliest_cutoff]
-    table = workspace.table("gap_imputation", GAP_ESTIMATES, BY_PERIOD, compact=False)
+    table = workspace.table("gap_imputation", GAP_ESTIMATES, BY_PERIOD)
     journal = workspace.journal.given(inputs.fingerprint("unit_reports", "supplier_cutoffs"), first, lookback)
     steps = {anchor: f"gap_imputation/{label_of(anchor)}" for anchor in anchors}
 

@@ -23,6 +23,9 @@ _UNSAFE = "[^a-z0-9_-]"
 _READABLE_LENGTH = 40
 _DIGEST_LENGTH = 16
 
+# Each task can write a file to this many partitions without the files becoming too small.
+FEW_PARTITIONS = 4
+
 
 def folder_key(text: str) -> str:
     """A readable folder name that differs for different texts on any file system."""
@@ -73,7 +76,8 @@ class Table:
         """
         folders = [self._folder(values) for values in covering]
         before = {folder: Location(self.spark, folder).names() for folder in folders}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        writer = self._writer(rows, few_partitions=0 < len(folders) <= FEW_PARTITIONS)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         in_files = {name: kind for name, kind in self.schema.items() if name not in self._folder_columns}
         for folder, files in before.items():
             if files and files == Location(self.spark, folder).names():
@@ -134,11 +138,11 @@ class Table:
             reader = reader.options(**csv.read_options(free_text="string" in in_files))
         return reader.load(folders).where(wanted).selectExpr(*(f"`{name}`" for name in self.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, few_partitions: bool = False) -> DataFrameWriter:
         rows = conform(rows, self.schema, self.path)
         if SCENARIO in self.partition_by:
             rows = rows.withColumn(SCENARIO_KEY, _folder_key(F.col(SCENARIO)))
-        if self.partition_by and self.compact:
+        if self.partition_by and self.compact and not few_partitions:
             rows = rows.hint("rebalance", *self._folder_columns)
         writer = rows.write.format(self.file_format).partitionBy(*self._folder_columns)
         return writer.options(**csv.write_options()) if self.file_format == "csv" else writer

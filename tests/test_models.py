@@ -1,5 +1,6 @@
 """Fitting and cross-validation with Spark ML, on made-up rows with a planted signal."""
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
@@ -72,6 +73,12 @@ def test_keys_and_labels_cannot_be_predictors_and_rows_are_required(rows):
         TrainingSet(rows.limit(0), PREDICTORS, KEYS).fit(Learner().estimator(SMALL))
 
 
+def test_a_single_row_is_enough_even_if_row_sampling_leaves_a_tree_none(rows):
+    only = rows.where("product_id = 0")
+    model = TrainingSet(only, PREDICTORS, KEYS).fit(Learner().estimator(replace(SMALL, rounds=20)))
+    assert math.isfinite(model.fitted(only).first().y_fit)
+
+
 def test_fold_errors_equal_those_of_fitting_and_scoring_each_fold_by_hand(training):
     wanted = []
     for fold in range(3):

@@ -3,6 +3,7 @@
 import pytest
 from pytest import approx
 
+from standin.feature_spec import FeatureSpec
 from standin.plans import evaluation, features, growth, panel, preparation
 from tests.support import tuples
 from tests.worked_example import MISSING_SUPPLIER, PERIOD
@@ -62,6 +63,14 @@ def test_scoring_features(spark, example_data):
     ]
 
 
+def test_constancy_growth_and_history_can_each_have_their_own_length(spark, example_data):
+    spec = FeatureSpec(constant_steps=1, growth_steps=2, windows=(1,))
+    row = features.scoring_features(spark, example_data, spec=spec).where("product_id = 101").first()
+    # Supplier 3 now joins the pool, which sold 30, 160 and then 160.
+    assert row.product_growth_est == approx((6 + 11) / 2 * 160 / 95)
+    assert row.product_history == [0, 171, 171, 171, 171, 0, 1, 171]
+
+
 @pytest.mark.parametrize("job", [evaluation.evaluate_scenarios, evaluation.supplier_scorecard])
 def test_error_measures(spark, example_data, job):
     scores = {row.estimator: row[-8:] for row in job(spark, example_data).collect()}
