@@ -50,7 +50,6 @@ class FeatureSpec:
         cohort: Whom to train on: ``not_missing`` (listed suppliers that still report),
             ``missing`` (labelled by fed-back estimates) or ``combined`` (both, and the pool).
         feedback: The estimates that stand in for missing suppliers, in history and in labels.
-        dictionary_horizon: The last month whose sales shape the category dictionary.
     """
 
     name: str = "standard"
@@ -64,12 +63,10 @@ class FeatureSpec:
     clipped_levels: tuple[str, ...] = ()
     cohort: str = "not_missing"
     feedback: Feedback | None = None
-    dictionary_horizon: date = date(2017, 3, 1)
 
     def __post_init__(self) -> None:
         for field in ("grain", "levels", "windows", "growth_levels", "clipped_levels"):
             object.__setattr__(self, field, tuple(getattr(self, field)))
-        object.__setattr__(self, "dictionary_horizon", as_period(self.dictionary_horizon))
         if faults := [*self._setting_faults(), *self._level_faults()] or [*self._name_clashes()]:
             raise ValueError(f"feature set {self.name!r}: {'; '.join(faults)}")
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.concurrency import concurrently
@@ -20,13 +21,15 @@ from standin.operators.lookups import enrich
 from standin.operators.panel import anchor_slices, trailing_series
 from standin.operators.roster import panel_members
 from standin.operators.sales import held_out
-from standin.periods import label_of
+from standin.periods import label_of, shift
 from standin.results import predictions_as_sales
 from standin.sources.journal import Journal, content_hash
 from standin.sources.scratch import materialize, scratch_scope
 from standin.sources.tables import Table
 from standin.workspace import BY_PERIOD, Out, Workspace
 
+logger = logging.getLogger(__name__)
+
 TRAINING = "training"
 SCORING = "scoring"
 
@@ -37,15 +40,20 @@ class FeatureStore:
 
     The dictionary is fitted on first use and then kept, so that a category has one code in every
     stored period and in every model trained on them. To fit a new one, name a new feature set.
+    It covers the sales up to ``dictionary_horizon``: by default a quarter before the first period
+    to be scored, or the last training anchor if nothing is scored.
     """
 
     inputs: Inputs
     workspace: Workspace
     spec: FeatureSpec
+    dictionary_horizon: date | None = None
 
     @classmethod
-    def of(cls, spark: SparkSession, data: Data, out: Out, spec: FeatureSpec) -> FeatureStore:
-        return cls(Inputs.of(spark, data), Workspace.of(spark, out), spec)
+    def of(
+        cls, spark: SparkSession, data: Data, out: Out, spec: FeatureSpec, dictionary_horizon: date | None = None
+    ) -> FeatureStore:
+        return cls(Inputs.of(spark, data), Workspace.of(spark, out), spec, dictionary_horizon)
 
     def table(self, use: str) -> Table:
         return self.workspace.table(self._name(use), self.spec.schema(labelled=use == TRAINING), BY_PERIOD)
@@ -56,16 +64,23 @@ class FeatureStore:
     def scoring_rows(self, periods: Sequence[date]) -> DataFrame:
         return self.table(SCORING).read(periods)
 
-    @cached_property
+    @property
     def dictionary(self) -> CategoryDictionary:
-        table = self.workspace.table(self._name("dictionary"), DICTIONARY_SCHEMA)
+        """The stored dictionary."""
+        return CategoryDictionary(self._dictionary_table.read())
+
+    def fit_dictionary(self, horizon: date) -> CategoryDictionary:
+        """Fit and store the dictionary on the sales observed up to ``horizon``, unless there is one."""
 
         def fit() -> None:
-            history = self.inputs.observed((date.min, self.spec.dictionary_horizon))
-            table.overwrite(category_codes(history, self.inputs.products))
+            history = self.inputs.observed((date.min, horizon))
+            self._dictionary_table.overwrite(category_codes(history, self.inputs.products))
 
         self.workspace.journal.step(self._name("dictionary"), fit)
-        return CategoryDictionary(table.read())
+        dictionary = self.dictionary
+        if not dictionary.unseen_code:
+            logger.warning("the dictionary of %s is empty, so all categories get the same code", self.spec.name)
+        return dictionary
 
     @cached_property
     def journal(self) -> Journal:
@@ -84,14 +99,9 @@ class FeatureStore:
 
     def build(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> None:
         """Build all the given anchors together, replacing only those periods."""
-        cohorts = {}
-        if training:
-            cohorts[TRAINING] = training, training_cohort(self.spec)
-        if scoring:
-            cohorts[SCORING] = scoring, scoring_cohort()
-        if cohorts:
+        if training or scoring:
             with scratch_scope(self.workspace.spark):
-                self._build(sorted({*training, *scoring}), cohorts)
+                self._build(training, scoring)
 
     def ensure(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> None:
         """Build those of the given anchors that are not yet stored for the present inputs."""
@@ -104,19 +114,23 @@ class FeatureStore:
             for period in periods:
                 self.journal.finish(self._name(use, period))
 
-    def _build(self, anchors: Sequence[date], cohorts: Mapping[str, tuple[Sequence[date], Column]]) -> None:
+    def _build(self, training: Sequence[date], scoring: Sequence[date]) -> None:
         spec, spark = self.spec, self.workspace.spark
-        series, dictionary = concurrently(spark, [lambda: self._series(anchors), lambda: self.dictionary])
+        anchors = sorted({*training, *scoring})
+        horizon = self.dictionary_horizon or (shift(min(scoring), -3) if scoring else max(training))
+        series, dictionary = concurrently(spark, [lambda: self._series(anchors), lambda: self.fit_dictionary(horizon)])
         levels = level_tables(series, spec)
 
-        def store(use: str, periods: Sequence[date], cohort: Column) -> None:
+        def store(use: str, periods: Sequence[date]) -> None:
+            cohort = training_cohort(spec) if use == TRAINING else scoring_cohort()
             chosen = series.where(cohort & is_among("anchor", periods))
             rows = feature_rows(chosen, levels, self.inputs.prices(periods), dictionary, spec)
             for period in periods:
                 self.workspace.journal.reopen(self._name(use, period))
             self.table(use).replace(rows, covering=[(period,) for period in periods])
 
-        concurrently(spark, [partial(store, use, *chosen) for use, chosen in cohorts.items()])
+        wanted = {TRAINING: training, SCORING: scoring}
+        concurrently(spark, [partial(store, use, periods) for use, periods in wanted.items() if periods])
 
     def _series(self, anchors: Sequence[date]) -> DataFrame:
         """Every anchor's series of all roles, with the attributes and groups that levels are keyed by."""
@@ -127,5 +141,9 @@ class FeatureStore:
         series = trailing_series(slices, spec.lookback, spec.grain)
         return materialize(enrich(series, inputs.products, inputs.clusters(spec.cluster_maps)), "series")
 
+    @property
+    def _dictionary_table(self) -> Table:
+        return self.workspace.table(self._name("dictionary"), DICTIONARY_SCHEMA)
+
     def _name(self, part: str, period: date | None = None) -> str:
         return f"features/{self.spec.name}/{part}" + (f"/{label_of(period)}" if period else "")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standin.functions.accuracy import Band, explained_variance, mean_squared_error, zero_mismatch
+from standin.functions.dates import period_label
 from standin.functions.values import total_where
 from standin.operators.joins import attach
 from standin.operators.sales import SERIES, held_out
@@ -107,6 +109,27 @@ def scorecard(aligned: DataFrame, keys: Sequence[str], estimators: Mapping[str,
     )
 
 
+def scenarios_side_by_side(scores: DataFrame, scenarios: Sequence[str]) -> DataFrame:
+    """One row per period and measure, with a column per scenario and the first one's baseline."""
+    columns = [re.sub(r"\W", "_", scenario) for scenario in scenarios]
+    names = ["period", "metric", "period_label", "total_market", "baseline", *columns]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the scenarios {list(scenarios)} do not give distinct column names")
+
+    values = scores.unpivot(["scenario", "period", "estimator", "total_market"], list(MEASURES), "metric", "value")
+    is_model = F.col("estimator") == "model"
+    precedence = F.when(~is_model, F.array_position(F.lit(list(scenarios)), F.col("scenario")))
+    return values.groupBy("period", "metric").agg(
+        period_label("period").alias("period_label"),
+        F.min_by("total_market", precedence).alias("total_market"),
+        F.min_by("value", precedence).alias("baseline"),
+        *(
+            F.max(F.when(is_model & (F.col("scenario") == scenario), F.col("value"))).alias(column)
+            for scenario, column in zip(scenarios, columns, strict=True)
+        ),
+    )
+
+
 def with_run_scores(stored: DataFrame, scores: DataFrame) -> DataFrame:
     """A scorecard after one run's ``scores`` overwrite or join it; rows remember their first run."""
     incoming = scores.withColumn("first_run_no", F.col("run_no")).select(*stored.columns)
@@ -138,6 +161,8 @@ def accuracy_flags(estimators: Mapping[str, str], band: Band = Band()) -> list[C
 
 def error_detail(aligned: DataFrame, features: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Aligned rows with their flags and, where the series has a feature row, its predictors."""
+    if "region_id" in features.columns:
+        raise ValueError("errors are measured per supplier and product, so their features must have that grain")
     flagged = aligned.select(
         "scenario", "period", *SERIES, "y", "y_pred", "y_baseline", *accuracy_flags(MODEL_AND_BASELINE)
     )

@@ -19,6 +19,9 @@ TARGET = date(2017, 6, 1)
 TRAINING_ANCHORS = QUARTERLY.before(TARGET)
 GAP_QUARTERS = period_range(TARGET, LAST_MONTH, QUARTERLY.stride)
 
+# Jobs whose own periods do not imply it code categories as the standard training rows do.
+DICTIONARY_HORIZON = TRAINING_ANCHORS[-1]
+
 STANDARD_FEATURES = FeatureSpec()
 MONTHLY_FEATURES = FeatureSpec("monthly", periodicity="M")
 COMBINED_FEATURES = FeatureSpec("combined", cohort="combined")

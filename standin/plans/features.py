@@ -26,6 +26,7 @@ from standin.periods import Day, shift
 from standin.plans.defaults import (
     ALL_MONTHS,
     COMBINED_FEATURES,
+    DICTIONARY_HORIZON,
     FEEDBACK_SCENARIO,
     GAP_QUARTERS,
     MONTHLY_FEATURES,
@@ -49,13 +50,19 @@ REGIONAL_FEATURES = FeatureSpec(
 
 
 def encode_category(
-    spark: SparkSession, data: Data, out: Out = None, *, spec: FeatureSpec = STANDARD_FEATURES
+    spark: SparkSession,
+    data: Data,
+    out: Out = None,
+    *,
+    spec: FeatureSpec = STANDARD_FEATURES,
+    dictionary_horizon: date = DICTIONARY_HORIZON,
 ) -> DataFrame:
     """Fit and save a feature set's category dictionary, and code every sold product with it."""
     store = FeatureStore.of(spark, data, out, spec)
+    dictionary = store.fit_dictionary(dictionary_horizon)
     sold = with_attributes(store.inputs.observed().select("product_id").distinct(), store.inputs.products, ["category"])
-    is_unseen = F.col("category_code") == store.dictionary.unseen_code
-    return store.dictionary.encode(sold).select("product_id", "category", "category_code", is_unseen.alias("is_unseen"))
+    is_unseen = F.col("category_code") == dictionary.unseen_code
+    return dictionary.encode(sold).select("product_id", "category", "category_code", is_unseen.alias("is_unseen"))
 
 
 def training_features(
@@ -88,13 +95,14 @@ def monthly_feature_backfill(
     *,
     anchors: Sequence[date] = ALL_MONTHS[3:],
     spec: FeatureSpec = MONTHLY_FEATURES,
+    dictionary_horizon: date = DICTIONARY_HORIZON,
     anchors_per_pass: int = 18,
 ) -> DataFrame:
     """Build and store monthly training rows for the whole history, skipping finished periods.
 
     Each pass reads the months it needs once and stores its anchors, so a stop costs at most one pass.
     """
-    store = FeatureStore.of(spark, data, out, spec)
+    store = FeatureStore.of(spark, data, out, spec, dictionary_horizon)
     for start in range(0, len(anchors), anchors_per_pass):
         store.ensure(training=anchors[start : start + anchors_per_pass])
     return store.training_rows(anchors).select("period", *spec.grain, *packed_predictors(spec), LABEL)
@@ -132,12 +140,14 @@ def combined_training_features(
     anchors: Sequence[date] = GAP_QUARTERS[:3],
     scenario: str = FEEDBACK_SCENARIO,
     spec: FeatureSpec = COMBINED_FEATURES,
+    dictionary_horizon: date = DICTIONARY_HORIZON,
 ) -> DataFrame:
     """Build and store training rows of all cohorts, labelling missing suppliers with fed-back estimates.
 
     The last anchor is yet to be estimated, so missing suppliers get no rows there.
     """
-    store = _store_with_feedback(spark, data, out, replace(spec, feedback=Feedback(scenario, max(anchors))))
+    spec = replace(spec, feedback=Feedback(scenario, max(anchors)))
+    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec, dictionary_horizon))
     store.build(training=anchors)
     return store.training_rows(anchors).select("period", *spec.grain, "role", *packed_predictors(spec), LABEL)
 
@@ -149,13 +159,14 @@ def missing_training_features(
     *,
     anchors: Sequence[date] = GAP_QUARTERS[:3],
     scenario: str = FEEDBACK_SCENARIO,
+    dictionary_horizon: date = DICTIONARY_HORIZON,
 ) -> DataFrame:
     """Build and store training rows of the missing suppliers alone, labelled with fed-back estimates.
 
     Late in a long gap these are the only recent rows of the very suppliers that are to be estimated.
     """
     spec = FeatureSpec("missing", cohort="missing", feedback=Feedback(scenario, shift(max(anchors), 1)))
-    store = _store_with_feedback(spark, data, out, spec)
+    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec, dictionary_horizon))
     store.build(training=anchors)
     return store.training_rows(anchors).select("period", *spec.grain, *packed_predictors(spec), LABEL)
 
@@ -168,9 +179,11 @@ def feedback_scoring_features(
     period: date = GAP_QUARTERS[2],
     scenario: str = FEEDBACK_SCENARIO,
     spec: FeatureSpec = STANDARD_FEATURES,
+    dictionary_horizon: date = DICTIONARY_HORIZON,
 ) -> DataFrame:
     """Build and store scoring rows late in a gap, with earlier estimates standing in for the history."""
-    store = _store_with_feedback(spark, data, out, replace(spec, feedback=Feedback(scenario, period)))
+    spec = replace(spec, feedback=Feedback(scenario, period))
+    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec, dictionary_horizon))
     store.build(scoring=[period])
     return store.scoring_rows([period]).select("period", *spec.grain, "imputed_lags", *packed_predictors(spec))
 
@@ -188,14 +201,13 @@ def custom_feature_set(
 
     All stored columns are returned, with a null label on scoring rows.
     """
-    store = _store_with_feedback(spark, data, out, spec)
+    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec))
     store.build(training, scoring)
     return store.training_rows(training).unionByName(store.scoring_rows(scoring), allowMissingColumns=True)
 
 
-def _store_with_feedback(spark: SparkSession, data: Data, out: Out, spec: FeatureSpec) -> FeatureStore:
+def _with_feedback_stored(store: FeatureStore) -> FeatureStore:
     """Feedback is read from the stored predictions, so a scenario that was handed in is stored first."""
-    store = FeatureStore.of(spark, data, out, spec)
-    if spec.feedback and store.inputs.has("scenario_estimates"):
-        store_runs(store.workspace, current_estimates(store.inputs.runs, spec.feedback.scenario))
+    if store.spec.feedback and store.inputs.has("scenario_estimates"):
+        store_runs(store.workspace, current_estimates(store.inputs.runs, store.spec.feedback.scenario))
     return store

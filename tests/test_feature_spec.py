@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from standin.feature_spec import FeatureSpec
+from standin.feature_spec import FeatureSpec, Feedback
 from standin.operators.levels import PRODUCT, REGION, SERIES_LEVEL, Level
 
 
@@ -21,9 +21,10 @@ def test_several_windows_are_told_apart_by_length():
 
 
 def test_settings_can_come_from_plain_data():
-    settings = {"levels": {"product": ["product_id"]}, "growth_levels": ["product"], "dictionary_horizon": "2020-01"}
+    feedback = {"scenario": "tuned", "before": "2020-01"}
+    settings = {"levels": {"product": ["product_id"]}, "growth_levels": ["product"], "feedback": feedback}
     assert FeatureSpec.from_dict(settings) == FeatureSpec(
-        levels=(PRODUCT,), growth_levels=("product",), dictionary_horizon=date(2020, 1, 1)
+        levels=(PRODUCT,), growth_levels=("product",), feedback=Feedback("tuned", date(2020, 1, 1))
     )
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from standin.feature_spec import Feedback
 from standin.feature_store import FeatureStore
 from standin.inputs import Inputs
-from standin.operators.features import LabelLeakWarning, training_cohort
+from standin.operators.features import LabelLeakWarning, packed_predictors, training_cohort
 from standin.operators.sales import is_hidden, report_period, with_cutoff
 from standin.plans import estimates, evaluation, features, growth, preparation
 from standin.plans.defaults import COMBINED_FEATURES, MONTHLY_FEATURES, STANDARD_FEATURES, TARGET, TRAINING_ANCHORS
@@ -47,13 +48,13 @@ def test_a_new_split_leaves_no_truth_of_the_old_one(spark, example_data, tmp_pat
 
 
 def test_anchors_built_one_by_one_equal_anchors_built_together(spark, odd_data, tmp_path):
-    store = FeatureStore.of(spark, odd_data, tmp_path, STANDARD_FEATURES)
+    store = FeatureStore.of(spark, odd_data, tmp_path, STANDARD_FEATURES, dictionary_horizon=TRAINING_ANCHORS[-1])
     store.build(training=TRAINING_ANCHORS[:1])
     first_files = data_files(tmp_path)
     features.training_features(spark, odd_data, tmp_path, anchors=TRAINING_ANCHORS[1:])
     assert first_files < data_files(tmp_path)
     stored = store.training_rows(TRAINING_ANCHORS).select(
-        "period", *store.spec.grain, *features.packed_predictors(store.spec), "y"
+        "period", *store.spec.grain, *packed_predictors(store.spec), "y"
     )
     assert_same(stored, expected(odd_data, TRAINING_FEATURES))
 
@@ -80,10 +81,10 @@ def test_a_backfill_builds_only_unfinished_periods(spark, odd_data, tmp_path):
 
 def test_a_feature_set_keeps_its_first_dictionary(spark, odd_data, tmp_path):
     first = features.encode_category(spark, odd_data, tmp_path).toArrow()
-    later = replace(STANDARD_FEATURES, dictionary_horizon=date(2018, 3, 1))
+    encode_later = partial(features.encode_category, spark, odd_data, tmp_path, dictionary_horizon=date(2018, 3, 1))
     assert any(first["is_unseen"].to_pylist())
-    assert_same(features.encode_category(spark, odd_data, tmp_path, spec=later), first)
-    refitted = features.encode_category(spark, odd_data, tmp_path, spec=replace(later, name="new"))
+    assert_same(encode_later(), first)
+    refitted = encode_later(spec=replace(STANDARD_FEATURES, name="new"))
     assert not refitted.where("is_unseen").count()
 
 
