@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from standin.sources.schemas import Schema, ddl
 
@@ -18,6 +19,7 @@ def write_options(header: bool = True, separator: str = ",") -> dict[str, str |
         "header": header,
         "sep": separator,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
@@ -35,6 +37,13 @@ def read_csv(
 
     A line that does not fit the schema keeps its text in ``malformed_line``.
     """
-    options = read_options("string" in schema.values(), header, separator)
-    reader = spark.read.schema(ddl({**schema, MALFORMED: "string"}))
-    return reader.options(columnNameOfCorruptRecord=MALFORMED, pathGlobFilter=names_like, **options).csv(path)
+    free_text = "string" in schema.values()
+    options = read_options(free_text, header, separator)
+    last, as_read = list(schema)[-1], dict(schema)
+    if free_text and not header:
+        # Spark would guess the line ending from the first line, where a break inside a text can
+        # mislead it. A carriage return then stays in the last field, and the cast below drops it.
+        options["lineSep"], as_read[last] = "\n", "string"
+    reader = spark.read.schema(ddl(as_read | {MALFORMED: "string"}))
+    lines = reader.options(columnNameOfCorruptRecord=MALFORMED, pathGlobFilter=names_like, **options).csv(path)
+    return lines if as_read == schema else lines.withColumn(last, F.col(last).try_cast(schema[last]))

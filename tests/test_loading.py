@@ -124,9 +124,10 @@ def test_baseline_files_replace_their_period_and_strays_are_reported(spark, inbo
 
 def test_cluster_maps_keep_their_first_line_and_settle_conflicts(spark, inbox, out):
     (inbox / "region_clusters.csv").write_text("5,3\n5,2\n6,1\n6,1\n,4\n7,\n")
-    (inbox / "category_clusters.csv").write_text('A,1\n"A ",2\n"",3\n')
+    (inbox / "category_clusters.csv").write_text('"A\rB",4\nA,1\r\n"A ",2\n"",3\n')
     assert tuples(load_cluster_maps(spark, str(inbox), out)) == [
         ("category", "A", 1, 1, False),
+        ("category", "A\rB", 4, 1, False),
         ("category", "A ", 2, 1, False),
         ("region", "5", 2, 2, True),
         ("region", "6", 1, 2, False),

@@ -1,6 +1,7 @@
 """Inputs, result tables, the journal and scratch space."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,6 +70,14 @@ def test_any_scenario_name_survives_and_can_be_found(spark, tmp_path, file_forma
     assert_same(stored.read_partitions((name, JUNE) for name in names), rows)
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_every_short_mix_of_awkward_characters_survives_csv(spark, tmp_path, header):
+    texts = [None, *("".join(mix) for length in range(4) for mix in product('a \r\n",\\#\x00', repeat=length))]
+    rows = frame(spark, "text string, id bigint", [(text, index) for index, text in enumerate(texts)])
+    rows.repartition(20).write.options(**csv.write_options(header)).csv(str(tmp_path / "files"))
+    assert_same(csv.read_csv(spark, str(tmp_path / "files"), dict(rows.dtypes), header).drop(csv.MALFORMED), rows)
+
+
 def test_the_journal_repeats_only_unfinished_or_changed_steps(spark, tmp_path):
     journal, calls = Workspace(spark, tmp_path).journal, []
 
