@@ -49,6 +49,12 @@ def predictions_as_sales(workspace: Workspace, scenario: str, periods: Iterable[
     )
 
 
+def predictions_as_runs(workspace: Workspace) -> DataFrame:
+    """The stored predictions as the input table ``scenario_estimates``, which every evaluation job reads."""
+    stored = predictions_table(workspace).read().fillna({"run_no": 0})
+    return stored.withColumnsRenamed({"period": "period_start", "y_pred": "units"})
+
+
 def store_evaluation(workspace: Workspace, aligned: DataFrame, cases: Iterable[Case]) -> DataFrame:
     """Store the aligned rows and the scores of ``cases``, leave other cases alone, and return the scores."""
     cases = list(cases)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.sources.schemas import Schema, ddl
+from standin.sources.schemas import Schema, SchemaError, ddl, empty
 
 MALFORMED = "malformed_line"
 
@@ -47,3 +49,16 @@ def read_csv(
     reader = spark.read.schema(ddl(as_read | {MALFORMED: "string"}))
     lines = reader.options(columnNameOfCorruptRecord=MALFORMED, pathGlobFilter=names_like, **options).csv(path)
     return lines if as_read == schema else lines.withColumn(last, F.col(last).try_cast(schema[last]))
+
+
+def read_csv_by_header(
+    spark: SparkSession, path: str, schema: Schema, renames: Mapping[str, str], optional: Collection[str] = ()
+) -> DataFrame:
+    """Like ``read_csv``, but find the columns by their headings, after ``renames``, and skip all others."""
+    headings = spark.read.options(**read_options("string" in schema.values())).csv(path).columns
+    names = [renames.get(heading, heading) for heading in headings]
+    if absent := [name for name in schema if name not in names and name not in optional]:
+        raise SchemaError(f"{path} has no column for {', '.join(absent)}")
+    layout = (name if name in schema else f"skipped_{place}" for place, name in enumerate(names))
+    lines = read_csv(spark, path, {name: schema.get(name, "string") for name in layout})
+    return lines.unionByName(empty(spark, schema), allowMissingColumns=True).select(*schema, MALFORMED)

@@ -1,10 +1,13 @@
 """Loading the product master, the price list and the cluster maps from CSV.
 
 Each load replaces its table, and leaves exactly one row per key so that the table is safe to join.
+Columns are taken by position. With ``renames``, which maps a file's headings to the declared names,
+they are taken by heading instead, and the file may hold them in any order and among others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +23,21 @@ from standin.operators.lookups import (
     settle_clusters,
     with_maker_codes,
 )
-from standin.sources.csv import MALFORMED, read_csv
+from standin.sources.csv import MALFORMED, read_csv, read_csv_by_header
 from standin.sources.files import Location
 from standin.sources.schemas import INPUT_SCHEMAS, SchemaError
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
 
-def load_product_master(spark: SparkSession, path: str, out: Out = None) -> DataFrame:
+def load_product_master(
+    spark: SparkSession, path: str, out: Out = None, *, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Load the headed product master into ``products``, with attributes ready for modelling.
 
     A master with a malformed line, or with a missing or repeated product id, is refused whole.
     """
-    master = materialize(read_csv(spark, path, INPUT_SCHEMAS["product_info"]), "product-master")
+    master = _parsed(spark, path, "product_info", renames)
     per_id = master.groupBy("product_id").agg(F.count("*").alias("lines"), F.count(MALFORMED).alias("malformed"))
     if fault := per_id.where("product_id IS NULL OR lines > 1 OR malformed > 0").first():
         raise SchemaError(
@@ -51,10 +56,12 @@ def load_product_master(spark: SparkSession, path: str, out: Out = None) -> Data
     return Workspace.of(spark, out).publish("products", products)
 
 
-def load_price_list(spark: SparkSession, path: str, out: Out = None) -> DataFrame:
+def load_price_list(
+    spark: SparkSession, path: str, out: Out = None, *, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Load the headed price list into ``prices``, one per product and month; other lines go to ``price_rejects``."""
     workspace = Workspace.of(spark, out)
-    lines = materialize(read_csv(spark, path, INPUT_SCHEMAS["product_prices"]), "price-list")
+    lines = _parsed(spark, path, "product_prices", renames)
     counts = F.coalesce(is_price_quote(), F.lit(False)) & F.col(MALFORMED).isNull()
     workspace.publish("price_rejects", lines.where(~counts))
     return workspace.publish("prices", monthly_prices(lines.where(counts)), BY_PERIOD)
@@ -84,3 +91,9 @@ def load_cluster_maps(spark: SparkSession, folder: str, out: Out = None) -> Data
         )
 
     return reduce(DataFrame.unionByName, concurrently(spark, [partial(load, kind) for kind in present]))
+
+
+def _parsed(spark: SparkSession, path: str, table: str, renames: Mapping[str, str] | None) -> DataFrame:
+    if renames is None:
+        return materialize(read_csv(spark, path, INPUT_SCHEMAS[table]), table)
+    return materialize(read_csv_by_header(spark, path, INPUT_SCHEMAS[table], renames, ["product_name"]), table)

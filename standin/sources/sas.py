@@ -125,7 +125,7 @@ def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> Data
     workspace.table("extract_rejects", records).append_new(records.where(F.col("status") != USABLE), RECORD)
     loaded.append_new(outcomes.where(F.col("problem").isNull()), ["file_name"])
 
-    # Spark lists empty files but hands them to no task, so they show up only in the listing.
+    # Spark hands empty files to no task, so they show up only in the file index that it already holds.
     listing = from_records(
         spark, ({"file_name": unquote(path.rsplit("/", 1)[1])} for path in files.inputFiles()), loaded.schema
     )

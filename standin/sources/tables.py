@@ -87,8 +87,8 @@ class Table:
         """Append the rows whose keys are not stored yet. Earlier entries never change."""
         self._writer(rows.join(self.read().select(*keys), list(keys), "left_anti")).mode("append").save(self.path)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions in which ``rows`` fall by ``combine(stored rows, rows)``.
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[tuple]:
+        """Replace the partitions in which ``rows`` fall by ``combine(stored rows, rows)``, and list them.
 
         The result is staged beside the table and noted as pending before any stored file is
         touched. If the job stops after that, the next merge first finishes this one, so no earlier
@@ -97,17 +97,18 @@ class Table:
         self._publish_pending()
         partitions = [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
         if not partitions:
-            return
+            return []
         merged = conform(combine(self.read_partitions(partitions), rows), self.schema, self.path)
         staging = OwnFolder(self.spark, self.path, "_staged")
         merged.write.parquet(f"{staging.path}/rows")
         self._pending.write_json({"rows": f"{staging.path}/rows"})
         self._publish_pending()
         staging.remove()
+        return partitions
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of the stored rows with equal keys."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
+        """Insert ``rows`` in place of the stored rows with equal keys, and list the changed partitions."""
+        return self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
     @property
     def _pending(self) -> Location:

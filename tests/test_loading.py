@@ -158,6 +158,15 @@ def test_every_text_survives_the_product_master(spark, odd_data, inbox, out):
     assert tuples(products.where("NOT code_is_shared").select("maker_id").distinct()) == [(12,)]
 
 
+def test_a_master_with_other_headings_is_read_by_renaming_them(spark, inbox, out):
+    (inbox / "master.csv").write_text("class,pack size,launch_year,launch_month,item,lab\nA1,12,140,3,1,7\n")
+    renames = {"item": "product_id", "lab": "maker_id", "class": "category"}
+    products = load_product_master(spark, str(inbox), out, renames=renames)
+    assert tuples(products) == [(1, 7, 7, False, "A1", 3, 100, None)]
+    with pytest.raises(SchemaError, match="no column for maker_id, category"):
+        load_product_master(spark, str(inbox), out, renames={"item": "product_id"})
+
+
 @pytest.mark.parametrize("line", ["1,8,B,2,2,again", ",8,B,2,2,no id", "2,eight,B,2,2,bad maker"])
 def test_a_faulty_product_master_is_refused_whole(spark, inbox, out, line):
     (inbox / "master.csv").write_text(f"id,maker,category,month,year,name\n1,7,A,1,1,first\n{line}\n")
