@@ -70,9 +70,8 @@ def anchor_slices(
 
     # The calendar bounds the sums of one series, so partitioning them by series cannot be skewed.
     sums = net_units(rows, [*grain, "cutoff", "first_anchor", "last_anchor"]).repartition(*grain)
-    repeated = sums.withColumn("anchor", F.explode(period_array(anchors))).where(
-        "anchor >= first_anchor AND anchor <= last_anchor"
-    )
+    repeated = sums.withColumn("anchor", F.explode(period_array(anchors)))
+    repeated = repeated.where("anchor >= first_anchor AND anchor <= last_anchor")
     return net_units(repeated, ["anchor", *grain, "cutoff"]).where(F.col("units") > 0).withColumn("role", member_role())
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.functions import history
-from standin.functions.dates import is_among
 from standin.inputs import Data, Inputs
 from standin.operators import quality
 from standin.operators.lookups import with_attributes, with_price
@@ -23,7 +22,7 @@ from standin.operators.roster import (
     monthly_activity,
     panel_members,
 )
-from standin.operators.sales import SERIES, net_units
+from standin.operators.sales import SERIES, net_units, observed
 from standin.periods import Lookback
 from standin.plans.defaults import ALL_MONTHS, ANCHORS, LAST_MONTH, MONTHLY, QUARTERLY, TARGET
 from standin.sources.scratch import materialize
@@ -123,9 +122,8 @@ def panel_coverage(
 ) -> DataFrame:
     """Measure the pool's share of each category, since the growth estimates rest on the pool."""
     inputs = Inputs.of(spark, data)
-    span = lookback.span(anchors)
-    members = panel_members(inputs.sales(span), inputs.cutoffs, anchors, lookback)
-    sold = inputs.observed(span).where((F.col("units") > 0) & is_among("period", anchors))
+    members = panel_members(inputs.sales(lookback.span(anchors)), inputs.cutoffs, anchors, lookback)
+    sold = observed(inputs.sales_in(anchors).where(F.col("units") > 0), inputs.cutoffs)
     return quality.pool_coverage(with_attributes(sold, inputs.products, ["category"]), members)
 
 
