@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.functions.dates import month_start
 from standin.functions.values import id_from_number, id_from_text
 from standin.operators.joins import attach
-from standin.operators.sales import USABLE, report_status
+from standin.operators.sales import USABLE, report_period, report_status
 from standin.sources.schemas import SALES, arrow_schema, ddl, from_records
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
@@ -55,9 +54,8 @@ def decode_extracts(files: DataFrame) -> DataFrame:
     # Nested functions are sent to the executors whole, so those need not have this package.
     def rows_of(file_name: str, count: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
         columns = columns | {"file_name": pa.repeat(file_name, count)}
-        return pa.record_batch(
-            [columns.get(field.name, pa.nulls(count, field.type)) for field in schema], schema=schema
-        )
+        arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
+        return pa.record_batch(arrays, schema=schema)
 
     def records_of(file_name: str, content: bytes) -> pa.RecordBatch:
         with pd.read_sas(io.BytesIO(content), format="sas7bdat", iterator=True) as reader:
@@ -99,9 +97,7 @@ def typed_records(decoded: DataFrame) -> DataFrame:
 
     numbers = (whole_number(source).alias(name) for source, name in EXTRACT_COLUMNS.items() if name != "units")
     typed = decoded.select(*RECORD, "problem", *numbers, F.col("unit_number").alias("units"))
-    return typed.withColumns(
-        {"period": month_start(F.col("report_year"), F.col("report_month")), "status": report_status()}
-    )
+    return typed.withColumns({"period": report_period(), "status": report_status()})
 
 
 def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> DataFrame:
@@ -115,9 +111,8 @@ def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> Data
     loaded = workspace.table("loaded_extracts", {"file_name": "string"})
 
     files = spark.read.format("binaryFile").load(folder).withColumn("file_name", F.substring_index("path", "/", -1))
-    rows = materialize(
-        typed_records(decode_extracts(attach(files, loaded.read(), ["file_name"], "left_anti"))), "records"
-    )
+    new_files = attach(files, loaded.read(), ["file_name"], "left_anti")
+    rows = materialize(typed_records(decode_extracts(new_files)), "records")
     records = rows.where(F.col("record_no").isNotNull()).drop("problem")
     outcomes = rows.where(F.col("record_no").isNull()).select("file_name", "problem")
 
@@ -126,9 +121,8 @@ def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> Data
     loaded.append_new(outcomes.where(F.col("problem").isNull()), ["file_name"])
 
     # Spark hands empty files to no task, so they show up only in the file index that it already holds.
-    listing = from_records(
-        spark, ({"file_name": unquote(path.rsplit("/", 1)[1])} for path in files.inputFiles()), loaded.schema
-    )
+    names = (unquote(path.rsplit("/", 1)[1]) for path in files.inputFiles())
+    listing = from_records(spark, ({"file_name": name} for name in names), loaded.schema)
     unreadable = listing.join(loaded.read(), "file_name", "left_anti").join(outcomes, "file_name", "left")
     workspace.publish("unreadable_extracts", unreadable.fillna({"problem": "the file is empty"}))
     return sales.read().drop("record_no")

@@ -65,6 +65,8 @@ BASELINE_FILES = [
     "old/baseline_2017_M06.txt",
     "baseline_２０１７_M06.txt",
     "baseline_2017_M06.txt.gz",
+    "baseline_" * 40 + "2017_M06.txt",
+    "",
 ]
 
 DELIVERY_LINES = [

@@ -79,6 +79,10 @@ def test_extracts_are_decoded_and_bad_files_harm_no_others(spark, inbox, out):
     assert ("bad_period",) in tuples(spark.read.parquet(str(out / "extract_rejects")), "status")
 
 
+def test_a_folder_without_extracts_loads_nothing(spark, inbox, out):
+    assert load_sas_extracts(spark, str(inbox), out).collect() == []
+
+
 def test_deliveries_load_once_and_can_feed_the_jobs(spark, inbox, out):
     (inbox / "a.csv").write_text("supplier,product,units,date\n7.0,101,2.5,2017-06-15\n\n7,101,x,2017-06-01\n")
     load_deliveries(spark, str(inbox), out)
