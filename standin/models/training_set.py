@@ -29,7 +29,7 @@ def fold_of(folds: int = FOLDS) -> Column:
 
 
 def partition_count(rows: int) -> int:
-    """Depends on the row count alone, so that the same rows give the same model on any cluster."""
+    """Depends on the row count alone, so that the same rows are sampled alike on any cluster."""
     return max(math.ceil(math.sqrt(rows / MIN_ROWS_PER_PARTITION)), math.ceil(rows / MAX_ROWS_PER_PARTITION), 1)
 
 

@@ -85,7 +85,7 @@ class Search:
     learner: Learner = Learner()
 
 
-# Tunes only the shape of the trees, which matters most, in about a fifth of the fits.
+# Tunes only the shape of the trees, which matters most, in about a quarter of the fits.
 QUICK_SEARCH = Search(
     stages=(replace(TREE_SHAPE_GRID, values=(3, 5, 9)), ALL_STAGES[1]),
     final_learning_rate=0.05,
