@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many times the broadcast threshold a table may take up once it is unpacked.
+MAX_UNPACKING = 10
+
 MIN_SALTS = 2
 MAX_SALTS = 64
 _SALT = "_salt"
@@ -38,9 +41,18 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether Spark's statistics put ``rows`` within the session's broadcast threshold."""
+    """Whether Spark's statistics put ``rows`` within the session's broadcast threshold.
+
+    Statistics measure compressed files. Rows that come anywhere near the threshold are therefore
+    also counted, to rule out a small file that unpacks into far too many.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    stored_bytes = _estimated_bytes(rows)
+    if stored_bytes > threshold:
+        return False
+    if stored_bytes * MAX_UNPACKING <= threshold:
+        return True
+    return rows.count() * rows._jdf.schema().defaultSize() <= threshold * MAX_UNPACKING
 
 
 def _salt_count(rows: DataFrame, lookup: DataFrame) -> int:

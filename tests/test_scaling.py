@@ -3,13 +3,15 @@
 import random
 import re
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from standin.inputs import Inputs
 from standin.operators.growth import winsorize
-from standin.operators.joins import attach
+from standin.operators.joins import attach, fits_one_task
 from standin.operators.levels import REGION
 from standin.operators.ranking import with_position
 from standin.plans import evaluation, history, panel, preparation
@@ -43,6 +45,14 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark):
         assert "Broadcast" not in plan_of(attach(rows, lookup, ["supplier_id"]))
 
 
+def test_a_small_file_that_unpacks_into_many_rows_is_not_small(spark):
+    constant = materialize(spark.range(0, 2_000_000, numPartitions=1).select(F.lit(1).alias("key")), "constant")
+    stored_bytes = Path(urlparse(constant.inputFiles()[0]).path).stat().st_size
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(2 * stored_bytes)}):
+        assert not fits_one_task(constant)
+        assert fits_one_task(constant.distinct())
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(large_scale_spark):
     copies = large_scale_spark.range(0, 64_000, numPartitions=64).select(F.lit(1).cast("long").alias("supplier_id"))
     lookup = large_scale_spark.range(5).toDF("supplier_id").withColumn("tag", F.col("supplier_id"))
