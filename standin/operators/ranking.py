@@ -1,10 +1,10 @@
-"""Exact positions in sorted order, for groups of any size."""
+"""Exact positions and prefix sums in sorted order, for groups of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standin.operators.joins import attach, fits_one_task
@@ -12,21 +12,32 @@ from standin.sources.scratch import materialize
 
 
 def with_position(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``: each row's place, from 0, among its group sorted by ``order``.
+    """Add ``position``: each row's place, from 0, among its group sorted by ``order``."""
+    return with_prefix_sum(rows, "position", F.lit(1), order, groups)
 
-    Input that is known to be small is numbered by one window. Otherwise it is cut into sorted
-    blocks that are numbered independently, and only the block sizes meet in one place.
+
+def with_prefix_sum(
+    rows: DataFrame, name: str, amount: Column, order: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows that come earlier by ``order`` in the same group.
+
+    Input that is known to be small is summed by one window. Otherwise it is cut into sorted blocks
+    that are summed independently, and only the block totals meet in one place. Neither the amount
+    nor a group may be null.
     """
     if fits_one_task(rows):
-        within_group = Window.partitionBy(*groups).orderBy(*order)
-        return rows.withColumn("position", F.row_number().over(within_group).cast("long") - 1)
+        return rows.withColumn(name, _sum_before(amount, groups, order))
 
-    ranged = rows.repartitionByRange(*groups, *order).withColumn("block", F.spark_partition_id())
+    ranged = rows.repartitionByRange(*groups, *order).withColumn("_block", F.spark_partition_id())
     blocks = materialize(ranged, "sorted-blocks")
-    running_size = F.sum("count").over(Window.partitionBy(*groups).orderBy("block"))
-    starts = blocks.groupBy(*groups, "block").count().select(
-        *groups, "block", (running_size - F.col("count")).alias("block_start")
-    )
-    within_block = F.row_number().over(Window.partitionBy(*groups, "block").orderBy(*order)) - 1
-    numbered = attach(blocks.withColumn("position", within_block), starts, [*groups, "block"], "inner")
-    return numbered.select(*rows.columns, (F.col("block_start") + F.col("position")).alias("position"))
+    block_keys = [*groups, "_block"]
+    totals = blocks.groupBy(*block_keys).agg(F.sum(amount).alias("_total"))
+    starts = totals.select(*block_keys, _sum_before(F.col("_total"), groups, ["_block"]).alias("_start"))
+    within_block = blocks.withColumn(name, _sum_before(amount, block_keys, order))
+    summed = attach(within_block, materialize(starts, "block-starts"), block_keys, "inner")
+    return summed.select(*rows.columns, (F.col("_start") + F.col(name)).alias(name))
+
+
+def _sum_before(amount: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - amount

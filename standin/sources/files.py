@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> frozenset[str]:
         """The names of a folder's entries; none if the folder is absent."""
         if not self.exists():
@@ -40,10 +44,12 @@ class Location:
             stream.close()
 
     def write_json(self, content: Mapping[str, Any]) -> None:
-        text = json.dumps(content, indent=1)
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

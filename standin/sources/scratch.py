@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import date
@@ -15,10 +15,12 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from standin.session import session_setting
 from standin.sources.files import Location, OwnFolder
 from standin.sources.schemas import ddl, empty
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Value = TypeVar("Value", str, date)
 
@@ -29,13 +31,13 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach, and that lasts until the application or the scope ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    return f"{_scope.get() or application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that this thread makes inside the block, as a job that never ends must."""
-    folder = OwnFolder(spark, _application_folder(spark), "scope")
+    folder = OwnFolder(spark, application_folder(spark), "scope")
     token = _scope.set(folder.path)
     try:
         yield
@@ -56,6 +58,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Keep only the result of a computation of many steps, as a scratch table.
+
+    Each step's shuffle files go when the step ends, and the steps' scratch tables when the last does.
+    """
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark), session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_by(rows: DataFrame, column: str, values: Sequence[Value]) -> dict[Value, DataFrame]:
     """Compute ``rows`` once and return a scratch table for each plain name or date in ``column``."""
     spark = rows.sparkSession
@@ -76,7 +90,8 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder in the shared one, removed when the application ends."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _roots_lock:
         roots = _roots.setdefault(spark.sparkContext, {})
