@@ -33,13 +33,15 @@ class Location:
 
     def read_json(self) -> dict[str, Any]:
         """A small JSON file's content; empty if the file is absent or was left half written."""
-        if not self.exists():
-            return {}
-        stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(self.read_bytes()) if self.exists() else {}
         except json.JSONDecodeError:
             return {}
+
+    def read_bytes(self) -> bytes:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
