@@ -10,11 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from standin.sources.task_files import resolve
+
 
 @contextmanager
 def array_writer(uri: str) -> Iterator[pa.NativeFile]:
     """A stream whose content appears under ``uri`` only once it is complete, so a task can run twice."""
-    store, path = _resolve(uri)
+    store, path = resolve(uri)
     store.create_dir(path.rpartition("/")[0])
     unfinished = f"{path}.{uuid4().hex}.unfinished"
     with store.open_output_stream(unfinished) as stream:
@@ -35,7 +37,7 @@ def open_array(uri: str, dtype: str) -> np.ndarray:
 
 def open_file(uri: str) -> pa.NativeFile:
     """The file for random access, memory-mapped if it is on a mounted file system."""
-    store, path = _resolve(uri)
+    store, path = resolve(uri)
     return pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
 
 
@@ -43,9 +45,3 @@ def read_slice(source: pa.NativeFile, dtype: str, first: int, count: int) -> np.
     width = np.dtype(dtype).itemsize
     source.seek(first * width)
     return np.frombuffer(source.read_buffer(count * width), dtype, count)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

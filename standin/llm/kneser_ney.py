@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from standin.functions.hashing import scramble
 from standin.llm.chunks import Columns, map_chunks
 from standin.llm.hash_arrays import HashArrays
 from standin.llm.shingles import Shingles
-from standin.llm.spans import Spans, Texts, number_distinct, offsets_of, ranges, scramble
+from standin.llm.spans import Spans, Texts, number_distinct, offsets_of, ranges
 from standin.sources.scratch import materialize
 
 # Used where a corpus is too small to estimate the discounts of counts 1, 2 and 3 or more.

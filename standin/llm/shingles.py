@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from standin.llm.spans import Spans, Texts, offsets_of, scramble, sliding_hashes, within_one_text
+from standin.functions.hashing import scramble
+from standin.llm.spans import Spans, Texts, offsets_of, sliding_hashes, within_one_text
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from standin.functions.hashing import scramble
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _WINDOW_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -111,16 +113,6 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return hash_ranges(content.to_pybytes(), edges[:-1], edges[1:])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one mixing of unsigned 64-bit values."""
-    mixed = values ^ (values >> np.uint64(30))
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
-
 def sliding_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` consecutive values from each position on, whichever texts they are in."""
     count = max(len(hashes) - width + 1, 0)

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from standin.llm.spans import Spans, Texts, byte_class, hash_strings, number_distinct, scramble
+from standin.functions.hashing import scramble
+from standin.llm.spans import Spans, Texts, byte_class, hash_strings, number_distinct
 
 PLAIN, NUMBER, NAME, UNIT = range(4)
 
