@@ -118,8 +118,10 @@ class RoleModel:
         def describe(chunk: pa.Array) -> Columns:
             return {"turns": [model.value.turns(transcript or "") for transcript in chunk.to_pylist()]}
 
-        valid = transcripts.drop("turns").withColumn("transcript", F.make_valid_utf8("transcript"))
-        return describe_texts(valid, describe, "turns array<struct<role: string, text: string>>", text="transcript")
+        others = F.struct("*").withField("transcript", F.lit("")).alias("others")
+        packed = transcripts.select(others, F.make_valid_utf8("transcript").alias("text"))
+        parsed = describe_texts(packed, describe, "turns array<struct<role: string, text: string>>")
+        return parsed.select(F.col("others").withField("turns", F.col("turns")).alias("row")).select("row.*").drop("transcript")
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
         if not transcript.strip():
