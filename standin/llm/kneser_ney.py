@@ -3,9 +3,11 @@
 Spark counts words and n-grams over all texts. The counts are stored as sorted hash arrays, which
 scoring tasks search, so neither the model nor the texts pass through a join.
 
-Two choices let the model judge the very corpus that it was counted on:
+Three choices let the model judge the very corpus that it was counted on:
 
 - A family of copies shares one vote. Otherwise a much-copied text would be learnt by heart.
+- An n-gram seen only once is pruned and its count left to the lower order, as the one text that has
+  it would otherwise vouch for itself.
 - A word too rare for its followers to be estimated stands for its *shape*: whether it begins with
   a capital or a digit, and its last two bytes. The vocabulary grows with the corpus.
 """
@@ -69,10 +71,11 @@ class LanguageModel:
     distinct_tokens: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, folder: str, order: int = 2, rarity: float = 0.25) -> LanguageModel:
+    def fit(cls, docs: DataFrame, folder: str, order: int = 2, rarity: float = 0.25, min_count: int = 2) -> LanguageModel:
         """Count all texts and store the model under ``folder``.
 
         The vocabulary holds the words seen at least ``rarity`` times the square root of the number of words.
+        N-grams seen fewer than ``min_count`` times are pruned.
         """
         texts = docs.select("text")
         families = HashArrays.write(_family_sizes(texts), f"{folder}/families")
@@ -83,11 +86,11 @@ class LanguageModel:
 
         places = [f"token_{place}" for place in range(order)]
         counts = materialize(_ngram_counts(texts, families, tokenizer, places), "ngrams")
-        entries = [_statistics(counts, places)]
+        entries = [_statistics(counts, places, min_count)]
         while places := places[1:]:
             # Below the highest order, an n-gram counts once for each different token before it.
             counts = materialize(counts.groupBy(*places).count(), "continuations")
-            entries.append(_statistics(counts, places))
+            entries.append(_statistics(counts, places, min_count))
         statistics = HashArrays.write(reduce(DataFrame.union, entries), f"{folder}/statistics")
         return cls(tokenizer, statistics, counts.count())
 
@@ -161,19 +164,19 @@ def _ngram_counts(texts: DataFrame, families: HashArrays, tokenizer: _Tokenizer,
     return tallies.groupBy(*places).agg(F.greatest(F.rint(F.sum("votes")).cast("long"), F.lit(1)).alias("count"))
 
 
-def _statistics(counts: DataFrame, places: Sequence[str]) -> DataFrame:
+def _statistics(counts: DataFrame, places: Sequence[str], min_count: int) -> DataFrame:
     """The ``(key, value)`` entries of one order."""
     count = F.col("count")
     by_count = discounts(counts.agg(*(F.count_if(count == small) for small in (1, 2, 3, 4))).first())
-    discount = F.element_at(F.lit(list(by_count)), F.least(count, F.lit(3)).cast("int"))
+    estimated = F.element_at(F.lit(list(by_count)), F.least(count, F.lit(3)).cast("int"))
+    discount = F.when(count >= min_count, estimated).otherwise(count)
     ngram, total, withheld = _statistic_keys(
         [F.col(place) for place in places], lambda seed: F.lit(int(seed.view(np.int64))), _absorb_column
     )
     contexts = counts.groupBy(*places[:-1]).agg(F.sum(count).alias("total"), F.sum(discount).alias("withheld"))
     per_context = F.create_map(total, F.col("total"), withheld, F.col("withheld"))
-    return counts.select(ngram.alias("key"), (count - discount).alias("value")).union(
-        contexts.where(F.col("total") > 0).select(F.explode(per_context))
-    )
+    stored = counts.where(count >= min_count).select(ngram.alias("key"), (count - discount).alias("value"))
+    return stored.union(contexts.where(F.col("total") > 0).select(F.explode(per_context)))
 
 
 def _statistic_keys(tokens, constant, absorb) -> list:
