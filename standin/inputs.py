@@ -19,7 +19,7 @@ from standin.periods import Span
 from standin.sources import csv
 from standin.sources.files import Location
 from standin.sources.journal import content_hash
-from standin.sources.schemas import INPUT_SCHEMAS, conform, ddl
+from standin.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS, conform
 
 
 class Inputs:
@@ -50,10 +50,14 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._checked:
-            rows = self._given[name] if name in self._given else self._read(name)
-            self._checked[name] = conform(rows, INPUT_SCHEMAS[name], name)
+            self._checked[name] = conform(self._read(name), INPUT_SCHEMAS[name], name, OPTIONAL_COLUMNS.get(name, ()))
         return self._checked[name]
 
+    def requiring(self, column: str) -> Inputs:
+        """These inputs, for a job that is meaningless without one of the reports' optional columns."""
+        conform(self._read("unit_reports"), {column: INPUT_SCHEMAS["unit_reports"][column]}, "unit_reports")
+        return self
+
     def sales(self, span: Span | None = None) -> DataFrame:
         """Usable report rows, held-out ones included, optionally only those within ``span``."""
         return usable_sales(self.table("unit_reports"), span)
@@ -131,12 +135,12 @@ class Inputs:
         raise FileNotFoundError(f"input table {name} was not passed and is not in {self.folder}")
 
     def _read(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         path = self._required_path(name)
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
-        schema = INPUT_SCHEMAS[name]
-        options = csv.read_options(free_text="string" in schema.values())
-        return self.spark.read.schema(ddl(schema)).options(mode="FAILFAST", enforceSchema=False, **options).csv(path)
+        return csv.read_headed(self.spark, path, INPUT_SCHEMAS[name], None, OPTIONAL_COLUMNS.get(name, ()), mode="FAILFAST")
 
 
 Data = Inputs | str | PathLike

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.functions.dates import file_period
 from standin.operators.estimates import BASELINE_FILE_PREFIX, check_baseline
 from standin.operators.sales import USABLE
-from standin.sources.csv import MALFORMED, read_csv
+from standin.sources.csv import MALFORMED, read_headed
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
 BASELINE_LINE = {"supplier_id": "bigint", "product_id": "bigint", "units": "double"}
 BASELINE = BASELINE_LINE | {"file_name": "string", "period": "date"}
 
+# The headings of a baseline file, with the names they get.
+BASELINE_HEADINGS = MappingProxyType({"labcode": "supplier_id", "PFC": "product_id", "Units": "units"})
+
 
 def load_baseline_files(
-    spark: SparkSession, folder: str, out: Out = None, *, prefix: str = BASELINE_FILE_PREFIX
+    spark: SparkSession,
+    folder: str,
+    out: Out = None,
+    *,
+    prefix: str = BASELINE_FILE_PREFIX,
+    renames: Mapping[str, str] = BASELINE_HEADINGS,
 ) -> DataFrame:
     """Load headed, semicolon-separated files named like ``baseline_2017_M06.txt``.
 
@@ -26,7 +37,7 @@ def load_baseline_files(
     """
     workspace = Workspace.of(spark, out)
     file_name = F.col("_metadata.file_name")
-    lines = read_csv(spark, folder, BASELINE_LINE, separator=";", names_like="*_M[0-9][0-9].txt")
+    lines = read_headed(spark, folder, BASELINE_LINE, renames, sep=";", pathGlobFilter=f"{prefix}*_M[0-9][0-9].txt")
     is_malformed = (F.col("status") == USABLE) & F.col(MALFORMED).isNotNull()
     checked = check_baseline(lines.withColumn("file_name", file_name), prefix).where(F.col("period").isNotNull())
     checked = checked.withColumn("status", F.when(is_malformed, "bad_shape").otherwise(F.col("status")))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.sources.schemas import Schema, SchemaError, ddl, empty
+from standin.sources.schemas import Schema, SchemaError, ddl
 
 MALFORMED = "malformed_line"
 
@@ -32,33 +33,53 @@ def read_options(free_text: bool, header: bool = True, separator: str = ",") ->
     return write_options(header, separator) | {"multiLine": free_text, "nullValue": _UNUSED_NULL_MARKER}
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: Schema, header: bool = True, separator: str = ",", names_like: str = "*"
+def read_headerless(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read a file or a folder, naming columns by position. A line that does not fit keeps its text in ``malformed_line``."""
+    free_text = "string" in schema.values()
+    options = read_options(free_text, header=False)
+    if not free_text:
+        return _read(spark, path, schema, options)
+    # Spark would guess the line ending from the first line, where a break inside a text can
+    # mislead it. A carriage return then stays in the last field, and the cast below drops it.
+    last = list(schema)[-1]
+    lines = _read(spark, path, {**schema, last: "string"}, options | {"lineSep": "\n"})
+    return lines.withColumn(last, F.col(last).try_cast(schema[last]))
+
+
+def read_headed(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    renames: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
+    **options: str,
 ) -> DataFrame:
-    """Read a file, or a folder's files that match the glob ``names_like``, naming columns by position.
+    """Read a file or a folder, finding the declared columns by their headings in any case, and skip all others.
 
-    A line that does not fit the schema keeps its text in ``malformed_line``.
+    ``renames`` maps other headings to declared names, and ``optional`` columns may be absent. A
+    file that is headed differently from the others is refused when it is read. A line that does not
+    fit keeps its text in ``malformed_line``. ``options`` are those of Spark's CSV reader.
     """
-    free_text = "string" in schema.values()
-    options = read_options(free_text, header, separator)
-    last, as_read = list(schema)[-1], dict(schema)
-    if free_text and not header:
-        # Spark would guess the line ending from the first line, where a break inside a text can
-        # mislead it. A carriage return then stays in the last field, and the cast below drops it.
-        options["lineSep"], as_read[last] = "\n", "string"
-    reader = spark.read.schema(ddl(as_read | {MALFORMED: "string"}))
-    lines = reader.options(columnNameOfCorruptRecord=MALFORMED, pathGlobFilter=names_like, **options).csv(path)
-    return lines if as_read == schema else lines.withColumn(last, F.col(last).try_cast(schema[last]))
-
-
-def read_csv_by_header(
-    spark: SparkSession, path: str, schema: Schema, renames: Mapping[str, str], optional: Collection[str] = ()
-) -> DataFrame:
-    """Like ``read_csv``, but find the columns by their headings, after ``renames``, and skip all others."""
-    headings = spark.read.options(**read_options("string" in schema.values())).csv(path).columns
-    names = [renames.get(heading, heading) for heading in headings]
-    if absent := [name for name in schema if name not in names and name not in optional]:
+    options = read_options("string" in schema.values()) | options
+    declared = {heading.lower(): name for heading, name in (renames or {}).items()}
+    headings = _headings(spark, path, options) or schema
+    names = {heading: declared.get(heading.lower(), heading.lower()) for heading in headings}
+    if absent := [name for name in schema if name not in names.values() and name not in optional]:
         raise SchemaError(f"{path} has no column for {', '.join(absent)}")
-    layout = (name if name in schema else f"skipped_{place}" for place, name in enumerate(names))
-    lines = read_csv(spark, path, {name: schema.get(name, "string") for name in layout})
-    return lines.unionByName(empty(spark, schema), allowMissingColumns=True).select(*schema, MALFORMED)
+    layout = {heading: schema.get(name, "string") for heading, name in names.items()}
+    lines = _read(spark, path, layout, options | {"enforceSchema": False}).toDF(*names.values(), MALFORMED)
+    return lines.select(*(name for name in schema if name in names.values()), MALFORMED)
+
+
+def _headings(spark: SparkSession, path: str, options: Mapping[str, str | bool]) -> list[str]:
+    try:
+        return spark.read.options(**options).csv(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+
+
+def _read(spark: SparkSession, path: str, schema: Schema, options: Mapping[str, str | bool]) -> DataFrame:
+    reader = spark.read.schema(ddl({**schema, MALFORMED: "string"}))
+    return reader.options(columnNameOfCorruptRecord=MALFORMED, **options).csv(path)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from standin.functions.dates import parse_period
 from standin.inputs import Data, Inputs
+from standin.operators.joins import attach
 from standin.operators.ranking import with_position
+from standin.sources.ledger import LOAD, Ledger
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
 OK = "ok"
-LINE = ("file_name", "line_no")
 
 _LINE = {"file_name": "string", "line_no": "bigint"}
 DELIVERED_SALES = _LINE | {"supplier_id": "bigint", "product_id": "bigint", "period": "date", "units": "double"}
@@ -71,16 +72,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def ingest_report_csv(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """Add good delivery lines to ``delivered_sales`` and bad ones to ``quarantined_lines``.
 
-    Lines that are already stored are not added again. Returns every stored line with its status.
+    A file that was loaded before adds nothing. If its lines have changed, they replace its earlier
+    ones in both tables. Returns every stored line with its status.
     """
-    workspace = Workspace.of(spark, out)
-    sales = workspace.table("delivered_sales", DELIVERED_SALES, BY_PERIOD)
-    quarantine = workspace.table("quarantined_lines", QUARANTINED_LINES)
+    ledger = Ledger(Workspace.of(spark, out), "loaded_deliveries")
+    sales = ledger.table("delivered_sales", DELIVERED_SALES, BY_PERIOD)
+    quarantine = ledger.table("quarantined_lines", QUARANTINED_LINES)
 
+    lines = Inputs.of(spark, data).table("report_csv_lines")
+    version = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(28)")).cast("string").alias("version")
+    files = ledger.unloaded(lines.groupBy("file_name").agg(version))
     is_ok = F.col("status") == OK
-    parsed = parse_lines(Inputs.of(spark, data).table("report_csv_lines"))
+    parsed = parse_lines(attach(lines, files, ["file_name"], "left_semi"))
     parsed = materialize(parsed.withColumn("line_text", F.when(~is_ok, F.col("line_text"))), "parsed-lines")
-    sales.append_new(parsed.where(is_ok), LINE)
-    quarantine.append_new(parsed.where(~is_ok), LINE)
+    ledger.load(files, [(sales, parsed.where(is_ok)), (quarantine, parsed.where(~is_ok))])
+
     loaded = sales.read().withColumn("status", F.lit(OK))
-    return quarantine.read().drop("line_text").unionByName(loaded, allowMissingColumns=True)
+    return quarantine.read().drop("line_text").unionByName(loaded, allowMissingColumns=True).drop(LOAD)

@@ -1,8 +1,8 @@
 """Loading the product master, the price list and the cluster maps from CSV.
 
 Each load replaces its table, and leaves exactly one row per key so that the table is safe to join.
-Columns are taken by position. With ``renames``, which maps a file's headings to the declared names,
-they are taken by heading instead, and the file may hold them in any order and among others.
+Headed files may hold their columns in any order and among others. ``renames`` maps a file's own
+headings to the declared names.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from standin.operators.lookups import (
     settle_clusters,
     with_maker_codes,
 )
-from standin.sources.csv import MALFORMED, read_csv, read_csv_by_header
+from standin.sources.csv import MALFORMED, read_headed, read_headerless
 from standin.sources.files import Location
-from standin.sources.schemas import INPUT_SCHEMAS, SchemaError
+from standin.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS, SchemaError, conform
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
@@ -80,7 +80,7 @@ def load_cluster_maps(spark: SparkSession, folder: str, out: Out = None) -> Data
 
     def load(kind: ClusterMap) -> DataFrame:
         key = F.col(kind.key).cast("string")
-        lines = read_csv(spark, paths[kind], INPUT_SCHEMAS[kind.table], header=False)
+        lines = read_headerless(spark, paths[kind], INPUT_SCHEMAS[kind.table])
         settled = settle_clusters(lines.where((key != "") & F.col(MALFORMED).isNull()), kind)
         return workspace.publish(kind.table, settled).select(
             F.lit(kind.name).alias("map_name"),
@@ -94,6 +94,6 @@ def load_cluster_maps(spark: SparkSession, folder: str, out: Out = None) -> Data
 
 
 def _parsed(spark: SparkSession, path: str, table: str, renames: Mapping[str, str] | None) -> DataFrame:
-    if renames is None:
-        return materialize(read_csv(spark, path, INPUT_SCHEMAS[table]), table)
-    return materialize(read_csv_by_header(spark, path, INPUT_SCHEMAS[table], renames, ["product_name"]), table)
+    schema, optional = INPUT_SCHEMAS[table], OPTIONAL_COLUMNS.get(table, ())
+    lines = read_headed(spark, path, schema, renames, optional)
+    return materialize(conform(lines, {**schema, MALFORMED: "string"}, path, optional), table)

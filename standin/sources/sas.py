@@ -1,26 +1,31 @@
 """Loading a folder of SAS sales extracts.
 
-Spark spreads the files over tasks and pandas decodes each one. Everything after that, from ids
-and periods to deciding which records are usable, is done by Spark.
+Spark spreads the files over tasks, and pandas decodes each from a stream, a chunk at a time, so a
+file may be of any size. Everything after that, from ids and periods to deciding which records are
+usable, is done by Spark.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.functions.values import id_from_number, id_from_text
 from standin.operators.joins import attach
 from standin.operators.sales import USABLE, report_period, report_status
-from standin.sources.schemas import SALES, arrow_schema, ddl, from_records
+from standin.shipping import ship_package
+from standin.sources.files import Location
+from standin.sources.ledger import LOAD, Ledger
+from standin.sources.schemas import SALES, arrow_schema, ddl
 from standin.sources.scratch import materialize
+from standin.sources.task_files import resolve
 from standin.workspace import BY_PERIOD, Out, Workspace
 
 # The columns of an extract, in any case, with the names they get. Only the region is optional.
@@ -36,6 +41,7 @@ REQUIRED_COLUMNS = frozenset(EXTRACT_COLUMNS) - {"brick"}
 
 RECORD = ("file_name", "record_no")
 EXTRACT_SALES = {"file_name": "string", "record_no": "bigint", **SALES}
+CHUNK_BYTES = 16 << 20
 
 # A SAS column is numeric or text, and the same column can be either in different files.
 _DECODED = {"file_name": "string", "record_no": "bigint", "problem": "string"} | {
@@ -43,49 +49,72 @@ _DECODED = {"file_name": "string", "record_no": "bigint", "problem": "string"} |
 }
 
 
-def decode_extracts(files: DataFrame) -> DataFrame:
-    """Turn ``file_name, content`` rows into records.
+def _list_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name, version`` of a folder's files, listed by a task, as Spark's own listing hides some names."""
+    uri = Location(spark, folder).uri()
+
+    def listing(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = resolve(uri)
+        entries = (entry for entry in store.get_file_info(FileSelector(path)) if entry.is_file)
+        files = (entry for entry in entries if entry.base_name != "_SUCCESS" and entry.extension != "crc")
+        for some in batched(files, 10_000):
+            versions = [f"{entry.size} bytes at {entry.mtime_ns}" for entry in some]
+            yield pa.record_batch({"file_name": [entry.base_name for entry in some], "version": versions})
+
+    return spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, version string")
+
+
+def decode_extracts(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Turn the folder's files that are named in ``file_name`` into records.
 
     Every file also gives one row without a ``record_no``. If the file cannot be read to its end,
-    that row states the ``problem`` and there are no others.
+    that row states the ``problem``, and the records before it must not be used.
     """
-    schema = arrow_schema(_DECODED)
+    spark, schema = files.sparkSession, arrow_schema(_DECODED)
+    uri = Location(spark, folder).uri()
 
-    # Nested functions are sent to the executors whole, so those need not have this package.
     def rows_of(file_name: str, count: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
         columns = columns | {"file_name": pa.repeat(file_name, count)}
         arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
         return pa.record_batch(arrays, schema=schema)
 
-    def records_of(file_name: str, content: bytes) -> pa.RecordBatch:
-        with pd.read_sas(io.BytesIO(content), format="sas7bdat", iterator=True) as reader:
-            reader.convert_dates = False
-            if absent := sorted(REQUIRED_COLUMNS - {name.lower() for name in reader.column_names}):
-                raise ValueError(f"lacks the columns {', '.join(absent)}")
-            if not reader.compression and reader.row_count * reader.row_length > len(content):
-                raise ValueError(f"is too short for its {reader.row_count} records")
-            table = reader.read() if reader.row_count else pd.DataFrame()
-            if len(table) < reader.row_count:
-                raise ValueError(f"ends after {len(table)} of {reader.row_count} records")
-        columns = {"record_no": pa.array(np.arange(1, len(table) + 1))}
-        for name, values in table.items():
-            form, kind = ("number", pa.float64()) if values.dtype == float else ("text", pa.binary())
-            columns[f"{name.lower()}_{form}"] = pa.array(values, kind, from_pandas=True)
-        return rows_of(file_name, len(table), columns)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                # A damaged file can make the decoder fail in any way, and must not stop the others.
-                try:
-                    records = records_of(file_name, content.as_py())
-                except Exception as error:
-                    yield rows_of(file_name, 1, {"problem": pa.array([str(error) or type(error).__name__])})
-                else:
-                    yield records
-                    yield rows_of(file_name, 1, {})
-
-    return files.select("file_name", "content").mapInArrow(decode, ddl(_DECODED))
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = resolve(uri)
+        for file_name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
+            # A damaged file can make the decoder fail in any way, and must not stop the others.
+            try:
+                with store.open_input_file(f"{path}/{file_name}") as stream:
+                    for columns in _chunks(stream, chunk_bytes):
+                        yield rows_of(file_name, len(columns["record_no"]), columns)
+            except Exception as error:
+                yield rows_of(file_name, 1, {"problem": pa.array([str(error) or type(error).__name__])})
+            else:
+                yield rows_of(file_name, 1, {})
+
+    spread = files.select("file_name").repartition(spark.sparkContext.defaultParallelism, "file_name")
+    return spread.mapInArrow(decode, ddl(_DECODED))
+
+
+def _chunks(stream: pa.NativeFile, chunk_bytes: int) -> Iterator[dict[str, pa.Array]]:
+    if not (size := stream.size()):
+        raise ValueError("the file is empty")
+    with pd.read_sas(stream, format="sas7bdat", iterator=True) as reader:
+        reader.convert_dates = False
+        if absent := sorted(REQUIRED_COLUMNS - {name.lower() for name in reader.column_names}):
+            raise ValueError(f"lacks the columns {', '.join(absent)}")
+        if not reader.compression and reader.row_count * reader.row_length > size:
+            raise ValueError(f"is too short for its {reader.row_count} records")
+        done = 0
+        while done < reader.row_count:
+            chunk = reader.read(max(1, chunk_bytes // reader.row_length))
+            if chunk.empty:
+                raise ValueError(f"ends after {done} of {reader.row_count} records")
+            columns = {"record_no": pa.array(np.arange(done + 1, done + len(chunk) + 1))}
+            for name, values in chunk.items():
+                form, kind = ("number", pa.float64()) if values.dtype == float else ("text", pa.binary())
+                columns[f"{name.lower()}_{form}"] = pa.array(values, kind, from_pandas=True)
+            done += len(chunk)
+            yield columns
 
 
 def typed_records(decoded: DataFrame) -> DataFrame:
@@ -100,29 +129,25 @@ def typed_records(decoded: DataFrame) -> DataFrame:
     return typed.withColumns({"period": report_period(), "status": report_status()})
 
 
-def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None) -> DataFrame:
+def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Add a folder's extracts to the table ``extract_sales``, and return that table.
 
-    Unusable records go to ``extract_rejects`` and unreadable files to ``unreadable_extracts``.
-    Files that were loaded before are not decoded again; unreadable ones are tried again.
+    Unusable records go to ``extract_rejects`` and unreadable files to ``unreadable_extracts``. A
+    file that was loaded before is decoded again only if it has changed, and then replaces its
+    earlier rows. Unreadable files are tried again.
     """
+    ship_package(spark)
     workspace = Workspace.of(spark, out)
-    sales = workspace.table("extract_sales", EXTRACT_SALES, BY_PERIOD)
-    loaded = workspace.table("loaded_extracts", {"file_name": "string"})
-
-    files = spark.read.format("binaryFile").load(folder).withColumn("file_name", F.substring_index("path", "/", -1))
-    new_files = attach(files, loaded.read(), ["file_name"], "left_anti")
-    rows = materialize(typed_records(decode_extracts(new_files)), "records")
-    records = rows.where(F.col("record_no").isNotNull()).drop("problem")
-    outcomes = rows.where(F.col("record_no").isNull()).select("file_name", "problem")
-
-    sales.append_new(records.where(F.col("status") == USABLE), RECORD)
-    workspace.table("extract_rejects", records).append_new(records.where(F.col("status") != USABLE), RECORD)
-    loaded.append_new(outcomes.where(F.col("problem").isNull()), ["file_name"])
-
-    # Spark hands empty files to no task, so they show up only in the file index that it already holds.
-    names = (unquote(path.rsplit("/", 1)[1]) for path in files.inputFiles())
-    listing = from_records(spark, ({"file_name": name} for name in names), loaded.schema)
-    unreadable = listing.join(loaded.read(), "file_name", "left_anti").join(outcomes, "file_name", "left")
-    workspace.publish("unreadable_extracts", unreadable.fillna({"problem": "the file is empty"}))
-    return sales.read().drop("record_no")
+    ledger = Ledger(workspace, "loaded_extracts")
+    files = ledger.unloaded(_list_extracts(spark, folder))
+    rows = materialize(typed_records(decode_extracts(files, folder, chunk_bytes)), "records")
+    problems = rows.where(F.col("problem").isNotNull()).select("file_name", "problem")
+    unreadable = workspace.publish("unreadable_extracts", problems)
+
+    records = attach(rows.where(F.col("record_no").isNotNull()).drop("problem"), unreadable, ["file_name"], "left_anti")
+    sales = ledger.table("extract_sales", EXTRACT_SALES, BY_PERIOD)
+    rejects = ledger.table("extract_rejects", dict(records.dtypes))
+    is_usable = F.col("status") == USABLE
+    contents = [(sales, records.where(is_usable)), (rejects, records.where(~is_usable))]
+    ledger.load(attach(files, unreadable, ["file_name"], "left_anti"), contents)
+    return sales.read().drop("record_no", LOAD)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -45,8 +45,12 @@ INPUT_SCHEMAS: dict[str, Schema] = {
         "units": "double",
     },
     "report_csv_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "growth_exclusions": {"supplier_id": "bigint"},
 }
 
+# Columns that an input may lack. They then read as null, and the few jobs that rest on them refuse to run.
+OPTIONAL_COLUMNS = {"unit_reports": ("region_id", "received_at"), "product_info": ("product_name",)}
+
 SALES: Schema = {
     "supplier_id": "bigint",
     "product_id": "bigint",
@@ -85,16 +89,17 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], sche
     return spark.createDataFrame(pa.Table.from_pylist(list(records), arrow_schema(schema)))
 
 
-def conform(rows: DataFrame, schema: Schema, name: str) -> DataFrame:
-    """The declared columns of ``rows``, in declared order and with declared types."""
+def conform(rows: DataFrame, schema: Schema, name: str, optional: Collection[str] = ()) -> DataFrame:
+    """The declared columns of ``rows``, in declared order and with declared types. Absent ``optional`` ones are null."""
     found = {column.lower(): kind for column, kind in rows.dtypes}
-    faults = []
+    faults, columns = [], []
     for column, kind in schema.items():
         actual = found.get(column.lower())
-        if actual is None:
+        if actual is None and column not in optional:
             faults.append(f"{column} is absent")
-        elif actual != kind and actual not in _WIDENS_TO.get(kind, ()):
+        elif actual not in (None, kind, *_WIDENS_TO.get(kind, ())):
             faults.append(f"{column} is {actual}, not {kind}")
+        columns.append(f"CAST({f'`{column}`' if actual else 'NULL'} AS {kind}) AS `{column}`")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in schema.items()))
+    return rows.selectExpr(*columns)

@@ -22,6 +22,7 @@ SCENARIO_KEY = "scenario_key"
 _UNSAFE = "[^a-z0-9_-]"
 _READABLE_LENGTH = 40
 _DIGEST_LENGTH = 16
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 # Each task can write a file to this many partitions without the files becoming too small.
 FEW_PARTITIONS = 4
@@ -61,7 +62,7 @@ class Table:
         return self._load([self.path], wanted)
 
     def read_partitions(self, partitions: Iterable[tuple]) -> DataFrame:
-        """The stored rows of the partitions with these values. No other partition is even listed."""
+        """The stored rows of the partitions that begin with these values. No other partition is even listed."""
         return self._load([self._folder(values) for values in partitions], F.lit(True))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -83,9 +84,18 @@ class Table:
             if files and files == Location(self.spark, folder).names():
                 Table(self.spark, folder, in_files, (), self.file_format).overwrite(empty(self.spark, in_files))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self.finish_pending()
+        self._writer(rows).mode("append").save(self.path)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet. Earlier entries never change."""
-        self._writer(rows.join(self.read().select(*keys), list(keys), "left_anti")).mode("append").save(self.path)
+        self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"))
+
+    def write_count(self, partition: tuple) -> int:
+        """How many writes the files of a partition come from."""
+        return len(set(_WRITE_ID.findall(" ".join(Location(self.spark, self._folder(partition)).names()))))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[tuple]:
         """Replace the partitions in which ``rows`` fall by ``combine(stored rows, rows)``, and list them.
@@ -94,37 +104,35 @@ class Table:
         touched. If the job stops after that, the next merge first finishes this one, so no earlier
         row is ever lost.
         """
-        self._publish_pending()
+        self.finish_pending()
         partitions = [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
         if not partitions:
             return []
         merged = conform(combine(self.read_partitions(partitions), rows), self.schema, self.path)
         staging = OwnFolder(self.spark, self.path, "_staged")
         merged.write.parquet(f"{staging.path}/rows")
-        self._pending.write_json({"rows": f"{staging.path}/rows"})
-        self._publish_pending()
+        covering = [[str(value) for value in values] for values in partitions]
+        self._pending.write_json({"rows": f"{staging.path}/rows", "covering": covering})
+        self.finish_pending()
         staging.remove()
         return partitions
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[tuple]:
-        """Insert ``rows`` in place of the stored rows with equal keys, and list the changed partitions."""
-        return self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+    def finish_pending(self) -> None:
+        """Finish a merge that was stopped, if there is one."""
+        if pending := self._pending.read_json():
+            self.replace(self.spark.read.schema(ddl(self.schema)).parquet(pending["rows"]), pending["covering"])
+            self._pending.write_json({})
 
     @property
     def _pending(self) -> Location:
         return Location(self.spark, f"{self.path}/_pending.json")
 
-    def _publish_pending(self) -> None:
-        if pending := self._pending.read_json():
-            self.replace(self.spark.read.schema(ddl(self.schema)).parquet(pending["rows"]))
-            self._pending.write_json({})
-
     @property
     def _folder_columns(self) -> list[str]:
         return [SCENARIO_KEY if name == SCENARIO else name for name in self.partition_by]
 
     def _folder(self, values: tuple) -> str:
-        pairs = zip(self._folder_columns, values, strict=True)
+        pairs = zip(self._folder_columns, values, strict=False)
         parts = (f"{name}={folder_key(value) if name == SCENARIO_KEY else value}" for name, value in pairs)
         return "/".join([self.path, *parts])
 

@@ -60,7 +60,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 

@@ -16,9 +16,11 @@ from standin.sources.deliveries import load_deliveries, read_delivery_lines
 from standin.sources.masters import load_cluster_maps, load_price_list, load_product_master
 from standin.sources.sas import load_sas_extracts
 from standin.sources.schemas import SchemaError
-from tests.support import sample_folder, settings, tuples
+from standin.sources.tables import Table
+from tests.support import data_files, sample_folder, settings, tuples
 
 JUNE, JULY = date(2017, 6, 1), date(2017, 7, 1)
+MASTER_HEADER = "product_id,maker_id,category,launch_month,launch_year,product_name"
 
 
 @pytest.fixture
@@ -59,6 +61,7 @@ def test_extracts_are_decoded_and_bad_files_harm_no_others(spark, inbox, out):
     }
     largest = max(files.values(), key=len)
     files["upper case.sas7bdat"] = largest.replace(b"phcode", b"PHCODE")
+    files |= {"_hidden.sas7bdat": largest, ".also hidden": largest}
     # These are corrupted on purpose for the test.
     damaged = {
         "empty.sas7bdat": b"",
@@ -71,7 +74,9 @@ def test_extracts_are_decoded_and_bad_files_harm_no_others(spark, inbox, out):
     wanted = [record for name, content in files.items() for record in decoded_by_hand(name, content)]
 
     for _ in range(2):
-        assert sorted(tuples(load_sas_extracts(spark, str(inbox), out)), key=repr) == sorted(wanted, key=repr)
+        with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+            loaded = load_sas_extracts(spark, str(inbox), out, chunk_bytes=1000)
+        assert sorted(tuples(loaded), key=repr) == sorted(wanted, key=repr)
     problems = dict(spark.read.parquet(str(out / "unreadable_extracts")).collect())
     assert set(problems) == set(files | damaged) - {record[0] for record in wanted}
     assert problems["empty.sas7bdat"] == "the file is empty"
@@ -99,6 +104,38 @@ def test_deliveries_load_once_and_can_feed_the_jobs(spark, inbox, out):
     assert tuples(sales, "supplier_id", "period", "units") == [(7, JUNE, 2.5), (8, JULY, -1)]
 
 
+def test_a_corrected_delivery_replaces_its_lines_in_both_tables(spark, inbox, out):
+    (inbox / "a.csv").write_text("header\n7,101,x,2017-06-01\n7,102,1,2017-07-01\n7,103,1,2017-06-01\n")
+    (inbox / "b.csv").write_text("header\n8,101,4,2017-06-01\n")
+    load_deliveries(spark, str(inbox), out)
+    (inbox / "a.csv").write_text("header\n7,101,2,2017-06-01\n7,102,y,2017-07-01\n")
+    lines = tuples(load_deliveries(spark, str(inbox), out), "file_name", "line_no", "status", "units")
+    assert lines == [("a.csv", 2, "ok", 2), ("a.csv", 3, "bad_units", None), ("b.csv", 2, "ok", 4)]
+
+
+def test_a_new_load_reads_no_earlier_rows_and_replaces_what_a_stopped_one_left(spark, inbox, out, monkeypatch):
+    (inbox / "a.csv").write_text("header\n7,101,2,2017-06-01\nbad\n")
+    load_deliveries(spark, str(inbox), out)
+    earlier = {path: path.read_bytes() for path in data_files(out) - data_files(out / "loaded_deliveries")}
+    for path in earlier:
+        path.write_bytes(b"corrupted on purpose for the test, so that reading it would fail")
+
+    (inbox / "b.csv").write_text("header\n8,101,4,2017-06-01\n")
+    overwrite = Table.overwrite
+
+    def stop_after_one_table(table, rows):
+        overwrite(table, rows)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Table, "overwrite", stop_after_one_table)
+        load_deliveries(spark, str(inbox), out)
+    load_deliveries(spark, str(inbox), out)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert tuples(spark.read.parquet(str(out / "delivered_sales")), "supplier_id", "load_no") == [(7, 1), (8, 2)]
+
+
 def test_lines_of_a_file_read_in_splits_keep_their_numbers(large_scale_spark, inbox):
     (inbox / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 5001)))
     with settings(large_scale_spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
@@ -107,7 +144,7 @@ def test_lines_of_a_file_read_in_splits_keep_their_numbers(large_scale_spark, in
 
 
 def test_baseline_files_replace_their_period_and_strays_are_reported(spark, inbox, out, tmp_path):
-    header = "supplier;product;units\n"
+    header = "labcode;PFC;Units\n"
     (inbox / "baseline_2017_M06.txt").write_text(header + "1;101;2\n1;101;2\n2;101;-1\n;101;5\n1;102;NaN\n1;103;1;9\n")
     (inbox / "baseline_2017_M07.txt").write_text(header + "1;101;7\n")
     (inbox / "baseline_2017_M06.txt.gz").write_text("neither compressed nor a baseline")
@@ -140,7 +177,7 @@ def test_cluster_maps_keep_their_first_line_and_settle_conflicts(spark, inbox, o
 
 def test_the_price_list_keeps_the_highest_quote_and_sets_the_rest_aside(spark, inbox, out):
     lines = [
-        "product,year,month,price",
+        "product_id,price_year,price_month,price",
         "1,2017,6,2",
         "1,2017,6,3",
         "1,2017,7,0",
@@ -162,6 +199,14 @@ def test_every_text_survives_the_product_master(spark, odd_data, inbox, out):
     assert tuples(products.where("NOT code_is_shared").select("maker_id").distinct()) == [(12,)]
 
 
+def test_swapped_headings_are_followed_and_files_that_disagree_are_refused(spark, inbox, out):
+    (inbox / "a.csv").write_text("product_id,maker_id,category,LAUNCH_YEAR,launch_month,product_name\n1,7,A,40,3,x\n")
+    assert tuples(load_product_master(spark, str(inbox), out), "launch_month", "launch_year") == [(3, 40)]
+    (inbox / "b.csv").write_text(f"{MASTER_HEADER}\n2,7,A,3,40,y\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        load_product_master(spark, str(inbox), out)
+
+
 def test_a_master_with_other_headings_is_read_by_renaming_them(spark, inbox, out):
     (inbox / "master.csv").write_text("class,pack size,launch_year,launch_month,item,lab\nA1,12,140,3,1,7\n")
     renames = {"item": "product_id", "lab": "maker_id", "class": "category"}
@@ -173,7 +218,7 @@ def test_a_master_with_other_headings_is_read_by_renaming_them(spark, inbox, out
 
 @pytest.mark.parametrize("line", ["1,8,B,2,2,again", ",8,B,2,2,no id", "2,eight,B,2,2,bad maker"])
 def test_a_faulty_product_master_is_refused_whole(spark, inbox, out, line):
-    (inbox / "master.csv").write_text(f"id,maker,category,month,year,name\n1,7,A,1,1,first\n{line}\n")
-    with pytest.raises(SchemaError):
+    (inbox / "master.csv").write_text(f"{MASTER_HEADER}\n1,7,A,1,1,first\n{line}\n")
+    with pytest.raises(SchemaError, match="lines in the master"):
         load_product_master(spark, str(inbox), out)
     assert not out.exists()
