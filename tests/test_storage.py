@@ -10,6 +10,7 @@ import pytest
 from standin.inputs import Inputs
 from standin.plans import preparation
 from standin.sources import csv, scratch
+from standin.sources.changes import ChangeTable
 from standin.sources.schemas import SchemaError, empty
 from standin.sources.tables import Table
 from standin.workspace import BY_SCENARIO_AND_PERIOD, Workspace
@@ -50,17 +51,31 @@ def test_appending_twice_adds_nothing_and_changes_nothing(spark, table):
 def test_a_merge_that_stops_while_files_are_swapped_loses_nothing(spark, table, monkeypatch):
     replace = Table.replace
 
-    def lose_the_old_files_and_stop(self, rows):
+    def upsert(stored, new):
+        return stored.join(new, list(KEY), "left_anti").unionByName(new)
+
+    def lose_the_old_files_and_stop(self, rows, covering):
         replace(self, empty(spark, self.schema), covering=[("a", JUNE)])
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(Table, "replace", lose_the_old_files_and_stop)
-        table.upsert(frame(spark, COLUMNS, [("a", JUNE, 1, 10.0)]), KEY)
-    table.upsert(frame(spark, COLUMNS, [("a", JUNE, 3, 30.0)]), KEY)
+        table.merge(frame(spark, COLUMNS, [("a", JUNE, 1, 10.0)]), upsert)
+    table.merge(frame(spark, COLUMNS, [("a", JUNE, 3, 30.0)]), upsert)
     assert tuples(table.read_partitions([("a", JUNE)]), "id", "units") == [(1, 10), (2, 2), (3, 30)]
 
 
+def test_changes_supersede_by_batch_and_are_compacted_now_and_then(spark, tmp_path):
+    changes = ChangeTable(Workspace(spark, tmp_path), "t", dict(map(str.split, COLUMNS.split(","))), KEY, writes_per_compaction=3)
+    changes.upsert(frame(spark, COLUMNS, [("a", JUNE, 1, 1.0), ("a", JUNE, 2, 2.0), ("a", JULY, 1, 3.0)]), 0)
+    stored_rows = []
+    for batch_id, units in [(1, 10.0), (1, 10.0), (2, None)]:
+        changes.upsert(frame(spark, COLUMNS, [("a", JUNE, 1, units)]), batch_id)
+        stored_rows.append(changes.history().count())
+        assert tuples(changes.read([JUNE]), "id", "units") == [(1, units), (2, 2)]
+    assert stored_rows == [4, 5, 3]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_any_scenario_name_survives_and_can_be_found(spark, tmp_path, file_format):
     names = [name for name in NAMES if name is not None] + ["007", "7", "../up", "a=b/c", "\U0001f48a", "Plain"]
@@ -75,7 +90,8 @@ def test_every_short_mix_of_awkward_characters_survives_csv(spark, tmp_path, hea
     texts = [None, *("".join(mix) for length in range(4) for mix in product('a \r\n",\\#\x00', repeat=length))]
     rows = frame(spark, "text string, id bigint", [(text, index) for index, text in enumerate(texts)])
     rows.repartition(20).write.options(**csv.write_options(header)).csv(str(tmp_path / "files"))
-    assert_same(csv.read_csv(spark, str(tmp_path / "files"), dict(rows.dtypes), header).drop(csv.MALFORMED), rows)
+    read = csv.read_headed if header else csv.read_headerless
+    assert_same(read(spark, str(tmp_path / "files"), dict(rows.dtypes)).drop(csv.MALFORMED), rows)
 
 
 def test_the_journal_repeats_only_unfinished_or_changed_steps(spark, tmp_path):
