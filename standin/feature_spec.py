@@ -47,6 +47,8 @@ class FeatureSpec:
         growth_steps: How many steps make up the trailing mean that growth is measured against.
         growth_levels: Names of the levels that also give a growth estimate.
         clipped_levels: Names of the growth levels whose extreme values are clipped.
+        growth_exclusions: Whether the suppliers in the input table of that name are kept out of
+            growth. They keep their roles and stay in every history.
         cohort: Whom to train on: ``not_missing`` (listed suppliers that still report),
             ``missing`` (labelled by fed-back estimates) or ``combined`` (both, and the pool).
         feedback: The estimates that stand in for missing suppliers, in history and in labels.
@@ -61,6 +63,7 @@ class FeatureSpec:
     growth_steps: int = 3
     growth_levels: tuple[str, ...] = ("product", "category", "maker")
     clipped_levels: tuple[str, ...] = ()
+    growth_exclusions: bool = False
     cohort: str = "not_missing"
     feedback: Feedback | None = None
 
@@ -138,7 +141,7 @@ class FeatureSpec:
     def schema(self, labelled: bool) -> dict[str, str]:
         """The stored columns: keys, where the row came from, predictors and perhaps the label."""
         keys = {"period": "date"} | dict.fromkeys(self.grain, "bigint")
-        origin = {"role": "string", "cutoff": "date", "imputed_lags": "int"}
+        origin = {"role": "string", "cutoff": "date", "category": "string", "imputed_lags": "int"}
         return keys | origin | self.predictor_types | ({LABEL: "double"} if labelled else {})
 
     def _setting_faults(self) -> Iterator[str]:

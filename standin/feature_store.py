@@ -16,13 +16,15 @@ from standin.feature_spec import FeatureSpec
 from standin.functions.dates import is_among
 from standin.inputs import Data, Inputs
 from standin.operators.encoding import DICTIONARY_SCHEMA, CategoryDictionary, category_codes
+from standin.operators.estimates import current_estimates
 from standin.operators.features import feature_rows, level_tables, scoring_cohort, training_cohort
+from standin.operators.joins import attach
 from standin.operators.lookups import enrich
 from standin.operators.panel import anchor_slices, trailing_series
 from standin.operators.roster import panel_members
 from standin.operators.sales import held_out
 from standin.periods import label_of, shift
-from standin.results import predictions_as_sales
+from standin.results import predictions_as_sales, store_runs
 from standin.sources.journal import Journal, content_hash
 from standin.sources.scratch import materialize, scratch_scope
 from standin.sources.tables import Table
@@ -36,12 +38,12 @@ SCORING = "scoring"
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """One feature set: its training rows, its scoring rows and the dictionary they share.
+    """One feature set: its training rows, its scoring rows and the dictionaries that code their categories.
 
-    The dictionary is fitted on first use and then kept, so that a category has one code in every
-    stored period and in every model trained on them. To fit a new one, name a new feature set.
-    It covers the sales up to ``dictionary_horizon``: by default a quarter before the first period
-    to be scored, or the last training anchor if nothing is scored.
+    A dictionary covers the sales up to ``dictionary_horizon``: by default the last training anchor,
+    or a quarter before the first period to be scored. Each horizon and state of the inputs has a
+    version of its own. Rows are stored with the category's text and coded again when they are read,
+    so periods that were built at different times always agree.
     """
 
     inputs: Inputs
@@ -59,36 +61,30 @@ class FeatureStore:
         return self.workspace.table(self._name(use), self.spec.schema(labelled=use == TRAINING), BY_PERIOD)
 
     def training_rows(self, periods: Sequence[date]) -> DataFrame:
-        return self.table(TRAINING).read(periods)
+        return self.dictionary(training=periods).encode(self.table(TRAINING).read(periods))
 
     def scoring_rows(self, periods: Sequence[date]) -> DataFrame:
-        return self.table(SCORING).read(periods)
+        return self.dictionary(scoring=periods).encode(self.table(SCORING).read(periods))
 
-    @property
-    def dictionary(self) -> CategoryDictionary:
-        """The stored dictionary."""
-        return CategoryDictionary(self._dictionary_table.read())
-
-    def fit_dictionary(self, horizon: date) -> CategoryDictionary:
-        """Fit and store the dictionary on the sales observed up to ``horizon``, unless there is one."""
-
-        def fit() -> None:
-            history = self.inputs.observed((date.min, horizon))
-            self._dictionary_table.overwrite(category_codes(history, self.inputs.products))
-
-        self.workspace.journal.step(self._name("dictionary"), fit)
-        dictionary = self.dictionary
-        if not dictionary.unseen_code:
-            logger.warning("the dictionary of %s is empty, so all categories get the same code", self.spec.name)
-        return dictionary
+    def dictionary(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> CategoryDictionary:
+        """The dictionary for these periods and the present inputs, fitted and stored unless it already is."""
+        implied = max(training) if training else shift(min(scoring), -3) if scoring else date.min
+        horizon = self.dictionary_horizon or implied
+        if horizon not in self._dictionaries:
+            self._dictionaries[horizon] = self._fit_dictionary(horizon)
+        return self._dictionaries[horizon]
 
     @cached_property
     def journal(self) -> Journal:
         """The journal of steps that depend on this feature set and on the inputs behind it."""
-        tables = ["unit_reports", "supplier_cutoffs", "product_info", "product_prices"]
-        tables += [kind.table for kind in self.spec.cluster_maps]
         feedback = self.spec.feedback and content_hash(self.feedback())
-        return self.workspace.journal.given(self.spec, self.inputs.fingerprint(*tables), feedback)
+        return self.workspace.journal.given(self.spec, self._fingerprint, feedback)
+
+    def with_feedback_stored(self) -> FeatureStore:
+        """Feedback is read from the stored predictions, so a scenario that was handed in is stored first."""
+        if self.spec.feedback and self.inputs.has("scenario_estimates"):
+            store_runs(self.workspace, current_estimates(self.inputs.runs, self.spec.feedback.scenario))
+        return self
 
     def feedback(self) -> DataFrame | None:
         """The stored predictions that count as sales, if the feature set has any."""
@@ -117,9 +113,9 @@ class FeatureStore:
     def _build(self, training: Sequence[date], scoring: Sequence[date]) -> None:
         spec, spark = self.spec, self.workspace.spark
         anchors = sorted({*training, *scoring})
-        horizon = self.dictionary_horizon or (shift(min(scoring), -3) if scoring else max(training))
-        series, dictionary = concurrently(spark, [lambda: self._series(anchors), lambda: self.fit_dictionary(horizon)])
-        levels = level_tables(series, spec)
+        tasks = [partial(self._series, anchors), partial(self.dictionary, training, scoring)]
+        (series, growth_pool), dictionary = concurrently(spark, tasks)
+        levels = level_tables(series, spec, growth_pool)
 
         def store(use: str, periods: Sequence[date]) -> None:
             cohort = training_cohort(spec) if use == TRAINING else scoring_cohort()
@@ -132,18 +128,51 @@ class FeatureStore:
         wanted = {TRAINING: training, SCORING: scoring}
         concurrently(spark, [partial(store, use, periods) for use, periods in wanted.items() if periods])
 
-    def _series(self, anchors: Sequence[date]) -> DataFrame:
-        """Every anchor's series of all roles, with the attributes and groups that levels are keyed by."""
+    def _series(self, anchors: Sequence[date]) -> tuple[DataFrame, DataFrame | None]:
+        """Every anchor's series of all roles, and those of the pool without the excluded suppliers if any are."""
         spec, inputs = self.spec, self.inputs
+        if "region_id" in spec.grain:
+            inputs.requiring("region_id")
         members = panel_members(inputs.sales(spec.constancy.span(anchors)), inputs.cutoffs, anchors, spec.constancy)
+        if not spec.growth_exclusions:
+            return self._series_of(members, anchors, self.feedback()), None
+        members = materialize(members, "members")
+        pooled = members.where(F.col("cutoff").isNull())
+        remaining = attach(pooled, inputs.table("growth_exclusions"), ["supplier_id"], "left_anti")
+        return self._series_of(members, anchors, self.feedback()), self._series_of(remaining, anchors)
+
+    def _series_of(self, members: DataFrame, anchors: Sequence[date], feedback: DataFrame | None = None) -> DataFrame:
+        """The members' series, with the attributes and groups that levels are keyed by."""
+        spec, inputs = self.spec, self.inputs
         sales = inputs.sales(spec.lookback.span(anchors))
-        slices = anchor_slices(sales, members, anchors, spec.lookback, spec.grain, self.feedback())
+        slices = anchor_slices(sales, members, anchors, spec.lookback, spec.grain, feedback)
         series = trailing_series(slices, spec.lookback, spec.grain)
         return materialize(enrich(series, inputs.products, inputs.clusters(spec.cluster_maps)), "series")
 
-    @property
-    def _dictionary_table(self) -> Table:
-        return self.workspace.table(self._name("dictionary"), DICTIONARY_SCHEMA)
+    def _fit_dictionary(self, horizon: date) -> CategoryDictionary:
+        journal = self.workspace.journal.given(horizon, self._fingerprint)
+        name = f"{self._name('dictionaries', horizon)}-{journal.signature}"
+        table = self.workspace.table(name, DICTIONARY_SCHEMA)
+
+        def fit() -> None:
+            table.overwrite(category_codes(self.inputs.observed((date.min, horizon)), self.inputs.products))
+
+        journal.step(name, fit)
+        dictionary = CategoryDictionary(table.read())
+        if not dictionary.unseen_code:
+            logger.warning("the dictionary of %s is empty, so all categories get the same code", self.spec.name)
+        return dictionary
+
+    @cached_property
+    def _dictionaries(self) -> dict[date, CategoryDictionary]:
+        return {}
+
+    @cached_property
+    def _fingerprint(self) -> str:
+        tables = ["unit_reports", "supplier_cutoffs", "product_info", "product_prices"]
+        tables += [kind.table for kind in self.spec.cluster_maps]
+        tables += ["growth_exclusions"] if self.spec.growth_exclusions else []
+        return self.inputs.fingerprint(*tables)
 
     def _name(self, part: str, period: date | None = None) -> str:
         return f"features/{self.spec.name}/{part}" + (f"/{label_of(period)}" if period else "")

@@ -36,5 +36,6 @@ class CategoryDictionary:
         return self.codes.count()
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add ``category_code`` to rows that have a ``category``."""
-        return attach(rows, self.codes, ["category"]).fillna({"category_code": self.unseen_code})
+        """Give rows that have a ``category`` its ``category_code``, in place of any that they had."""
+        coded = attach(rows.drop("category_code"), self.codes, ["category"]).fillna({"category_code": self.unseen_code})
+        return coded.selectExpr(*dict.fromkeys([*rows.columns, "category_code"]))

@@ -17,9 +17,9 @@ from standin.functions import history
 from standin.functions.growth import growth_estimate
 from standin.operators.encoding import CategoryDictionary
 from standin.operators.growth import clip, pool_measures
-from standin.operators.joins import attach
+from standin.operators.joins import attach, fits_one_task
 from standin.operators.levels import Level, aggregate_levels, lag_totals
-from standin.operators.lookups import with_price
+from standin.operators.lookups import PRODUCT_COLUMNS, with_price
 from standin.operators.roster import MISSING, POOL
 from standin.sources.scratch import materialize_by
 
@@ -46,16 +46,20 @@ def training_cohort(spec: FeatureSpec) -> Column:
     return F.col("role").isin(*roles) & ((F.col("role") != MISSING) | is_estimated)
 
 
-def level_tables(series: DataFrame, spec: FeatureSpec) -> dict[Level, DataFrame]:
+def level_tables(series: DataFrame, spec: FeatureSpec, growth_pool: DataFrame | None = None) -> dict[Level, DataFrame]:
     """Lags and growth of every level coarser than the grain, from enriched and stored ``series``.
 
     Levels add up all series, whatever their role. The anchor month enters the pool's growth, but
-    no lag.
+    no lag. ``growth_pool`` holds the series of a narrower pool, from which growth is measured instead.
     """
     levels = [level for level in spec.levels if set(level.keys) != set(spec.grain)]
     if not levels:
         return {}
-    measures = [*lag_totals(spec.history.lags), *pool_measures(spec.growth_base.lags)]
+    lags = lag_totals(spec.history.lags)
+    if growth_pool is not None:
+        series = series.withColumn("role", F.lit(None)).unionByName(growth_pool)
+        lags = [F.expr(f"sum({lag}) FILTER (WHERE role IS NULL) AS {lag}") for lag in spec.history.lags]
+    measures = [*lags, *pool_measures(spec.growth_base.lags)]
     totals = aggregate_levels(series, levels, "anchor", *measures).drop("current_units", "base")
     stored = materialize_by(totals, "level", [level.name for level in levels])
 
@@ -74,11 +78,12 @@ def feature_rows(
     dictionary: CategoryDictionary,
     spec: FeatureSpec,
 ) -> DataFrame:
-    """One row of predictors, with the label, for each of ``series``."""
-    rows = series
+    """One row of predictors, with the label, for each of stored ``series``."""
+    by_product = {level: table for level, table in levels.items() if set(level.keys) <= set(PRODUCT_COLUMNS)}
+    rows = _with_product_facts(series, by_product, prices, dictionary)
     for level, table in levels.items():
-        rows = attach(rows, table, ["anchor", *level.keys])
-    rows = dictionary.encode(with_price(rows, prices, "anchor"))
+        if level not in by_product:
+            rows = attach(rows, table, ["anchor", *level.keys], counted_in=series)
 
     histories = []
     for level in spec.levels:
@@ -93,6 +98,7 @@ def feature_rows(
         *spec.grain,
         "role",
         "cutoff",
+        "category",
         _imputed_lags(spec).alias("imputed_lags"),
         *ATTRIBUTE_PREDICTORS,
         *histories,
@@ -114,6 +120,27 @@ def packed_predictors(spec: FeatureSpec) -> list[Column | str]:
     return [*ATTRIBUTE_PREDICTORS, *histories, *spec.estimate_columns, "price"]
 
 
+def _with_product_facts(
+    series: DataFrame, levels: Mapping[Level, DataFrame], prices: DataFrame, dictionary: CategoryDictionary
+) -> DataFrame:
+    """Add all that the anchor and the product determine: some levels, the price and the category code.
+
+    Lookups too large to broadcast are first joined to the products, so that the series are shuffled once for all.
+    """
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        for level, table in levels.items():
+            rows = attach(rows, table, ["anchor", *level.keys])
+        return dictionary.encode(with_price(rows, prices, "anchor"))
+
+    if all(map(fits_one_task, [*levels.values(), prices, dictionary.codes])):
+        return looked_up(series)
+    keys = ["anchor", "product_id"]
+    attributes = [name for name in PRODUCT_COLUMNS if name in series.columns and name not in keys]
+    facts = looked_up(series.select(*keys, *attributes).distinct()).drop(*attributes)
+    return attach(series, materialize(facts, "product-facts"), keys, counted_in=series)
+
+
 def _imputed_lags(spec: FeatureSpec) -> Column:
     """How many of a series' lags are estimates: only those can be above 0 from the cut-off on."""
     steps = zip(spec.history.lags, spec.history.offsets[1:], strict=True)

@@ -7,16 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from standin.sources.scratch import materialize
+
 # How many times the broadcast threshold a table may take up once it is unpacked.
 MAX_UNPACKING = 10
 
 MIN_SALTS = 2
 MAX_SALTS = 64
+
+# A key is hot if it has more than this many rows, and more than one in this many of all.
+MIN_HOT_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
+
 _SALT = "_salt"
+_SALTS = "_salts"
 _SPREAD_BY = ("supplier_id", "product_id", "period")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counted_in: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one or a few rows per key, without a hot task.
 
     The lookup is broadcast only if its size is known to be within the session's
@@ -26,17 +36,26 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     A larger lookup is joined on the keys plus a salt. That spreads a national supplier or a
     leading category over many tasks. It also gives both sides a shuffle of their own that nothing
     downstream depends on, which adaptive execution needs to split a partition that is still big.
+
+    Every key is salted, unless ``counted_in`` names a stored table with the keys of ``rows``. Keys
+    are then counted there, and only hot ones are salted, each in proportion to its rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     if fits_one_task(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = _salt_count(rows, lookup)
+    if counted_in is None:
+        salts = F.lit(_salt_count(rows, lookup))
+    elif (hot := _hot_keys(counted_in, keys)) is None:
+        return rows.join(lookup, list(keys), how)
+    else:
+        rows, lookup = (side.join(F.broadcast(hot), list(keys), "left") for side in (rows, lookup))
+        salts = F.coalesce(_SALTS, F.lit(1))
     # The partition number separates even identical rows, and unlike a random number it is the
     # same when a lost task is run again.
     spread = F.xxhash64(F.spark_partition_id(), *(name for name in _SPREAD_BY if name in rows.columns))
-    salted = rows.withColumn(_SALT, F.pmod(spread, F.lit(salts)).cast("int"))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn(_SALT, F.pmod(spread, salts).cast("int")).drop(_SALTS)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -55,6 +74,16 @@ def fits_one_task(rows: DataFrame) -> bool:
     return rows.count() * rows._jdf.schema().defaultSize() <= threshold * MAX_UNPACKING
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys with their numbers of salts: fewer than ``MAX_HOT_KEYS`` rows, or None if there is none."""
+    total = rows.count()
+    if total <= MIN_HOT_ROWS:
+        return None
+    salts = F.ceil(F.count("*") / max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)).cast("int").alias(_SALTS)
+    hot = materialize(rows.groupBy(*keys).agg(salts).where(F.col(_SALTS) > 1), "hot-keys")
+    return None if hot.isEmpty() else hot
+
+
 def _salt_count(rows: DataFrame, lookup: DataFrame) -> int:
     """As many copies of the lookup as weigh about as much as the rows they serve."""
     if rows.isStreaming:

@@ -34,8 +34,11 @@ SUPPLIER_CATEGORY = Level("supplier_category", ("supplier_id", "category"))
 SUPPLIER_MAKER = Level("supplier_maker", ("supplier_id", "maker_id"))
 MAKER_CATEGORY = Level("maker_category", ("maker_id", "category"))
 REGION = Level("region", ("region_id",))
-CLUSTER_LEVELS = tuple(Level(group, (group,)) for group in ("product_group", "region_group", "category_group"))
+PRODUCT_GROUP = Level("product_group", ("product_group",))
+REGION_GROUP = Level("region_group", ("region_group",))
+CATEGORY_GROUP = Level("category_group", ("category_group",))
 
+CLUSTER_LEVELS = (PRODUCT_GROUP, REGION_GROUP, CATEGORY_GROUP)
 HISTORY_LEVELS = (SERIES_LEVEL, CATEGORY, MAKER, PRODUCT, SUPPLIER_CATEGORY, SUPPLIER_MAKER, MAKER_CATEGORY)
 GROWTH_LEVELS = (PRODUCT, CATEGORY, MAKER)
 

@@ -38,6 +38,9 @@ REGION_CLUSTERS = ClusterMap("region", "region_id", 9)
 CATEGORY_CLUSTERS = ClusterMap("category", "category", 99)
 CLUSTER_MAPS = (PRODUCT_CLUSTERS, REGION_CLUSTERS, CATEGORY_CLUSTERS)
 
+# The columns that a product determines.
+PRODUCT_COLUMNS = ("product_id", *ATTRIBUTE_DEFAULTS, PRODUCT_CLUSTERS.group, CATEGORY_CLUSTERS.group)
+
 
 def prepare_products(product_info: DataFrame) -> DataFrame:
     """The product master with the launch year capped and defaults in place of nulls."""

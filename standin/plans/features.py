@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from standin.feature_spec import LABEL, FeatureSpec, Feedback
 from standin.feature_store import FeatureStore
 from standin.inputs import Data
-from standin.operators.estimates import current_estimates
 from standin.operators.features import packed_predictors
 from standin.operators.levels import CLUSTER_LEVELS, PRODUCT, REGION, SERIES_LEVEL, Level
 from standin.operators.lookups import with_attributes
@@ -34,7 +33,6 @@ from standin.plans.defaults import (
     TARGET,
     TRAINING_ANCHORS,
 )
-from standin.results import store_runs
 from standin.workspace import Out
 
 # An example of settings beyond the standard ones: a finer grain, cluster levels and two windows.
@@ -47,6 +45,7 @@ REGIONAL_FEATURES = FeatureSpec(
     growth_levels=("product", "region", "category_group"),
     clipped_levels=("region",),
 )
+EXCLUSION_FEATURES = FeatureSpec("growth_exclusion", growth_exclusions=True)
 
 
 def encode_category(
@@ -58,8 +57,8 @@ def encode_category(
     dictionary_horizon: date = DICTIONARY_HORIZON,
 ) -> DataFrame:
     """Fit and save a feature set's category dictionary, and code every sold product with it."""
-    store = FeatureStore.of(spark, data, out, spec)
-    dictionary = store.fit_dictionary(dictionary_horizon)
+    store = FeatureStore.of(spark, data, out, spec, dictionary_horizon)
+    dictionary = store.dictionary()
     sold = with_attributes(store.inputs.observed().select("product_id").distinct(), store.inputs.products, ["category"])
     is_unseen = F.col("category_code") == dictionary.unseen_code
     return dictionary.encode(sold).select("product_id", "category", "category_code", is_unseen.alias("is_unseen"))
@@ -123,7 +122,7 @@ def feature_store_refresh(
     alone is then replaced from all reports, and the anchors are read back as one training set.
     """
     store = FeatureStore.of(spark, data, out, STANDARD_FEATURES)
-    early_reports = received_before(store.inputs.table("unit_reports"), first_built_on)
+    early_reports = received_before(store.inputs.requiring("received_at").table("unit_reports"), first_built_on)
     first_build = replace(store, inputs=store.inputs.replacing(unit_reports=early_reports))
     journal = store.workspace.journal.given(tuple(anchors), first_built_on)
     journal.step(f"features/{store.spec.name}/first-build", lambda: first_build.build(training=anchors))
@@ -147,7 +146,7 @@ def combined_training_features(
     The last anchor is yet to be estimated, so missing suppliers get no rows there.
     """
     spec = replace(spec, feedback=Feedback(scenario, max(anchors)))
-    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec, dictionary_horizon))
+    store = FeatureStore.of(spark, data, out, spec, dictionary_horizon).with_feedback_stored()
     store.build(training=anchors)
     return store.training_rows(anchors).select("period", *spec.grain, "role", *packed_predictors(spec), LABEL)
 
@@ -166,7 +165,7 @@ def missing_training_features(
     Late in a long gap these are the only recent rows of the very suppliers that are to be estimated.
     """
     spec = FeatureSpec("missing", cohort="missing", feedback=Feedback(scenario, shift(max(anchors), 1)))
-    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec, dictionary_horizon))
+    store = FeatureStore.of(spark, data, out, spec, dictionary_horizon).with_feedback_stored()
     store.build(training=anchors)
     return store.training_rows(anchors).select("period", *spec.grain, *packed_predictors(spec), LABEL)
 
@@ -183,7 +182,7 @@ def feedback_scoring_features(
 ) -> DataFrame:
     """Build and store scoring rows late in a gap, with earlier estimates standing in for the history."""
     spec = replace(spec, feedback=Feedback(scenario, period))
-    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec, dictionary_horizon))
+    store = FeatureStore.of(spark, data, out, spec, dictionary_horizon).with_feedback_stored()
     store.build(scoring=[period])
     return store.scoring_rows([period]).select("period", *spec.grain, "imputed_lags", *packed_predictors(spec))
 
@@ -199,15 +198,23 @@ def custom_feature_set(
 ) -> DataFrame:
     """Build and store training and scoring rows from the caller's own settings.
 
-    All stored columns are returned, with a null label on scoring rows.
+    All predictors are returned, with a null label on scoring rows.
     """
-    store = _with_feedback_stored(FeatureStore.of(spark, data, out, spec))
+    horizon = shift(min(scoring), -3) if scoring else None
+    store = FeatureStore.of(spark, data, out, spec, horizon).with_feedback_stored()
     store.build(training, scoring)
-    return store.training_rows(training).unionByName(store.scoring_rows(scoring), allowMissingColumns=True)
+    rows = store.training_rows(training).unionByName(store.scoring_rows(scoring), allowMissingColumns=True)
+    return rows.drop("category")
 
 
-def _with_feedback_stored(store: FeatureStore) -> FeatureStore:
-    """Feedback is read from the stored predictions, so a scenario that was handed in is stored first."""
-    if store.spec.feedback and store.inputs.has("scenario_estimates"):
-        store_runs(store.workspace, current_estimates(store.inputs.runs, store.spec.feedback.scenario))
-    return store
+def growth_exclusion_features(
+    spark: SparkSession, data: Data, out: Out = None, *, period: date = TARGET, spec: FeatureSpec = EXCLUSION_FEATURES
+) -> DataFrame:
+    """Build and store training and scoring rows with the suppliers of ``growth_exclusions`` kept out of growth.
+
+    This suits a supplier so large or so erratic that the pool's growth would only be its own. The
+    columns that such an exclusion should and should not move are returned.
+    """
+    spec = replace(spec, growth_exclusions=True)
+    rows = custom_feature_set(spark, data, out, spec=spec, training=spec.training_anchors(period), scoring=[period])
+    return rows.select("period", *spec.grain, "role", "series_mean", "product_mean", *spec.estimate_columns, LABEL)

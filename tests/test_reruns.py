@@ -79,13 +79,22 @@ def test_a_backfill_builds_only_unfinished_periods(spark, odd_data, tmp_path):
     assert tuples(rows.select("period").distinct()) == [(anchor,) for anchor in anchors]
 
 
-def test_a_feature_set_keeps_its_first_dictionary(spark, odd_data, tmp_path):
-    first = features.encode_category(spark, odd_data, tmp_path).toArrow()
-    encode_later = partial(features.encode_category, spark, odd_data, tmp_path, dictionary_horizon=date(2018, 3, 1))
+def test_each_horizon_has_its_own_dictionary(spark, odd_data, tmp_path):
+    encode = partial(features.encode_category, spark, odd_data, tmp_path)
+    first = encode().toArrow()
     assert any(first["is_unseen"].to_pylist())
-    assert_same(encode_later(), first)
-    refitted = encode_later(spec=replace(STANDARD_FEATURES, name="new"))
-    assert not refitted.where("is_unseen").count()
+    assert not encode(dictionary_horizon=date(2018, 3, 1)).where("is_unseen").count()
+    assert_same(encode(), first)
+
+
+def test_a_late_category_gives_untouched_periods_the_codes_of_a_new_workspace(spark, example_data, tmp_path):
+    inputs = Inputs(spark, example_data)
+    early = inputs.replacing(unit_reports=inputs.table("unit_reports").where("product_id != 104"))
+    first = features.scoring_features(spark, early, tmp_path)
+    assert tuples(first, "product_id", "category_code") == [(101, 0), (102, 1), (103, 0)]
+    assert_same(features.encode_category(spark, inputs, tmp_path), features.encode_category(spark, inputs))
+    untouched = FeatureStore.of(spark, inputs, tmp_path, STANDARD_FEATURES).scoring_rows([TARGET])
+    assert tuples(untouched, "product_id", "category_code") == [(101, 0), (102, 2), (103, 0)]
 
 
 def test_a_stopped_gap_filling_goes_on_at_the_first_unfinished_period(spark, odd_data, tmp_path, monkeypatch):

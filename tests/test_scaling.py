@@ -9,12 +9,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from standin import feature_store
 from standin.inputs import Inputs
+from standin.operators import joins
+from standin.operators.features import feature_rows
 from standin.operators.growth import winsorize
 from standin.operators.joins import attach, fits_one_task
 from standin.operators.levels import REGION
 from standin.operators.ranking import with_position
-from standin.plans import evaluation, history, panel, preparation
+from standin.plans import evaluation, features, history, panel, preparation
 from standin.plans.defaults import ANCHORS
 from standin.sources.scratch import materialize
 from tests.support import assert_same, frame, settings, tuples
@@ -62,6 +65,31 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(large_scale_spark):
     assert max(row["count"] for row in per_task) < 64_000 / 3
 
 
+def test_counted_keys_are_salted_only_if_they_are_hot(large_scale_spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
+    rows = large_scale_spark.range(6000).selectExpr("IF(id < 4000, 1, id) AS supplier_id", "id AS product_id")
+    lookup = large_scale_spark.range(5000).selectExpr("id AS supplier_id", "-id AS tag")
+    joined = attach(rows, lookup, ["supplier_id"], counted_in=rows)
+    assert_same(joined, rows.join(lookup, "supplier_id", "left"))
+    with settings(large_scale_spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+    assert "_salt" not in plan_of(attach(rows, lookup, ["supplier_id"], counted_in=lookup))
+
+
+def test_series_pass_through_three_joins_when_nothing_can_be_broadcast(large_scale_spark, example_data, monkeypatch):
+    plans = []
+
+    def recording(*arguments):
+        rows = feature_rows(*arguments)
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(feature_store, "feature_rows", recording)
+    features.scoring_features(large_scale_spark, example_data)
+    assert len(re.findall(r"\) \w+Join", plans[0])) == 3
+    assert plans[0].count(") Exchange") == 6
+
+
 def test_months_before_the_first_cutoff_bypass_the_join_and_lose_nothing(spark, large_scale_spark, example_data):
     for span in (None, (date(2016, 12, 1), date(2017, 3, 1)), (date(2017, 6, 1), date(2017, 9, 1))):
         assert_same(*(Inputs(session, example_data).observed(span) for session in (large_scale_spark, spark)))
