@@ -1 +1 @@
-"""Training, tuning and storing boosted-tree models with Spark ML."""
+"""Training, tuning and storing boosted-tree models."""

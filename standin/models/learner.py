@@ -1,15 +1,9 @@
-"""Boosted regression trees: their settings, and how Spark ML fits them."""
+"""Boosted regression trees: their settings, and how finely and how fast they are grown."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
-
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -26,43 +20,35 @@ class BoostSettings:
     l2_penalty: float = 1.0
     seed: int = 27
 
+    def without_rounds(self) -> BoostSettings:
+        """What decides each tree, so that equal models are fitted once. A leaf has at least one row anyway."""
+        return replace(self, rounds=0, min_leaf_weight=max(self.min_leaf_weight, 1))
+
 
 @dataclass(frozen=True)
 class Learner:
-    """Spark ML's gradient-boosted trees. Subclass this to tune another Spark estimator.
+    """Histogram boosting with penalised leaves (Chen and Guestrin, 2016), in which trees overlap.
 
-    Spark ML has no leaf penalties, samples columns per split rather than per tree, measures split
-    gain per row, and gives its first tree full weight.
+    A pass over the rows adds one level to a tree. Rather than wait for a tree to be finished, every
+    pass starts as many new ones as have learning rates that add up to ``rate_per_pass``, and at
+    least one. Upper splits are thus chosen on residuals that are a few trees old, but leaf values
+    on the present ones. A ``rate_per_pass`` of 0 grows one tree at a time, which takes ``max_depth``
+    passes each.
     """
 
-    max_bins: int = 32
-    has_penalties: bool = False
-
-    def effective(self, settings: BoostSettings) -> BoostSettings:
-        """Settings reduced to what makes a difference, so that equal models are fitted once."""
-        return replace(settings, min_leaf_weight=max(settings.min_leaf_weight, 1))
-
-    def estimator(self, settings: BoostSettings) -> Estimator:
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=settings.rounds,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=self.effective(settings).min_leaf_weight,
-            minInfoGain=settings.min_split_gain,
-            subsamplingRate=settings.row_sample,
-            featureSubsetStrategy=str(float(settings.column_sample)),
-            maxBins=self.max_bins,
-            seed=settings.seed,
-            # Every task carries the trees grown since the last checkpoint, and deep ones are heavy.
-            checkpointInterval=4 if settings.max_depth > 5 else 10,
-        )
-
-    def error_curve(self, model: Model, vectors: DataFrame) -> list[float]:
-        """The mean squared error on ``vectors`` after each tree."""
-        return list(model.evaluateEachIteration(vectors, "squared"))
-
-    def split_counts(self, model: Model) -> Counter[int]:
-        """How often the trees split on each position of the feature vector."""
-        splits = (re.findall(r"If \(feature (\d+) ", tree.toDebugString) for tree in model.trees)
-        return Counter(int(position) for positions in splits for position in positions)
+    max_bins: int = 64
+    rate_per_pass: float = 0.1
+
+    def __post_init__(self) -> None:
+        if not 4 <= self.max_bins <= 256 or self.rate_per_pass < 0:
+            raise ValueError("max_bins must be 4 to 256, and rate_per_pass must not be negative")
+
+    def rounds_starting(self, settings: BoostSettings, pass_number: int) -> range:
+        """The rounds, from 0, whose trees get their first level in this pass."""
+        if self.rate_per_pass:
+            together = max(1, int(round(self.rate_per_pass / settings.learning_rate, 6)))
+            first = pass_number * together
+        else:
+            first, level = divmod(pass_number, settings.max_depth)
+            together = int(level == 0)
+        return range(first, min(first + together, settings.rounds))

@@ -7,9 +7,9 @@ from datetime import date
 from functools import cached_property
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
-from standin.models.unit_model import UnitModel
+from standin.models.unit_model import MODEL_KINDS, UnitModel
 from standin.operators.encoding import DICTIONARY_SCHEMA, CategoryDictionary
 from standin.periods import label_of
 from standin.sources.files import Location
@@ -20,7 +20,7 @@ from standin.workspace import Workspace
 class SavedModel:
     """The model of one feature set and scenario whose training began at ``period``.
 
-    The folder holds the pipeline with its ordered predictors, the category dictionary, and a card
+    The folder holds the model with its ordered predictors, the category dictionary, and a card
     of settings and errors. The card is written last and marks the model as complete.
     """
 
@@ -30,11 +30,15 @@ class SavedModel:
 
     def save(self, model: UnitModel, dictionary: CategoryDictionary, card: Mapping[str, Any]) -> None:
         self._card_file.write_json({})
-        model.pipeline.write().overwrite().save(self.workspace.path(self.name, "pipeline"))
+        model.save(self.workspace.spark, self.workspace.path(self.name))
         self._dictionary_table.overwrite(dictionary.codes)
-        self._card_file.write_json(card)
+        self._card_file.write_json({**card, "kind": type(model).__name__})
         self.model = model
 
+    def predict(self, features: DataFrame, column: str = "y_pred") -> DataFrame:
+        """Add the predicted units, with each row's ``category`` coded as it was in training."""
+        return self.model.predict(self.dictionary.encode(features), column)
+
     def exists(self) -> bool:
         return bool(self._card_file.read_json())
 
@@ -46,9 +50,9 @@ class SavedModel:
 
     @cached_property
     def model(self) -> UnitModel:
-        model = UnitModel(PipelineModel.load(self.workspace.path(self.name, "pipeline")))
+        model = MODEL_KINDS[self.card["kind"]].load(self.workspace.spark, self.workspace.path(self.name))
         if model.predictors != self.card["features"]:
-            raise ValueError(f"the pipeline and the card of {self.name} list different predictors")
+            raise ValueError(f"the model and the card of {self.name} list different predictors")
         return model
 
     @property

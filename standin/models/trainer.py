@@ -18,7 +18,7 @@ from standin.models.learner import BoostSettings
 from standin.models.registry import SavedModel
 from standin.models.training_set import TrainingSet
 from standin.models.tuning import Search, tune
-from standin.models.unit_model import UnitModel
+from standin.models.unit_model import BoostedTrees, SparkRegressor, UnitModel
 from standin.models.validation import CrossValidation
 from standin.periods import label_of
 from standin.sources.schemas import Schema, from_records
@@ -39,7 +39,6 @@ PARAMETER_LOG = _LOG_ENTRY | {
     "round_counts": "array<int>",
     "train_mses": "array<double>",
     "cv_mses": "array<double>",
-    "omitted_stages": "array<int>",
 }
 
 
@@ -81,16 +80,18 @@ class Trainer:
         if scenario in (RAW, TUNED):
             raise ValueError(f"the name {scenario!r} is kept for the model that the search makes")
         if isinstance(recipe, BoostSettings):
-            return self._once(scenario, recipe, lambda: (self._fit(self.training_set, recipe), asdict(recipe)))
+            fit = partial(BoostedTrees.fit, settings=recipe, learner=self.search.learner)
+            return self._once(scenario, recipe, lambda: (fit(self.training_set), asdict(recipe)))
         if isinstance(recipe, Estimator):
             settings = {param.name: str(value) for param, value in recipe.extractParamMap().items()}
             card = {"estimator": type(recipe).__name__, "parameters": dict(sorted(settings.items()))}
-            return self._once(scenario, card, lambda: (self.training_set.fit(recipe), card))
+            return self._once(scenario, card, lambda: (SparkRegressor.fit(self.training_set, recipe), card))
         raise ValueError(f"scenario {scenario!r} has no known recipe: {recipe!r}")
 
     def train_all(self, recipes: Mapping[str, Recipe]) -> dict[str, SavedModel]:
         """Several named models. Those that need no search are fitted while the search runs."""
         self.store.ensure(training=self.anchors)
+        self.store.dictionary(self.anchors)
         searched = [name for name, recipe in recipes.items() if recipe in (RAW, TUNED)]
         groups = [searched, *([name] for name in recipes if name not in searched)]
 
@@ -108,7 +109,7 @@ class Trainer:
             validation = CrossValidation(self.training_set, self.search.learner)
             curve = validation.error_curve(self.search.start, self.search.stopping)
             settings = replace(self.search.start, rounds=curve.best_rounds)
-            model = self._fit(self.training_set, settings)
+            model = validation.model(settings)
             ranking = self._log_importance(RAW, model)
             return model, asdict(settings) | {
                 "cv_mse": curve.best_cv_mse,
@@ -126,30 +127,25 @@ class Trainer:
         def make() -> tuple[UnitModel, Card]:
             training = self._training_set(self.raw.card["selected_features"])
             journal = self.journal.given(self.search, training.predictors)
-            tuning = tune(CrossValidation(training, self.search.learner), self.search, journal, self.saved(TUNED).name)
-            fits = (partial(self._fit, training, choice["settings"]) for choice in tuning.round_choices)
-            refits = concurrently(self.store.workspace.spark, fits)
+            validation = CrossValidation(training, self.search.learner)
+            tuning = tune(validation, self.search, journal, self.saved(TUNED).name)
+            model, settings, last = validation.model(tuning.settings), asdict(tuning.settings), tuning.round_choices[-1]
             course = {
                 "round_counts": [choice["rounds"] for choice in tuning.round_choices],
-                "train_mses": [model.training_errors(training.rows)["train_mse"] for model in refits],
+                "train_mses": [choice["train_mse"] for choice in tuning.round_choices],
                 "cv_mses": [choice["cv_mse"] for choice in tuning.round_choices],
-                "omitted_stages": tuning.omitted_stages,
             }
-            settings = asdict(tuning.settings)
             self._log("parameters", PARAMETER_LOG, TUNED, [course | {"settings": settings}])
-            ranking = self._log_importance(TUNED, refits[-1])
-            outcome = {"cv_mse": course["cv_mses"][-1], "importance": ranking, "trials": tuning.trials}
-            return refits[-1], settings | course | outcome
+            outcome = {"cv_mse": last["cv_mse"], "fold_mse": last["fold_mse"], "trials": tuning.trials}
+            return model, settings | course | outcome | {"importance": self._log_importance(TUNED, model)}
 
         return self._once(TUNED, self.search, make)
 
     def _training_set(self, predictors: Sequence[str]) -> TrainingSet:
         self.store.ensure(training=self.anchors)
         keys = ["period", *self.store.spec.grain]
-        return TrainingSet(self.store.training_rows(self.anchors), predictors, keys, self.search.folds)
-
-    def _fit(self, training: TrainingSet, settings: BoostSettings) -> UnitModel:
-        return training.fit(self.search.learner.estimator(settings))
+        rows = self.store.training_rows(self.anchors)
+        return TrainingSet(rows, predictors, keys, self.search.folds, self.search.learner.max_bins)
 
     def _once(self, scenario: str, settings: object, make: Callable[[], tuple[UnitModel, Card]]) -> SavedModel:
         saved, journal = self.saved(scenario), self.journal.given(settings)
@@ -159,7 +155,8 @@ class Trainer:
             card = self._identity(scenario) | {"train_rows": self.training_set.size, "features": model.predictors}
             errors = model.training_errors(self.training_set.rows)
             logger.info("%s: %s", saved.name, errors)
-            saved.save(model, self.store.dictionary, card | errors | details | {"signature": journal.signature})
+            card |= errors | details | {"signature": journal.signature}
+            saved.save(model, self.store.dictionary(self.anchors), card)
 
         journal.step(saved.name, train_and_save)
         return saved
@@ -172,10 +169,8 @@ class Trainer:
             "model": scenario,
         }
 
-    def _log_importance(self, scenario: str, model: UnitModel) -> Ranking:
-        predictors = model.predictors
-        splits = self.search.learner.split_counts(model.regressor)
-        ranking = rank_importance({predictors[position]: count for position, count in splits.items()})
+    def _log_importance(self, scenario: str, model: BoostedTrees) -> Ranking:
+        ranking = rank_importance(model.split_counts())
         self._log("importance", IMPORTANCE_LOG, scenario, ranking)
         return ranking
 

@@ -1,26 +1,41 @@
-"""Labelled rows laid out for many fits: as vectors, in folds, in a repeatable order."""
+"""Labelled rows laid out for many fits: binned once, in folds, in blocks that stay on the executors."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from standin.feature_spec import LABEL
-from standin.models.unit_model import UnitModel
+from standin.models.learner import Learner
 from standin.operators.sales import SERIES
+from standin.shipping import ship_package
 from standin.sources.scratch import enable_checkpoints
 
 FOLDS = 5
 
-# Every tree level is a Spark job, so small sets get few partitions and large ones bounded ones.
-MIN_ROWS_PER_PARTITION = 10_000
-MAX_ROWS_PER_PARTITION = 200_000
+# There is a block for each core, but none so small that its sums outweigh its rows or so large that it strains a task.
+MIN_BLOCK_ROWS = 10_000
+MAX_BLOCK_ROWS = 200_000
+
+_STEPS_PER_DOUBLING = 64
+
+
+class Block(NamedTuple):
+    """Some training rows: the bin of each predictor, the label, the fold and a hash of the keys."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    keys: np.ndarray
 
 
 def fold_of(folds: int = FOLDS) -> Column:
@@ -28,56 +43,95 @@ def fold_of(folds: int = FOLDS) -> Column:
     return F.pmod(F.xxhash64(*SERIES), F.lit(folds)).cast("int")
 
 
-def partition_count(rows: int) -> int:
-    """Depends on the row count alone, so that the same rows are sampled alike on any cluster."""
-    return max(math.ceil(math.sqrt(rows / MIN_ROWS_PER_PARTITION)), math.ceil(rows / MAX_ROWS_PER_PARTITION), 1)
+def block_count(rows: int, cores: int) -> int:
+    """How many blocks to spread the rows over. No result depends on it."""
+    return max(min(cores, rows // MIN_BLOCK_ROWS), math.ceil(rows / MAX_BLOCK_ROWS), 1)
+
+
+def to_bins(columns: Iterable[np.ndarray], cuts: Sequence[Sequence[float]]) -> np.ndarray:
+    """For each row and predictor, how many of the predictor's cuts lie below the value."""
+    return np.column_stack([np.searchsorted(edges, values).astype(np.uint8) for values, edges in zip(columns, cuts)])
 
 
 class TrainingSet:
     """Feature rows, identified by ``keys``, from which to learn the label with ``predictors``."""
 
-    def __init__(self, rows: DataFrame, predictors: Sequence[str], keys: Sequence[str], folds: int = FOLDS) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        predictors: Sequence[str],
+        keys: Sequence[str],
+        folds: int = FOLDS,
+        max_bins: int = Learner.max_bins,
+    ) -> None:
         if leaked := sorted({LABEL, *keys} & set(predictors)):
             raise ValueError(f"keys and the label cannot be predictors: {', '.join(leaked)}")
         self.rows = rows.withColumn("fold", fold_of(folds))
         self.predictors = list(predictors)
         self.keys = list(keys)
-
-    @cached_property
-    def fold_sizes(self) -> dict[int, int]:
-        """The row count of each fold that has rows."""
-        return dict(sorted(self.rows.groupBy("fold").count().collect()))
+        self.folds = folds
+        self.max_bins = max_bins
 
     @property
     def size(self) -> int:
-        return sum(self.fold_sizes.values())
+        return self.size_of(None)
 
-    @cached_property
-    def vectors(self) -> DataFrame:
-        """``features, label, fold``, checkpointed.
+    def size_of(self, fold: int | None) -> int:
+        """The rows in a fold, or in all."""
+        return sum(total.rows for total in self._fold_totals if fold in (None, total.fold))
 
-        Row sampling depends on where each row sits, so the keys fix partition and order. The
-        checkpoint pins both against lost executors, and spares every fit the plan behind the rows.
-        """
-        if not self.size:
+    def label_mean(self, without_fold: int | None = None) -> float:
+        """The mean label, rounded so that the order in which Spark added the labels up leaves no trace."""
+        totals = [total for total in self._fold_totals if total.fold != without_fold]
+        if not totals:
             raise ValueError("there are no training rows: no supplier of the cohort is constant at the anchors")
-        enable_checkpoints(self.rows.sparkSession)
-        ordered = self.rows.repartition(partition_count(self.size), *self.keys).sortWithinPartitions(*self.keys)
-        features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(self.predictors)}})
-        return self._assembler.transform(ordered).select(features, F.col(LABEL).alias("label"), "fold").checkpoint()
+        return float(f"{sum(total.labels for total in totals) / sum(total.rows for total in totals):.10g}")
+
+    @property
+    def residual_unit(self) -> float:
+        """The finest power of two in whose multiples all residuals can be added up without rounding."""
+        largest_sum = 4 * self.size * max(total.largest for total in self._fold_totals)
+        return 2.0 ** (math.frexp(largest_sum)[1] - 53)
 
     @cached_property
-    def splits(self) -> list[tuple[DataFrame, DataFrame]]:
-        """For each fold in order, the vectors to train on and those to validate on."""
-        vectors = self.vectors
-        if len(self.fold_sizes) < 2:
-            raise ValueError("cross-validation needs training series in at least two folds")
-        return [(vectors.where(f"fold != {fold}"), vectors.where(f"fold = {fold}")) for fold in self.fold_sizes]
+    def cuts(self) -> list[list[float]]:
+        """Each predictor's bin edges: exact quantiles of its values rounded up by at most 1%.
 
-    def fit(self, estimator: Estimator) -> UnitModel:
-        """Fit any Spark ML regressor that uses the default column names, on all rows."""
-        return UnitModel(PipelineModel([self._assembler, estimator.fit(self.vectors)]))
+        A quarter of the edges lie ever closer to the top, as a few large series make most of a squared error.
+        """
+        n_even = self.max_bins * 3 // 4
+        levels = [step / n_even for step in range(n_even)]
+        levels += [1 - 0.75**step / n_even for step in range(1, self.max_bins - n_even)]
+        values = self.rows.selectExpr(f"posexplode(CAST(array({', '.join(self.predictors)}) AS array<double>))")
+        sign, steps = F.signum("col"), F.log2(F.abs("col")) * _STEPS_PER_DOUBLING
+        rounded_up = F.coalesce(sign * F.pow(2, sign * F.ceil(sign * steps) / _STEPS_PER_DOUBLING), F.lit(0.0))
+        histograms = values.groupBy("pos", rounded_up.alias("edge")).count()
+        quantiles = histograms.groupBy("pos").agg(F.percentile("edge", levels, F.col("count")))
+        return [sorted(set(edges)) for _, edges in sorted(quantiles.collect())]
+
+    @cached_property
+    def blocks(self) -> RDD[Block]:
+        """The rows as one block per partition, cached, and checkpointed against the loss of an executor."""
+        spark, cuts = self.rows.sparkSession, self.cuts
+        ship_package(spark)
+        enable_checkpoints(spark)
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = []
+            for batch in batches:
+                labels, folds, keys, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                parts.append(Block(to_bins(columns, cuts), labels, folds, keys.view(np.uint64)))
+            if parts:
+                yield pa.record_batch({"block": [pickle.dumps(Block(*map(np.concatenate, zip(*parts))))]})
+
+        rows = self.rows.select(F.col(LABEL).cast("double"), "fold", F.xxhash64(*self.keys).alias("_key"), *self.predictors)
+        spread = rows.repartition(block_count(self.size, spark.sparkContext.defaultParallelism), "_key")
+        blocks = spread.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        blocks.count()
+        return blocks
 
     @cached_property
-    def _assembler(self) -> VectorAssembler:
-        return VectorAssembler(inputCols=self.predictors, outputCol="features")
+    def _fold_totals(self) -> list[Row]:
+        totals = F.count("*").alias("rows"), F.sum(LABEL).alias("labels"), F.max(F.abs(LABEL)).alias("largest")
+        return sorted(self.rows.groupBy("fold").agg(*totals).collect())

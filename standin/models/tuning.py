@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from statistics import fmean
 from typing import Any
@@ -19,8 +19,6 @@ logger = logging.getLogger(__name__)
 
 Trial = dict[str, Any]
 
-PENALTIES = ("l1_penalty", "l2_penalty")
-
 
 def is_legal(parameter: str, value: float) -> bool:
     if parameter in ("row_sample", "column_sample", "learning_rate"):
@@ -85,7 +83,7 @@ class Search:
     learner: Learner = Learner()
 
 
-# Tunes only the shape of the trees, which matters most, in about a quarter of the fits.
+# Tunes only the shape of the trees, which matters most, in about a third of the passes.
 QUICK_SEARCH = Search(
     stages=(replace(TREE_SHAPE_GRID, values=(3, 5, 9)), ALL_STAGES[1]),
     final_learning_rate=0.05,
@@ -94,23 +92,25 @@ QUICK_SEARCH = Search(
 
 @dataclass
 class Tuning:
-    """The winning settings and the way to them."""
+    """The winning settings and the way to them. ``round_choices`` are trials too, the last being of the winner."""
 
     settings: BoostSettings
     trials: list[Trial] = field(default_factory=list)
-    round_choices: list[dict[str, Any]] = field(default_factory=list)
-    omitted_stages: list[int] = field(default_factory=list)
+    round_choices: list[Trial] = field(default_factory=list)
 
 
 def search_grid(validation: CrossValidation, settings: BoostSettings, grid: Sequence[dict[str, float]]) -> list[Trial]:
-    """Cross-validate ``settings`` with each change in ``grid``. The first of the best ones wins."""
-    fold_errors = validation.fold_mse([replace(settings, **values) for values in grid])
-    means = [fmean(errors) for errors in fold_errors]
-    winner = means.index(min(means))
-    return [
-        {"values": values, "rounds": settings.rounds, "fold_mse": errors, "cv_mse": mean, "is_best": index == winner}
-        for index, (values, errors, mean) in enumerate(zip(grid, fold_errors, means, strict=True))
+    """Cross-validate ``settings`` with each change in ``grid``. The first of the best ones wins.
+
+    A trial holds the changed ``values``, all settings, its number from 1, and its errors.
+    """
+    candidates = [replace(settings, **values) for values in grid]
+    trials = [
+        asdict(candidate) | {"values": values, "fold_mse": errors, "cv_mse": fmean(errors)}
+        for candidate, values, errors in zip(candidates, grid, validation.fold_mse(candidates), strict=True)
     ]
+    winner = min(trials, key=lambda trial: trial["cv_mse"])
+    return [trial | {"candidate": number, "is_best": trial is winner} for number, trial in enumerate(trials, start=1)]
 
 
 def tune(validation: CrossValidation, search: Search, journal: Journal, name: str) -> Tuning:
@@ -120,22 +120,17 @@ def tune(validation: CrossValidation, search: Search, journal: Journal, name: st
     """
     tuning = Tuning(search.start)
 
-    def choose_rounds(step: str, slowdown: float = 1.0) -> None:
-        def best_point() -> dict[str, Any]:
-            expected = round(tuning.settings.rounds * slowdown) if tuning.round_choices else 0
-            curve = validation.error_curve(tuning.settings, search.stopping, expected)
-            return {"rounds": curve.best_rounds, "cv_mse": curve.best_cv_mse}
+    def best_point() -> Trial:
+        best = replace(tuning.settings, rounds=validation.error_curve(tuning.settings, search.stopping).best_rounds)
+        return search_grid(validation, best, [{}])[0] | {"train_mse": validation.train_mse(best)}
 
+    def choose_rounds(step: str) -> None:
         choice = journal.step(f"{name}/{step}", best_point)
         tuning.settings = replace(tuning.settings, rounds=choice["rounds"])
-        tuning.round_choices.append(choice | {"settings": tuning.settings})
+        tuning.round_choices.append(choice)
         logger.info("%s: %d trees", step, choice["rounds"])
 
     for number, stage in enumerate(search.stages, start=1):
-        if set(stage.parameters) <= set(PENALTIES) and not search.learner.has_penalties:
-            logger.warning("stage %d is omitted: the learner has no %s", number, " or ".join(stage.parameters))
-            tuning.omitted_stages.append(number)
-            continue
         if stage.choose_rounds:
             choose_rounds(f"trees-for-stage-{number}")
         grid = stage.candidates(tuning.settings)
@@ -145,7 +140,6 @@ def tune(validation: CrossValidation, search: Search, journal: Journal, name: st
         tuning.trials += [trial | {"stage": number} for trial in trials]
         logger.info("stage %d: %s wins with error %.6g", number, winner["values"], winner["cv_mse"])
 
-    slowdown = tuning.settings.learning_rate / search.final_learning_rate
     tuning.settings = replace(tuning.settings, learning_rate=search.final_learning_rate)
-    choose_rounds("final-trees", slowdown)
+    choose_rounds("final-trees")
     return tuning

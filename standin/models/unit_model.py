@@ -1,38 +1,55 @@
-"""A fitted model together with the ordered predictors it reads."""
+"""Fitted models, each together with the ordered predictors it reads."""
 
 from __future__ import annotations
 
+import io
+from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.feature_spec import LABEL
 from standin.functions.accuracy import explained_variance, mean_squared_error
 from standin.functions.values import clamp_units
+from standin.models.boosting import Fit, boost
+from standin.models.learner import BoostSettings, Learner
+from standin.models.training_set import TrainingSet, to_bins
+from standin.models.trees import Tree, route, split_predictors
+from standin.shipping import ship_package
+from standin.sources.files import Location
 from standin.sources.schemas import SchemaError
 
 
-@dataclass(frozen=True)
-class UnitModel:
-    """A pipeline that picks predictors by name and applies a regressor to them."""
+class UnitModel(ABC):
+    """Picks its ``predictors`` by name, so the order of a table's columns does not matter."""
 
-    pipeline: PipelineModel
+    predictors: Sequence[str]
 
-    @property
-    def predictors(self) -> list[str]:
-        return self.pipeline.stages[0].getInputCols()
+    @classmethod
+    @abstractmethod
+    def load(cls, spark: SparkSession, folder: str) -> UnitModel:
+        """The model that ``save`` left in the folder."""
 
-    @property
-    def regressor(self) -> Model:
-        return self.pipeline.stages[-1]
+    @abstractmethod
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write all that scoring needs."""
+
+    @abstractmethod
+    def _with_value(self, features: DataFrame, column: str) -> DataFrame:
+        """Add the model's value to rows that have all predictors."""
 
     def fitted(self, features: DataFrame, column: str = "y_fit") -> DataFrame:
         """Add the model's value as it is, even if negative."""
         if absent := sorted(set(self.predictors) - set(features.columns)):
             raise SchemaError(f"features lack the model's predictors {', '.join(absent)}")
-        return self.pipeline.transform(features).drop("features").withColumnRenamed("prediction", column)
+        return self._with_value(features, column)
 
     def predict(self, features: DataFrame, column: str = "y_pred") -> DataFrame:
         """Add the model's value as units: finite and never negative."""
@@ -46,3 +63,85 @@ class UnitModel:
             explained_variance(fit, label).alias("train_explained_variance"),
         )
         return report.first().asDict()
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedTrees(UnitModel):
+    """The mean label plus the leaf values of all trees, which read predictors binned at ``cuts``."""
+
+    predictors: Sequence[str]
+    cuts: Sequence[Sequence[float]]
+    base: float
+    trees: Sequence[Tree]
+
+    @classmethod
+    def of(cls, training: TrainingSet, trees: Sequence[Tree]) -> BoostedTrees:
+        return cls(training.predictors, training.cuts, training.label_mean(), trees)
+
+    @classmethod
+    def fit(cls, training: TrainingSet, settings: BoostSettings, learner: Learner = Learner()) -> BoostedTrees:
+        """Fit on all rows."""
+        fit = Fit(settings)
+        boost(training, [fit], learner)
+        return cls.of(training, fit.trees)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
+        arrays = np.load(io.BytesIO(Location(spark, f"{folder}/trees.npz").read_bytes()))
+        trees = np.split(arrays["nodes"], arrays["sizes"].cumsum()[:-1])
+        return cls(trees=trees, **Location(spark, f"{folder}/predictors.json").read_json())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        content = io.BytesIO()
+        np.savez_compressed(content, nodes=np.concatenate(self.trees), sizes=[len(tree) for tree in self.trees])
+        Location(spark, f"{folder}/trees.npz").write_bytes(content.getvalue())
+        described = {"predictors": self.predictors, "cuts": self.cuts, "base": self.base}
+        Location(spark, f"{folder}/predictors.json").write_json(described)
+
+    def split_counts(self) -> Counter[str]:
+        """How often the trees split on each predictor."""
+        return Counter(self.predictors[position] for tree in self.trees for position in split_predictors(tree))
+
+    def values(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        bins = to_bins(columns, self.cuts)
+        return sum((tree["value"][route(tree, bins)] for tree in self.trees), np.full(len(bins), self.base))
+
+    def _with_value(self, features: DataFrame, column: str) -> DataFrame:
+        ship_package(features.sparkSession)
+        # The settings bound a model's size, whatever the number of rows that it was trained on.
+        model = features.sparkSession.sparkContext.broadcast(self)
+
+        @F.pandas_udf("double")
+        def value(rows: pd.DataFrame) -> pd.Series:
+            return pd.Series(model.value.values(rows.to_numpy(float).T))
+
+        return features.withColumn(column, value(F.expr(f"struct({', '.join(self.predictors)})")))
+
+
+@dataclass(frozen=True)
+class SparkRegressor(UnitModel):
+    """Any Spark ML regressor that uses the default column names."""
+
+    pipeline: PipelineModel
+
+    @classmethod
+    def fit(cls, training: TrainingSet, estimator: Estimator) -> SparkRegressor:
+        assembler = VectorAssembler(inputCols=training.predictors, outputCol="features")
+        return cls(Pipeline(stages=[assembler, estimator]).fit(training.rows.withColumnRenamed(LABEL, "label")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SparkRegressor:
+        return cls(PipelineModel.load(f"{folder}/pipeline"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.pipeline.write().overwrite().save(f"{folder}/pipeline")
+
+    @property
+    def predictors(self) -> list[str]:
+        return self.pipeline.stages[0].getInputCols()
+
+    def _with_value(self, features: DataFrame, column: str) -> DataFrame:
+        return self.pipeline.transform(features).drop("features").withColumnRenamed("prediction", column)
+
+
+MODEL_KINDS: dict[str, type[UnitModel]] = {kind.__name__: kind for kind in (BoostedTrees, SparkRegressor)}

@@ -5,16 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame
-
-from standin.concurrency import concurrently
+from standin.models.boosting import Fit, boost
 from standin.models.learner import BoostSettings, Learner
-from standin.models.training_set import TrainingSet, partition_count
-
-MAX_CONCURRENT_FITS = 12
+from standin.models.training_set import TrainingSet
+from standin.models.unit_model import BoostedTrees
 
 
 @dataclass(frozen=True)
@@ -60,59 +56,62 @@ class ErrorCurve:
 
 
 class CrossValidation:
-    """Validates settings on the folds of one training set.
+    """Validates settings on the folds of one training set, all candidates and folds in the same passes.
 
-    Each fit is distributed over the set's partitions, and several run at once while they leave
-    cores idle. A fit of n trees also gives the errors of all shorter ones, so curves are kept
-    and nothing is fitted twice.
+    A fit of n trees also gives the errors of all shorter ones, so curves are kept and nothing is
+    fitted twice.
     """
 
-    def __init__(self, training: TrainingSet, learner: Learner) -> None:
+    def __init__(self, training: TrainingSet, learner: Learner = Learner()) -> None:
+        if unfilled := [str(fold) for fold in range(training.folds) if not training.size_of(fold)]:
+            raise ValueError(f"too few series to cross-validate: there are no training rows in fold {', '.join(unfilled)}")
         self.training = training
         self.learner = learner
         self._curves: dict[BoostSettings, list[list[float]]] = {}
+        self._refits: dict[BoostSettings, Fit] = {}
 
     def fold_mse(self, candidates: Sequence[BoostSettings]) -> list[list[float]]:
         """Each candidate's mean squared validation error on each fold."""
-        self._fit(candidates)
-        return [self._curve(settings)[settings.rounds - 1] for settings in candidates]
-
-    def error_curve(self, settings: BoostSettings, stopping: EarlyStopping, expected_rounds: int = 0) -> ErrorCurve:
-        """Validation errors tree by tree until ``stopping`` ends the search.
-
-        A Spark ML fit cannot be continued, so one that proves too short is repeated with more
-        trees. Its first trees come out the same, so ``expected_rounds`` only saves time. Repeating
-        costs more than overshooting, hence the generous margins.
-        """
-        rounds = math.ceil(1.5 * expected_rounds) + 2 * stopping.patience
-        while True:
-            self._fit([replace(settings, rounds=min(rounds, stopping.max_rounds))])
-            curve = ErrorCurve([[math.sqrt(mse) for mse in errors] for errors in self._curve(settings)])
-            if end := stopping.end_of(curve.cv_rmse):
-                return ErrorCurve(curve.fold_rmse[:end])
-            rounds = 2 * curve.best_rounds + stopping.patience
-
-    def _key(self, settings: BoostSettings) -> BoostSettings:
-        return replace(self.learner.effective(settings), rounds=0)
-
-    def _curve(self, settings: BoostSettings) -> list[list[float]]:
-        return self._curves.get(self._key(settings), [])
-
-    def _fit(self, candidates: Sequence[BoostSettings]) -> None:
-        unknown = [settings for settings in candidates if len(self._curve(settings)) < settings.rounds]
-        longest = {self._key(settings): settings for settings in sorted(unknown, key=lambda each: each.rounds)}
-        deepest_first = sorted(longest.values(), key=lambda each: -each.max_depth)
-        splits = self.training.splits
-        spark = self.training.rows.sparkSession
-        room = 2 * spark.sparkContext.defaultParallelism // partition_count(self.training.size)
-        fits = (partial(self._validate, settings, *split) for settings in deepest_first for split in splits)
-        curves = iter(concurrently(spark, fits, limit=max(2, min(MAX_CONCURRENT_FITS, room))))
-        for settings in deepest_first:
-            by_fold = [next(curves) for _ in splits]
-            self._curves[self._key(settings)] = [list(errors) for errors in zip(*by_fold, strict=True)]
-
-    def _validate(self, settings: BoostSettings, train: DataFrame, validation: DataFrame) -> list[float]:
-        # A fit submits thousands of small stages. Naming them saves Spark a stack walk for each.
-        for form in ("short", "long"):
-            train.sparkSession.sparkContext.setLocalProperty(f"callSite.{form}", "cross-validation")
-        return self.learner.error_curve(self.learner.estimator(settings).fit(train), validation)
+        unknown = [each for each in candidates if len(self._curves.get(each.without_rounds(), [])) < each.rounds]
+        longest = {each.without_rounds(): each for each in sorted(unknown, key=lambda each: each.rounds)}
+        fits = {key: self._fold_fits(settings) for key, settings in longest.items()}
+        if fits:
+            boost(self.training, [fit for by_fold in fits.values() for fit in by_fold], self.learner)
+        self._curves |= {key: _by_round(by_fold) for key, by_fold in fits.items()}
+        return [self._curves[each.without_rounds()][each.rounds - 1] for each in candidates]
+
+    def error_curve(self, settings: BoostSettings, stopping: EarlyStopping) -> ErrorCurve:
+        """Validation errors tree by tree until ``stopping`` ends the search. A model of all rows grows along."""
+        settings = replace(settings, rounds=stopping.max_rounds)
+        by_fold, refit, cv_rmse = self._fold_fits(settings), Fit(settings), []
+
+        def has_ended() -> bool:
+            cv_rmse.extend(fmean(map(math.sqrt, errors)) for errors in _by_round(by_fold, len(cv_rmse)))
+            return stopping.end_of(cv_rmse) is not None
+
+        boost(self.training, [*by_fold, refit], self.learner, has_ended)
+        fold_mse = _by_round(by_fold)
+        self._curves[settings.without_rounds()], self._refits[settings.without_rounds()] = fold_mse, refit
+        return ErrorCurve([[math.sqrt(mse) for mse in errors] for errors in fold_mse[: stopping.end_of(cv_rmse)]])
+
+    def train_mse(self, settings: BoostSettings) -> float:
+        """The mean squared error of ``model`` on its own rows."""
+        return self._refit(settings).errors[settings.rounds - 1]
+
+    def model(self, settings: BoostSettings) -> BoostedTrees:
+        """The model of all rows, which is already there after an error curve of the same settings."""
+        return BoostedTrees.of(self.training, self._refit(settings).trees[: settings.rounds])
+
+    def _refit(self, settings: BoostSettings) -> Fit:
+        key = settings.without_rounds()
+        if key not in self._refits or len(self._refits[key].errors) < settings.rounds:
+            self._refits[key] = Fit(settings)
+            boost(self.training, [self._refits[key]], self.learner)
+        return self._refits[key]
+
+    def _fold_fits(self, settings: BoostSettings) -> list[Fit]:
+        return [Fit(settings, fold) for fold in range(self.training.folds)]
+
+
+def _by_round(by_fold: Sequence[Fit], first: int = 0) -> list[list[float]]:
+    return [list(errors) for errors in zip(*(fit.errors[first:] for fit in by_fold), strict=True)]

@@ -27,7 +27,7 @@ MONTHLY_FEATURES = FeatureSpec("monthly", periodicity="M")
 COMBINED_FEATURES = FeatureSpec("combined", cohort="combined")
 
 # For jobs that train without a search: close to what the search finds, at a fraction of its cost.
-ROUTINE_BOOSTING = BoostSettings(rounds=20, max_depth=3, min_leaf_weight=10)
+ROUTINE_BOOSTING = BoostSettings(rounds=20, learning_rate=0.15, max_depth=3, min_leaf_weight=10)
 
 # The handed-in scenario whose estimates stand in for missing suppliers.
 FEEDBACK_SCENARIO = "desk_a"

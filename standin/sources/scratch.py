@@ -85,9 +85,9 @@ def materialize_by(rows: DataFrame, column: str, values: Sequence[Value]) -> dic
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Give iterative Spark ML fits a place to cut their lineage, unless they already have one."""
+    """Give iterative fits a place to cut their lineage, unless they already have one."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{application_folder(spark)}/checkpoints")
 
 
 def application_folder(spark: SparkSession) -> str:

@@ -1,22 +1,26 @@
-"""Fitting and cross-validation with Spark ML, on made-up rows with a planted signal."""
+"""Boosting and cross-validation, on made-up rows with a planted signal."""
 
 import math
 import random
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from standin.models import boosting, training_set
 from standin.models.learner import BoostSettings, Learner
-from standin.models.training_set import MAX_ROWS_PER_PARTITION, TrainingSet, fold_of, partition_count
+from standin.models.training_set import MAX_BLOCK_ROWS, TrainingSet, block_count, fold_of
+from standin.models.unit_model import BoostedTrees
 from standin.models.validation import CrossValidation, EarlyStopping
 from standin.sources.schemas import SchemaError
-from tests.support import assert_same, frame
+from tests.support import frame, tuples
 
 KEYS = ["supplier_id", "product_id"]
 PREDICTORS = ["noise", "signal", "constant"]
-SMALL = BoostSettings(rounds=3, max_depth=2, column_sample=1)
+SMALL = BoostSettings(rounds=6, learning_rate=0.5, max_depth=2, column_sample=1)
+ONE_AT_A_TIME = Learner(rate_per_pass=0)
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +42,50 @@ def training(rows):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return training.fit(Learner().estimator(SMALL))
+    return BoostedTrees.fit(training, SMALL)
+
+
+def tree_by_hand(columns, cuts, residuals, settings, depth):
+    """Each row's leaf value, from trying every cut on the rows themselves."""
+
+    def shrunk(part):
+        return np.sign(part.sum()) * max(abs(part.sum()) - settings.l1_penalty, 0)
+
+    def score(part):
+        return shrunk(part) ** 2 / (len(part) + settings.l2_penalty)
+
+    def gain(left):
+        return score(residuals[left]) + score(residuals[~left]) - score(residuals)
+
+    values = np.full(len(residuals), shrunk(residuals) / (len(residuals) + settings.l2_penalty))
+    sides = (column <= edge for column, edges in zip(columns, cuts) for edge in edges)
+    legal = [left for left in sides if depth and min(left.sum(), (~left).sum()) >= settings.min_leaf_weight]
+    if legal and gain(left := max(legal, key=gain)) > settings.min_split_gain:
+        for side in (left, ~left):
+            values[side] = tree_by_hand(columns[:, side], cuts, residuals[side], settings, depth - 1)
+    return values
+
+
+def test_trees_grown_one_at_a_time_equal_textbook_boosting(training, rows):
+    settings = replace(SMALL, rounds=3, max_depth=3, row_sample=1, min_leaf_weight=25, min_split_gain=150, l1_penalty=9)
+    *columns, labels = np.array(rows.select(*PREDICTORS, "y").collect()).T
+    wanted = np.full(len(labels), labels.mean())
+    for _ in range(settings.rounds):
+        wanted += 0.5 * tree_by_hand(np.array(columns), training.cuts, labels - wanted, settings, settings.max_depth)
+    assert BoostedTrees.fit(training, settings, ONE_AT_A_TIME).values(columns) == pytest.approx(wanted, abs=1e-6)
+
+
+def test_overlapping_trees_validate_about_as_well_as_trees_grown_one_at_a_time(training):
+    settings = replace(SMALL, rounds=12, learning_rate=0.1)
+    overlapping, in_turn = (CrossValidation(training, each).fold_mse([settings])[0] for each in (Learner(), ONE_AT_A_TIME))
+    assert sum(overlapping) == pytest.approx(sum(in_turn), rel=0.1)
 
 
 def test_the_model_splits_on_the_signal_and_never_on_a_constant(model, rows):
-    splits = Learner().split_counts(model.regressor)
-    assert splits.most_common(1)[0][0] == PREDICTORS.index("signal")
-    assert PREDICTORS.index("constant") not in splits
-    assert splits.total() == (model.regressor.totalNumNodes - SMALL.rounds) / 2
+    splits = model.split_counts()
+    assert splits.most_common(1)[0][0] == "signal"
+    assert "constant" not in splits
+    assert splits.total() == (sum(map(len, model.trees)) - SMALL.rounds) / 2
     assert model.training_errors(rows)["train_explained_variance"] > 0.9
 
 
@@ -55,10 +95,33 @@ def test_predictions_are_the_fitted_values_raised_to_zero(model, rows):
     assert all(row.y_pred == max(row.y_fit, 0) for row in scored)
 
 
-def test_row_and_column_order_change_neither_training_nor_scoring(model, rows):
+def test_neither_the_layout_of_the_rows_nor_lost_caches_change_the_model(spark, model, rows, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 150)
+    monkeypatch.setattr(boosting, "PASSES_PER_STORE", 2)
+    monkeypatch.setattr(boosting, "STORES_PER_CHECKPOINT", 2)
+
+    def lose_all_caches():
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
     shuffled = rows.select(*reversed(rows.columns)).repartition(5).sortWithinPartitions(F.desc("noise"))
-    again = TrainingSet(shuffled, PREDICTORS, KEYS, folds=3).fit(Learner().estimator(SMALL))
-    assert_same(again.predict(shuffled).select(*KEYS, "y_pred"), model.predict(rows).select(*KEYS, "y_pred"))
+    spread, fit = TrainingSet(shuffled, PREDICTORS, KEYS, folds=3), boosting.Fit(SMALL)
+    boosting.boost(spread, [fit], Learner(), stop=lose_all_caches)
+    assert spread.blocks.getNumPartitions() == 3
+    again = BoostedTrees.of(spread, fit.trees)
+    assert tuples(again.fitted(shuffled), *KEYS, "y_fit") == tuples(model.fitted(rows), *KEYS, "y_fit")
+
+
+def test_more_candidates_take_no_more_passes(spark, training):
+    def jobs(name, candidates):
+        spark.sparkContext.setJobGroup(name, name)
+        CrossValidation(training).fold_mse(candidates)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert training.blocks.count() == 1
+    many = [replace(SMALL, min_leaf_weight=weight) for weight in range(1, 13)]
+    assert 0 < jobs("one", [SMALL]) == jobs("many", many) <= SMALL.rounds + SMALL.max_depth
 
 
 def test_features_without_a_saved_predictor_are_refused(model, rows):
@@ -70,30 +133,33 @@ def test_keys_and_labels_cannot_be_predictors_and_rows_are_required(rows):
     with pytest.raises(ValueError, match="product_id, y"):
         TrainingSet(rows, ["signal", "product_id", "y"], KEYS)
     with pytest.raises(ValueError, match="no training rows"):
-        TrainingSet(rows.limit(0), PREDICTORS, KEYS).fit(Learner().estimator(SMALL))
+        BoostedTrees.fit(TrainingSet(rows.limit(0), PREDICTORS, KEYS), SMALL)
 
 
-def test_a_single_row_is_enough_even_if_row_sampling_leaves_a_tree_none(rows):
-    only = rows.where("product_id = 0")
-    model = TrainingSet(only, PREDICTORS, KEYS).fit(Learner().estimator(replace(SMALL, rounds=20)))
-    assert math.isfinite(model.fitted(only).first().y_fit)
+def test_a_single_row_is_enough_to_fit_even_if_sampling_leaves_a_tree_none_but_not_to_validate(rows):
+    only = TrainingSet(rows.where("product_id = 0"), PREDICTORS, KEYS)
+    assert math.isfinite(BoostedTrees.fit(only, replace(SMALL, row_sample=0.3)).fitted(only.rows).first().y_fit)
+    with pytest.raises(ValueError, match="no training rows in fold"):
+        CrossValidation(only)
 
 
 def test_fold_errors_equal_those_of_fitting_and_scoring_each_fold_by_hand(training):
     wanted = []
     for fold in range(3):
-        fitted = Learner().estimator(SMALL).fit(training.vectors.where(f"fold != {fold}"))
-        scored = fitted.transform(training.vectors.where(f"fold = {fold}")).collect()
-        wanted.append(sum((row.label - row.prediction) ** 2 for row in scored) / len(scored))
-    longer_fit_first = CrossValidation(training, Learner()).fold_mse([replace(SMALL, rounds=6), SMALL])
+        others = TrainingSet(training.rows.where(f"fold != {fold}"), PREDICTORS, KEYS, folds=3)
+        others.cuts = training.cuts
+        wanted.append(BoostedTrees.fit(others, SMALL).training_errors(training.rows.where(f"fold = {fold}"))["train_mse"])
+    longer_fit_first = CrossValidation(training).fold_mse([replace(SMALL, rounds=9), SMALL])
     assert longer_fit_first[1] == pytest.approx(wanted)
 
 
-def test_the_error_curve_does_not_depend_on_the_first_guess_of_its_length(training):
-    stumps, stopping = replace(SMALL, max_depth=1), EarlyStopping(patience=1, max_rounds=9)
-    grown, guessed = (CrossValidation(training, Learner()).error_curve(stumps, stopping, guess) for guess in (0, 50))
-    assert grown == guessed
-    assert len(grown.fold_rmse) == grown.best_rounds == 9
+def test_the_curve_ends_when_patience_does_and_leaves_the_model_of_all_rows(training, rows):
+    validation, hasty = CrossValidation(training), replace(SMALL, learning_rate=1, max_depth=6)
+    curve = validation.error_curve(hasty, EarlyStopping(patience=2))
+    assert len(curve.fold_rmse) == curve.best_rounds + 2
+    best = replace(hasty, rounds=curve.best_rounds)
+    errors = (model.training_errors(rows)["train_mse"] for model in (validation.model(best), BoostedTrees.fit(training, best)))
+    assert list(errors) == pytest.approx([validation.train_mse(best)] * 2)
 
 
 def test_folds_are_balanced_even_for_one_supplier_with_patterned_ids(spark):
@@ -105,6 +171,6 @@ def test_folds_are_balanced_even_for_one_supplier_with_patterned_ids(spark):
     assert all(150 <= size <= 250 for size in sizes.values())
 
 
-@pytest.mark.parametrize("size", [0, 1, 10**5, 10**7, 10**11])
-def test_no_partition_of_training_rows_grows_without_bound(size):
-    assert size / partition_count(size) <= MAX_ROWS_PER_PARTITION
+def test_blocks_follow_the_cluster_and_never_grow_without_bound():
+    assert [block_count(2_400_000, cores) for cores in (4, 100, 10_000)] == [12, 100, 240]
+    assert all(size / block_count(size, 8) <= MAX_BLOCK_ROWS for size in (0, 1, 10**5, 10**7, 10**11))

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from standin.models.importance import rank_importance, select_predictors
-from standin.models.learner import BoostSettings, Learner
+from standin.models.learner import BoostSettings
 from standin.models.tuning import ALL_STAGES, Search, Stage, tune
 from standin.models.validation import EarlyStopping, ErrorCurve
 from standin.workspace import Workspace
@@ -24,11 +24,14 @@ class KnownSurface:
         self._count()
         return [[round(sum(abs(getattr(each, name) - best) for name, best in BEST.items()), 9)] for each in candidates]
 
-    def error_curve(self, settings, stopping, expected_rounds):
+    def error_curve(self, settings, stopping):
         self._count()
         best = round(settings.max_depth / settings.learning_rate)
         return ErrorCurve([[1.0 + abs(number - best)] for number in range(1, best + stopping.patience + 1)])
 
+    def train_mse(self, settings):
+        return 0.0
+
     def _count(self):
         self.calls += 1
         if self.calls == self.failing_call:
@@ -41,7 +44,7 @@ def journal(spark, tmp_path):
 
 
 def test_each_stage_fixes_its_winner_and_ties_go_to_the_smaller_value(journal):
-    tuning = tune(KnownSurface(), Search(learner=Learner(has_penalties=True)), journal, "model")
+    tuning = tune(KnownSurface(), Search(), journal, "model")
     assert tuning.settings == BoostSettings(
         rounds=400, learning_rate=0.01, column_sample=0.55, l2_penalty=0.00001, **BEST
     )
@@ -51,13 +54,6 @@ def test_each_stage_fixes_its_winner_and_ties_go_to_the_smaller_value(journal):
     assert [trials[0]["rounds"] for trials in by_stage] == [50] * 4 + [40] * 4
 
 
-def test_penalty_stages_are_omitted_for_a_learner_without_penalties(journal, caplog):
-    tuning = tune(KnownSurface(), Search(), journal, "model")
-    assert tuning.omitted_stages == [7, 8]
-    assert max(trial["stage"] for trial in tuning.trials) == 6
-    assert "stage 7 is omitted" in caplog.text
-
-
 def test_a_stopped_search_repeats_no_finished_stage(journal):
     unbroken = KnownSurface()
     wanted = tune(unbroken, Search(), journal, "unbroken")
