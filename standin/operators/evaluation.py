@@ -109,6 +109,31 @@ def scorecard(aligned: DataFrame, keys: Sequence[str], estimators: Mapping[str,
     )
 
 
+def supplier_scores(errors: DataFrame, band: Band) -> DataFrame:
+    """The measures of ``estimate`` per period and supplier, and the squared error of the plain ``own_mean``."""
+    y, estimate = F.col("y"), F.col("estimate")
+    return errors.groupBy("period", "supplier_id").agg(
+        F.count("*").alias("n_rows"),
+        F.sum(y).alias("total_market"),
+        F.sum(estimate).alias("total_estimate"),
+        mean_squared_error(estimate, y).alias("mse"),
+        within_share(estimate, y, band).alias("within_share"),
+        F.try_divide(total_where(y == 0, estimate), F.sum(estimate)).alias("false_positive_share"),
+        F.try_divide(total_where(estimate == 0, y), F.sum(y)).alias("missed_share"),
+        mean_squared_error(F.col("own_mean"), y).alias("own_mean_mse"),
+    )
+
+
+def scores_by_grain(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The scorecard of rows that carry their product's whole baseline: as they are, and summed per product."""
+    products = aligned.groupBy(*keys, "product_id").agg(
+        F.sum("y").alias("y"), F.sum("y_pred").alias("y_pred"), F.max("y_baseline").alias("y_baseline")
+    )
+    series = aligned.select(*products.columns).withColumn("grain", F.lit("series"))
+    both = series.unionByName(products.withColumn("grain", F.lit("product")))
+    return scorecard(both, [*keys, "grain"], MODEL_AND_BASELINE)
+
+
 def scenarios_side_by_side(scores: DataFrame, scenarios: Sequence[str]) -> DataFrame:
     """One row per period and measure, with a column per scenario and the first one's baseline."""
     columns = [re.sub(r"\W", "_", scenario) for scenario in scenarios]

@@ -1,9 +1,9 @@
-"""What the model-free back-test returns, in DuckDB SQL over views named like the input tables."""
+"""What the model-free back-tests return, in DuckDB SQL over views named like the input tables."""
 
-from standin.plans.evaluation_sql import TRUTH, baseline_in, scores
+from standin.plans.evaluation_sql import TRUTH, baseline_in, scores, within
 from standin.plans.growth_sql import GROWTH_ESTIMATES
-from standin.plans.panel_sql import QUARTERS
-from standin.plans.preparation_sql import CUTOFFS
+from standin.plans.panel_sql import QUARTERS, SUPPLIER_ROSTER
+from standin.plans.preparation_sql import CUTOFFS, USABLE
 
 _PERIODS = f"SELECT anchor AS period FROM ({QUARTERS})"
 
@@ -20,3 +20,30 @@ _ALL_ESTIMATORS = f"""
 """
 
 FORMULA_SCORES = scores(_ALL_ESTIMATORS, "period, estimator", slack=1e-9)
+
+LEFT_OUT_SCORES = f"""
+    WITH pooled AS MATERIALIZED (
+        SELECT anchor, supplier_id, product_id, date_diff('month', period, anchor) AS back, sum(units) AS units
+        FROM ({USABLE}) JOIN ({SUPPLIER_ROSTER}) USING (supplier_id)
+        WHERE role = 'pool' AND date_diff('month', period, anchor) BETWEEN 0 AND 9 GROUP BY ALL),
+    own AS MATERIALIZED (
+        SELECT anchor, supplier_id, product_id, coalesce(sum(units) FILTER (back = 0), 0) AS y,
+               coalesce(sum(units) FILTER (back IN (3, 6, 9) AND units > 0), 0) / 3 AS own_mean
+        FROM pooled GROUP BY ALL HAVING bool_or(back = 0 OR units > 0)),
+    others AS (
+        SELECT anchor, supplier_id, product_id, coalesce(sum(units) FILTER (back = 0), 0) AS now,
+               coalesce(sum(units) FILTER (back IN (3, 6, 9)), 0) / 3 AS base
+        FROM (SELECT anchor, own.supplier_id, product_id, back, sum(units) AS units
+              FROM own JOIN pooled USING (anchor, product_id) WHERE pooled.supplier_id <> own.supplier_id
+              GROUP BY ALL HAVING sum(units) > 0)
+        GROUP BY ALL)
+    SELECT anchor AS period, supplier_id, count(*) AS n_rows, sum(y) AS total_market, sum(p) AS total_estimate,
+           avg((y - p) * (y - p)) AS mse,
+           coalesce(sum(y) FILTER ({within("p", 1e-9)}), 0) / nullif(sum(y), 0) AS within_share,
+           coalesce(sum(p) FILTER (y = 0), 0) / nullif(sum(p), 0) AS false_positive_share,
+           coalesce(sum(y) FILTER (p = 0), 0) / nullif(sum(y), 0) AS missed_share,
+           avg((y - own_mean) * (y - own_mean)) AS own_mean_mse
+    FROM (SELECT *, coalesce(own_mean * (1 + (now - base) / CASE WHEN base = 0 THEN 0.1 ELSE base END), 0) AS p
+          FROM own LEFT JOIN others USING (anchor, supplier_id, product_id))
+    GROUP BY anchor, supplier_id
+"""

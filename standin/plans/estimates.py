@@ -72,7 +72,7 @@ def replace_estimates_with_actuals(
 
     journal = workspace.journal.given(inputs.fingerprint("scenario_estimates", "supplier_cutoffs"), scenario)
     journal.step("stand_ins", store_estimates)
-    since_first_cutoff = inputs.sales((min(inputs.cutoff_months, default=date.max), date.max))
+    since_first_cutoff = inputs.requiring("received_at").sales((min(inputs.cutoff_months, default=date.max), date.max))
     actuals = materialize(net_units(held_out(received_before(since_first_cutoff, as_of), inputs.cutoffs)), "actuals")
     table.merge(actuals, with_actuals)
     return table.read()

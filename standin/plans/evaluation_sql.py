@@ -85,6 +85,18 @@ ALIGNED_TO_PRODUCT_BASELINE = f"""
     FROM series FULL JOIN products USING (scenario, period, product_id)
 """
 
+_BOTH_GRAINS = f"""
+    WITH series AS ({ALIGNED_TO_PRODUCT_BASELINE})
+    SELECT *, CASE estimator WHEN 'model' THEN y_pred ELSE y_baseline END AS p
+    FROM (SELECT scenario, period, 'series' AS grain, product_id, y, y_pred, y_baseline FROM series
+          UNION ALL
+          SELECT scenario, period, 'product', product_id, sum(y), sum(y_pred), any_value(y_baseline)
+          FROM series GROUP BY scenario, period, product_id),
+         (VALUES ('model'), ('baseline')) estimators(estimator)
+"""
+
+PRODUCT_BASELINE_SCORES = scores(_BOTH_GRAINS, "scenario, period, grain, estimator")
+
 PRODUCT_COMPARISON = f"""
     SELECT *, {within("y_pred")} AS model_within, {within("y_baseline")} AS baseline_within
     FROM (SELECT scenario, period, product_id, count(*) AS n_suppliers, sum(y) AS y, sum(y_pred) AS y_pred,

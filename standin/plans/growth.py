@@ -108,7 +108,7 @@ def estimate_revisions(
     spark: SparkSession, data: Data, *, closing_day: int = CLOSING_DAY, lookback: Lookback = QUARTERLY
 ) -> DataFrame:
     """Show how late reports change the first-month estimates between the early close and the final data."""
-    inputs = Inputs.of(spark, data)
+    inputs = Inputs.of(spark, data).requiring("received_at")
     anchors = inputs.cutoff_months
     estimate = partial(_first_gap, inputs, anchors, lookback)
     early, final = concurrently(spark, [partial(estimate, closing_day), estimate])

@@ -65,6 +65,7 @@ EXPECTED_SQL = {
     estimates.replace_estimates_with_actuals: estimates_sql.ESTIMATES_AFTER_ACTUALS,
     evaluation.align_estimates: evaluation_sql.ALIGNED_ESTIMATES,
     evaluation.align_product_baseline: evaluation_sql.ALIGNED_TO_PRODUCT_BASELINE,
+    evaluation.evaluate_product_baseline: evaluation_sql.PRODUCT_BASELINE_SCORES,
     evaluation.supplier_scorecard: evaluation_sql.SUPPLIER_SCORES,
     evaluation.evaluate_scenarios: evaluation_sql.SCENARIO_SCORES,
     evaluation.evaluation_by_product: evaluation_sql.PRODUCT_COMPARISON,
@@ -76,6 +77,7 @@ EXPECTED_SQL = {
     evaluation.largest_errors: evaluation_sql.LARGEST_ERRORS,
     evaluation.unreachable_volume: evaluation_sql.UNREACHABLE_VOLUME,
     backtests.backtest_growth_estimates: backtests_sql.FORMULA_SCORES,
+    backtests.backtest_every_supplier: backtests_sql.LEFT_OUT_SCORES,
 }
 
 

@@ -4,8 +4,10 @@ import pytest
 from pytest import approx
 
 from standin.feature_spec import FeatureSpec
-from standin.plans import evaluation, features, growth, panel, preparation
-from tests.support import tuples
+from standin.inputs import Inputs
+from standin.plans import backtests, evaluation, features, growth, intake, panel, preparation
+from standin.sources.schemas import SchemaError
+from tests.support import assert_same, frame, tuples
 from tests.worked_example import MISSING_SUPPLIER, PERIOD
 
 
@@ -88,3 +90,48 @@ def test_one_missing_supplier_gets_the_same_baseline_by_product_as_by_series(spa
 def test_a_product_first_sold_in_the_hidden_month_is_unreachable(spark, example_data):
     volume = evaluation.unreachable_volume(spark, example_data)
     assert tuples(volume) == [(MISSING_SUPPLIER, PERIOD, 4, 21, 1, 7, 1 / 3)]
+
+
+def test_a_product_s_baseline_repeats_by_series_but_counts_once_by_product(spark, example_data):
+    cutoffs = frame(spark, "supplier_id bigint, cutoff_year int, cutoff_month int", [(2, 2017, 6), (9, 2017, 6)])
+    scores = evaluation.evaluate_product_baseline(spark, Inputs(spark, example_data, supplier_cutoffs=cutoffs))
+    # Product 101 sold 10 and 20 against a baseline of 13. The other five products add 69 to the squared error.
+    assert tuples(scores.where("estimator = 'baseline'"), "grain", "n_rows", "total_market", "mse") == [
+        ("product", 6, 41, approx((17**2 + 69) / 6)),
+        ("series", 7, 41, approx((3**2 + 7**2 + 69) / 7)),
+    ]
+
+
+def test_an_excluded_supplier_leaves_growth_but_stays_in_the_history(spark, example_data):
+    inputs = Inputs(spark, example_data, growth_exclusions=frame(spark, "supplier_id bigint", [(1,), (1,), (3,), (None,)]))
+    rows = features.growth_exclusion_features(spark, inputs).where("product_id <= 102")
+    # Supplier 2 alone sold 20, 10, 30 and then 20 of product 101, and never product 102.
+    assert tuples(rows, "product_id", "role", "product_mean", "product_growth_est") == [
+        (101, "missing", 47, 7),
+        (102, "missing", 1, 0),
+    ]
+
+
+def test_each_pooled_supplier_is_estimated_from_the_other(spark, example_data):
+    scores = backtests.backtest_every_supplier(spark, example_data)
+    assert tuples(scores, "supplier_id", "n_rows", "total_market", "total_estimate", "own_mean_mse") == [
+        (1, 2, 45, 20, (20**2 + 5**2) / 2),
+        (2, 2, 20, 40, 8**2 / 2),
+    ]
+
+
+def test_only_jobs_that_rest_on_a_region_or_an_arrival_time_need_them(spark, example_data):
+    inputs = Inputs(spark, example_data)
+    bare = inputs.replacing(unit_reports=inputs.table("unit_reports").drop("region_id", "received_at"))
+    assert_same(panel.build_panel(spark, bare), panel.build_panel(spark, inputs))
+    for job, column in ((growth.region_level_estimates, "region_id"), (growth.estimate_revisions, "received_at")):
+        with pytest.raises(SchemaError, match=f"{column} is absent"):
+            job(spark, bare)
+
+
+def test_a_delivered_line_can_bring_a_supplier_into_the_pool(spark, example_data, tmp_path):
+    texts = ["header", "3,101,100,2016-12-01", "9,101,999,2017-06-01", "9,101,many,2017-03-01"]
+    lines = frame(spark, "file_name string, line_no bigint, line_text string", [("a", *line) for line in enumerate(texts, 1)])
+    for _ in range(2):
+        rows = intake.impute_from_deliveries(spark, Inputs(spark, example_data, report_csv_lines=lines), tmp_path)
+        assert tuples(rows.where("product_id = 101")) == [(MISSING_SUPPLIER, 101, PERIOD, 7, approx(7 * 160 / 140), 3, 1)]
