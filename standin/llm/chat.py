@@ -71,7 +71,7 @@ def read_lines(transcript: str) -> list[Line]:
 
 @dataclass(frozen=True)
 class RoleModel:
-    """Log probabilities: of each state after each other and after the start, and of each feature value in each state."""
+    """Log probabilities of each state after each other or the start, and of each feature value in each state."""
 
     transitions: np.ndarray
     emissions: Mapping[str, Mapping[str | None, np.ndarray]]
@@ -93,7 +93,8 @@ class RoleModel:
         usable = labelled.select(F.make_valid_utf8("transcript").alias("transcript"), "turn_starts").dropna()
         tallies = map_chunks(usable, tally, "feature string, value string, state int, count long", text="transcript")
         counts = tallies.groupBy("feature", "value", "state").agg(F.sum("count").alias("count"))
-        return cls._from_counts(counts.orderBy(F.desc("count"), "feature", "value", "state").limit(MAX_COUNTS).collect())
+        largest = counts.orderBy(F.desc("count"), "feature", "value", "state").limit(MAX_COUNTS)
+        return cls._from_counts(largest.collect())
 
     @classmethod
     def _from_counts(cls, counts: Sequence[tuple[str, str, int, int]]) -> RoleModel:
@@ -105,7 +106,8 @@ class RoleModel:
         steps = np.array([follows.get(str(state), np.zeros(_STATES)) for state in [*range(_STATES), None]]) + _SMOOTHING
         before, after = np.indices(steps.shape)
         steps[(after % 2 == 1) & (before // 2 != after // 2)] = np.finfo(float).tiny
-        return cls(np.log(steps) - np.log(steps.sum(axis=1, keepdims=True)), {f: _emission(t) for f, t in tables.items()})
+        transitions = np.log(steps) - np.log(steps.sum(axis=1, keepdims=True))
+        return cls(transitions, {feature: _emission(table) for feature, table in tables.items()})
 
     def parse(self, transcripts: DataFrame) -> DataFrame:
         """Replace ``transcript`` with ``turns``, an array of ``(role, text)``, row for row.
@@ -121,7 +123,8 @@ class RoleModel:
         others = F.struct("*").withField("transcript", F.lit("")).alias("others")
         packed = transcripts.select(others, F.make_valid_utf8("transcript").alias("text"))
         parsed = describe_texts(packed, describe, "turns array<struct<role: string, text: string>>")
-        return parsed.select(F.col("others").withField("turns", F.col("turns")).alias("row")).select("row.*").drop("transcript")
+        rows = parsed.select(F.col("others").withField("turns", F.col("turns")).alias("row"))
+        return rows.select("row.*").drop("transcript")
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
         if not transcript.strip():

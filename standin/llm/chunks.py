@@ -48,7 +48,9 @@ def map_chunks(
     return rows.mapInArrow(run, result)
 
 
-def describe_texts(rows: DataFrame, describe: Callable[[pa.Array], Columns], schema: str, text: str = "text") -> DataFrame:
+def describe_texts(
+    rows: DataFrame, describe: Callable[[pa.Array], Columns], schema: str, text: str = "text"
+) -> DataFrame:
     """Replace the column ``text`` with the columns that ``describe`` computes from it, row for row."""
     carried = rows.drop(text).schema
 

@@ -26,8 +26,8 @@ from standin.sources.scratch import materialize, materialize_steps
 MAX_SIEVE_BITS = 27
 
 _WINDOW_FIELDS = ("key", "start", "width", "verbatim", "kinds", "values")
-_WINDOWS = """n_tokens long,
-    windows array<struct<key: long, start: long, width: long, verbatim: boolean, kinds: array<byte>, values: array<long>>>"""
+_WINDOW = "struct<key: long, start: long, width: long, verbatim: boolean, kinds: array<byte>, values: array<long>>"
+_WINDOWS = f"n_tokens long, windows array<{_WINDOW}>"
 
 
 @dataclass(frozen=True)
@@ -140,9 +140,8 @@ def _windows(templates: Templates, widths: Sequence[int], choose: Callable[[np.n
 
     slot_counts = np.where(is_verbatim, 0, slots_before[firsts + sizes] - slots_before[firsts])
     slot_tokens = np.flatnonzero(templates.kinds)[ranges(slots_before[firsts], slot_counts)]
-    kinds, values = (
-        lists(offsets_of(slot_counts), column[slot_tokens]) for column in (templates.kinds, templates.values.view(np.int64))
-    )
+    kinds = lists(offsets_of(slot_counts), templates.kinds[slot_tokens])
+    values = lists(offsets_of(slot_counts), templates.values[slot_tokens].view(np.int64))
     fields = [keys.view(np.int64), firsts - tokens.bounds[tokens.owners[firsts]], sizes, is_verbatim, kinds, values]
     windows = pa.StructArray.from_arrays(fields, _WINDOW_FIELDS)
     return {"n_tokens": tokens.counts, "windows": lists(np.searchsorted(firsts, tokens.bounds), windows)}
@@ -163,7 +162,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _consistent_alignments(matches: DataFrame, matching: Matching) -> DataFrame:
-    fillings = F.arrays_zip(F.col("kinds").alias("kind"), F.col("item.values").alias("was"), F.col("values").alias("now"))
+    was, now = F.col("item.values").alias("was"), F.col("values").alias("now")
+    fillings = F.arrays_zip(F.col("kinds").alias("kind"), was, now)
     offset = (F.col("start") - F.col("item.start")).alias("offset")
     alignments = matches.groupBy("identity", "item.item_id", "item.n_tokens", "verbatim", offset).agg(
         _union(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("covered"),

@@ -15,9 +15,10 @@ Three choices let the model judge the very corpus that it was counted on:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from standin.llm.shingles import Shingles
 from standin.llm.spans import Spans, Texts, number_distinct, offsets_of, ranges
 from standin.sources.scratch import materialize
 
+Hashes = TypeVar("Hashes", Column, np.ndarray)
+
 # Used where a corpus is too small to estimate the discounts of counts 1, 2 and 3 or more.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -52,7 +55,8 @@ class _Tokenizer:
         """One array per place in the n-gram. A text has an n-gram ending at each word, and one at its end."""
         data = np.frombuffer(words.raw, np.uint8)
         next_to_last = data[np.maximum(words.ends - 2, words.starts)]
-        shapes = scramble(((_INITIALS[data[words.starts]] << 8 | next_to_last) << 8 | data[words.ends - 1]).view(np.uint64))
+        spelled = (_INITIALS[data[words.starts]] << 8 | next_to_last) << 8 | data[words.ends - 1]
+        shapes = scramble(spelled.view(np.uint64))
         padded_offsets = offsets_of(words.counts + self.order)
         stream = np.full(padded_offsets[-1], _BEGIN)
         stream[padded_offsets[1:] - 1] = _END
@@ -71,7 +75,9 @@ class LanguageModel:
     distinct_tokens: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, folder: str, order: int = 2, rarity: float = 0.25, min_count: int = 2) -> LanguageModel:
+    def fit(
+        cls, docs: DataFrame, folder: str, order: int = 2, rarity: float = 0.25, min_count: int = 2
+    ) -> LanguageModel:
         """Count all texts and store the model under ``folder``.
 
         The vocabulary holds the words seen at least ``rarity`` times the square root of the number of words.
@@ -179,8 +185,13 @@ def _statistics(counts: DataFrame, places: Sequence[str], min_count: int) -> Dat
     return stored.union(contexts.where(F.col("total") > 0).select(F.explode(per_context)))
 
 
-def _statistic_keys(tokens, constant, absorb) -> list:
-    """The keys of an n-gram's discounted count and of its context's total and withheld count."""
+def _statistic_keys(
+    tokens: Sequence[Hashes], constant: Callable[[np.uint64], Hashes], absorb: Callable[[Hashes, Hashes], Hashes]
+) -> list[Hashes]:
+    """The keys of an n-gram's discounted count and of its context's total and withheld count.
+
+    Spark writes them from columns and tasks look them up from arrays, by the same arithmetic.
+    """
     seeds = scramble(np.arange(3, dtype=np.uint64) + np.uint64(len(tokens) << 32))
     return [reduce(absorb, part, constant(seed)) for part, seed in zip((tokens, tokens[:-1], tokens[:-1]), seeds)]
 

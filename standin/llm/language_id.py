@@ -61,7 +61,7 @@ class LanguageIdentifier:
     def fit(
         cls, labelled: DataFrame, docs_per_language: int = 1000, families: Mapping[str, Sequence[str]] = FAMILIES
     ) -> LanguageIdentifier:
-        """Learn from ``text`` and ``lang`` of up to ``docs_per_language`` rows per language, picked by a hash of the text.
+        """Learn from up to ``docs_per_language`` rows of each ``lang``, picked by a hash of their ``text``.
 
         Rows without a language or without a letter teach nothing. Each machine is trained by a task
         on at most that many documents per side, whole and as a short excerpt.

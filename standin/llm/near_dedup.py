@@ -206,8 +206,8 @@ def _pivot_links(postings: DataFrame, sets: DataFrame, similarity: Similarity) -
     pivot_sets = sets.select("node", "size", "shingles").toDF("pivot", "pivot_size", "pivot_shingles")
     pairs = attach(sets.drop("halves").join(closest, "node"), pivot_sets, ["pivot"], "inner")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    measured = pairs.select("node", "pivot", shared.alias("shared"), (F.col("size") + F.col("pivot_size")).alias("both"))
-    confirmed = similarity.reached(F.col("shared"), F.col("both") - F.col("shared"))
+    measured = pairs.select("node", "pivot", "size", "pivot_size", shared.alias("shared"))
+    confirmed = similarity.reached(F.col("shared"), F.col("size") + F.col("pivot_size") - F.col("shared"))
     return materialize(measured, "pivot-overlaps").where(confirmed).select("node", "pivot").toDF("a", "b")
 
 

@@ -55,9 +55,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     # Identical rows can be written in any order, so where they came from may spread them over shards.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
-    keyed = docs.select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"), F.spark_partition_id().alias("origin")
-    )
+    tie_breaks = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    keyed = docs.select(F.col("doc_id").cast("long"), "text").withColumns(tie_breaks)
     in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     written = in_order.mapInArrow(lambda batches: _write_shard(batches, uri, tokenizer, dtype, end_id), _SHARD_SIZES)
     sizes = materialize_steps(spark, lambda: written, "shard-sizes")

@@ -17,7 +17,8 @@ COLUMNS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ["identity", "row", "kept", "size", "words", "place", "count", "n_rows", "copies", "turns", "a.b"]
 
-_WORDS = ["".join(parts) for length in (1, 2, 3) for parts in product("ka lo mi ne su ta ri vo pe da".split(), repeat=length)]
+_SYLLABLES = "ka lo mi ne su ta ri vo pe da".split()
+_WORDS = ["".join(parts) for length in (1, 2, 3) for parts in product(_SYLLABLES, repeat=length)]
 _ZIPF = list(accumulate(1 / rank for rank in range(1, len(_WORDS) + 1)))
 
 

@@ -37,7 +37,11 @@ def test_copies_and_consistent_refills_are_found_and_nothing_else(large_scale_sp
     rows = odd_rows() + numbered([*planted, *halves])
     found = find_contamination(documents(large_scale_spark, rows), benchmark(large_scale_spark))
     assert found.count() == len(rows)
-    wanted = [(number, refilled, [2 if text == SHORT else 1]) for number, (text, counts, refilled) in enumerate(CASES) if counts]
+    wanted = [
+        (number, refilled, [2 if text == SHORT else 1])
+        for number, (text, counts, refilled) in enumerate(CASES)
+        if counts
+    ]
     assert tuples(found.where("contaminated"), "doc_id", "reparameterised", "item_ids") == wanted
     assert found.where("doc_id = 0").first().matched_tokens == len(ORIGINAL.split())
 

@@ -40,7 +40,8 @@ def test_hash_arrays_of_many_shards_find_every_key_and_no_other(spark, tmp_path)
     arrays = HashArrays.write(entries, str(tmp_path / "with space"), shard_entries=40)
     keys, values = (np.array(column) for column in zip(*entries.collect()))
     assert len(arrays.shards) == 16
-    assert arrays.look_up(np.concatenate([keys, keys + 1, keys]).view(np.uint64)).tolist() == [*values, *[0] * 500, *values]
+    found = arrays.look_up(np.concatenate([keys, keys + 1, keys]).view(np.uint64))
+    assert found.tolist() == [*values, *[0] * 500, *values]
 
 
 @pytest.mark.parametrize("task_edges", [60, 10_000])

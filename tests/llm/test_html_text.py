@@ -15,11 +15,13 @@ ARTICLE = f"Lost ferry\n{FIRST}\nNo.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{number}">Another story, number {number}</a>' for number in range(12))
 COMMENT = "<p>I was there, and I must say, with respect, that it was quite different, in many ways. Really, it was.</p>"
 
+FRAGMENTS = [*"<>/&;\"'= x", "<p>", "</p>", "<li>", "<h1>", "<div", "<![", "<!--", "<script>", "<a href>", "&#"]
 LAYOUTS = {
     "semantic tags": f"""<!DOCTYPE html><html><head><title>Site</title><script>var p = "</p>";</script></head><body>
         <header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><div class="ad">Buy now, or later.</div><main><article>
         <header><h1>Lost ferry</h1><p>By someone</p></header>{BODY}<aside>See also</aside><footer>Tags</footer>
-        <section id="comments"><article>{COMMENT * 9}</article></section></article></main><footer>&copy; Site</footer>""",
+        <section id="comments"><article>{COMMENT * 9}</article></section></article></main>
+        <footer>&copy; Site</footer>""",
     "named divisions": f"""<div id="page" class="has-sidebar"><div class="cookieNotice">We use cookies, sorry.</div>
         <div class="post"><h1>Lost ferry</h1><div class="entry">{BODY}</div></div>
         <div class="comment-list">{COMMENT * 9}</div><div class="sidebar">{COMMENT}</div></div>""",
@@ -38,11 +40,12 @@ def test_only_the_article_is_taken(layout):
 
 def test_blocks_keep_their_order_and_lose_their_markup():
     page = """<article><h2>A &amp; B</h2><p> one\n\t<em>tw</em>o&nbsp;<a href="/">&#x33;</a> &lt;p&gt; </p><!-- no -->
-        <ul><li>item<ul><li>inner</ul><li>last</ul><p hidden>no</p><p>end<button>no</button><style>p {}</style></article>"""
+        <ul><li>item<ul><li>inner</ul><li>last</ul><p hidden>no</p>
+        <p>end<button>no</button><style>p {}</style></article>"""
     assert main_text(page) == "A & B\none two 3 <p>\nitem\ninner\nlast\nend"
 
 
-@given(st.lists(st.sampled_from([*"<>/&;\"'= x", "<p>", "</p>", "<li>", "<div", "<![", "<!--", "<script>", "<a href>", "&#"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_broken_markup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n"))
 
@@ -59,5 +62,6 @@ def test_every_row_gets_its_whole_text(spark):
     ]
     pages = with_clashing_columns(frame(spark, "page_id bigint, url string, html string", rows))
     texts = extract_main_text(pages.withColumn("text", pages.url))
-    assert [text for _, _, text in tuples(texts)] == ["\n".join([FIRST] * 15_000), "", "", "", *["just text"] * 2, "deep"]
+    wanted = ["\n".join([FIRST] * 15_000), "", "", "", "just text", "just text", "deep"]
+    assert [text for _, _, text in tuples(texts)] == wanted
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -59,5 +59,6 @@ def test_one_language_or_none_needs_no_machine(spark):
 
 def test_held_out_sample_documents_are_recognised(spark):
     folder = sample_folder("sf0.01")
-    held_out = predicted_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
+    docs = read_table(spark, folder, "documents")
+    held_out = predicted_languages(spark, folder).where("held_out").join(docs, "doc_id")
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.98

@@ -11,13 +11,18 @@ from tests.llm.corpus import documents, edited, in_order, numbered, odd_rows, pr
 from tests.support import tuples
 
 
+def is_similar(one, other, ratio):
+    shared = len(one & other)
+    return shared * ratio.denominator >= ratio.numerator * (len(one) + len(other) - shared)
+
+
 def brute_force(rows, threshold):
     ratio, earlier, results = Fraction(str(threshold)), set(), {}
     for doc_id, text in in_order(list({row[:2] for row in rows})):
         lines, removed = [] if text is None else text.split("\n"), []
         for number, line in enumerate(lines):
             if tokens := frozenset(words(line.lower())):
-                if any(len(tokens & other) * ratio.denominator >= ratio.numerator * len(tokens | other) for other in earlier):
+                if any(is_similar(tokens, other, ratio) for other in earlier):
                     removed.append(number)
                 earlier.add(tokens)
         staying = "\n".join(line for number, line in enumerate(lines) if number not in removed)

@@ -21,7 +21,8 @@ ROWS = [
 def targets(sizes, weights):
     full = set()
     while True:
-        share = (sum(sizes.values()) - sum(3 * sizes[name] for name in full)) / sum(weights[n] for n in sizes.keys() - full)
+        words_left = sum(sizes.values()) - sum(3 * sizes[name] for name in full)
+        share = words_left / sum(weights[name] for name in sizes.keys() - full)
         over = {name for name in sizes if weights[name] * share > 3 * sizes[name]}
         if over <= full:
             return {name: min(3 * sizes[name], weights[name] * share) for name in sizes}

@@ -38,8 +38,8 @@ def hard_texts():
 
 @pytest.mark.parametrize("percent", [80, 85])
 def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(large_scale_spark, percent):
-    texts = hard_texts()
-    groups = near_duplicate_groups(documents(large_scale_spark, numbered(texts)), Similarity(percent / 100, block_shingles=3000))
+    texts, similarity = hard_texts(), Similarity(percent / 100, block_shingles=3000)
+    groups = near_duplicate_groups(documents(large_scale_spark, numbered(texts)), similarity)
     assert tuples(groups) == brute_force(texts, percent)
 
 

@@ -10,7 +10,8 @@ from tests.support import frame, sample_folder, tuples
 
 def test_each_stage_removes_its_planted_cases_and_spares_clean_documents(spark):
     folder = sample_folder("sf0.001")
-    sample, labels, items = (pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in ("documents", "labels", "benchmark"))
+    names = "documents", "labels", "benchmark"
+    sample, labels, items = (pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names)
     texts = {row["doc_id"]: row["text"] for row in sample}
     good = {row["doc_id"] for row in labels if row["quality"] and len(texts[row["doc_id"]].split()) >= 50}
     first, second = sorted(good, key=lambda doc_id: -len(texts[doc_id]))[:2]

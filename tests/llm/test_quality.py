@@ -77,7 +77,7 @@ def test_junk_falls_outside_its_language_s_band_and_much_copied_prose_does_not(l
     by_id = {row.doc_id: row for row in verdicts.collect()}
     assert not any(row.kept and row.base_failed for row in by_id.values())
     assert all(by_id[number].kept for number in [*range(250), *range(1000, 1015), -50, -60])
-    assert all(by_id[number].perplexity < by_id[number].band_low and not by_id[number].kept for number in range(250, 265))
+    assert all(row.perplexity < row.band_low and not row.kept for row in map(by_id.get, range(250, 265)))
     assert by_id[265].perplexity > by_id[265].band_high and not by_id[265].kept
 
 
