@@ -140,7 +140,8 @@ class Inputs:
         path = self._required_path(name)
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
-        return csv.read_headed(self.spark, path, INPUT_SCHEMAS[name], None, OPTIONAL_COLUMNS.get(name, ()), mode="FAILFAST")
+        optional = OPTIONAL_COLUMNS.get(name, ())
+        return csv.read_headed(self.spark, path, INPUT_SCHEMAS[name], optional=optional, mode="FAILFAST")
 
 
 Data = Inputs | str | PathLike

@@ -124,7 +124,8 @@ class TrainingSet:
             if parts:
                 yield pa.record_batch({"block": [pickle.dumps(Block(*map(np.concatenate, zip(*parts))))]})
 
-        rows = self.rows.select(F.col(LABEL).cast("double"), "fold", F.xxhash64(*self.keys).alias("_key"), *self.predictors)
+        key = F.xxhash64(*self.keys).alias("_key")
+        rows = self.rows.select(F.col(LABEL).cast("double"), "fold", key, *self.predictors)
         spread = rows.repartition(block_count(self.size, spark.sparkContext.defaultParallelism), "_key")
         blocks = spread.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()

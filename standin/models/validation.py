@@ -64,7 +64,7 @@ class CrossValidation:
 
     def __init__(self, training: TrainingSet, learner: Learner = Learner()) -> None:
         if unfilled := [str(fold) for fold in range(training.folds) if not training.size_of(fold)]:
-            raise ValueError(f"too few series to cross-validate: there are no training rows in fold {', '.join(unfilled)}")
+            raise ValueError(f"too few series to cross-validate: no training rows in fold {', '.join(unfilled)}")
         self.training = training
         self.learner = learner
         self._curves: dict[BoostSettings, list[list[float]]] = {}

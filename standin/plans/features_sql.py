@@ -53,11 +53,13 @@ def features_excluding(suppliers: str) -> str:
     anchors = every_month("2016-09", "2017-06", 3)
     return f"""
         WITH remaining AS MATERIALIZED (SELECT * FROM unit_reports WHERE supplier_id NOT IN ({suppliers}))
-        SELECT period, supplier_id, product_id, role, series_history[2] AS series_mean, product_history[2] AS product_mean,
+        SELECT period, supplier_id, product_id, role,
+               series_history[2] AS series_mean, product_history[2] AS product_mean,
                e.product_growth_est, e.category_growth_est, e.maker_growth_est, y
         FROM ({features(anchors)})
         JOIN (WITH unit_reports AS (SELECT * FROM remaining), panel AS ({panel(anchors)})
-              SELECT * RENAME (anchor AS period) FROM ({ESTIMATES_OF_PANEL})) e USING (period, supplier_id, product_id, role)
+              SELECT * RENAME (anchor AS period) FROM ({ESTIMATES_OF_PANEL})) e
+        USING (period, supplier_id, product_id, role)
         WHERE role = CASE WHEN period = DATE '2017-06-01' THEN 'missing' ELSE 'kept' END
     """
 

@@ -44,7 +44,8 @@ def impute_from_deliveries(
     old_sizes = pool_sizes(old_members).toDF("period", "n_old")
     counted = estimates.join(pool_sizes(members), "period").join(old_sizes, "period")
     n_new = (F.col("n_pool_suppliers") - F.col("n_old")).alias("n_new_pool_suppliers")
-    return workspace.publish("delivery_imputation", counted.select(*estimates.columns, "n_pool_suppliers", n_new), BY_PERIOD)
+    rows = counted.select(*estimates.columns, "n_pool_suppliers", n_new)
+    return workspace.publish("delivery_imputation", rows, BY_PERIOD)
 
 
 def _combined_sales(inputs: Inputs, workspace: Workspace, extracts: str | None) -> DataFrame:

@@ -34,7 +34,7 @@ def read_options(free_text: bool, header: bool = True, separator: str = ",") ->
 
 
 def read_headerless(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a file or a folder, naming columns by position. A line that does not fit keeps its text in ``malformed_line``."""
+    """Read a file or a folder, naming columns by position. A line that does not fit is kept in ``malformed_line``."""
     free_text = "string" in schema.values()
     options = read_options(free_text, header=False)
     if not free_text:

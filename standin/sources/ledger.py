@@ -53,5 +53,5 @@ class Ledger:
         number = (self._entries.read().agg(F.max(LOAD)).first()[0] or 0) + 1
         for table, rows in [*contents, (self._entries, files)]:
             schema = {name: kind for name, kind in table.schema.items() if name != LOAD}
-            own = replace(table, path=f"{table.path}/{LOAD}={number}", schema=schema, partition_by=table.partition_by[1:])
-            own.overwrite(rows)
+            folder = f"{table.path}/{LOAD}={number}"
+            replace(table, path=folder, schema=schema, partition_by=table.partition_by[1:]).overwrite(rows)

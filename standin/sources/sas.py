@@ -129,7 +129,9 @@ def typed_records(decoded: DataFrame) -> DataFrame:
     return typed.withColumns({"period": report_period(), "status": report_status()})
 
 
-def load_sas_extracts(spark: SparkSession, folder: str, out: Out = None, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def load_sas_extracts(
+    spark: SparkSession, folder: str, out: Out = None, *, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Add a folder's extracts to the table ``extract_sales``, and return that table.
 
     Unusable records go to ``extract_rejects`` and unreadable files to ``unreadable_extracts``. A

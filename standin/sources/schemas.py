@@ -90,7 +90,7 @@ def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], sche
 
 
 def conform(rows: DataFrame, schema: Schema, name: str, optional: Collection[str] = ()) -> DataFrame:
-    """The declared columns of ``rows``, in declared order and with declared types. Absent ``optional`` ones are null."""
+    """The declared columns of ``rows``, in declared order and types. Absent ``optional`` ones are null."""
     found = {column.lower(): kind for column, kind in rows.dtypes}
     faults, columns = [], []
     for column, kind in schema.items():

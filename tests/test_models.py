@@ -77,7 +77,8 @@ def test_trees_grown_one_at_a_time_equal_textbook_boosting(training, rows):
 
 def test_overlapping_trees_validate_about_as_well_as_trees_grown_one_at_a_time(training):
     settings = replace(SMALL, rounds=12, learning_rate=0.1)
-    overlapping, in_turn = (CrossValidation(training, each).fold_mse([settings])[0] for each in (Learner(), ONE_AT_A_TIME))
+    (overlapping,) = CrossValidation(training).fold_mse([settings])
+    (in_turn,) = CrossValidation(training, ONE_AT_A_TIME).fold_mse([settings])
     assert sum(overlapping) == pytest.approx(sum(in_turn), rel=0.1)
 
 
@@ -148,7 +149,8 @@ def test_fold_errors_equal_those_of_fitting_and_scoring_each_fold_by_hand(traini
     for fold in range(3):
         others = TrainingSet(training.rows.where(f"fold != {fold}"), PREDICTORS, KEYS, folds=3)
         others.cuts = training.cuts
-        wanted.append(BoostedTrees.fit(others, SMALL).training_errors(training.rows.where(f"fold = {fold}"))["train_mse"])
+        errors = BoostedTrees.fit(others, SMALL).training_errors(training.rows.where(f"fold = {fold}"))
+        wanted.append(errors["train_mse"])
     longer_fit_first = CrossValidation(training).fold_mse([replace(SMALL, rounds=9), SMALL])
     assert longer_fit_first[1] == pytest.approx(wanted)
 
@@ -158,8 +160,8 @@ def test_the_curve_ends_when_patience_does_and_leaves_the_model_of_all_rows(trai
     curve = validation.error_curve(hasty, EarlyStopping(patience=2))
     assert len(curve.fold_rmse) == curve.best_rounds + 2
     best = replace(hasty, rounds=curve.best_rounds)
-    errors = (model.training_errors(rows)["train_mse"] for model in (validation.model(best), BoostedTrees.fit(training, best)))
-    assert list(errors) == pytest.approx([validation.train_mse(best)] * 2)
+    for model in (validation.model(best), BoostedTrees.fit(training, best)):
+        assert model.training_errors(rows)["train_mse"] == pytest.approx(validation.train_mse(best))
 
 
 def test_folds_are_balanced_even_for_one_supplier_with_patterned_ids(spark):

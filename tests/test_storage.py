@@ -66,7 +66,8 @@ def test_a_merge_that_stops_while_files_are_swapped_loses_nothing(spark, table,
 
 
 def test_changes_supersede_by_batch_and_are_compacted_now_and_then(spark, tmp_path):
-    changes = ChangeTable(Workspace(spark, tmp_path), "t", dict(map(str.split, COLUMNS.split(","))), KEY, writes_per_compaction=3)
+    schema = dict(map(str.split, COLUMNS.split(",")))
+    changes = ChangeTable(Workspace(spark, tmp_path), "t", schema, KEY, writes_per_compaction=3)
     changes.upsert(frame(spark, COLUMNS, [("a", JUNE, 1, 1.0), ("a", JUNE, 2, 2.0), ("a", JULY, 1, 3.0)]), 0)
     stored_rows = []
     for batch_id, units in [(1, 10.0), (1, 10.0), (2, None)]:

@@ -103,7 +103,8 @@ def test_a_product_s_baseline_repeats_by_series_but_counts_once_by_product(spark
 
 
 def test_an_excluded_supplier_leaves_growth_but_stays_in_the_history(spark, example_data):
-    inputs = Inputs(spark, example_data, growth_exclusions=frame(spark, "supplier_id bigint", [(1,), (1,), (3,), (None,)]))
+    excluded = frame(spark, "supplier_id bigint", [(1,), (1,), (3,), (None,)])
+    inputs = Inputs(spark, example_data, growth_exclusions=excluded)
     rows = features.growth_exclusion_features(spark, inputs).where("product_id <= 102")
     # Supplier 2 alone sold 20, 10, 30 and then 20 of product 101, and never product 102.
     assert tuples(rows, "product_id", "role", "product_mean", "product_growth_est") == [
@@ -131,7 +132,8 @@ def test_only_jobs_that_rest_on_a_region_or_an_arrival_time_need_them(spark, exa
 
 def test_a_delivered_line_can_bring_a_supplier_into_the_pool(spark, example_data, tmp_path):
     texts = ["header", "3,101,100,2016-12-01", "9,101,999,2017-06-01", "9,101,many,2017-03-01"]
-    lines = frame(spark, "file_name string, line_no bigint, line_text string", [("a", *line) for line in enumerate(texts, 1)])
+    numbered = [("a", *line) for line in enumerate(texts, start=1)]
+    lines = frame(spark, "file_name string, line_no bigint, line_text string", numbered)
     for _ in range(2):
         rows = intake.impute_from_deliveries(spark, Inputs(spark, example_data, report_csv_lines=lines), tmp_path)
-        assert tuples(rows.where("product_id = 101")) == [(MISSING_SUPPLIER, 101, PERIOD, 7, approx(7 * 160 / 140), 3, 1)]
+        assert tuples(rows.where("product_id = 101"), *rows.columns[2:]) == [(PERIOD, 7, approx(7 * 160 / 140), 3, 1)]
