@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
@@ -39,50 +42,75 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(frozen=True, eq=False)
 class TagPath:
-    """A node of the tree of paths. Elements with the same tag and names under the same path share one."""
+    """A node of the tree of paths. Elements with the same tag and names under the same path share one.
+
+    Those that hold an ``h1`` are kept apart from those that do not, so that an article stands out
+    even among containers without names.
+    """
 
     parent: TagPath | None
     tag: str
     names: frozenset[str]
-    children: dict[tuple[str, frozenset[str]], TagPath] = field(default_factory=dict, repr=False)
 
     @property
     def is_furniture(self) -> bool:
         return self.tag in FURNITURE_TAGS or not self.names.isdisjoint(FURNITURE_WORDS)
 
+    def ancestors(self) -> Iterator[TagPath]:
+        path = self
+        while path := path.parent:
+            yield path
+
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     path: TagPath
     text: str
     link_chars: int
 
 
-def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """The page's paths, each after its parent, and its blocks in page order. Broken markup is read as far as it goes."""
+class Page(NamedTuple):
+    """A page's title, its paths, each after its parent, and its blocks in page order."""
+
+    title: str
+    paths: list[TagPath]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
+    """Broken markup is read as far as it goes."""
     reader = _BlockReader()
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.paths, reader.blocks
+
+    shared: dict[tuple, TagPath] = {}
+    path_of: dict[TagPath | None, TagPath | None] = {None: None}
+    for element in reader.elements:
+        step = path_of[element.parent], element.tag, element.names
+        path_of[element] = shared.setdefault((*step, element in reader.above_h1), TagPath(*step))
+    blocks = [block._replace(path=path_of[block.path]) for block in reader.blocks]
+    return Page(" ".join(reader.title.split()), list(shared.values()), blocks)
 
 
-@dataclass(frozen=True, slots=True)
-class _Open:
+class _Open(NamedTuple):
     tag: str
-    path: TagPath
+    block: TagPath
     is_unread: bool
     in_link: bool
 
 
 class _BlockReader(HTMLParser):
+    """Gives every block-level element a path of its own."""
+
     def __init__(self) -> None:
         super().__init__()
-        self.paths = [TagPath(None, "body", frozenset())]
+        self.title = ""
+        self.elements = [TagPath(None, "body", frozenset())]
+        self.above_h1: set[TagPath] = set()
         self.blocks: list[Block] = []
-        self._open = [_Open("", self.paths[0], is_unread=False, in_link=False)]
+        self._open = [_Open("", self.elements[0], is_unread=False, in_link=False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -94,16 +122,18 @@ class _BlockReader(HTMLParser):
             return
         if tag in BLOCK_TAGS:
             self.end_block()
-            while (inner := self._open[-1].path.tag) == "p" or inner in _ENDS_OPEN.get(tag, ()):
+            while (inner := self._open[-1].block.tag) == "p" or inner in _ENDS_OPEN.get(tag, ()):
                 self.handle_endtag(inner)
-        outer, given = self._open[-1], dict(attrs)
-        named = " ".join(given.get(key) or "" for key in ("class", "id", "role")) if attrs else ""
-        names = frozenset(word.lower() for word in _NAME_WORDS.findall(named))
-        is_hidden = "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style") or "")
-        is_inline_furniture = tag not in BLOCK_TAGS and tag != "a" and not names.isdisjoint(FURNITURE_WORDS)
-        is_unread = outer.is_unread or tag in UNREAD_TAGS or is_inline_furniture or bool(is_hidden)
-        path = self._child(outer.path, tag, names) if tag in BLOCK_TAGS else outer.path
-        self._open.append(_Open(tag, path, is_unread, outer.in_link or (tag == "a" and "href" in given)))
+        given = {name: value or "" for name, value in attrs}
+        _, block, is_unread, in_link = self._open[-1]
+        if tag in BLOCK_TAGS:
+            self.elements.append(block := TagPath(block, tag, _names(given)))
+        elif tag != "a" and not _names(given).isdisjoint(FURNITURE_WORDS):
+            is_unread = True
+        if tag == "h1":
+            self.above_h1.update(takewhile(lambda outer: outer not in self.above_h1, block.ancestors()))
+        is_unread = is_unread or tag in UNREAD_TAGS or _is_hidden(given)
+        self._open.append(_Open(tag, block, is_unread, in_link or (tag == "a" and "href" in given)))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -118,17 +148,24 @@ class _BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
+        inner = self._open[-1]
+        if not inner.is_unread:
             self._pieces.append(data)
-            self._link_chars += len(" ".join(data.split())) if self._open[-1].in_link else 0
+            self._link_chars += len(" ".join(data.split())) if inner.in_link else 0
+        elif inner.tag == "title":
+            self.title = self.title or data
 
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append(Block(self._open[-1].path, text, self._link_chars))
+            self.blocks.append(Block(self._open[-1].block, text, self._link_chars))
         self._pieces, self._link_chars = [], 0
 
-    def _child(self, parent: TagPath, tag: str, names: frozenset[str]) -> TagPath:
-        if (tag, names) not in parent.children:
-            parent.children[tag, names] = TagPath(parent, tag, names)
-            self.paths.append(parent.children[tag, names])
-        return parent.children[tag, names]
+
+def _names(attributes: Mapping[str, str]) -> frozenset[str]:
+    named = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
+    return frozenset(word.lower() for word in _NAME_WORDS.findall(named))
+
+
+def _is_hidden(attributes: Mapping[str, str]) -> bool:
+    is_invisible = _INVISIBLE.search(attributes.get("style", "")) is not None
+    return is_invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true"

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm.chunks import Columns, describe_texts
-from standin.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from standin.llm.html_blocks import HEADINGS, Block, TagPath, read_page
 
 # Elements that structure an article from within, and so never bound it.
 INNER_TAGS = frozenset("blockquote dd details dl figure hgroup li ol table tbody tfoot thead tr ul".split())
+# What a path counts outside of ``article`` and ``main``, beside a headline, and beside one that is the page's title.
 OUTSIDE_ARTICLE_WEIGHT = 0.001
-HEADLINE_WEIGHT = 4.0
+HEADLINE_WEIGHT = 3.0
+TITLE_WEIGHT = 20.0
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
 
@@ -63,7 +65,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks whose path has at least ``threshold`` times the page's best smoothed score."""
-    paths, blocks = read_blocks(html)
+    title, paths, blocks = read_page(html)
     totals = _aggregate(blocks)
     furniture = _furniture(paths, totals)
     readable = {
@@ -71,7 +73,10 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         for path, total in totals.items()
         if path not in furniture and (2 * total.link_chars <= total.chars or path.tag in HEADINGS or path.tag == "p")
     }
-    scores = _smooth(paths, readable)
+    headlines = [block for block in blocks if block.path.tag == "h1" and block.path in readable]
+    titled = [block for block in headlines if block.text in title and 2 * len(block.text) >= len(title)]
+    headline = next((block.path for block in titled or headlines), None)
+    scores = _smooth(paths, readable, headline, TITLE_WEIGHT if titled else HEADLINE_WEIGHT)
     least = threshold * max(scores.values(), default=0)
     return "\n".join(block.text for block in blocks if scores.get(block.path, 0) >= least > 0)
 
@@ -112,33 +117,34 @@ def _furniture(paths: Sequence[TagPath], totals: Mapping[TagPath, _Totals]) -> s
     return furniture
 
 
-def _smooth(paths: Sequence[TagPath], readable: Mapping[TagPath, _Totals]) -> dict[TagPath, float]:
+def _smooth(
+    paths: Sequence[TagPath], readable: Mapping[TagPath, _Totals], headline: TagPath | None, headline_weight: float
+) -> dict[TagPath, float]:
     """For each readable path, the sum of the weighted, fused scores of the paths whose container it lies in."""
     articles: dict[TagPath | None, TagPath | None] = {None: None}
     in_main: dict[TagPath | None, bool] = {None: False}
     for path in paths:
         articles[path] = path if path.tag == "article" else articles[path.parent]
         in_main[path] = path.tag in ("article", "main") or in_main[path.parent]
-    headline = next((path for path in readable if path.tag == "h1"), None)
-    above_headline = set(_ancestors(headline)) - {paths[0]}
+
+    def container_of(path: TagPath) -> TagPath:
+        return articles[path] or next((outer for outer in path.ancestors() if outer.tag not in INNER_TAGS), path)
+
+    beside_headline = {container_of(headline)} if headline else set()
+    for path in paths:
+        if path.parent in beside_headline:
+            beside_headline.add(path)
 
     shared: dict[TagPath | None, float] = defaultdict(float)
     for path, total in readable.items():
-        container = next((outer for outer in _ancestors(path) if outer.tag not in INNER_TAGS), path)
-        container = articles[path] or container
-        weight = (1 if in_main[path] else OUTSIDE_ARTICLE_WEIGHT) * (HEADLINE_WEIGHT if container in above_headline else 1)
-        shared[container] += weight * total.fused()
+        weight = headline_weight if path in beside_headline and path is not headline else 1
+        shared[container_of(path)] += weight * (1 if in_main[path] else OUTSIDE_ARTICLE_WEIGHT) * total.fused()
     for path in paths:
         shared[path] += shared[path.parent]
 
     scores = {path: shared[path] for path in readable}
     best = max(scores, key=scores.get, default=None)
     # A headline often stands just outside the container of its article.
-    if headline and not set(islice(_ancestors(headline), 2)).isdisjoint(islice(_ancestors(best), 3)):
+    if headline and not set(islice(headline.ancestors(), 2)).isdisjoint(islice(best.ancestors(), 3)):
         scores[headline] = scores[best]
     return scores
-
-
-def _ancestors(path: TagPath | None) -> Iterator[TagPath]:
-    while path and (path := path.parent):
-        yield path

@@ -27,6 +27,8 @@ LAYOUTS = {
         <div class="comment-list">{COMMENT * 9}</div><div class="sidebar">{COMMENT}</div></div>""",
     "meaningless names": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="q"><p>Sale today</p></div>
         <div class="k"><h1>Lost ferry</h1>{BODY}</div><div class="z">{COMMENT}</div><div>All rights reserved</div>""",
+    "no names at all": f"""<title>Lost ferry | Site</title><div><ul>{LINKS}</ul></div><div><p>Sale today</p></div>
+        <div><h1>Lost ferry</h1>{BODY}</div><div>{COMMENT * 9}</div><div>All rights reserved</div>""",
     "a table in a form": f"""<form><table><tr><td class="l"><ul>{LINKS}</ul><td class="m"><h1>Lost ferry</h1>
         <p>{FIRST}<p>No.<p>{SECOND}<tr><td class="f"><p>Imprint</table></form>""",
     "line breaks": f"<div><ul>{LINKS}</ul></div><div class=t><b>Lost ferry<br>{FIRST}<br><br>No.<br/>{SECOND}</div>",
