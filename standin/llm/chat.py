@@ -39,6 +39,8 @@ _MARKER = re.compile(
 _STATES = 2 * len(ROLES)
 _AFTER = "after"
 _SMOOTHING = 0.5
+# A name that only ever had one role is strong evidence, so names are hardly smoothed.
+_NAME_SMOOTHING = 0.01
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ class RoleModel:
         before, after = np.indices(steps.shape)
         steps[(after % 2 == 1) & (before // 2 != after // 2)] = np.finfo(float).tiny
         transitions = np.log(steps) - np.log(steps.sum(axis=1, keepdims=True))
-        return cls(transitions, {feature: _emission(table) for feature, table in tables.items()})
+        return cls(transitions, {feature: _emission(feature, table) for feature, table in tables.items()})
 
     def parse(self, transcripts: DataFrame) -> DataFrame:
         """Replace ``transcript`` with ``turns``, an array of ``(role, text)``, row for row.
@@ -189,8 +191,7 @@ def _role_names() -> Iterator[tuple[str, str, int, int]]:
         yield "name", "", 2 * number + 1, 10
 
 
-def _emission(counts: Mapping[str | None, np.ndarray]) -> dict[str | None, np.ndarray]:
-    """Smoothed log probabilities. Unseen values, under None, are as likely as those seen only once."""
-    seen = np.array(list(counts.values()))
-    smoothed = np.vstack([seen, (seen == 1).sum(axis=0)]) + _SMOOTHING
-    return dict(zip([*counts, None], np.log(smoothed / smoothed.sum(axis=0))))
+def _emission(feature: str, counts: Mapping[str | None, np.ndarray]) -> dict[str | None, np.ndarray]:
+    """Smoothed log probabilities. An unseen value, under None, speaks for no state."""
+    smoothed = np.array(list(counts.values())) + (_NAME_SMOOTHING if feature == "name" else _SMOOTHING)
+    return dict(zip(counts, np.log(smoothed / smoothed.sum(axis=0)))) | {None: np.zeros(_STATES)}
