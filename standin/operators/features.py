@@ -83,7 +83,8 @@ def feature_rows(
     rows = _with_product_facts(series, by_product, prices, dictionary)
     for level, table in levels.items():
         if level not in by_product:
-            rows = attach(rows, table, ["anchor", *level.keys], counted_in=series)
+            keys = ["anchor", *level.keys]
+            rows = attach(rows, table, keys, key_counts=series.groupBy(*keys).count())
 
     histories = []
     for level in spec.levels:
@@ -138,7 +139,7 @@ def _with_product_facts(
     keys = ["anchor", "product_id"]
     attributes = [name for name in PRODUCT_COLUMNS if name in series.columns and name not in keys]
     facts = looked_up(series.select(*keys, *attributes).distinct()).drop(*attributes)
-    return attach(series, materialize(facts, "product-facts"), keys, counted_in=series)
+    return attach(series, materialize(facts, "product-facts"), keys, key_counts=series.groupBy(*keys).count())
 
 
 def _imputed_lags(spec: FeatureSpec) -> Column:

@@ -25,7 +25,7 @@ _SPREAD_BY = ("supplier_id", "product_id", "period")
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", counted_in: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has one or a few rows per key, without a hot task.
 
@@ -37,19 +37,19 @@ def attach(
     leading category over many tasks. It also gives both sides a shuffle of their own that nothing
     downstream depends on, which adaptive execution needs to split a partition that is still big.
 
-    Every key is salted, unless ``counted_in`` names a stored table with the keys of ``rows``. Keys
-    are then counted there, and only hot ones are salted, each in proportion to its rows.
+    Every key is salted, unless ``key_counts`` gives the ``count`` of rows for each. Only hot keys are
+    then salted, each in proportion to its rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     if fits_one_task(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if counted_in is None:
+    if key_counts is None:
         salts = F.lit(_salt_count(rows, lookup))
-    elif (hot := _hot_keys(counted_in, keys)) is None:
+    elif (hot := hot_keys(key_counts, keys)) is None:
         return rows.join(lookup, list(keys), how)
     else:
-        rows, lookup = (side.join(F.broadcast(hot), list(keys), "left") for side in (rows, lookup))
+        rows, lookup = (side.join(hot, list(keys), "left") for side in (rows, lookup))
         salts = F.coalesce(_SALTS, F.lit(1))
     # The partition number separates even identical rows, and unlike a random number it is the
     # same when a lost task is run again.
@@ -59,6 +59,16 @@ def attach(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with a hot ``count``, or None. There are fewer than ``MAX_HOT_KEYS``, so they are broadcast."""
+    total, largest = key_counts.agg(F.sum("count"), F.max("count")).first()
+    limit = max((total or 0) / MAX_HOT_KEYS, MIN_HOT_ROWS)
+    if (largest or 0) <= limit:
+        return None
+    salts = F.ceil(F.col("count") / limit).cast("int").alias(_SALTS)
+    return F.broadcast(materialize(key_counts.where(F.col("count") > limit).select(*keys, salts), "hot-keys"))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether Spark's statistics put ``rows`` within the session's broadcast threshold.
 
@@ -74,16 +84,6 @@ def fits_one_task(rows: DataFrame) -> bool:
     return rows.count() * rows._jdf.schema().defaultSize() <= threshold * MAX_UNPACKING
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys with their numbers of salts: fewer than ``MAX_HOT_KEYS`` rows, or None if there is none."""
-    total = rows.count()
-    if total <= MIN_HOT_ROWS:
-        return None
-    salts = F.ceil(F.count("*") / max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)).cast("int").alias(_SALTS)
-    hot = materialize(rows.groupBy(*keys).agg(salts).where(F.col(_SALTS) > 1), "hot-keys")
-    return None if hot.isEmpty() else hot
-
-
 def _salt_count(rows: DataFrame, lookup: DataFrame) -> int:
     """As many copies of the lookup as weigh about as much as the rows they serve."""
     if rows.isStreaming:

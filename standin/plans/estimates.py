@@ -14,7 +14,7 @@ from standin.operators.sales import SERIES, held_out, net_units, received_before
 from standin.periods import Day
 from standin.plans.defaults import FEEDBACK_SCENARIO
 from standin.results import predictions_table, store_runs
-from standin.sources.scratch import materialize
+from standin.sources.scratch import materialize, materialize_by
 from standin.workspace import BY_PERIOD, Out, Workspace
 
 STAND_INS = {
@@ -30,8 +30,8 @@ STAND_INS = {
 def publish_estimates(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
     """Store the handed-in runs in order; each replaces only the scenarios and periods it covers."""
     runs, workspace = Inputs.of(spark, data).runs, Workspace.of(spark, out)
-    for run_no in run_numbers(runs):
-        store_runs(workspace, runs.where(F.col("run_no") == run_no))
+    for run in materialize_by(runs.withColumn("hand_in", F.col("run_no")), "hand_in", run_numbers(runs)).values():
+        store_runs(workspace, run)
     return predictions_table(workspace).read()
 
 

@@ -6,6 +6,7 @@ import io
 import zipfile
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -23,7 +24,7 @@ def ship_package(spark: SparkSession) -> None:
     with _served_lock:
         if spark.sparkContext in _served:
             return
-        archive = Location(spark, f"{application_folder(spark)}/standin.zip")
+        archive = Location(spark, f"{application_folder(spark)}/standin-{uuid4().hex}.zip")
         archive.write_bytes(_zipped(Path(__file__).resolve().parent))
         spark.sparkContext.addPyFile(archive.uri())
         _served.add(spark.sparkContext)

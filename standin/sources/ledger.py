@@ -51,7 +51,8 @@ class Ledger:
                 table.merge(stale, lambda stored, _: attach(stored, names, ["file_name"], "left_anti"))
 
         number = (self._entries.read().agg(F.max(LOAD)).first()[0] or 0) + 1
-        for table, rows in [*contents, (self._entries, files)]:
+        # The entries are one file, so they appear all at once.
+        for table, rows in [*contents, (self._entries, files.repartition(1))]:
             schema = {name: kind for name, kind in table.schema.items() if name != LOAD}
             folder = f"{table.path}/{LOAD}={number}"
             replace(table, path=folder, schema=schema, partition_by=table.partition_by[1:]).overwrite(rows)

@@ -22,7 +22,7 @@ from standin.sources.schemas import ddl, empty
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Value = TypeVar("Value", str, date)
+Value = TypeVar("Value", str, int, date)
 
 _roots: WeakKeyDictionary[SparkContext, dict[str | None, str]] = WeakKeyDictionary()
 _roots_lock = Lock()
@@ -71,7 +71,7 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpo
 
 
 def materialize_by(rows: DataFrame, column: str, values: Sequence[Value]) -> dict[Value, DataFrame]:
-    """Compute ``rows`` once and return a scratch table for each plain name or date in ``column``."""
+    """Compute ``rows`` once and return a scratch table for each plain name, number or date in ``column``."""
     spark = rows.sparkSession
     path = scratch_path(spark, column)
     rows.write.partitionBy(column).parquet(path)

@@ -69,11 +69,12 @@ def test_counted_keys_are_salted_only_if_they_are_hot(large_scale_spark, monkeyp
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
     rows = large_scale_spark.range(6000).selectExpr("IF(id < 4000, 1, id) AS supplier_id", "id AS product_id")
     lookup = large_scale_spark.range(5000).selectExpr("id AS supplier_id", "-id AS tag")
-    joined = attach(rows, lookup, ["supplier_id"], counted_in=rows)
+    joined = attach(rows, lookup, ["supplier_id"], key_counts=rows.groupBy("supplier_id").count())
     assert_same(joined, rows.join(lookup, "supplier_id", "left"))
     with settings(large_scale_spark, {"spark.sql.adaptive.enabled": "false"}):
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
-    assert "_salt" not in plan_of(attach(rows, lookup, ["supplier_id"], counted_in=lookup))
+    evenly = lookup.groupBy("supplier_id").count()
+    assert "_salt" not in plan_of(attach(rows, lookup, ["supplier_id"], key_counts=evenly))
 
 
 def test_series_pass_through_three_joins_when_nothing_can_be_broadcast(large_scale_spark, example_data, monkeypatch):
