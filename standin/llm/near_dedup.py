@@ -102,11 +102,13 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         documents = materialize(documents.select("node", "n_rows", "first.*"), "documents")
 
         per_set = documents.where(F.col("n_shingles") > 0).groupBy("digest")
-        distinct = per_set.agg(F.min(F.struct("node", "identity", "halves")).alias("first"))
-        distinct = materialize(distinct.select("digest", "first.*"), "distinct-sets")
-        by_digest = _labelled(distinct, _link(texts, distinct, similarity)).select("digest", "component")
+        first = F.min(F.struct("node", "identity", "halves")).alias("first")
+        distinct = per_set.agg(first, F.count("*").alias("count"))
+        distinct = materialize(distinct.select("digest", "count", "first.*"), "distinct-sets")
+        labelled = _labelled(distinct, _link(texts, distinct.drop("count"), similarity))
+        by_digest = materialize(labelled.select("digest", "component", "count"), "set-components")
 
-        placed = attach(documents.drop("halves"), materialize(by_digest, "set-components"), ["digest"]).select(
+        placed = attach(documents.drop("halves"), by_digest, ["digest"], key_counts=by_digest).select(
             "node",
             "n_rows",
             F.col("identity").alias("chosen"),
@@ -148,12 +150,12 @@ def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> Data
     sets = materialize(_with_shingles(materialize(candidates, "candidates"), texts, similarity), "candidate-sets")
     around_pivots = connected_components(_pivot_links(postings, sets, similarity))
 
-    contested = materialize(_contested(_labelled(postings, around_pivots)), "contested")
+    contested = materialize(_across_components(_labelled(postings, around_pivots), "key"), "contested")
     able = materialize(_able_to_link(contested, sets, similarity), "able-to-link")
     if able.isEmpty():
         return around_pivots
-    still_contested = _contested(contested.join(able, "node", "left_semi"))
-    neighbours = connected_components(still_contested.select(F.col("node").alias("a"), "b").distinct())
+    still_contested = _across_components(contested.join(able, "node", "left_semi"), "key")
+    neighbours = connected_components(still_contested.select("node", "first").toDF("a", "b").distinct())
     members = materialize(able.join(neighbours.toDF("node", "neighbourhood"), "node"), "neighbourhoods")
     return connected_components(_tile_links(members, similarity).union(around_pivots))
 
@@ -171,7 +173,7 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1), "shared-halves")
     is_left = F.col("slot") < similarity.halves
     collections = (
-        halves.join(shared, "half")
+        attach(halves, shared, ["half"], "inner", key_counts=shared)
         .groupBy("node")
         .agg(
             F.collect_list(F.when(is_left, F.col("half"))).alias("left"),
@@ -186,8 +188,9 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         .select(F.xxhash64("left", "right").alias("key"), "node", "typicality")
     )
     pivot = F.max(F.struct("typicality", "node"))["node"]
-    buckets = keys.groupBy("key").agg(pivot.alias("pivot"), F.count("*").alias("size")).where(F.col("size") > 1)
-    return keys.join(materialize(buckets, "pivots"), "key").select("key", "node", "pivot")
+    buckets = keys.groupBy("key").agg(pivot.alias("pivot"), F.count("*").alias("count"))
+    buckets = materialize(buckets.where(F.col("count") > 1), "pivots")
+    return attach(keys, buckets, ["key"], "inner", key_counts=buckets).select("key", "node", "pivot")
 
 
 def _with_shingles(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -211,20 +214,19 @@ def _pivot_links(postings: DataFrame, sets: DataFrame, similarity: Similarity) -
     return materialize(measured, "pivot-overlaps").where(confirmed).select("node", "pivot").toDF("a", "b")
 
 
-def _contested(postings: DataFrame) -> DataFrame:
-    """The postings of buckets that span several components, each with ``b``, the first node of its bucket."""
-    postings = postings.select("key", "node", "component")
-    spans_several = (F.min("component") != F.max("component")).alias("contested")
-    buckets = postings.groupBy("key").agg(F.min("node").alias("b"), spans_several).where("contested")
-    return postings.join(materialize(buckets.drop("contested"), "contested-keys"), "key")
+def _across_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in several components, each with the ``first`` node that has it."""
+    crosses = (F.min("component") != F.max("component")).alias("crosses")
+    keys = rows.groupBy(key).agg(F.min("node").alias("first"), F.count("*").alias("count"), crosses)
+    crossing = materialize(keys.where("crosses"), "crossing")
+    own = rows.select(key, "node", "component")
+    return attach(own, crossing, [key], "inner", key_counts=crossing).select(*own.columns, "first")
 
 
 def _able_to_link(contested: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The contested nodes that have enough shingles in common with other components, with just those shingles."""
     nodes = sets.join(materialize(contested.select("node", "component").distinct(), "contestants"), "node")
-    held = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
-    crossing = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses")).where("crosses")
-    foreign = held.join(materialize(crossing, "crossing-shingles"), "shingle", "left_semi")
+    foreign = _across_components(nodes.withColumn("shingle", F.explode("shingles")), "shingle")
     per_node = foreign.groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
     enough = similarity.reached(F.size("shingles").cast("long"), F.col("size"))
     return nodes.drop("shingles").join(per_node, "node").where(enough)

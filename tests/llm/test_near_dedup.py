@@ -6,6 +6,7 @@ import pytest
 
 from standin.llm import near_dedup
 from standin.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from standin.operators import joins
 from tests.llm.corpus import documents, edited, numbered, odd_rows, prose
 from tests.support import tuples
 
@@ -36,8 +37,9 @@ def hard_texts():
     return [*family, *orphans, *chain, *passage, *at_threshold, "A b", "a\tB", "b a", "É", "é", "", "", None]
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(large_scale_spark, percent):
+@pytest.mark.parametrize(("percent", "hot_rows"), [(80, joins.MIN_HOT_ROWS), (85, 10)])
+def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(large_scale_spark, monkeypatch, percent, hot_rows):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", hot_rows)
     texts, similarity = hard_texts(), Similarity(percent / 100, block_shingles=3000)
     groups = near_duplicate_groups(documents(large_scale_spark, numbered(texts)), similarity)
     assert tuples(groups) == brute_force(texts, percent)
