@@ -61,13 +61,13 @@ class LanguageIdentifier:
     def fit(
         cls, labelled: DataFrame, docs_per_language: int = 1000, families: Mapping[str, Sequence[str]] = FAMILIES
     ) -> LanguageIdentifier:
-        """Learn from up to ``docs_per_language`` rows of each ``lang``, picked by a hash of their ``text``.
+        """Learn from up to ``docs_per_language`` distinct texts of each ``lang``, picked by their hashes.
 
         Rows without a language or without a letter teach nothing. Each machine is trained by a task
         on at most that many documents per side, whole and as a short excerpt.
         """
         usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
-        counts = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        counts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
         if len(counts) > MAX_LANGUAGES:
             raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
         grouped = _by_family(sorted(counts), families)
@@ -142,11 +142,12 @@ def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]])
 
 
 def _sample(usable: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
-    """Each language's ``size`` texts with the smallest hashes, ranked. Most others are dropped before the shuffle."""
+    """Each language's ``size`` distinct texts with the smallest hashes, ranked. Most others never reach a shuffle."""
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     shares = F.create_map(*(F.lit(part) for lang, count in counts.items() for part in (lang, 2 * size / count)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
-    return usable.where(draw < shares[F.col("lang")]).withColumn("rank", rank).where(F.col("rank") <= size)
+    drawn = usable.where(draw < shares[F.col("lang")]).distinct()
+    return drawn.withColumn("rank", rank).where(F.col("rank") <= size)
 
 
 def _examples(sample: DataFrame, contests: Sequence[Contest], size: int) -> DataFrame:
