@@ -28,6 +28,8 @@ RARITY_BUCKETS = 1 << 20
 _RARITY_PAGE = 1 << 12
 _RARITY_SHIFT = 56
 _OTHER_SPACE = r"[\t\x0B\f\r]"
+# The parts of a signature that together tell one set of words from another.
+_SET = ["digest", "even", "odd"]
 # Sets of this size must share two prefix words, which makes up for their fuller bitmaps.
 _LARGE_SET = 64
 _FIRST_HOLDERS = 2
@@ -101,18 +103,21 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _removals(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """``(identity, removed_lines)`` for the documents that lose a line."""
+    lines = materialize_steps(texts.sparkSession, lambda: _signed_lines(texts, bounds), "lines")
+    copies, originals = lines.where("is_copy").select("place"), lines.where("NOT is_copy")
+    removed = copies.union(_near_repeats(texts, originals, bounds))
+    return removed.groupBy("place.identity").agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
+
+
+def _signed_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The signatures of all lines. ``is_copy`` marks those whose very set an earlier line has."""
     lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     placed = lines.select(F.struct("identity", "number").alias("place"), "line")
     signed = materialize(_signatures(placed, _rarities(texts), bounds), "line-signatures")
-
-    repeats = signed.groupBy("digest", "even").agg(F.min("place").alias("first"), F.count("*").alias("count"))
+    repeats = signed.groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("count"))
     repeats = materialize(repeats.where(F.col("count") > 1).drop("count"), "repeated-sets")
-    classed = signed.join(repeats, ["digest", "even"], "left")
-    copies = classed.where(F.col("place") > F.col("first")).select("place")
-    originals = classed.where(F.col("first").isNull() | (F.col("place") == F.col("first"))).drop("first")
-
-    removed = copies.union(_near_repeats(texts, originals, bounds))
-    return removed.groupBy("place.identity").agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
+    is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
+    return signed.join(repeats, _SET, "left").withColumn("is_copy", is_copy).drop("first")
 
 
 def _words(text: Column, other_space: str = _OTHER_SPACE) -> Column:
@@ -148,7 +153,8 @@ def _signatures(lines: DataFrame, rarities: bytes, bounds: _Bounds) -> DataFrame
 
     def bitmap(parity: int) -> Column:
         """Each word flips one of 128 bits, so two sets differ in at least as many words as their bitmaps in bits."""
-        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft((word & 1) ^ {parity}, int(word >> 1 & 63)))")
+        flipped = f"shiftleft((word & 1) ^ {parity}, int(word >> 1 & 63))"
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flipped})")
 
     ordered = F.sort_array(F.transform(_word_set(F.col("line")), with_rarity))
     sets = lines.where(F.col("line").rlike(r"\S")).select("place", ordered.alias("words"))
@@ -184,16 +190,16 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, bounds: _Bounds) -> Da
 def _postings_with_partners(originals: DataFrame, bounds: _Bounds) -> DataFrame:
     """The prefix words on which a set meets another that passes the filters. Few do."""
     postings = originals.select("digest", "size", "even", "odd", F.posexplode("prefix").alias("index", "word"))
-    is_other = F.col("own.digest") != F.col("other.digest")
-    meeting = postings.alias("own").join(postings.alias("other"), bounds.plausible("own", "other") & is_other, "left_semi")
-    places = originals.select("digest", "even", "place")
-    return materialize(meeting, "meetings").join(places, ["digest", "even"]).drop("digest").distinct()
+    are_partners = bounds.plausible("own", "other") & (F.col("own.digest") != F.col("other.digest"))
+    # Both sides read the same stored table in the same way, so they share one shuffle.
+    meeting = postings.alias("own").join(postings.alias("other"), are_partners, "left_semi")
+    return materialize(meeting, "meetings").join(originals.select(*_SET, "place"), _SET).drop("digest").distinct()
 
 
 def _sets_at(postings: DataFrame, texts: DataFrame) -> DataFrame:
     """``(place, words)`` for the lines that the postings come from."""
     numbers = postings.groupBy("place.identity").agg(F.collect_set("place.number").alias("numbers"))
-    numbered = F.transform(F.split("text", "\n"), lambda line, number: F.struct(number.alias("number"), line.alias("line")))
+    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("number"), line.alias("line")))
     wanted = F.filter(numbered, lambda line: F.array_contains("numbers", line["number"]))
     lines = texts.join(materialize(numbers, "line-numbers"), "identity").select("identity", F.inline(wanted))
     sets = lines.select(F.struct("identity", "number").alias("place"), _word_set(F.col("line")).alias("words"))
