@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm.documents import identity
+from standin.operators.joins import attach, hot_keys
 from standin.operators.ranking import with_position
 from standin.sources.scratch import materialize, materialize_steps
 
@@ -56,15 +57,14 @@ class _Bounds:
         return F.when(F.least(size, other_size) >= max(_LARGE_SET, int(2 / self.ratio)), 2).otherwise(1)
 
     def plausible(self, own: str, other: str) -> Column:
-        """Whether two postings of the same word, given by their tables' aliases, pass all filters."""
+        """Whether two postings of the same word, given by the names of their structs or tables, pass all filters."""
         sizes = [F.col(f"{side}.size") for side in (own, other)]
         overlap, meetings = self.overlap(*sizes), self.meetings(*sizes)
         differing_bits = sum(
             F.bit_count(F.col(f"{own}.{bitmap}").bitwiseXOR(F.col(f"{other}.{bitmap}"))) for bitmap in ("even", "odd")
         )
         return (
-            (F.col(f"{own}.word") == F.col(f"{other}.word"))
-            & (F.least(*sizes) >= overlap)
+            (F.least(*sizes) >= overlap)
             & (differing_bits <= sizes[0] + sizes[1] - 2 * overlap)
             & (F.col(f"{own}.index") < sizes[0] - overlap + meetings)
             & (F.col(f"{other}.index") < sizes[1] - overlap + meetings)
@@ -115,9 +115,9 @@ def _signed_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     placed = lines.select(F.struct("identity", "number").alias("place"), "line")
     signed = materialize(_signatures(placed, _rarities(texts), bounds), "line-signatures")
     repeats = signed.groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("count"))
-    repeats = materialize(repeats.where(F.col("count") > 1).drop("count"), "repeated-sets")
+    repeats = materialize(repeats.where(F.col("count") > 1), "repeated-sets")
     is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
-    return signed.join(repeats, _SET, "left").withColumn("is_copy", is_copy).drop("first")
+    return attach(signed, repeats, _SET, key_counts=repeats).select(*signed.columns, is_copy.alias("is_copy"))
 
 
 def _words(text: Column, other_space: str = _OTHER_SPACE) -> Column:
@@ -188,12 +188,19 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, bounds: _Bounds) -> Da
 
 
 def _postings_with_partners(originals: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The prefix words on which a set meets another that passes the filters. Few do."""
-    postings = originals.select("digest", "size", "even", "odd", F.posexplode("prefix").alias("index", "word"))
-    are_partners = bounds.plausible("own", "other") & (F.col("own.digest") != F.col("other.digest"))
+    """The prefix words on which a set meets another that passes the filters. Few do.
+
+    A word with too many holders for one task is not searched here, and keeps them all.
+    """
+    postings = originals.select("size", *_SET, F.posexplode("prefix").alias("index", "word"))
+    crowded = hot_keys(postings.groupBy("word").count(), ["word"])
+    searched = postings if crowded is None else postings.join(crowded, "word", "left_anti")
+    meet = (F.col("own.word") == F.col("other.word")) & (F.col("own.digest") != F.col("other.digest"))
     # Both sides read the same stored table in the same way, so they share one shuffle.
-    meeting = postings.alias("own").join(postings.alias("other"), are_partners, "left_semi")
-    return materialize(meeting, "meetings").join(originals.select(*_SET, "place"), _SET).drop("digest").distinct()
+    kept = searched.alias("own").join(searched.alias("other"), bounds.plausible("own", "other") & meet, "left_semi")
+    if crowded is not None:
+        kept = kept.unionByName(postings.join(crowded, "word", "left_semi"))
+    return materialize(kept, "meetings").join(originals.select(*_SET, "place"), _SET).drop("digest").distinct()
 
 
 def _sets_at(postings: DataFrame, texts: DataFrame) -> DataFrame:
@@ -206,16 +213,19 @@ def _sets_at(postings: DataFrame, texts: DataFrame) -> DataFrame:
     return sets.dropDuplicates(["place"])
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, bounds: _Bounds) -> DataFrame:
-    in_order = F.col("earlier.position") < F.col("later.position")
-    meetings = later.alias("later").join(earlier.alias("earlier"), bounds.plausible("later", "earlier") & in_order)
+def _candidates(unsettled: DataFrame, earliest: DataFrame, bounds: _Bounds) -> DataFrame:
+    later = unsettled.select("word", F.struct("*").alias("later"))
+    earlier = earliest.select("word", F.struct("*").alias("earlier"))
+    meetings = attach(later, earlier, ["word"], "inner", key_counts=later.groupBy("word").count()).where(
+        bounds.plausible("later", "earlier") & (F.col("earlier.position") < F.col("later.position"))
+    )
     needed = bounds.meetings(F.col("later.size"), F.col("earlier.size")).alias("needed")
     pairs = meetings.groupBy("later.place", F.col("earlier.place").alias("match"), needed).count()
     return pairs.where(F.col("count") >= F.col("needed"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    both = pairs.join(sets, "place").join(sets.toDF("match", "match_words"), "match")
+    both = attach(pairs.join(sets, "place"), sets.toDF("match", "match_words"), ["match"], "inner")
     shared = F.size(F.array_intersect("words", "match_words"))
     return both.where(shared >= bounds.overlap(F.size("words"), F.size("match_words"))).select("place").distinct()
 

@@ -7,6 +7,7 @@ import pytest
 
 from standin.llm import line_dedup
 from standin.llm.line_dedup import dedup_lines
+from standin.operators import joins
 from tests.llm.corpus import documents, edited, in_order, numbered, odd_rows, prose, words
 from tests.support import tuples
 
@@ -41,8 +42,9 @@ def varied_lines():
     return ["\n".join(lines[first : first + 6]) for first in range(0, len(lines), 6)]
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_removals_equal_those_of_all_pairs(large_scale_spark, threshold):
+@pytest.mark.parametrize(("threshold", "hot_rows"), [(0.8, joins.MIN_HOT_ROWS), (0.5, 20)])
+def test_removals_equal_those_of_all_pairs(large_scale_spark, monkeypatch, threshold, hot_rows):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", hot_rows)
     rows = odd_rows(50_000) + numbered(varied_lines())
     assert tuples(dedup_lines(documents(large_scale_spark, rows), threshold)) == brute_force(rows, threshold)
 
