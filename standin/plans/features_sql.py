@@ -55,7 +55,8 @@ def features_excluding(suppliers: str) -> str:
         WITH remaining AS MATERIALIZED (SELECT * FROM unit_reports WHERE supplier_id NOT IN ({suppliers}))
         SELECT period, supplier_id, product_id, role,
                series_history[2] AS series_mean, product_history[2] AS product_mean,
-               e.product_growth_est, e.category_growth_est, e.maker_growth_est, y
+               e.product_growth_est, e.category_growth_est, e.maker_growth_est,
+               CASE WHEN role = 'kept' THEN y END AS y
         FROM ({features(anchors)})
         JOIN (WITH unit_reports AS (SELECT * FROM remaining), panel AS ({panel(anchors)})
               SELECT * RENAME (anchor AS period) FROM ({ESTIMATES_OF_PANEL})) e
