@@ -58,7 +58,8 @@ def boost(training: TrainingSet, fits: Sequence[Fit], learner: Learner, stop: Ca
             if stop() or all(len(fit.errors) == fit.settings.rounds for fit in fits):
                 return
             is_stored = number % PASSES_PER_STORE == PASSES_PER_STORE - 1
-            grown, errors = predictions.run(_Pass(models, work, training.residual_unit, training.max_bins), is_stored)
+            step = _Pass(models, work, training.residual_unit, len(training.predictors), training.max_bins)
+            grown, errors = predictions.run(step, is_stored)
 
             for index, (fit, pending) in enumerate(zip(fits, work)):
                 fit.errors += (errors[index] / training.size_of(fit.held_out)).tolist()
@@ -74,6 +75,8 @@ def boost(training: TrainingSet, fits: Sequence[Fit], learner: Learner, stop: Ca
 
 # Trees travel as bytes, which are far cheaper to pickle than arrays.
 _ROOT = leaves(0, 1).tobytes()
+# Results are keyed by model and round. A model's errors travel under a round of their own.
+_Key = tuple[int, int]
 _ERRORS = -1
 
 
@@ -118,6 +121,7 @@ class _Pass:
     models: Sequence[_Model]
     work: Sequence[_Work]
     unit: float
+    width: int
     max_bins: int
 
     def catch_up(self, state: _State) -> _State:
@@ -133,15 +137,16 @@ class _Pass:
             predictions[index], errors[index] = predicted, np.array(squares)
         return _State(block, predictions, errors)
 
-    def add_up(self, state: _State) -> Iterator[tuple[tuple[int, int], LevelSums | list[np.ndarray]]]:
+    def add_up(self, state: _State) -> Iterator[tuple[_Key, LevelSums | list[np.ndarray]]]:
         block = state.block
-        draws = cache(partial(_draws, block.keys))
+        draws, columns = cache(partial(_draws, block.keys)), cache(self._columns)
         for index, predicted in state.predictions.items():
             settings, held_out, _ = self.models[index]
             residuals, is_training = np.rint((block.labels - predicted) / self.unit), block.folds != held_out
             for round_no, tree in self.work[index].growing.items():
                 rows = (is_training & (draws(settings.seed, round_no) < settings.row_sample)).nonzero()[0]
-                sampled = block.bins.take(rows, axis=0), residuals[rows]
+                predictors = columns(settings.seed, round_no, settings.column_sample)
+                sampled = block.bins.take(rows, axis=0), residuals[rows], predictors
                 yield (index, round_no), level_sums(np.frombuffer(tree, NODE), *sampled, self.max_bins)
             yield (index, _ERRORS), [state.errors[index]]
 
@@ -149,19 +154,16 @@ class _Pass:
     def combine(one: LevelSums | list, other: LevelSums | list) -> LevelSums | list:
         return one.plus(other) if isinstance(one, LevelSums) else one + other
 
-    def conclude(self, width: int, totals: Iterable[tuple]) -> Iterator[tuple[tuple[int, int], bytes | list[float]]]:
-        @cache
-        def usable(seed: int, round_no: int, share: float) -> np.ndarray:
-            draws = _draws(np.arange(width, dtype=np.uint64), seed, round_no)
-            return draws <= np.sort(draws)[max(1, round(share * width)) - 1]
+    def conclude(self, keyed: tuple[_Key, LevelSums | list]) -> tuple[_Key, bytes | list[float]]:
+        (index, round_no), total = keyed
+        if round_no == _ERRORS:
+            return (index, round_no), [math.fsum(by_block) for by_block in zip(*total)]
+        settings, tree = self.models[index].settings, np.frombuffer(self.work[index].growing[round_no], NODE)
+        return (index, round_no), grow(tree, total, self.unit, settings, self.width, self.max_bins).tobytes()
 
-        for (index, round_no), total in totals:
-            if round_no == _ERRORS:
-                yield (index, round_no), [math.fsum(by_block) for by_block in zip(*total)]
-                continue
-            settings, tree = self.models[index].settings, np.frombuffer(self.work[index].growing[round_no], NODE)
-            predictors = usable(settings.seed, round_no, settings.column_sample)
-            yield (index, round_no), grow(tree, total, self.unit, predictors, settings, self.max_bins).tobytes()
+    def _columns(self, seed: int, round_no: int, share: float) -> np.ndarray:
+        draws = _draws(np.arange(self.width, dtype=np.uint64), seed, round_no)
+        return np.argsort(draws)[: max(1, round(share * self.width))]
 
 
 class _Predictions:
@@ -183,9 +185,9 @@ class _Predictions:
 
         self._states = blocks.context.union([blocks] * n_groups).mapPartitionsWithIndex(begin)
         self._reducers = min(n_blocks * n_groups, blocks.context.defaultParallelism) if n_blocks > 1 else 0
-        self._width, self._stores = len(training.predictors), 0
+        self._stores = 0
 
-    def run(self, step: _Pass, store: bool) -> tuple[dict[tuple[int, int], bytes], list[np.ndarray]]:
+    def run(self, step: _Pass, store: bool) -> tuple[dict[_Key, bytes], list[np.ndarray]]:
         """One Spark job: the grown trees by model and round, and each model's summed errors after its new trees."""
         states = self._states.map(step.catch_up)
         if store:
@@ -193,9 +195,10 @@ class _Predictions:
         sums = states.flatMap(step.add_up)
         if self._reducers:
             sums = sums.reduceByKey(step.combine, self._reducers)
-        results = dict(sums.mapPartitions(partial(step.conclude, self._width)).collect())
+        results = dict(sums.map(step.conclude).collect())
         if store:
-            self._states, _ = states, self._states.unpersist()
+            self._states.unpersist()
+            self._states = states
         return results, [np.array(results[index, _ERRORS]) for index in range(len(step.models))]
 
     def _keep(self, states: RDD) -> None:

@@ -68,19 +68,21 @@ def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
     return nodes
 
 
-def level_sums(tree: Tree, bins: np.ndarray, residuals: np.ndarray, max_bins: int) -> LevelSums:
-    """Add up some rows, whose ``residuals`` are whole numbers."""
-    nodes, is_open, width = route(tree, bins), tree["open"], bins.shape[1]
+def level_sums(tree: Tree, bins: np.ndarray, residuals: np.ndarray, predictors: np.ndarray, max_bins: int) -> LevelSums:
+    """Add up some rows, whose ``residuals`` are whole numbers, for the ``predictors`` that the tree may use."""
+    nodes, is_open = route(tree, bins), tree["open"]
     rows = is_open[nodes].nonzero()[0]
-    cells = bins.take(rows, axis=0) + np.arange(0, width * max_bins, max_bins)
-    cells += ((is_open.cumsum() - 1) * (width * max_bins))[nodes[rows], None]
-    return LevelSums(Sums.of(nodes, residuals), Sums.of(cells.ravel(), residuals[rows].repeat(width)))
+    leaf_starts = (is_open.cumsum() - 1) * (bins.shape[1] * max_bins)
+    cells = np.add.outer(predictors * max_bins, leaf_starts[nodes[rows]])
+    cells += bins.take(rows, axis=0).T[predictors]
+    return LevelSums(Sums.of(nodes, residuals), Sums.of(cells.ravel(), np.tile(residuals[rows], len(predictors))))
 
 
-def grow(tree: Tree, sums: LevelSums, unit: float, usable: np.ndarray, settings: BoostSettings, max_bins: int) -> Tree:
-    """Give each open leaf its best split on a ``usable`` predictor, and all leaves their penalised mean residual.
+def grow(tree: Tree, sums: LevelSums, unit: float, settings: BoostSettings, width: int, max_bins: int) -> Tree:
+    """Give each open leaf its best split, and all leaves their penalised mean residual.
 
-    ``unit`` is what a residual of 1 stands for. Ties go to the first predictor and the lowest cut.
+    ``unit`` is what a residual of 1 stands for, and ``width`` the number of all predictors. Ties go
+    to the first predictor and the lowest cut.
     """
     counts, totals = np.zeros((2, len(tree)), np.int64)
     counts[sums.by_leaf.cells], totals[sums.by_leaf.cells] = sums.by_leaf.counts, sums.by_leaf.residuals
@@ -93,15 +95,14 @@ def grow(tree: Tree, sums: LevelSums, unit: float, usable: np.ndarray, settings:
 
     # The cells of one leaf and predictor are adjacent, so running sums give the left side of every cut.
     runs = sums.by_bin.cells // max_bins
-    nodes, predictors = tree["open"].nonzero()[0][runs // len(usable)], runs % len(usable)
-    run_starts = _starts(runs)
+    nodes, run_starts = tree["open"].nonzero()[0][runs // width], _starts(runs)
     left_counts = _running(sums.by_bin.counts, run_starts, counts[nodes[run_starts]])
     left_totals = _running(sums.by_bin.residuals, run_starts, totals[nodes[run_starts]])
     right_counts, right_totals = counts[nodes] - left_counts, totals[nodes] - left_totals
 
     least_rows = max(settings.min_leaf_weight, 1)
     scores = shrunk(left_totals) ** 2 / weight(left_counts) + shrunk(right_totals) ** 2 / weight(right_counts)
-    scores *= usable[predictors] & (np.minimum(left_counts, right_counts) >= least_rows)
+    scores *= np.minimum(left_counts, right_counts) >= least_rows
     best, node_starts = np.zeros(len(tree)), _starts(nodes)
     best[nodes[node_starts]] = np.maximum.reduceat(scores, node_starts)
     best[best * (1 - _ROUNDING) - shrunk(totals) ** 2 / weight(counts) <= settings.min_split_gain] = np.nan
@@ -111,7 +112,7 @@ def grow(tree: Tree, sums: LevelSums, unit: float, usable: np.ndarray, settings:
     grown, parents = leaves(0, len(tree) + 2 * len(chosen)), nodes[chosen]
     grown[: len(tree)] = tree
     grown["left"][parents] = np.arange(len(tree), len(grown), 2)
-    grown["predictor"][parents], grown["cut"][parents] = predictors[chosen], sums.by_bin.cells[chosen] % max_bins
+    grown["predictor"][parents], grown["cut"][parents] = runs[chosen] % width, sums.by_bin.cells[chosen] % max_bins
     counts = np.concatenate([counts, np.array([left_counts[chosen], right_counts[chosen]]).ravel("F")])
     totals = np.concatenate([totals, np.array([left_totals[chosen], right_totals[chosen]]).ravel("F")])
     grown["value"] = np.sign(totals) * shrunk(totals) / weight(counts)
