@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,12 +11,14 @@ from pyspark.sql import functions as F
 
 from standin.llm.chunks import Columns, describe_texts, lists, map_chunks
 from standin.llm.documents import identity, repeat_rows
+from standin.llm.hash_arrays import HashArrays
 from standin.llm.pieces import SharedTokenizer
-from standin.llm.spans import Texts, number_distinct
-from standin.sources.scratch import materialize, materialize_steps
+from standin.llm.spans import Texts, hash_strings, number_distinct
+from standin.sources.scratch import materialize, materialize_steps, scratch_path
+
+COMMON_PRE_TOKENS = 1 << 20
 
-COMMON_PRE_TOKENS = 1 << 18
-COMMON_PRE_TOKEN_BYTES = 64
+_FREQUENCIES = "tokens long, rare array<struct<pre_token: binary, frequency: long>>"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = COMMON_PRE_TOKENS) -> DataFrame:
@@ -23,15 +27,33 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = COMMON_PRE_
     No special tokens are added, and nothing is cut or padded. A null text counts as empty. Rows with
     a null or repeated id each get their own result.
 
-    The piece counts of the ``common`` most frequent short pre-tokens are broadcast, which takes
-    every hot key out of the shuffle. All others are joined by key.
+    Each text's pre-token frequencies are joined to the piece counts in two parts. Up to ``common``
+    of the most frequent pre-tokens are joined where the text is read, which keeps every hot key out
+    of the shuffle. All others are joined by key.
     """
-    tokenizer = SharedTokenizer.read(docs.sparkSession, tokenizer_file)
-    return materialize_steps(docs.sparkSession, lambda: _count(docs, tokenizer, common), "token-counts")
+    spark = docs.sparkSession
+    tokenizer = SharedTokenizer.read(spark, tokenizer_file)
+
+    def steps() -> DataFrame:
+        pieces = materialize(piece_counts(docs, tokenizer), "piece-counts")
+        frequent = _most_frequent(pieces, common).withColumnRenamed("pieces", "value")
+        common_pieces = HashArrays.write(frequent, scratch_path(spark, "common-pieces"))
+        listed = materialize(_frequencies(docs, tokenizer, common_pieces), "frequencies")
+
+        rare = listed.select("identity", F.inline("rare")).join(pieces, "pre_token")
+        rare = rare.select("identity", (F.col("frequency") * F.col("pieces")).alias("tokens"))
+        totals = listed.drop("rare").unionByName(rare, allowMissingColumns=True).groupBy("identity").agg(
+            F.max("n_bytes").alias("n_bytes"),
+            F.expr("sum(tokens) div count(n_bytes)").alias("n_tokens"),
+            F.count("n_bytes").alias("n_rows"),
+        )
+        return repeat_rows(totals, "n_rows").select("identity.doc_id", "n_bytes", "n_tokens")
+
+    return materialize_steps(spark, steps, "token-counts")
 
 
 def piece_counts(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """``(pre_token, occurrences, pieces)`` for each distinct pre-token of all texts."""
+    """``(pre_token, occurrences, key, pieces)`` for each distinct pre-token of all texts; ``key`` is its hash."""
 
     def tally(chunk: pa.RecordBatch) -> Columns:
         spans = tokenizer.vocabulary().pre_tokens(Texts(chunk["text"]))
@@ -39,47 +61,36 @@ def piece_counts(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
         return {"pre_token": spans.strings(examples), "occurrences": np.bincount(numbers)}
 
     def count_pieces(pre_tokens: pa.Array) -> Columns:
-        return {"pieces": tokenizer.vocabulary().pieces(pre_tokens)[0]}
+        return {"key": hash_strings(pre_tokens).view(np.int64), "pieces": tokenizer.vocabulary().pieces(pre_tokens)[0]}
 
     tallies = map_chunks(docs.select("text"), tally, "pre_token binary, occurrences long")
     distinct = tallies.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
-    return describe_texts(distinct.withColumn("text", F.col("pre_token")), count_pieces, "pieces long")
+    return describe_texts(distinct.withColumn("text", F.col("pre_token")), count_pieces, "key long, pieces long")
+
+
+def _most_frequent(pieces: DataFrame, at_most: int) -> DataFrame:
+    """Cut by a histogram of the counts, which needs no sorting in one task."""
+    level = F.floor(4 * F.log2("occurrences"))
+    histogram = sorted(pieces.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    return pieces.where(level.isin([value for (value, _), total in zip(histogram, totals) if total <= at_most]))
 
 
-def pre_token_frequencies(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """Replace ``text`` with ``frequencies``: the text's distinct pre-tokens and how often it has each."""
+def _frequencies(docs: DataFrame, tokenizer: SharedTokenizer, common_pieces: HashArrays) -> DataFrame:
+    """For each row, the ``tokens`` of its common pre-tokens, and its ``rare`` ones with their frequencies."""
 
     def describe(texts: pa.Array) -> Columns:
         spans = tokenizer.vocabulary().pre_tokens(Texts(texts))
         numbers, examples = number_distinct(spans.hashes + spans.owners.view(np.uint64))
-        entries = [spans.strings(examples).cast(pa.binary()), pa.array(np.bincount(numbers))]
-        offsets = np.searchsorted(spans.owners[examples], np.arange(len(texts) + 1))
-        return {"frequencies": lists(offsets, pa.StructArray.from_arrays(entries, ["pre_token", "frequency"]))}
-
-    return describe_texts(docs, describe, "frequencies array<struct<pre_token: binary, frequency: long>>")
-
-
-def _count(docs: DataFrame, tokenizer: SharedTokenizer, common: int) -> DataFrame:
-    pieces = materialize(piece_counts(docs, tokenizer), "piece-counts")
-    short = pieces.where(F.length("pre_token") <= COMMON_PRE_TOKEN_BYTES)
-    most_frequent = short.orderBy(F.desc("occurrences"), "pre_token").limit(common).drop("occurrences")
-
-    document = identity().withField("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    listed = pre_token_frequencies(docs.select(document.alias("document"), "text"), tokenizer)
-    keys = listed.select("document.*").columns
-    entries = listed.select("document.*", F.posexplode_outer("frequencies").alias("entry", "of"))
-    entries = entries.select(*keys, "of.*", (F.coalesce("entry", F.lit(0)) == 0).cast("long").alias("n_rows"))
-
-    # Common pre-tokens collapse into one row per document before anything is shuffled.
-    is_rare = F.col("pieces").isNull()
-    subtotals = (
-        entries.join(F.broadcast(most_frequent), "pre_token", "left")
-        .groupBy(*keys, F.when(is_rare, F.col("pre_token")).alias("pre_token"))
-        .agg(F.sum(F.col("frequency") * F.coalesce("pieces", F.lit(1))).alias("units"), F.sum("n_rows").alias("n_rows"))
-    )
-    subtotals = materialize(subtotals, "subtotals")
-    rare = subtotals.join(pieces, "pre_token").withColumn("units", F.col("units") * F.col("pieces"))
-    counted = subtotals.where(F.col("pre_token").isNull()).unionByName(rare.select(subtotals.columns))
-    totals = counted.groupBy(*keys).agg(F.sum("units").alias("units"), F.sum("n_rows").alias("n_rows"))
-    n_tokens = F.coalesce(F.expr("units div n_rows"), F.lit(0))
-    return repeat_rows(totals.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), "n_rows"), "n_rows")
+        frequencies, owners = np.bincount(numbers), spans.owners[examples]
+        pieces = common_pieces.look_up(spans.hashes[examples])
+        rare = np.flatnonzero(pieces == 0)
+        fields = [spans.strings(examples[rare]).cast(pa.binary()), frequencies[rare]]
+        entries = pa.StructArray.from_arrays(fields, ["pre_token", "frequency"])
+        return {
+            "tokens": np.bincount(owners, frequencies * pieces, len(texts)).astype(np.int64),
+            "rare": lists(np.searchsorted(owners[rare], np.arange(len(texts) + 1)), entries),
+        }
+
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return describe_texts(docs.select(identity().alias("identity"), n_bytes, "text"), describe, _FREQUENCIES)
