@@ -89,6 +89,10 @@ class Lookback:
         """The periods on the stride that precede ``anchor``, earliest first."""
         return tuple(shift(anchor, -months) for months in reversed(self.offsets[1:]))
 
+    def months_read(self, anchors: Iterable[date]) -> set[date]:
+        """The months that any of ``anchors`` reads, without those that merely lie between distant anchors."""
+        return {month for anchor in anchors for month in period_range(*self.span([anchor]))}
+
     def span(self, anchors: Iterable[date]) -> Span:
         """The first and last month that ``anchors`` read; an empty span without anchors."""
         anchors = sorted(anchors)

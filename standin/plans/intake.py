@@ -12,7 +12,7 @@ from standin.inputs import Data, Inputs
 from standin.operators.formula import first_gap_estimates, pool_sizes
 from standin.operators.roster import panel_members
 from standin.operators.sales import SERIES, USABLE, report_status
-from standin.periods import Lookback, period_range
+from standin.periods import Lookback
 from standin.plans.defaults import QUARTERLY
 from standin.sources.deliveries import OK, ingest_report_csv
 from standin.sources.sas import load_sas_extracts
@@ -37,7 +37,7 @@ def impute_from_deliveries(
     table.overwrite(combined)
 
     anchors = inputs.cutoff_months
-    sales = table.read({month for anchor in anchors for month in period_range(*lookback.span([anchor]))})
+    sales = table.read(lookback.months_read(anchors))
     members = materialize(panel_members(sales, inputs.cutoffs, anchors, lookback), "members")
     old_members = panel_members(sales.where(F.col("source") == HISTORY), inputs.cutoffs, anchors, lookback)
     estimates = first_gap_estimates(sales, members, anchors, lookback)
