@@ -31,8 +31,9 @@ _RARITY_SHIFT = 56
 _OTHER_SPACE = r"[\t\x0B\f\r]"
 # The parts of a signature that together tell one set of words from another.
 _SET = ["digest", "even", "odd"]
-# Sets of this size must share two prefix words, which makes up for their fuller bitmaps.
-_LARGE_SET = 64
+# For every so many words that two sets must share, they must meet on one more prefix word. This
+# takes over from the bitmaps, which say little about large sets.
+_WORDS_PER_MEETING = 40
 _FIRST_HOLDERS = 2
 _HOLDERS_GROWTH = 32
 
@@ -44,8 +45,11 @@ class _Bounds:
     ratio: Fraction
 
     def prefix_length(self, size: Column) -> Column:
-        least_overlap = _ceil_div(size.cast("long") * self.ratio.numerator, self.ratio.denominator)
-        return (size - least_overlap + self.meetings(size, size)).cast("int")
+        return (size - self.least_overlap(size) + self.meetings(size, size)).cast("int")
+
+    def least_overlap(self, size: Column) -> Column:
+        """How many words a set shares at least with any similar one."""
+        return _ceil_div(size.cast("long") * self.ratio.numerator, self.ratio.denominator)
 
     def overlap(self, size: Column, other_size: Column) -> Column:
         """How many words two similar sets share at least."""
@@ -54,7 +58,7 @@ class _Bounds:
 
     def meetings(self, size: Column, other_size: Column) -> Column:
         """On how many prefix words two similar sets meet at least."""
-        return F.when(F.least(size, other_size) >= max(_LARGE_SET, int(2 / self.ratio)), 2).otherwise(1)
+        return _ceil_div(self.least_overlap(F.least(size, other_size)), _WORDS_PER_MEETING)
 
     def plausible(self, own: str, other: str) -> Column:
         """Whether two postings of the same word, given by the names of their structs or tables, pass all filters."""
