@@ -12,6 +12,7 @@ Everything here is DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,11 +27,11 @@ from standin.sources.scratch import materialize, materialize_steps
 # Words are counted in this many hash buckets, which bounds the table of rarities that every task gets.
 RARITY_BUCKETS = 1 << 20
 
-_RARITY_PAGE = 1 << 12
+_RARITY_LEVELS = 128
 _RARITY_SHIFT = 56
-_OTHER_SPACE = r"[\t\x0B\f\r]"
+_OTHER_SPACE = "\t\v\f\r"
 # The parts of a signature that together tell one set of words from another.
-_SET = ["digest", "even", "odd"]
+_SET = ["digest", "low", "high"]
 # For every so many words that two sets must share, they must meet on one more prefix word. This
 # takes over from the bitmaps, which say little about large sets.
 _WORDS_PER_MEETING = 40
@@ -65,11 +66,11 @@ class _Bounds:
         sizes = [F.col(f"{side}.size") for side in (own, other)]
         overlap, meetings = self.overlap(*sizes), self.meetings(*sizes)
         differing_bits = sum(
-            F.bit_count(F.col(f"{own}.{bitmap}").bitwiseXOR(F.col(f"{other}.{bitmap}"))) for bitmap in ("even", "odd")
+            F.bit_count(F.col(f"{own}.{bitmap}").bitwiseXOR(F.col(f"{other}.{bitmap}"))) for bitmap in ("low", "high")
         )
         return (
-            (F.least(*sizes) >= overlap)
-            & (differing_bits <= sizes[0] + sizes[1] - 2 * overlap)
+            (differing_bits <= sizes[0] + sizes[1] - 2 * overlap)
+            & (F.least(*sizes) >= overlap)
             & (F.col(f"{own}.index") < sizes[0] - overlap + meetings)
             & (F.col(f"{other}.index") < sizes[1] - overlap + meetings)
         )
@@ -92,13 +93,15 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     marked = texts.join(removals, "identity", "left").select(
         "identity.doc_id",
+        "text",
         F.split("text", "\n").alias("lines"),
         F.coalesce("removed_lines", F.array()).alias("removed_lines"),
     )
     staying = F.array_except(F.transform("lines", lambda _, number: number), "removed_lines")
+    shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     return marked.select(
         "doc_id",
-        F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text"),
+        F.when(F.size("removed_lines") > 0, shortened).otherwise(F.col("text")).alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.size("removed_lines").cast("long").alias("n_removed"),
         "removed_lines",
@@ -117,16 +120,19 @@ def _signed_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """The signatures of all lines. ``is_copy`` marks those whose very set an earlier line has."""
     lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     placed = lines.select(F.struct("identity", "number").alias("place"), "line")
-    signed = materialize(_signatures(placed, _rarities(texts), bounds), "line-signatures")
+    signed = materialize(_signatures(placed, _rarities(placed), bounds), "line-signatures")
     repeats = signed.groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("count"))
     repeats = materialize(repeats.where(F.col("count") > 1), "repeated-sets")
     is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
     return attach(signed, repeats, _SET, key_counts=repeats).select(*signed.columns, is_copy.alias("is_copy"))
 
 
-def _words(text: Column, other_space: str = _OTHER_SPACE) -> Column:
-    """Splitting at a plain space is several times faster than splitting at a pattern."""
-    return F.split(F.regexp_replace(F.lower(text), other_space, " "), " ")
+def _words(line: Column) -> Column:
+    """Replacing and splitting at plain characters is several times faster than splitting at a pattern."""
+    spaced = F.lower(line)
+    for space in _OTHER_SPACE:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _word_hash(word: Column) -> Column:
@@ -137,28 +143,39 @@ def _word_set(line: Column) -> Column:
     return F.array_except(F.transform(_words(line), _word_hash), F.array(_word_hash(F.lit(""))))
 
 
-def _rarities(texts: DataFrame) -> bytes:
-    """For each hash bucket of words, a byte that grows with the logarithm of its count in all texts."""
-    words = texts.select(F.explode(_words(F.col("text"), r"[\t-\r]")).alias("word"))
-    counts = words.groupBy(_word_hash(F.col("word")).bitwiseAND(RARITY_BUCKETS - 1).alias("bucket")).count()
-    every = texts.sparkSession.range(RARITY_BUCKETS).toDF("bucket").join(counts, "bucket", "left")
-    level = F.char(F.ceil(2 * F.log2(F.coalesce("count", F.lit(0)) + 1)))
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", level.alias("level"))))["level"]
-    pages = every.groupBy(F.floor(F.col("bucket") / _RARITY_PAGE)).agg(F.array_join(in_order, ""))
-    return "".join(levels for _, levels in sorted(pages.collect())).encode()
+def _rarity_bucket(word_hash: Column) -> Column:
+    return F.hash(word_hash).bitwiseAND(RARITY_BUCKETS - 1)
+
+
+def _rarities(lines: DataFrame) -> bytes:
+    """For each hash bucket of words, a byte that grows with the logarithm of its count in all lines."""
+    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+    counts = words.groupBy(_rarity_bucket(_word_hash(F.col("word"))).alias("bucket")).count()
+    rarities = bytearray(RARITY_BUCKETS)
+    for level, buckets in counts.groupBy(F.ceil(2 * F.log2("count"))).agg(F.collect_list("bucket")).collect():
+        for bucket in buckets:
+            rarities[bucket] = level
+    return bytes(rarities)
+
+
+def _look_up(values: Iterable[int], index: Column) -> Column:
+    """One of some 64-bit constants. Spark interprets lambdas, where this costs far less than casts and shifts."""
+    signed = (value - (1 << 64) if value >> 63 else value for value in values)
+    return F.expr(f"array({', '.join(f'{value}L' for value in signed)})")[index]
 
 
 def _signatures(lines: DataFrame, rarities: bytes, bounds: _Bounds) -> DataFrame:
     """For each line with a word: its set's size, digest and two bitmaps, and its prefix."""
 
     def with_rarity(word: Column) -> Column:
-        level = F.substring(F.lit(rarities), word.bitwiseAND(RARITY_BUCKETS - 1).cast("int") + 1, 1)
-        return F.shiftleft(F.ascii(level.cast("string")).cast("long"), _RARITY_SHIFT).bitwiseOR(word)
+        level = F.ascii(F.substring(F.lit(rarities), _rarity_bucket(word) + 1, 1).cast("string"))
+        return _look_up((each << _RARITY_SHIFT for each in range(_RARITY_LEVELS)), level).bitwiseOR(word)
 
-    def bitmap(parity: int) -> Column:
+    def bitmap(half: int) -> Column:
         """Each word flips one of 128 bits, so two sets differ in at least as many words as their bitmaps in bits."""
-        flipped = f"shiftleft((word & 1) ^ {parity}, int(word >> 1 & 63))"
-        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flipped})")
+        flips = [1 << bit % 64 if bit // 64 == half else 0 for bit in range(128)]
+        none = F.lit(0).cast("long")
+        return F.aggregate("words", none, lambda bits, word: bits.bitwiseXOR(_look_up(flips, word.bitwiseAND(127))))
 
     ordered = F.sort_array(F.transform(_word_set(F.col("line")), with_rarity))
     sets = lines.where(F.col("line").rlike(r"\S")).select("place", ordered.alias("words"))
@@ -167,8 +184,8 @@ def _signatures(lines: DataFrame, rarities: bytes, bounds: _Bounds) -> DataFrame
         "place",
         F.size("words").alias("size"),
         F.xxhash64("words").alias("digest"),
-        bitmap(1).alias("even"),
-        bitmap(0).alias("odd"),
+        bitmap(0).alias("low"),
+        bitmap(1).alias("high"),
         F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
     )
 
