@@ -28,6 +28,7 @@ from standin.sources.scratch import materialize, materialize_steps
 RARITY_BUCKETS = 1 << 20
 
 _RARITY_LEVELS = 128
+_RARITY_PAGES = 1024
 _RARITY_SHIFT = 56
 _OTHER_SPACE = "\t\v\f\r"
 # The parts of a signature that together tell one set of words from another.
@@ -151,9 +152,10 @@ def _rarities(lines: DataFrame) -> bytes:
     """For each hash bucket of words, a byte that grows with the logarithm of its count in all lines."""
     words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
     counts = words.groupBy(_rarity_bucket(_word_hash(F.col("word"))).alias("bucket")).count()
+    entry = F.col("bucket") * _RARITY_LEVELS + F.ceil(2 * F.log2("count"))
     rarities = bytearray(RARITY_BUCKETS)
-    for level, buckets in counts.groupBy(F.ceil(2 * F.log2("count"))).agg(F.collect_list("bucket")).collect():
-        for bucket in buckets:
+    for _, page in counts.groupBy(F.col("bucket") % _RARITY_PAGES).agg(F.collect_list(entry)).collect():
+        for bucket, level in (divmod(each, _RARITY_LEVELS) for each in page):
             rarities[bucket] = level
     return bytes(rarities)
 
