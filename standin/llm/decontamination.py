@@ -3,6 +3,10 @@
 Items and documents are cut into windows of a few tokens, each hashed as it stands and as a
 template. Equal windows are joined. Windows of an item that match at the same offset in a document
 form an *alignment*, which counts only if its slots are filled consistently.
+
+Every item is judged by itself. Items with the same template and the same pattern of repeated slots
+form a *family*, whose common windows are joined only once. Items that also fill the slots alike are
+one *variant* of the family.
 """
 
 from __future__ import annotations
@@ -13,20 +17,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standin.llm.chunks import Columns, describe_texts, lists
 from standin.llm.documents import identity, without
-from standin.llm.spans import offsets_of, ranges, sliding_hashes
+from standin.llm.spans import number_distinct, offsets_of, ranges, sliding_hashes
 from standin.llm.templates import NUMBER, PLAIN, Templates
 from standin.operators.joins import attach
 from standin.sources.scratch import materialize, materialize_steps
 
 MAX_SIEVE_BITS = 27
 
-_WINDOW_FIELDS = ("key", "start", "width", "verbatim", "kinds", "values")
-_WINDOW = "struct<key: long, start: long, width: long, verbatim: boolean, kinds: array<byte>, values: array<long>>"
+_WINDOW_FIELDS = ("key", "start", "width", "n_slots", "verbatim", "kinds", "values")
+_WINDOW = (
+    "struct<key: long, start: long, width: long, n_slots: long, verbatim: boolean,"
+    " kinds: array<byte>, values: array<long>>"
+)
 _WINDOWS = f"n_tokens long, windows array<{_WINDOW}>"
 
 
@@ -49,9 +56,9 @@ class Matching:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``(doc_id, contaminated, reparameterised, matched_tokens, item_ids)`` for every row.
 
-    ``benchmark`` has ``item_id`` and ``text``. ``matched_tokens`` counts the longest matched stretch,
-    and ``reparameterised`` says that some slot holds another value than in the item. A window that
-    several items share is credited to the first. Null and empty texts match nothing, and rows with a
+    ``benchmark`` has ``item_id`` and ``text``. ``matched_tokens`` counts the longest stretch that matches
+    one item, and ``item_ids`` lists every item contained. ``reparameterised`` says that some passage
+    matches only with other values in its slots. Null and empty texts match nothing, and rows with a
     null or repeated id are judged each by itself.
     """
     verdicts = _verdicts(docs, benchmark, matching)
@@ -67,25 +74,27 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     spark = docs.sparkSession
 
     def steps() -> DataFrame:
-        wanted = materialize(_item_windows(benchmark, matching), "item-windows")
+        items = materialize(_items(benchmark, matching), "items")
+        wanted = materialize(_item_windows(items), "item-windows")
         widths = sorted(row.width for row in wanted.select("item.width").distinct().collect()) or [matching.window]
         sieve = spark.sparkContext.broadcast(Sieve.of(wanted))
 
         def describe(chunk: pa.Array) -> Columns:
-            return _windows(Templates.of(chunk), widths, sieve.value.passes)
+            templates = Templates.of(chunk)
+            return _windows(templates, templates.values, widths, sieve.value.passes)
 
         texts = docs.select(identity().alias("identity"), F.make_valid_utf8("text").alias("text"))
         scanned = materialize(describe_texts(texts, describe, _WINDOWS), "document-windows")
         suspects = scanned.where(F.size("windows") > 0).dropDuplicates(["identity"])
-        matches = attach(suspects.select("identity", F.inline("windows")), wanted, ["key"], "inner")
-        found = materialize(_stretches(_consistent_alignments(matches, matching), matching), "stretches")
-        contaminated = F.coalesce(F.col("matched_tokens") >= F.col("needed"), F.lit(False))
+        matches = _matches(suspects.select("identity", F.inline("windows")), wanted)
+        stretches = _stretches(_consistent_alignments(matches, matching), matching)
+        found = materialize(_findings(stretches, items, matching), "findings")
         return attach(scanned.select("identity"), found, ["identity"]).select(
             "identity",
-            contaminated.alias("contaminated"),
-            (contaminated & F.col("refilled")).alias("reparameterised"),
+            F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
+            F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
             F.coalesce("matched_tokens", F.lit(0)).cast("long").alias("matched_tokens"),
-            F.when(contaminated, F.col("item_ids")).otherwise(F.array()).alias("item_ids"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
         )
 
     return materialize_steps(spark, steps, "contamination")
@@ -119,8 +128,10 @@ class Sieve:
         return (words >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _windows(templates: Templates, widths: Sequence[int], choose: Callable[[np.ndarray], np.ndarray]) -> Columns:
-    """Each text's windows at the positions that ``choose`` picks given all keys.
+def _windows(
+    templates: Templates, labels: np.ndarray, widths: Sequence[int], choose: Callable[[np.ndarray], np.ndarray]
+) -> Columns:
+    """Each text's windows at the positions that ``choose`` picks given all keys, with the ``labels`` of their slots.
 
     A template window has a slot, and is at least half plain words.
     """
@@ -138,34 +149,65 @@ def _windows(templates: Templates, widths: Sequence[int], choose: Callable[[np.n
     columns = [np.concatenate(column) for column in zip(*parts)]
     keys, firsts, sizes, is_verbatim = (column[np.argsort(columns[1], kind="stable")] for column in columns)
 
-    slot_counts = np.where(is_verbatim, 0, slots_before[firsts + sizes] - slots_before[firsts])
+    n_slots = slots_before[firsts + sizes] - slots_before[firsts]
+    slot_counts = np.where(is_verbatim, 0, n_slots)
     slot_tokens = np.flatnonzero(templates.kinds)[ranges(slots_before[firsts], slot_counts)]
     kinds = lists(offsets_of(slot_counts), templates.kinds[slot_tokens])
-    values = lists(offsets_of(slot_counts), templates.values[slot_tokens].view(np.int64))
-    fields = [keys.view(np.int64), firsts - tokens.bounds[tokens.owners[firsts]], sizes, is_verbatim, kinds, values]
+    values = lists(offsets_of(slot_counts), labels[slot_tokens].view(np.int64))
+    starts = firsts - tokens.bounds[tokens.owners[firsts]]
+    fields = [keys.view(np.int64), starts, sizes, n_slots, is_verbatim, kinds, values]
     windows = pa.StructArray.from_arrays(fields, _WINDOW_FIELDS)
     return {"n_tokens": tokens.counts, "windows": lists(np.searchsorted(firsts, tokens.bounds), windows)}
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``(key, item)`` with one row per key, so that the join never multiplies a document's windows."""
+def _slot_pattern(templates: Templates) -> np.ndarray:
+    """For each token, the first position in its text with the same kind and value."""
+    tokens = templates.tokens
+    numbers, examples = number_distinct(templates.values + templates.kinds.astype(np.uint64))
+    _, firsts, which = np.unique(tokens.owners * len(examples) + numbers, return_index=True, return_inverse=True)
+    return firsts[which] - tokens.bounds[tokens.owners]
+
+
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """``(item_id, n_tokens, windows, family, variant)`` for every item."""
     widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
 
     def describe(chunk: pa.Array) -> Columns:
-        return _windows(Templates.of(chunk), widths, lambda keys: np.arange(len(keys)))
+        templates = Templates.of(chunk)
+        return _windows(templates, _slot_pattern(templates), widths, lambda keys: np.arange(len(keys)))
 
     items = describe_texts(benchmark.select("item_id", F.make_valid_utf8("text").alias("text")), describe, _WINDOWS)
-    windows = items.select("item_id", "n_tokens", F.inline("windows"))
-    widest = windows.where(F.col("width") == F.least("n_tokens", F.lit(matching.window)))
-    first = F.min(F.struct("item_id", "start", "width", "n_tokens", "values"))
-    return widest.groupBy("key").agg(first.alias("item"))
+    widest = F.filter("windows", lambda window: window["width"] == F.least("n_tokens", F.lit(matching.window)))
+    family = F.xxhash64("n_tokens", F.filter("windows", _is_common))
+    return items.withColumn("windows", widest).withColumns({"family": family, "variant": F.xxhash64("windows")})
+
+
+def _is_common(window: Column) -> Column:
+    """Whether all items of a family have the window, however they fill their slots."""
+    return ~window["verbatim"] | (window["n_slots"] == 0)
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``(key, item)`` for every place of every key. ``item.variant`` is null for a whole family's window."""
+    windows = items.select("family", "variant", "n_tokens", F.explode("windows").alias("window"))
+    variant = F.when(~_is_common(F.col("window")), F.col("variant")).alias("variant")
+    item = F.struct("family", variant, "n_tokens", "window.start", "window.width", "window.values")
+    return windows.select("window.key", item.alias("item")).distinct()
+
+
+def _matches(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All pairs of a document's and an item's window with equal keys. A key is salted by the pairs it makes."""
+    places = wanted.groupBy("key").agg(F.count("*").alias("places"))
+    counts = windows.groupBy("key").count().join(places, "key")
+    pairs = counts.select("key", (F.col("count") * F.col("places")).alias("count"))
+    return attach(windows, wanted, ["key"], "inner", pairs)
 
 
 def _consistent_alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     was, now = F.col("item.values").alias("was"), F.col("values").alias("now")
     fillings = F.arrays_zip(F.col("kinds").alias("kind"), was, now)
     offset = (F.col("start") - F.col("item.start")).alias("offset")
-    alignments = matches.groupBy("identity", "item.item_id", "item.n_tokens", "verbatim", offset).agg(
+    alignments = matches.groupBy("identity", "item.family", "item.variant", "item.n_tokens", "verbatim", offset).agg(
         _union(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("covered"),
         _union(fillings).alias("fillings"),
     )
@@ -180,13 +222,15 @@ def _conflicts(fillings: Column) -> Column:
 
 
 def _stretches(alignments: DataFrame, matching: Matching) -> DataFrame:
-    documents = alignments.groupBy("identity").agg(
-        F.sort_array(_union(F.col("covered"))).alias("covered"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.least(F.min("n_tokens"), F.lit(matching.min_tokens)).alias("needed"),
-        F.bool_or(F.exists("fillings", lambda filling: filling["was"] != filling["now"])).alias("refilled"),
+    """The positions that each family and each variant covers in a document, and the longest stretch of them."""
+    own = alignments.groupBy("identity", "family", "variant", "n_tokens").agg(
+        _union(F.col("covered")).alias("covered"), _union(F.when(F.col("verbatim"), F.col("covered"))).alias("copied")
     )
 
+    def with_family(positions: str) -> Column:
+        common = F.first(F.when(F.col("variant").isNull(), F.col(positions)), ignorenulls=True)
+        return F.array_union(positions, F.coalesce(common.over(Window.partitionBy("identity", "family")), F.array()))
+
     def state(last: Column, run: Column, longest: Column) -> Column:
         return F.struct(last.cast("long").alias("last"), run.alias("run"), longest.alias("longest"))
 
@@ -195,8 +239,27 @@ def _stretches(alignments: DataFrame, matching: Matching) -> DataFrame:
         return state(position, run, F.greatest(so_far["longest"], run))
 
     longest = F.aggregate("covered", state(F.lit(0), F.lit(0), F.lit(0)), extend)["longest"]
-    return documents.withColumn("matched_tokens", longest).drop("covered")
+    whole = own.withColumns({"covered": F.sort_array(with_family("covered")), "copied": with_family("copied")})
+    return whole.withColumns({"matched_tokens": longest, "refilled": F.size("covered") > F.size("copied")})
+
+
+def _findings(stretches: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The verdict on each document that has a stretch. A copy of one item is no refill of its relatives."""
+    searched = items.where(F.size("windows") > 0)
+    groups = searched.select("item_id", F.explode(F.array("family", "variant")).alias("group"))
+    members = materialize(groups.groupBy("group").agg(F.collect_set("item_id").alias("item_ids")), "members")
+    is_enough = F.col("matched_tokens") >= F.least("n_tokens", F.lit(matching.min_tokens))
+    grouped = stretches.withColumn("group", F.coalesce("variant", "family"))
+    refills = _union(F.when(is_enough & F.col("refilled"), F.col("covered")))
+    copies = _union(F.when(is_enough & ~F.col("refilled"), F.col("covered")))
+    documents = attach(grouped, members, ["group"]).groupBy("identity")
+    return documents.agg(
+        F.bool_or(is_enough).alias("contaminated"),
+        (F.size(F.array_except(refills, copies)) > 0).alias("reparameterised"),
+        F.max("matched_tokens").alias("matched_tokens"),
+        F.sort_array(_union(F.when(is_enough, F.col("item_ids")))).alias("item_ids"),
+    )
 
 
 def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -56,3 +56,29 @@ def test_only_the_contaminated_row_of_an_id_goes_even_at_the_end_of_a_long_text(
 def test_empty_tables_match_nothing(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(documents(spark, numbered([ORIGINAL])), benchmark(spark, [])).count() == 1
+
+
+def verdicts(spark, items, texts):
+    """``(reparameterised, item_ids)`` of each text, planted in prose, against items numbered from 1."""
+    docs = documents(spark, numbered([f"{prose(1, 20)} {text} {prose(2, 20)}" for text in texts]))
+    rows = sorted(find_contamination(docs, benchmark(spark, list(enumerate(items, start=1)))).collect())
+    assert all(row.contaminated == bool(row.item_ids) for row in rows)
+    return [(row.reparameterised, row.item_ids) for row in rows]
+
+
+def test_items_that_share_a_template_are_each_judged_by_their_own_slots(large_scale_spark, monkeypatch):
+    monkeypatch.setattr("standin.operators.joins.MIN_HOT_ROWS", 2)
+    four_names = QUESTION.format("Ina", "Jo", "8", "9", "grams", "Kai", "Lu")
+    two_names = QUESTION.format("Uma", "Vi", "6", "7", "ounces", "Uma", "Vi")
+    last_names = [("Cy", "Di"), ("Ada", "Bo"), ("Bo", "Bo")]
+    refills = [QUESTION.format("Ada", "Bo", "1", "2", "pounds", *names) for names in last_names]
+    found = verdicts(large_scale_spark, [ORIGINAL, four_names, two_names], [*refills, two_names, two_names.upper()])
+    assert found == [(True, [2]), (True, [1, 3]), (False, []), (False, [1, 3]), (False, [3])]
+
+
+def test_every_item_needs_its_own_length(spark):
+    inner = "name the longest river that flows into the northern sea"
+    outer = f"look at the map and {inner} without crossing any border"
+    texts = [inner, outer, f"{SHORT} look at the map and name the longest river"]
+    found = verdicts(spark, [outer, inner, SHORT, inner], texts)
+    assert found == [(False, [2, 4]), (False, [1, 2, 4]), (False, [3])]
