@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from standin.functions.hashing import scramble
 from standin.llm.chunks import Columns, describe_texts, lists
 from standin.llm.documents import identity, without
 from standin.llm.spans import number_distinct, offsets_of, ranges, sliding_hashes
@@ -45,12 +46,17 @@ class Matching:
     ``window``. An item shorter than a window is one window, and below ``min_item_tokens`` it is too
     commonplace to look for. Names and units must map one to one. So must numbers, but as two may be
     equal by chance, ``number_conflicts`` exceptions are allowed.
+
+    Slots alone would match any table or list of names, so an alignment of templates needs
+    ``min_plain_words`` plain words, wherever in it they stand. Matching the whole item counts as one
+    of them, or as two if the item is longer than a window.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_item_tokens: int = 5
     number_conflicts: int = 1
+    min_plain_words: int = 4
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -133,33 +139,58 @@ def _windows(
 ) -> Columns:
     """Each text's windows at the positions that ``choose`` picks given all keys, with the ``labels`` of their slots.
 
-    A template window has a slot, and is at least half plain words.
+    A template window has at least one slot. One of nothing but slots is tied to the plain words around it.
     """
     tokens, canonical = templates.tokens, templates.canonical()
     slots_before = offsets_of(templates.kinds != PLAIN)
     parts = []
+
+    def add(keys: np.ndarray, firsts: np.ndarray, width: int, verbatim: bool) -> None:
+        whole = np.flatnonzero(tokens.owners[firsts] == tokens.owners[firsts + width - 1])
+        parts.append((keys[whole], firsts[whole], np.full(len(whole), width), np.full(len(whole), verbatim)))
+
     for width in widths:
-        for verbatim in (True, False):
-            keys = sliding_hashes(templates.values if verbatim else canonical, width)
-            firsts = choose(keys)
-            slots = slots_before[firsts + width] - slots_before[firsts]
-            is_whole = tokens.owners[firsts] == tokens.owners[firsts + width - 1]
-            firsts = firsts[is_whole & (verbatim | ((slots > 0) & (2 * slots <= width)))]
-            parts.append((keys[firsts], firsts, np.full(len(firsts), width), np.full(len(firsts), verbatim)))
+        keys = sliding_hashes(templates.values, width)
+        firsts = choose(keys)
+        add(keys[firsts], firsts, width, True)
+
+        keys, slots = sliding_hashes(canonical, width), slots_before[width:] - slots_before[:-width]
+        firsts = choose(keys)
+        firsts = firsts[(slots[firsts] > 0) & (slots[firsts] < width)]
+        add(keys[firsts], firsts, width, False)
+
+        keys, firsts = _tied_to_plain_words(templates, keys, np.flatnonzero(slots == width))
+        chosen = choose(keys)
+        add(keys[chosen], firsts[chosen], width, False)
     columns = [np.concatenate(column) for column in zip(*parts)]
     keys, firsts, sizes, is_verbatim = (column[np.argsort(columns[1], kind="stable")] for column in columns)
 
     n_slots = slots_before[firsts + sizes] - slots_before[firsts]
-    slot_counts = np.where(is_verbatim, 0, n_slots)
-    slot_tokens = np.flatnonzero(templates.kinds)[ranges(slots_before[firsts], slot_counts)]
-    kinds = lists(offsets_of(slot_counts), templates.kinds[slot_tokens])
-    values = lists(offsets_of(slot_counts), labels[slot_tokens].view(np.int64))
+    described = np.where(is_verbatim, 0, sizes)
+    places = ranges(firsts, described)
+    kinds = lists(offsets_of(described), templates.kinds[places])
+    values = lists(offsets_of(described), labels[places].view(np.int64) * (templates.kinds[places] != PLAIN))
     starts = firsts - tokens.bounds[tokens.owners[firsts]]
     fields = [keys.view(np.int64), starts, sizes, n_slots, is_verbatim, kinds, values]
     windows = pa.StructArray.from_arrays(fields, _WINDOW_FIELDS)
     return {"n_tokens": tokens.counts, "windows": lists(np.searchsorted(firsts, tokens.bounds), windows)}
 
 
+def _tied_to_plain_words(templates: Templates, keys: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and positions of windows of slots, each once with the plain word before it and once with the one after.
+
+    The word and its distance enter the key, so an item's row of numbers does not meet every table in the corpus.
+    """
+    owners, plain = templates.tokens.owners, np.flatnonzero(templates.kinds == PLAIN)
+    following = np.searchsorted(plain, firsts)
+    nearest = np.concatenate([following - 1, following])
+    exists = (nearest >= 0) & (nearest < len(plain))
+    firsts, words = np.tile(firsts, 2)[exists], plain[nearest[exists]]
+    tied = keys[firsts] + scramble(templates.values[words] + (words - firsts).view(np.uint64))
+    in_same_text = owners[firsts] == owners[words]
+    return tied[in_same_text], firsts[in_same_text]
+
+
 def _slot_pattern(templates: Templates) -> np.ndarray:
     """For each token, the first position in its text with the same kind and value."""
     tokens = templates.tokens
@@ -207,13 +238,19 @@ def _consistent_alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     was, now = F.col("item.values").alias("was"), F.col("values").alias("now")
     fillings = F.arrays_zip(F.col("kinds").alias("kind"), was, now)
     offset = (F.col("start") - F.col("item.start")).alias("offset")
+    positions = F.sequence("start", F.col("start") + F.col("width") - 1)
     alignments = matches.groupBy("identity", "item.family", "item.variant", "item.n_tokens", "verbatim", offset).agg(
-        _union(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("covered"),
-        _union(fillings).alias("fillings"),
+        _union(positions).alias("covered"),
+        _union(F.filter(positions, lambda _, index: F.get("kinds", index) == PLAIN)).alias("plain"),
+        _union(F.filter(fillings, lambda filling: filling["kind"] != PLAIN)).alias("fillings"),
     )
     numbers = F.filter("fillings", lambda filling: filling["kind"] == NUMBER)
     others = F.filter("fillings", lambda filling: filling["kind"] != NUMBER)
-    return alignments.where((_conflicts(others) == 0) & (_conflicts(numbers) <= matching.number_conflicts))
+    is_consistent = (_conflicts(others) == 0) & (_conflicts(numbers) <= matching.number_conflicts)
+    n_tokens = F.col("n_tokens")
+    for_whole_item = F.when(F.size("covered") < n_tokens, 0).when(n_tokens > matching.window, 2).otherwise(1)
+    is_telling = F.size("plain") + for_whole_item >= matching.min_plain_words
+    return alignments.where(F.col("verbatim") | (is_consistent & is_telling))
 
 
 def _conflicts(fillings: Column) -> Column:

@@ -82,3 +82,12 @@ def test_every_item_needs_its_own_length(spark):
     texts = [inner, outer, f"{SHORT} look at the map and name the longest river"]
     found = verdicts(spark, [outer, inner, SHORT, inner], texts)
     assert found == [(False, [2, 4]), (False, [1, 2, 4]), (False, [3])]
+
+
+def test_refills_are_found_however_dense_the_slots_but_bare_tables_are_not(spark):
+    race = "{} runs {} {unit} in {} minutes. {} runs {} {unit} in {} minutes. Who is faster?"
+    rows = [", ".join(map(str, range(first, first + 30))) for first in (10, 50)]
+    items = [race.format("Tom", 5, 20, "Ann", 7, 30, unit="km"), f"Sort {rows[0]} by size"]
+    refill = race.format("Bob", 3, 25, "Eve", 4, 41, unit="miles")
+    texts = [refill, f"Sort {rows[1]} by size", refill.replace("4 miles", "4 yards"), rows[1], f"{rows[1]} by size"]
+    assert verdicts(spark, items, texts) == [(True, [1]), (True, [2]), *[(False, [])] * 3]
