@@ -12,6 +12,7 @@ one *variant* of the family.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -38,14 +39,19 @@ _WINDOW = (
 _WINDOWS = f"n_tokens long, windows array<{_WINDOW}>"
 
 
+class SkippedItemsWarning(UserWarning):
+    """Some benchmark items are too short to look for."""
+
+
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as containing an item.
 
     It needs ``min_tokens`` matched tokens, or all of a shorter item's, with no gap longer than a
-    ``window``. An item shorter than a window is one window, and below ``min_item_tokens`` it is too
-    commonplace to look for. Names and units must map one to one. So must numbers, but as two may be
-    equal by chance, ``number_conflicts`` exceptions are allowed.
+    ``window``. An item shorter than a window is one window. It is too commonplace to look for if it has
+    fewer than ``min_item_tokens`` tokens and these have fewer than ``min_item_chars`` characters. Names
+    and units must map one to one. So must numbers, but as two may be equal by chance,
+    ``number_conflicts`` exceptions are allowed.
 
     Slots alone would match any table or list of names, so an alignment of templates needs
     ``min_plain_words`` plain words, wherever in it they stand. Matching the whole item counts as one
@@ -57,6 +63,7 @@ class Matching:
     min_item_tokens: int = 5
     number_conflicts: int = 1
     min_plain_words: int = 4
+    min_item_chars: int = 20
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -65,7 +72,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     ``benchmark`` has ``item_id`` and ``text``. ``matched_tokens`` counts the longest stretch that matches
     one item, and ``item_ids`` lists every item contained. ``reparameterised`` says that some passage
     matches only with other values in its slots. Null and empty texts match nothing, and rows with a
-    null or repeated id are judged each by itself.
+    null or repeated id are judged each by itself. A ``SkippedItemsWarning`` counts the items not looked for.
     """
     verdicts = _verdicts(docs, benchmark, matching)
     return verdicts.select("identity.doc_id", *verdicts.columns[1:])
@@ -81,6 +88,8 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
     def steps() -> DataFrame:
         items = materialize(_items(benchmark, matching), "items")
+        if skipped := items.where(F.size("windows") == 0).count():
+            warnings.warn(f"benchmark items too short to look for: {skipped}", SkippedItemsWarning, stacklevel=5)
         wanted = materialize(_item_windows(items), "item-windows")
         widths = sorted(row.width for row in wanted.select("item.width").distinct().collect()) or [matching.window]
         sieve = spark.sparkContext.broadcast(Sieve.of(wanted))
@@ -200,15 +209,19 @@ def _slot_pattern(templates: Templates) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``(item_id, n_tokens, windows, family, variant)`` for every item."""
-    widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
+    """``(item_id, n_tokens, n_chars, windows, family, variant)`` for every item. One too short has no windows."""
 
     def describe(chunk: pa.Array) -> Columns:
         templates = Templates.of(chunk)
-        return _windows(templates, _slot_pattern(templates), widths, lambda keys: np.arange(len(keys)))
-
-    items = describe_texts(benchmark.select("item_id", F.make_valid_utf8("text").alias("text")), describe, _WINDOWS)
-    widest = F.filter("windows", lambda window: window["width"] == F.least("n_tokens", F.lit(matching.window)))
+        widths = np.unique(templates.tokens.counts.clip(1, matching.window))
+        windows = _windows(templates, _slot_pattern(templates), widths, lambda keys: np.arange(len(keys)))
+        return {**windows, "n_chars": templates.characters()}
+
+    texts = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
+    items = describe_texts(texts, describe, f"{_WINDOWS}, n_chars long")
+    is_long_enough = (F.col("n_tokens") >= matching.min_item_tokens) | (F.col("n_chars") >= matching.min_item_chars)
+    width = F.least("n_tokens", F.lit(matching.window))
+    widest = F.filter("windows", lambda window: is_long_enough & (window["width"] == width))
     family = F.xxhash64("n_tokens", F.filter("windows", _is_common))
     return items.withColumn("windows", widest).withColumns({"family": family, "variant": F.xxhash64("windows")})
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from standin.functions.hashing import scramble
-from standin.llm.spans import Spans, Texts, byte_class, hash_strings, number_distinct
+from standin.llm.spans import Spans, Texts, byte_class, hash_strings, number_distinct, offsets_of, ranges
 
 PLAIN, NUMBER, NAME, UNIT = range(4)
 
@@ -37,8 +37,12 @@ _IS_SEPARATOR = byte_class(bytes(set(range(128)) - set((string.ascii_letters + s
 _IS_DIGIT = byte_class(string.digits.encode())
 _JOINS_DIGITS = np.frombuffer(b".,/:", np.uint8)
 _MAY_BEGIN_SIGN = byte_class(b"\xc2\xe2\xe3")
+_MAY_BEGIN_UNSPACED = byte_class(bytes([*range(0xE3, 0xEA), 0xEF, 0xF0]))
 # The first two bytes in UTF-8 of general punctuation, currency signs and East Asian punctuation.
 _SIGN_PREFIXES = [0xE280, 0xE282, 0xE380]
+# Ranges of code points, each given by its first and the one after its last: kana and Han, and their punctuation.
+_UNSPACED = [0x3040, 0x3100, 0x31F0, 0x3200, 0x3400, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000]
+_WIDE_SIGNS = [0x30FB, 0x30FC, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66]
 
 
 @dataclass(frozen=True)
@@ -51,9 +55,12 @@ class Templates:
 
     @classmethod
     def of(cls, chunk: pa.Array) -> Templates:
-        """Punctuation and white space only separate tokens. Any capitalised word counts as a name."""
+        """Punctuation and white space only separate tokens. Any capitalised word counts as a name.
+
+        Chinese and Japanese have no spaces, so each of their characters is a token.
+        """
         texts = Texts(chunk)
-        tokens = texts.runs_between(_separators(texts))
+        tokens = _tokens(texts)
         numbers, examples = number_distinct(tokens.hashes)
         spelled = tokens.strings(examples).view(pa.large_string())
         lowered = pc.replace_substring(pc.utf8_lower(spelled), "ß", "ss")
@@ -67,6 +74,28 @@ class Templates:
         """The tokens' hashes with every slot's replaced by that of its placeholder."""
         return np.where(self.kinds == PLAIN, self.values, _PLACEHOLDERS[self.kinds])
 
+    def characters(self) -> np.ndarray:
+        """For each text, the number of code points in its tokens."""
+        before = offsets_of(np.frombuffer(self.tokens.raw, np.uint8) >> 6 != 2)
+        return np.diff(offsets_of(before[self.tokens.ends] - before[self.tokens.starts])[self.tokens.bounds])
+
+
+def _tokens(texts: Texts) -> Spans:
+    separators = _separators(texts)
+    leads = np.flatnonzero(texts.mask(_MAY_BEGIN_UNSPACED))
+    if not len(leads):
+        return texts.runs_between(separators)
+
+    sizes = np.where(texts.data[leads] < 0xF0, 3, 4)
+    points = np.frombuffer(texts.data[ranges(leads, sizes)].tobytes().decode().encode("utf-32-le"), "<u4")
+    is_sign, is_unspaced = (np.searchsorted(edges, points, "right") % 2 == 1 for edges in (_WIDE_SIGNS, _UNSPACED))
+    separators[ranges(leads[is_sign], sizes[is_sign])] = True
+    is_cut = np.diff(separators, prepend=True)
+    is_cut[leads[is_unspaced]] = is_cut[(leads + sizes)[is_unspaced]] = True
+    cuts = np.flatnonzero(is_cut)
+    tokens = np.flatnonzero(~separators[cuts])
+    return texts.spans(cuts[tokens], cuts[tokens + 1])
+
 
 def _separators(texts: Texts) -> np.ndarray:
     separators = texts.mask(_IS_SEPARATOR).copy()

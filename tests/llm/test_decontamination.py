@@ -1,5 +1,7 @@
 """Benchmark items planted in invented prose. All questions are made up for the test."""
 
+import pytest
+
 from standin.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import documents, numbered, odd_rows, prose, with_clashing_columns
 from tests.support import frame, tuples
@@ -91,3 +93,14 @@ def test_refills_are_found_however_dense_the_slots_but_bare_tables_are_not(spark
     refill = race.format("Bob", 3, 25, "Eve", 4, 41, unit="miles")
     texts = [refill, f"Sort {rows[1]} by size", refill.replace("4 miles", "4 yards"), rows[1], f"{rows[1]} by size"]
     assert verdicts(spark, items, texts) == [(True, [1]), (True, [2]), *[(False, [])] * 3]
+
+
+def test_items_of_few_words_are_found_unless_short_in_characters_too_and_then_counted(spark):
+    chinese = "小明有{}个苹果，他给了妹妹{}个，还剩下多少个？"
+    japanese = "𠮷田さんの町で一番長い川は何ですか。"
+    compounds = "Donaudampfschifffahrt rückwärts buchstabieren"
+    items = [chinese.format(12, 5), japanese, compounds, "too short", "苹果", "очень коротко", None]
+    texts = [f"请问{items[0]}谢谢", chinese.format(30, 7), f"では{japanese}", compounds, "too short 苹果 очень коротко"]
+    with pytest.warns(UserWarning, match="too short to look for: 4"):
+        found = verdicts(spark, items, texts)
+    assert found == [(False, [1]), (True, [1]), (False, [2]), (False, [3]), (False, [])]
