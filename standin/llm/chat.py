@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm.chunks import Columns, describe_texts, map_chunks
+from standin.llm.hash_arrays import HashArrays
+from standin.sources.scratch import materialize, scratch_path
 
 ROLES = ("system", "user", "assistant", "tool")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-MAX_COUNTS = 100_000
 
 _NAME = r"[^\W\d_]\w{0,19}(?: \w{1,19})?"
 # The ways in which transcripts mark a speaker, after an optional time of day.
@@ -41,6 +44,8 @@ _AFTER = "after"
 _SMOOTHING = 0.5
 # A name that only ever had one role is strong evidence, so names are hardly smoothed.
 _NAME_SMOOTHING = 0.01
+_CACHED_NAMES = 1 << 14
+_SPARK_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -71,21 +76,54 @@ def read_lines(transcript: str) -> list[Line]:
     return lines
 
 
+@dataclass(frozen=True)
+class _Names:
+    """How often each speaker name had each state. Names grow with the corpus, so tasks look them up in storage."""
+
+    counts: HashArrays
+    totals: np.ndarray
+
+    @classmethod
+    def write(cls, counts: DataFrame, folder: str) -> _Names:
+        per_state = (F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)) for state in range(_STATES))
+        n_names, *totals = counts.agg(F.count_distinct("value"), *per_state).first()
+        key = F.xxhash64(F.concat_ws(" ", "state", "value"))
+        stored = HashArrays.write(counts.select(key.alias("key"), F.col("count").alias("value")), folder)
+        return cls(stored, np.array(totals) + n_names * _NAME_SMOOTHING)
+
+    @cached_property
+    def likelihoods(self) -> Callable[[str], np.ndarray]:
+        """A name's smoothed log probability in each state. An unseen name speaks for no state."""
+
+        @lru_cache(_CACHED_NAMES)
+        def look_up(name: str) -> np.ndarray:
+            keys = [xxhash.xxh64_intdigest(f"{state} {name}".encode(), _SPARK_HASH_SEED) for state in range(_STATES)]
+            counts = self.counts.look_up(np.array(keys, np.uint64))
+            return np.log((counts + _NAME_SMOOTHING) / self.totals) if counts.any() else np.zeros(_STATES)
+
+        return look_up
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        return _Names, (self.counts, self.totals)
+
+
 @dataclass(frozen=True)
 class RoleModel:
     """Log probabilities of each state after each other or the start, and of each feature value in each state."""
 
     transitions: np.ndarray
     emissions: Mapping[str, Mapping[str | None, np.ndarray]]
+    names: _Names
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> RoleModel:
+    def fit(cls, labelled: DataFrame, folder: str | None = None) -> RoleModel:
         """Count over all rows of ``labelled(transcript, turn_starts)``.
 
         ``turn_starts`` lists ``(line, role)`` for each turn, with lines numbered from 0. Turns with a
-        role outside ``ROLES`` teach nothing. The model keeps the ``MAX_COUNTS`` largest counts, so the
-        rarest speaker names may count as unseen.
+        role outside ``ROLES`` teach nothing. The counts of speaker names are stored under ``folder``.
+        Without it they last only as long as the application.
         """
+        spark = labelled.sparkSession
 
         def tally(chunk: pa.RecordBatch) -> Columns:
             counts = Counter(event for row in chunk.to_pylist() for event in _events(**row))
@@ -94,14 +132,18 @@ class RoleModel:
 
         usable = labelled.select(F.make_valid_utf8("transcript").alias("transcript"), "turn_starts").dropna()
         tallies = map_chunks(usable, tally, "feature string, value string, state int, count long", text="transcript")
-        counts = tallies.groupBy("feature", "value", "state").agg(F.sum("count").alias("count"))
-        largest = counts.orderBy(F.desc("count"), "feature", "value", "state").limit(MAX_COUNTS)
-        return cls._from_counts(largest.collect())
+        priors = F.array(*(F.struct(*map(F.lit, prior)) for prior in _role_names()))
+        tallies = tallies.union(spark.range(1).select(F.inline(priors)))
+        counts = materialize(tallies.groupBy("feature", "value", "state").agg(F.sum("count").alias("count")), "counts")
+        is_name = F.col("feature") == "name"
+        names = _Names.write(counts.where(is_name), folder or scratch_path(spark, "speaker-names"))
+        # All other features have a fixed handful of values.
+        return cls._from_counts(counts.where(~is_name).collect(), names)
 
     @classmethod
-    def _from_counts(cls, counts: Sequence[tuple[str, str, int, int]]) -> RoleModel:
+    def _from_counts(cls, counts: Sequence[tuple[str, str, int, int]], names: _Names) -> RoleModel:
         tables: dict[str, dict[str | None, np.ndarray]] = {_AFTER: {}}
-        for feature, value, state, count in [*counts, *_role_names()]:
+        for feature, value, state, count in counts:
             tables.setdefault(feature, {}).setdefault(value, np.zeros(_STATES))[state] += count
 
         follows = tables.pop(_AFTER)
@@ -109,7 +151,7 @@ class RoleModel:
         before, after = np.indices(steps.shape)
         steps[(after % 2 == 1) & (before // 2 != after // 2)] = np.finfo(float).tiny
         transitions = np.log(steps) - np.log(steps.sum(axis=1, keepdims=True))
-        return cls(transitions, {feature: _emission(feature, table) for feature, table in tables.items()})
+        return cls(transitions, {feature: _emission(table) for feature, table in tables.items()}, names)
 
     def parse(self, transcripts: DataFrame) -> DataFrame:
         """Replace ``transcript`` with ``turns``, an array of ``(role, text)``, row for row.
@@ -142,7 +184,8 @@ class RoleModel:
 
     def likelihoods(self, line: Line) -> np.ndarray:
         """The log probability of the line's features in each state."""
-        return sum(table.get(line.features[feature], table[None]) for feature, table in self.emissions.items())
+        others = (table.get(line.features[feature], table[None]) for feature, table in self.emissions.items())
+        return self.names.likelihoods(line.features["name"]) + sum(others)
 
     def likeliest_states(self, lines: Sequence[Line]) -> list[int]:
         """The Viterbi path. Ties go to the earlier role."""
@@ -191,7 +234,7 @@ def _role_names() -> Iterator[tuple[str, str, int, int]]:
         yield "name", "", 2 * number + 1, 10
 
 
-def _emission(feature: str, counts: Mapping[str | None, np.ndarray]) -> dict[str | None, np.ndarray]:
+def _emission(counts: Mapping[str | None, np.ndarray]) -> dict[str | None, np.ndarray]:
     """Smoothed log probabilities. An unseen value, under None, speaks for no state."""
-    smoothed = np.array(list(counts.values())) + (_NAME_SMOOTHING if feature == "name" else _SMOOTHING)
+    smoothed = np.array(list(counts.values())) + _SMOOTHING
     return dict(zip(counts, np.log(smoothed / smoothed.sum(axis=0)))) | {None: np.zeros(_STATES)}

@@ -1,5 +1,6 @@
 """Role recovery on chat turns that are all made up for the test."""
 
+import math
 import random
 from itertools import product
 
@@ -70,3 +71,12 @@ def test_every_row_is_rendered_and_no_text_can_forge_a_turn(spark, model):
 def test_a_model_of_no_transcripts_still_reads_the_roles_own_names(spark):
     untrained = RoleModel.fit(spark.createDataFrame([], LABELLED))
     assert untrained.turns("user: a\nb\nassistant: c") == [("user", "a\nb"), ("assistant", "c")]
+
+
+def test_the_rarest_name_keeps_its_role_among_very_many(spark):
+    starts = [(line, ("user", "assistant")[line % 2]) for line in range(100)]
+    crowd = [("\n".join(f"n{group}x{line}: hi" for line in range(100)), starts) for group in range(1010)]
+    model = RoleModel.fit(spark.createDataFrame([*crowd * 2, ("Zoë: hi", [(0, "assistant")])], LABELLED))
+    seen, unseen = (model.likelihoods(read_lines(f"{name}: hi")[0]) for name in ("Zoë", "Nobody"))
+    as_user, as_assistant = (seen - unseen)[[2, 4]]
+    assert as_assistant - as_user == pytest.approx(math.log(1.01 / 0.01), rel=1e-4)
