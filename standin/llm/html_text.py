@@ -28,7 +28,8 @@ from standin.llm.html_blocks import HEADINGS, Block, TagPath, read_page
 # Elements that structure an article from within, and so never bound it.
 INNER_TAGS = frozenset("blockquote dd details dl figure hgroup li ol table tbody tfoot thead tr ul".split())
 # What a path counts outside of ``article`` and ``main``, beside a headline, and beside one that is the page's title.
-OUTSIDE_ARTICLE_WEIGHT = 0.001
+# The first is mild because teasers are marked as articles too, so length and punctuation must be able to outweigh it.
+OUTSIDE_ARTICLE_WEIGHT = 0.5
 HEADLINE_WEIGHT = 3.0
 TITLE_WEIGHT = 20.0
 

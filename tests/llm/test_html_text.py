@@ -40,6 +40,17 @@ def test_only_the_article_is_taken(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_story_in_a_division_outweighs_a_teaser_marked_as_the_article(tag):
+    teaser = f"<{tag}><p>Next week: the lighthouse keeper, her goat, and the longest night of the year.</p></{tag}>"
+    story = f"<p>{FIRST}</p><p>{SECOND}</p>" * 15
+    assert main_text(f"{teaser}<div>{story}</div>") == "\n".join([FIRST, SECOND] * 15)
+
+
+def test_the_article_tag_decides_between_texts_of_like_length():
+    assert main_text(f"<div><p>{SECOND[:70]}</p></div><article><p>{FIRST}</p></article>") == FIRST
+
+
 def test_blocks_keep_their_order_and_lose_their_markup():
     page = """<article><h2>A &amp; B</h2><p> one\n\t<em>tw</em>o&nbsp;<a href="/">&#x33;</a> &lt;p&gt; </p><!-- no -->
         <ul><li>item<ul><li>inner</ul><li>last</ul><p hidden>no</p>
