@@ -21,14 +21,16 @@ CHUNK_ROWS = 1024
 Columns = Mapping[str, Any]
 
 
-def chunks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], text: str = "text", max_rows: int = CHUNK_ROWS
+) -> Iterator[pa.RecordBatch]:
     """The rows in order, about ``CHUNK_BYTES`` of text at a time. A longer text is a chunk by itself."""
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())
         first = 0
         while first < len(batch):
             fitting = np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right") - 1 - first
-            count = int(np.clip(fitting, 1, CHUNK_ROWS))
+            count = int(np.clip(fitting, 1, max_rows))
             yield batch.slice(first, count)
             first += count
 

@@ -48,15 +48,19 @@ def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
     return materialize(attach(labelled, smallest, ["label"], "inner").select("node", "component"), "components")
 
 
+def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the smallest that the edges between ``a`` and ``b`` connect it to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _label_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, numbered = np.unique(np.concatenate(ends, axis=1).astype(np.int64), return_inverse=True)
-    a, b = numbered.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "component": nodes[smallest_linked(len(nodes), *numbered.reshape(2, -1))]})
