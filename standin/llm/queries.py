@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standin.llm.decontamination import find_contamination
+from standin.llm.embedding_dedup import near_duplicate_vectors
 from standin.llm.html_text import extract_main_text
 from standin.llm.language_id import LanguageIdentifier
+from standin.llm.lexical_search import LexicalIndex
 from standin.llm.line_dedup import dedup_lines
 from standin.llm.mixing import Mix
 from standin.llm.near_dedup import Similarity, near_duplicate_groups
 from standin.llm.quality import judge_quality
+from standin.llm.spelling import group_variants, word_occurrences
 from standin.llm.token_counts import count_tokens
 from standin.llm.token_files import read_token_files, write_token_files
 from standin.operators.ranking import with_position
@@ -82,6 +85,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every common word of the documents, with the commoner spelling that it is a variant of."""
+    return group_variants(word_occurrences(read_table(spark, folder, "documents")))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links and group of near copies, at a cosine of 0.95."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each item of the benchmark."""
+    return LexicalIndex.build(read_table(spark, folder, "documents")).search(read_table(spark, folder, "benchmark"))
+
+
 def plan_mix(docs: DataFrame) -> Mix:
     """The mix in which the sources, by code point and with null last, weigh 1, 2, 3, 1, 2, 3 and so on."""
     sources = materialize(docs.select("source", F.col("source").isNull().alias("is_null")).distinct(), "source-names")
