@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from standin.concurrency import concurrently
 from standin.feature_spec import FeatureSpec
+from standin.fingerprints import Digests, anchor_evidence, month_digests, months_read
 from standin.functions.dates import is_among
 from standin.inputs import Data, Inputs
 from standin.operators.encoding import DICTIONARY_SCHEMA, CategoryDictionary, category_codes
@@ -23,7 +24,7 @@ from standin.operators.lookups import enrich
 from standin.operators.panel import anchor_slices, trailing_series
 from standin.operators.roster import panel_members
 from standin.operators.sales import held_out
-from standin.periods import label_of, shift
+from standin.periods import as_period, label_of, shift
 from standin.results import predictions_as_sales, store_runs
 from standin.sources.journal import Journal, content_hash
 from standin.sources.scratch import materialize, scratch_scope
@@ -57,8 +58,12 @@ class FeatureStore:
     ) -> FeatureStore:
         return cls(Inputs.of(spark, data), Workspace.of(spark, out), spec, dictionary_horizon)
 
+    def step_name(self, part: str, period: date | None = None) -> str:
+        """The name of a part of this feature set, or of one of its periods, in the workspace and its journal."""
+        return f"features/{self.spec.name}/{part}" + (f"/{label_of(period)}" if period else "")
+
     def table(self, use: str) -> Table:
-        return self.workspace.table(self._name(use), self.spec.schema(labelled=use == TRAINING), BY_PERIOD)
+        return self.workspace.table(self.step_name(use), self.spec.schema(labelled=use == TRAINING), BY_PERIOD)
 
     def training_rows(self, periods: Sequence[date]) -> DataFrame:
         return self.dictionary(training=periods).encode(self.table(TRAINING).read(periods))
@@ -76,10 +81,14 @@ class FeatureStore:
 
     @cached_property
     def journal(self) -> Journal:
-        """The journal of steps that depend on this feature set and on the inputs behind it."""
+        """The journal of steps that depend on this feature set and on all rows of the inputs behind it."""
         feedback = self.spec.feedback and content_hash(self.feedback())
         return self.workspace.journal.given(self.spec, self._fingerprint, feedback)
 
+    def journal_of(self, anchors: Sequence[date]) -> Journal:
+        """The journal of steps that depend on nothing but these anchors' rows."""
+        return self._journal_of(anchors, self._digests(anchors))
+
     def with_feedback_stored(self) -> FeatureStore:
         """Feedback is read from the stored predictions, so a scenario that was handed in is stored first."""
         if self.spec.feedback and self.inputs.has("scenario_estimates"):
@@ -100,15 +109,30 @@ class FeatureStore:
                 self._build(training, scoring)
 
     def ensure(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> None:
-        """Build those of the given anchors that are not yet stored for the present inputs."""
+        """Build those of the given anchors that are not stored, or for which a month that they read has changed."""
+        anchors = {*training, *scoring}
+        digests = self._digests(anchors)
+        journals = {anchor: self._journal_of([anchor], digests) for anchor in anchors}
         unfinished = {
-            use: [period for period in periods if not self.journal.is_finished(self._name(use, period))]
+            use: [period for period in periods if not journals[period].is_finished(self.step_name(use, period))]
             for use, periods in ((TRAINING, training), (SCORING, scoring))
         }
         self.build(unfinished[TRAINING], unfinished[SCORING])
         for use, periods in unfinished.items():
             for period in periods:
-                self.journal.finish(self._name(use, period))
+                journals[period].finish(self.step_name(use, period))
+
+    def _journal_of(self, anchors: Sequence[date], digests: Digests) -> Journal:
+        return self.workspace.journal.given(*(anchor_evidence(self.spec, anchor, digests) for anchor in anchors))
+
+    def _digests(self, anchors: Collection[date]) -> Digests:
+        """The digests of the months that the anchors read. A month is digested once while no input file changes."""
+        name = self.step_name("months")
+        known = {as_period(month): parts for month, parts in (self.journal.result(name) or {}).items()}
+        if unknown := months_read(self.spec, anchors) - known.keys():
+            known |= month_digests(self.inputs, self.spec, self.feedback(), unknown)
+            self.journal.finish(name, {month.isoformat(): parts for month, parts in known.items()})
+        return known
 
     def _build(self, training: Sequence[date], scoring: Sequence[date]) -> None:
         spec, spark = self.spec, self.workspace.spark
@@ -122,7 +146,7 @@ class FeatureStore:
             chosen = series.where(cohort & is_among("anchor", periods))
             rows = feature_rows(chosen, levels, self.inputs.prices(periods), dictionary, spec)
             for period in periods:
-                self.workspace.journal.reopen(self._name(use, period))
+                self.workspace.journal.reopen(self.step_name(use, period))
             self.table(use).replace(rows, covering=[(period,) for period in periods])
 
         wanted = {TRAINING: training, SCORING: scoring}
@@ -151,7 +175,7 @@ class FeatureStore:
 
     def _fit_dictionary(self, horizon: date) -> CategoryDictionary:
         journal = self.workspace.journal.given(horizon, self._fingerprint)
-        name = f"{self._name('dictionaries', horizon)}-{journal.signature}"
+        name = f"{self.step_name('dictionaries', horizon)}-{journal.signature}"
         table = self.workspace.table(name, DICTIONARY_SCHEMA)
 
         def fit() -> None:
@@ -173,6 +197,3 @@ class FeatureStore:
         tables += [kind.table for kind in self.spec.cluster_maps]
         tables += ["growth_exclusions"] if self.spec.growth_exclusions else []
         return self.inputs.fingerprint(*tables)
-
-    def _name(self, part: str, period: date | None = None) -> str:
-        return f"features/{self.spec.name}/{part}" + (f"/{label_of(period)}" if period else "")

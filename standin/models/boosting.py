@@ -1,9 +1,9 @@
-"""Boosting many models at once, so that they share every pass over the training rows.
+"""Boosting many models at once, tree by tree, so that they share every pass over the training rows.
 
-The rows stay partitioned on the executors, beside each model's running predictions. In a pass,
-every block of rows adds up residuals for all trees that are growing, of all candidates and folds.
-The sums of each tree meet in a shuffle, its next level is chosen there, and only trees return.
-The number of Spark jobs therefore follows the number of rounds, not that of models or levels.
+The rows stay partitioned on the executors, beside each model's predictions and each row's node in
+the growing tree. In a pass, every block adds up one level of all trees, of all candidates and
+folds. The sums are shuffled by tree and range of predictors, each reducer offers its range's best
+splits, and only those return. A tree is added to the predictions before the next one begins.
 
 Samples are drawn from hashes and residuals are summed exactly, so the trees depend neither on how
 the rows are partitioned nor on which tasks had to be repeated.
@@ -12,25 +12,34 @@ the rows are partitioned nor on which tasks had to be repeated.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
-from functools import cache, partial
-from itertools import count
-from typing import NamedTuple
+from functools import partial
+from itertools import chain, zip_longest
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
-from standin.functions.hashing import scramble
-from standin.models.learner import BoostSettings, Learner
+from standin.models.histograms import Level
+from standin.models.learner import BoostSettings
+from standin.models.passes import ERROR, Growth, Key, Model, Pass, Progress, Setup, State
 from standin.models.training_set import Block, TrainingSet
-from standin.models.trees import NODE, LevelSums, Tree, grow, leaves, level_sums, route
+from standin.models.trees import Splits, Tree, grow, leaves
 
-# Predictions are stored anew after this many passes, and their lineage is cut after this many such steps.
-PASSES_PER_STORE = 6
-STORES_PER_CHECKPOINT = 8
 # The most predictions that a task holds: its block's rows times its models.
 TASK_PREDICTIONS = 1 << 23
+# The most predictors in a range, and about the most ranges of all models that a reducer holds.
+RANGE_PREDICTORS = 8
+REDUCER_RANGES = 32
+# Where one block has all rows, a task holds the sums of at most this many models and runs this many rounds.
+TASK_MODELS = 8
+TASK_ROUNDS = 50
+JOBS_PER_CHECKPOINT = 24
+
+# By model, the tree that a round added and the summed squared error after it.
+_Round = Mapping[int, tuple[Tree | None, float]]
 
 
 @dataclass
@@ -47,168 +56,125 @@ class Fit:
     trees: list[Tree] = field(default_factory=list)
 
 
-def boost(training: TrainingSet, fits: Sequence[Fit], learner: Learner, stop: Callable[[], bool] = bool) -> None:
-    """Grow all ``fits`` to their number of rounds, or until ``stop`` says so after a pass."""
-    models = [_Model(fit.settings, fit.held_out, training.label_mean(fit.held_out)) for fit in fits]
-    work = [_Work([], 0, {}) for _ in fits]
-    with _Predictions(training, models) as predictions:
-        for number in count():
-            for model, pending in zip(models, work):
-                pending.growing.update(dict.fromkeys(learner.rounds_starting(model.settings, number), _ROOT))
-            if stop() or all(len(fit.errors) == fit.settings.rounds for fit in fits):
+def boost(training: TrainingSet, fits: Sequence[Fit], stop: Callable[[], bool] = bool) -> None:
+    """Grow all ``fits`` to their number of rounds, or until ``stop`` says so after a round."""
+    models = [Model(fit.settings, fit.held_out, training.label_mean(fit.held_out)) for fit in fits]
+    run = _across_blocks if training.blocks.getNumPartitions() > 1 else _within_block
+    with closing(run(training, models)) as rounds:
+        for outcomes in rounds:
+            for index, (tree, error) in outcomes.items():
+                fits[index].errors.append(error / training.size_of(fits[index].held_out))
+                fits[index].trees += [] if tree is None else [tree]
+            if stop():
                 return
-            is_stored = number % PASSES_PER_STORE == PASSES_PER_STORE - 1
-            step = _Pass(models, work, training.residual_unit, len(training.predictors), training.max_bins)
-            grown, errors = predictions.run(step, is_stored)
-
-            for index, (fit, pending) in enumerate(zip(fits, work)):
-                fit.errors += (errors[index] / training.size_of(fit.held_out)).tolist()
-                growing = {round_no: grown[index, round_no] for round_no in pending.growing}
-                began = number + 1 - fit.settings.max_depth
-                due = learner.rounds_starting(fit.settings, began) if began >= 0 else ()
-                finished = [_scaled(growing.pop(round_no), fit.settings, place) for place, round_no in enumerate(due)]
-                if fit.held_out is None:
-                    fit.trees += finished
-                unstored = [] if is_stored else pending.finished
-                work[index] = _Work([*unstored, *(tree.tobytes() for tree in finished)], len(finished), growing)
-
-
-# Trees travel as bytes, which are far cheaper to pickle than arrays.
-_ROOT = leaves(0, 1).tobytes()
-# Results are keyed by model and round. A model's errors travel under a round of their own.
-_Key = tuple[int, int]
-_ERRORS = -1
-
-
-class _Model(NamedTuple):
-    settings: BoostSettings
-    held_out: int | None
-    base: float
-
-
-class _Work(NamedTuple):
-    """A model's finished trees that the stored predictions lack, how many of them are new, and its growing ones."""
-
-    finished: list[bytes]
-    n_new: int
-    growing: dict[int, bytes]
-
-
-class _State(NamedTuple):
-    """A block with the predictions of some models, and their squared errors after each tree that was last new."""
-
-    block: Block
-    predictions: Mapping[int, np.ndarray]
-    errors: Mapping[int, np.ndarray]
-
-
-def _scaled(tree: bytes, settings: BoostSettings, place: int) -> Tree:
-    """A tree at its learning rate. Trees that end together saw the same residuals, so each leaves less to the next."""
-    scaled = np.frombuffer(tree, NODE).copy()
-    scaled["value"] *= settings.learning_rate * (1 - settings.learning_rate) ** place
-    return scaled
-
-
-def _draws(keys: np.ndarray, seed: int, round_no: int) -> np.ndarray:
-    """A number from 0 to 1 for each key, which depends on nothing but the key, the seed and the round."""
-    return (scramble(keys ^ scramble(np.array([(seed << 32) + round_no]).view(np.uint64))) >> np.uint64(11)) / 2**53
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """What the tasks of one pass do."""
-
-    models: Sequence[_Model]
-    work: Sequence[_Work]
-    unit: float
-    width: int
-    max_bins: int
-
-    def catch_up(self, state: _State) -> _State:
-        block, predictions, errors = state.block, {}, {}
-        for index, predicted in state.predictions.items():
-            held_out, (finished, n_new, _) = self.models[index].held_out, self.work[index]
-            judged, squares = slice(None) if held_out is None else block.folds == held_out, []
-            for age, content in enumerate(finished, start=n_new - len(finished)):
-                tree = np.frombuffer(content, NODE)
-                predicted = predicted + tree["value"][route(tree, block.bins)]
-                if age >= 0:
-                    squares.append(np.square((block.labels - predicted)[judged]).sum())
-            predictions[index], errors[index] = predicted, np.array(squares)
-        return _State(block, predictions, errors)
-
-    def add_up(self, state: _State) -> Iterator[tuple[_Key, LevelSums | list[np.ndarray]]]:
-        block = state.block
-        draws, columns = cache(partial(_draws, block.keys)), cache(self._columns)
-        for index, predicted in state.predictions.items():
-            settings, held_out, _ = self.models[index]
-            residuals, is_training = np.rint((block.labels - predicted) / self.unit), block.folds != held_out
-            for round_no, tree in self.work[index].growing.items():
-                rows = (is_training & (draws(settings.seed, round_no) < settings.row_sample)).nonzero()[0]
-                predictors = columns(settings.seed, round_no, settings.column_sample)
-                sampled = block.bins.take(rows, axis=0), residuals[rows], predictors
-                yield (index, round_no), level_sums(np.frombuffer(tree, NODE), *sampled, self.max_bins)
-            yield (index, _ERRORS), [state.errors[index]]
-
-    @staticmethod
-    def combine(one: LevelSums | list, other: LevelSums | list) -> LevelSums | list:
-        return one.plus(other) if isinstance(one, LevelSums) else one + other
-
-    def conclude(self, keyed: tuple[_Key, LevelSums | list]) -> tuple[_Key, bytes | list[float]]:
-        (index, round_no), total = keyed
-        if round_no == _ERRORS:
-            return (index, round_no), [math.fsum(by_block) for by_block in zip(*total)]
-        settings, tree = self.models[index].settings, np.frombuffer(self.work[index].growing[round_no], NODE)
-        return (index, round_no), grow(tree, total, self.unit, settings, self.width, self.max_bins).tobytes()
-
-    def _columns(self, seed: int, round_no: int, share: float) -> np.ndarray:
-        draws = _draws(np.arange(self.width, dtype=np.uint64), seed, round_no)
-        return np.argsort(draws)[: max(1, round(share * self.width))]
-
-
-class _Predictions:
-    """The blocks with all models' predictions, kept on the executors from pass to pass.
-
-    Models are dealt into groups, each with its own copy of the blocks. That bounds a task's memory,
-    and fills the cores if there are few blocks.
-    """
 
-    def __init__(self, training: TrainingSet, models: Sequence[_Model]) -> None:
-        blocks, n_blocks = training.blocks, training.blocks.getNumPartitions()
-        for_memory = math.ceil(len(models) * training.size / n_blocks / TASK_PREDICTIONS)
-        n_groups = min(len(models), max(for_memory, blocks.context.defaultParallelism // n_blocks))
-
-        def begin(partition: int, own: Iterable[Block]) -> Iterator[_State]:
-            group = range(partition // n_blocks, len(models), n_groups)
-            for block in own:
-                yield _State(block, {index: np.full(len(block.labels), models[index].base) for index in group}, {})
-
-        self._states = blocks.context.union([blocks] * n_groups).mapPartitionsWithIndex(begin)
-        self._reducers = min(n_blocks * n_groups, blocks.context.defaultParallelism) if n_blocks > 1 else 0
-        self._stores = 0
-
-    def run(self, step: _Pass, store: bool) -> tuple[dict[_Key, bytes], list[np.ndarray]]:
-        """One Spark job: the grown trees by model and round, and each model's summed errors after its new trees."""
-        states = self._states.map(step.catch_up)
-        if store:
-            self._keep(states)
-        sums = states.flatMap(step.add_up)
-        if self._reducers:
-            sums = sums.reduceByKey(step.combine, self._reducers)
-        results = dict(sums.map(step.conclude).collect())
-        if store:
-            self._states.unpersist()
-            self._states = states
-        return results, [np.array(results[index, _ERRORS]) for index in range(len(step.models))]
-
-    def _keep(self, states: RDD) -> None:
-        states.persist(StorageLevel.MEMORY_AND_DISK)
-        self._stores += 1
-        if self._stores % STORES_PER_CHECKPOINT == 0:
-            states.checkpoint()
-
-    def __enter__(self) -> _Predictions:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._states.unpersist()
+
+def _rounds(
+    setup: Setup, indexes: Collection[int], numbers: range, run: Callable[[Pass], Mapping[Key, Splits | float]]
+) -> Iterator[_Round]:
+    """Some rounds of some models, by passes that ``run`` carries out. A round's errors come with the next pass."""
+    ended, root = {}, leaves(1)
+    for round_no in range(numbers.start, numbers.stop + 1):
+        due = (index for index in indexes if round_no < min(setup.models[index].settings.rounds, numbers.stop))
+        growing, finished = dict.fromkeys(due, Growth(root, Level.of(root))), {}
+        while growing or ended:
+            results = run(Pass(setup, round_no, growing, ended))
+            if ended:
+                kept = {index: tree for index, tree in ended.items() if setup.models[index].held_out is None}
+                yield {index: (kept.get(index), results[index, ERROR]) for index in ended}
+            before, growing, ended = growing, {}, {}
+            for index, (tree, _) in before.items():
+                offers = [results[index, number] for number in range(len(setup.ranges(index, round_no)))]
+                grown = grow(tree, offers, setup.models[index].settings)
+                if grown["open"].any():
+                    growing[index] = Growth(grown, Level.of(grown, tree))
+                else:
+                    finished[index] = grown
+        ended = finished
+
+
+def _across_blocks(training: TrainingSet, models: Sequence[Model]) -> Iterator[_Round]:
+    """Every pass is a Spark job. The sums of a level stay with their reducers, for the next level to subtract from."""
+    cores = training.blocks.context.defaultParallelism
+    n_ranges = max(2, math.ceil(len(training.predictors) / RANGE_PREDICTORS), cores // len(models))
+    setup = _setup(training, models, min(n_ranges, len(training.predictors)))
+    n_keys = len(models) * setup.n_ranges
+    reducers = max(min(n_keys, cores), math.ceil(n_keys / REDUCER_RANGES))
+
+    def reducer_of(key: Key) -> int:
+        return key[0] * setup.n_ranges + key[1]
+
+    def run(step: Pass) -> Mapping[Key, Splits | float]:
+        sent = states.follow(states.present.map(step.advance)).flatMap(step.share_out)
+        totals = sent.partitionBy(reducers, reducer_of).mapPartitions(step.add_up, preservesPartitioning=True)
+        # Both sides have the same partitioner, so the union pairs their partitions without a shuffle.
+        totals = sums.present.union(totals) if step.needs_parents else totals
+        results = sums.follow(totals.mapPartitions(step.complete, preservesPartitioning=True)).map(step.choose)
+        return dict(results.collect())
+
+    with closing(_Kept(_first_states(training, models, 1), JOBS_PER_CHECKPOINT)) as states, closing(_Kept()) as sums:
+        yield from _rounds(setup, range(len(models)), range(max(model.settings.rounds for model in models)), run)
+
+
+def _within_block(training: TrainingSet, models: Sequence[Model]) -> Iterator[_Round]:
+    """With one block there is nothing to shuffle, so a job runs the passes of many rounds back to back."""
+    setup, first = _setup(training, models, 1), _first_states(training, models, math.ceil(len(models) / TASK_MODELS))
+    with closing(_Kept(first.map(lambda state: (state, [])), JOBS_PER_CHECKPOINT)) as states:
+        for start in range(0, max(model.settings.rounds for model in models), TASK_ROUNDS):
+            numbers = range(start, start + TASK_ROUNDS)
+            done = states.follow(states.present.keys().map(partial(_run_alone, setup, numbers)))
+            yield from (ChainMap(*groups) for groups in zip_longest(*done.values().collect(), fillvalue={}))
+
+
+def _run_alone(setup: Setup, numbers: range, state: State) -> tuple[State, list[_Round]]:
+    sums = []
+
+    def run(step: Pass) -> Mapping[Key, Splits | float]:
+        nonlocal state, sums
+        state = step.advance(state)
+        sums = list(step.complete(chain(sums if step.needs_parents else [], step.add_up_alone(state))))
+        return dict(map(step.choose, sums))
+
+    rounds = list(_rounds(setup, list(state.progress), numbers, run))
+    return state, rounds
+
+
+def _setup(training: TrainingSet, models: Sequence[Model], n_ranges: int) -> Setup:
+    return Setup(models, training.residual_unit, len(training.predictors), training.max_bins, n_ranges)
+
+
+def _first_states(training: TrainingSet, models: Sequence[Model], least_groups: int) -> RDD[State]:
+    """The blocks, once for each group of models. Groups bound a task's memory, and fill the cores if blocks are few."""
+    blocks, n_blocks = training.blocks, training.blocks.getNumPartitions()
+    for_memory = math.ceil(len(models) * training.size / n_blocks / TASK_PREDICTIONS)
+    n_groups = min(len(models), max(least_groups, for_memory, blocks.context.defaultParallelism // n_blocks))
+
+    def begin(partition: int, own: Iterable[Block]) -> Iterator[State]:
+        bases = {index: models[index].base for index in range(partition // n_blocks, len(models), n_groups)}
+        for block in own:
+            progress = {index: Progress.at_root(np.full(len(block.labels), base)) for index, base in bases.items()}
+            yield State(block, progress)
+
+    return blocks.context.union([blocks] * n_groups).mapPartitionsWithIndex(begin)
+
+
+class _Kept:
+    """A chain of results that the executors keep, each until the one after it has been computed."""
+
+    def __init__(self, first: RDD | None = None, checkpoint_interval: int | None = None) -> None:
+        self.present, self._previous = first, None
+        self._interval, self._count = checkpoint_interval, 0
+
+    def follow(self, following: RDD) -> RDD:
+        if self._previous is not None:
+            self._previous.unpersist()
+        self._previous, self.present = self.present, following.persist(StorageLevel.MEMORY_AND_DISK)
+        self._count += 1
+        if self._interval and self._count % self._interval == 0:
+            following.checkpoint()
+        return following
+
+    def close(self) -> None:
+        for kept in (self._previous, self.present):
+            if kept is not None:
+                kept.unpersist()

@@ -1,9 +1,11 @@
-"""Boosted regression trees: their settings, and how finely and how fast they are grown."""
+"""Boosted regression trees: their settings, and how finely their predictors are binned."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+MAX_BINS = 64
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -20,35 +22,11 @@ class BoostSettings:
     l2_penalty: float = 1.0
     seed: int = 27
 
-    def without_rounds(self) -> BoostSettings:
-        """What decides each tree, so that equal models are fitted once. A leaf has at least one row anyway."""
-        return replace(self, rounds=0, min_leaf_weight=max(self.min_leaf_weight, 1))
-
+    @property
+    def least_leaf_rows(self) -> int:
+        """A leaf has at least one row, whatever its minimum weight."""
+        return max(self.min_leaf_weight, 1)
 
-@dataclass(frozen=True)
-class Learner:
-    """Histogram boosting with penalised leaves (Chen and Guestrin, 2016), in which trees overlap.
-
-    A pass over the rows adds one level to a tree. Rather than wait for a tree to be finished, every
-    pass starts as many new ones as have learning rates that add up to ``rate_per_pass``, and at
-    least one. Upper splits are thus chosen on residuals that are a few trees old, but leaf values
-    on the present ones. A ``rate_per_pass`` of 0 grows one tree at a time, which takes ``max_depth``
-    passes each.
-    """
-
-    max_bins: int = 64
-    rate_per_pass: float = 0.1
-
-    def __post_init__(self) -> None:
-        if not 4 <= self.max_bins <= 256 or self.rate_per_pass < 0:
-            raise ValueError("max_bins must be 4 to 256, and rate_per_pass must not be negative")
-
-    def rounds_starting(self, settings: BoostSettings, pass_number: int) -> range:
-        """The rounds, from 0, whose trees get their first level in this pass."""
-        if self.rate_per_pass:
-            together = max(1, int(round(self.rate_per_pass / settings.learning_rate, 6)))
-            first = pass_number * together
-        else:
-            first, level = divmod(pass_number, settings.max_depth)
-            together = int(level == 0)
-        return range(first, min(first + together, settings.rounds))
+    def without_rounds(self) -> BoostSettings:
+        """What decides each tree, so that equal models are fitted once."""
+        return replace(self, rounds=0, min_leaf_weight=self.least_leaf_rows)

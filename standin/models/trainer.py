@@ -45,15 +45,14 @@ PARAMETER_LOG = _LOG_ENTRY | {
 class Trainer:
     """Trains models on some anchors of a feature set.
 
-    Every model is a step of the workspace's journal: asking again for one that was made from the
-    same inputs and settings returns it without training.
+    Every model is a step of the workspace's journal: asking again for one that was made with the
+    same settings returns it without training, unless a month that its anchors read has changed.
     """
 
     def __init__(self, store: FeatureStore, anchors: Sequence[date], search: Search = Search()) -> None:
         self.store = store
         self.anchors = tuple(sorted(anchors))
         self.search = search
-        self.journal = store.journal.given(self.anchors, search.learner)
 
     @classmethod
     def for_period(cls, store: FeatureStore, period: date, search: Search = Search()) -> Trainer:
@@ -62,6 +61,10 @@ class Trainer:
         store.ensure(training=anchors, scoring=[period])
         return cls(store, anchors, search)
 
+    @cached_property
+    def journal(self) -> Journal:
+        return self.store.journal_of(self.anchors).given(self.search.max_bins)
+
     @cached_property
     def training_set(self) -> TrainingSet:
         """The anchors' rows with all predictors. Anchors that are not stored yet are built."""
@@ -80,8 +83,7 @@ class Trainer:
         if scenario in (RAW, TUNED):
             raise ValueError(f"the name {scenario!r} is kept for the model that the search makes")
         if isinstance(recipe, BoostSettings):
-            fit = partial(BoostedTrees.fit, settings=recipe, learner=self.search.learner)
-            return self._once(scenario, recipe, lambda: (fit(self.training_set), asdict(recipe)))
+            return self._once(scenario, recipe, lambda: (BoostedTrees.fit(self.training_set, recipe), asdict(recipe)))
         if isinstance(recipe, Estimator):
             settings = {param.name: str(value) for param, value in recipe.extractParamMap().items()}
             card = {"estimator": type(recipe).__name__, "parameters": dict(sorted(settings.items()))}
@@ -104,13 +106,17 @@ class Trainer:
     @cached_property
     def raw(self) -> SavedModel:
         """All predictors and the search's first settings, with the number of trees cross-validated."""
+        return self.stopped_early(RAW, self.search.start)
+
+    def stopped_early(self, scenario: str, start: BoostSettings) -> SavedModel:
+        """All predictors and the given settings, with the number of trees cross-validated."""
 
         def make() -> tuple[UnitModel, Card]:
-            validation = CrossValidation(self.training_set, self.search.learner)
-            curve = validation.error_curve(self.search.start, self.search.stopping)
-            settings = replace(self.search.start, rounds=curve.best_rounds)
+            validation = CrossValidation(self.training_set)
+            curve = validation.error_curve(start, self.search.stopping)
+            settings = replace(start, rounds=curve.best_rounds)
             model = validation.model(settings)
-            ranking = self._log_importance(RAW, model)
+            ranking = self._log_importance(scenario, model)
             return model, asdict(settings) | {
                 "cv_mse": curve.best_cv_mse,
                 "fold_rmse": curve.fold_rmse,
@@ -118,7 +124,7 @@ class Trainer:
                 "selected_features": select_predictors(ranking, model.predictors),
             }
 
-        return self._once(RAW, (self.search.start, self.search.stopping, self.search.folds), make)
+        return self._once(scenario, (start, self.search.stopping, self.search.folds), make)
 
     @cached_property
     def tuned(self) -> SavedModel:
@@ -127,7 +133,7 @@ class Trainer:
         def make() -> tuple[UnitModel, Card]:
             training = self._training_set(self.raw.card["selected_features"])
             journal = self.journal.given(self.search, training.predictors)
-            validation = CrossValidation(training, self.search.learner)
+            validation = CrossValidation(training)
             tuning = tune(validation, self.search, journal, self.saved(TUNED).name)
             model, settings, last = validation.model(tuning.settings), asdict(tuning.settings), tuning.round_choices[-1]
             course = {
@@ -145,7 +151,7 @@ class Trainer:
         self.store.ensure(training=self.anchors)
         keys = ["period", *self.store.spec.grain]
         rows = self.store.training_rows(self.anchors)
-        return TrainingSet(rows, predictors, keys, self.search.folds, self.search.learner.max_bins)
+        return TrainingSet(rows, predictors, keys, self.search.folds, self.search.max_bins)
 
     def _once(self, scenario: str, settings: object, make: Callable[[], tuple[UnitModel, Card]]) -> SavedModel:
         saved, journal = self.saved(scenario), self.journal.given(settings)

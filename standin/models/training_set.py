@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from standin.feature_spec import LABEL
-from standin.models.learner import Learner
+from standin.models.learner import MAX_BINS
 from standin.operators.sales import SERIES
 from standin.shipping import ship_package
 from standin.sources.scratch import enable_checkpoints
 
 FOLDS = 5
 
-# There is a block for each core, but none so small that its sums outweigh its rows or so large that it strains a task.
+# Rows beyond one block get a block for each core, but none too small to be worth a task or too large for one.
 MIN_BLOCK_ROWS = 10_000
 MAX_BLOCK_ROWS = 200_000
 
@@ -45,7 +45,9 @@ def fold_of(folds: int = FOLDS) -> Column:
 
 def block_count(rows: int, cores: int) -> int:
     """How many blocks to spread the rows over. No result depends on it."""
-    return max(min(cores, rows // MIN_BLOCK_ROWS), math.ceil(rows / MAX_BLOCK_ROWS), 1)
+    if rows <= MAX_BLOCK_ROWS:
+        return 1
+    return max(min(cores, rows // MIN_BLOCK_ROWS), math.ceil(rows / MAX_BLOCK_ROWS))
 
 
 def to_bins(columns: Iterable[np.ndarray], cuts: Sequence[Sequence[float]]) -> np.ndarray:
@@ -62,10 +64,12 @@ class TrainingSet:
         predictors: Sequence[str],
         keys: Sequence[str],
         folds: int = FOLDS,
-        max_bins: int = Learner.max_bins,
+        max_bins: int = MAX_BINS,
     ) -> None:
         if leaked := sorted({LABEL, *keys} & set(predictors)):
             raise ValueError(f"keys and the label cannot be predictors: {', '.join(leaked)}")
+        if not 4 <= max_bins <= 256:
+            raise ValueError("max_bins must be 4 to 256")
         self.rows = rows.withColumn("fold", fold_of(folds))
         self.predictors = list(predictors)
         self.keys = list(keys)

@@ -1,135 +1,114 @@
-"""One regression tree over binned predictors, grown a level at a time from sums that tasks add up."""
+"""One regression tree over binned predictors, grown a level at a time (Chen and Guestrin, 2016)."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 
 from standin.models.learner import BoostSettings
 
-# A row goes to node ``left`` if its bin of ``predictor`` is at most ``cut``, and otherwise to the node after it.
-# A leaf leads to itself, and is ``open`` while it may still be split.
-NODE = np.dtype([("left", "<i4"), ("predictor", "<i4"), ("value", "<f8"), ("cut", "u1"), ("open", "?")], align=True)
+# Nodes lie level by level. A row goes to node ``left`` if its bin of ``predictor`` is at most ``cut``, and otherwise
+# to the node after it. A leaf leads to itself, and is ``open`` while it may still be split. ``rows`` and ``residuals``
+# total the sampled rows that reach a node, and ``value`` is what it adds to a prediction as a leaf.
+NODE = np.dtype(
+    [
+        ("left", "<i4"),
+        ("predictor", "<i4"),
+        ("rows", "<i8"),
+        ("residuals", "<f8"),
+        ("value", "<f8"),
+        ("cut", "u1"),
+        ("depth", "u1"),
+        ("open", "?"),
+    ],
+    align=True,
+)
 Tree = np.ndarray
 
+# An open leaf's best split among some predictors, with the totals of its two sides. Without any, its score is 0.
+SPLIT = np.dtype([("score", "<f8"), ("predictor", "<i4"), ("cut", "<i4"), ("rows", "<i8", 2), ("residuals", "<f8", 2)])
+Splits = np.ndarray
+
 _NO_CUT = 255
 # A split must gain more than this share of its children's score, which rounding alone can give.
 _ROUNDING = 1e-12
 
 
-class Sums(NamedTuple):
-    """Row counts and residual sums of the cells that have rows. Sums are whole numbers, and so exact in any order."""
-
-    cells: np.ndarray
-    counts: np.ndarray
-    residuals: np.ndarray
-
-    @classmethod
-    def of(cls, cells: np.ndarray, residuals: np.ndarray, counts: np.ndarray | None = None) -> Sums:
-        totals = np.bincount(cells, counts)
-        filled = totals.astype(bool).nonzero()[0]
-        return cls(filled, totals[filled].astype(np.int64), np.bincount(cells, residuals)[filled].astype(np.int64))
-
-    def plus(self, other: Sums) -> Sums:
-        cells, counts, residuals = map(np.concatenate, zip(self, other))
-        return Sums.of(cells, residuals, counts)
-
-
-class LevelSums(NamedTuple):
-    """What a tree's next level is chosen from: sums by leaf, and by open leaf, predictor and bin."""
+def leaves(count: int) -> Tree:
+    """Open leaves. A tree begins as one."""
+    nodes = np.zeros(count, NODE)
+    nodes["left"], nodes["cut"], nodes["open"] = np.arange(count), _NO_CUT, True
+    return nodes
 
-    by_leaf: Sums
-    by_bin: Sums
 
-    def plus(self, other: LevelSums) -> LevelSums:
-        return LevelSums(self.by_leaf.plus(other.by_leaf), self.by_bin.plus(other.by_bin))
+def is_split(tree: Tree) -> np.ndarray:
+    return tree["left"] != np.arange(len(tree))
 
 
-def leaves(first: int, count: int) -> Tree:
-    nodes = np.zeros(count, NODE)
-    nodes["left"], nodes["cut"], nodes["open"] = np.arange(first, first + count), _NO_CUT, True
-    return nodes
+def heap_numbers(tree: Tree) -> np.ndarray:
+    """Each node's number if the root is 1 and the children of ``k`` are ``2k`` and ``2k + 1``."""
+    numbers = np.ones(len(tree), np.int64)
+    for parent in np.flatnonzero(is_split(tree)):
+        left = tree["left"][parent]
+        numbers[left : left + 2] = 2 * numbers[parent], 2 * numbers[parent] + 1
+    return numbers
 
 
-def split_predictors(tree: Tree) -> np.ndarray:
-    """The predictor of every split."""
-    return tree["predictor"][tree["left"] != np.arange(len(tree))]
+def step_down(tree: Tree, bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The node that each row of ``bins`` comes to one level below its present one."""
+    nodes = nodes.astype(np.intp)
+    tested = bins.ravel().take(np.arange(0, bins.size, bins.shape[1]) + tree["predictor"].take(nodes))
+    return tree["left"].astype(np.min_scalar_type(len(tree))).take(nodes) + (tested > tree["cut"].take(nodes))
 
 
 def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
     """The leaf that each row of ``bins`` ends in."""
-    left, predictor, cut = tree["left"].astype(np.intp), tree["predictor"].astype(np.intp), tree["cut"].copy()
-    row_starts, flat = np.arange(0, bins.size, bins.shape[1]), bins.ravel()
     nodes, level_end = np.zeros(len(bins), np.intp), 1
     while level_end < len(tree):
-        nodes = left[nodes] + (flat[row_starts + predictor[nodes]] > cut[nodes])
-        level_end = left[:level_end].max() + 2
+        nodes, level_end = step_down(tree, bins, nodes), tree["left"][:level_end].max() + 2
     return nodes
 
 
-def level_sums(tree: Tree, bins: np.ndarray, residuals: np.ndarray, predictors: np.ndarray, max_bins: int) -> LevelSums:
-    """Add up some rows, whose ``residuals`` are whole numbers, for the ``predictors`` that the tree may use."""
-    nodes, is_open = route(tree, bins), tree["open"]
-    rows = is_open[nodes].nonzero()[0]
-    leaf_starts = (is_open.cumsum() - 1) * (bins.shape[1] * max_bins)
-    cells = np.add.outer(predictors * max_bins, leaf_starts[nodes[rows]])
-    cells += bins.take(rows, axis=0).T[predictors]
-    return LevelSums(Sums.of(nodes, residuals), Sums.of(cells.ravel(), np.tile(residuals[rows], len(predictors))))
+def leaf_score(rows: np.ndarray, residuals: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    """By how much a leaf with these totals would lower the penalised squared error."""
+    shrunk = _shrunk(residuals, settings)
+    shrunk *= shrunk
+    shrunk /= _weight(rows, settings)
+    return shrunk
 
 
-def grow(tree: Tree, sums: LevelSums, unit: float, settings: BoostSettings, width: int, max_bins: int) -> Tree:
-    """Give each open leaf its best split, and all leaves their penalised mean residual.
+def grow(tree: Tree, offers: Sequence[Splits], settings: BoostSettings) -> Tree:
+    """Give each open leaf the best split that any range of predictors offers, and close the leaf.
 
-    ``unit`` is what a residual of 1 stands for, and ``width`` the number of all predictors. Ties go
-    to the first predictor and the lowest cut.
+    Ties go to the first range. Every leaf's value is its penalised mean residual at the learning rate.
     """
-    counts, totals = np.zeros((2, len(tree)), np.int64)
-    counts[sums.by_leaf.cells], totals[sums.by_leaf.cells] = sums.by_leaf.counts, sums.by_leaf.residuals
-
-    def shrunk(total: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(total) * unit - settings.l1_penalty, 0)
-
-    def weight(count: np.ndarray) -> np.ndarray:
-        return np.maximum(count, 1) + settings.l2_penalty
-
-    # The cells of one leaf and predictor are adjacent, so running sums give the left side of every cut.
-    runs = sums.by_bin.cells // max_bins
-    nodes, run_starts = tree["open"].nonzero()[0][runs // width], _starts(runs)
-    left_counts = _running(sums.by_bin.counts, run_starts, counts[nodes[run_starts]])
-    left_totals = _running(sums.by_bin.residuals, run_starts, totals[nodes[run_starts]])
-    right_counts, right_totals = counts[nodes] - left_counts, totals[nodes] - left_totals
-
-    least_rows = max(settings.min_leaf_weight, 1)
-    scores = shrunk(left_totals) ** 2 / weight(left_counts) + shrunk(right_totals) ** 2 / weight(right_counts)
-    scores *= np.minimum(left_counts, right_counts) >= least_rows
-    best, node_starts = np.zeros(len(tree)), _starts(nodes)
-    best[nodes[node_starts]] = np.maximum.reduceat(scores, node_starts)
-    best[best * (1 - _ROUNDING) - shrunk(totals) ** 2 / weight(counts) <= settings.min_split_gain] = np.nan
-    chosen = (scores == best[nodes]).nonzero()[0]
-    chosen = chosen[_starts(nodes[chosen])]
-
-    grown, parents = leaves(0, len(tree) + 2 * len(chosen)), nodes[chosen]
-    grown[: len(tree)] = tree
-    grown["left"][parents] = np.arange(len(tree), len(grown), 2)
-    grown["predictor"][parents], grown["cut"][parents] = runs[chosen] % width, sums.by_bin.cells[chosen] % max_bins
-    counts = np.concatenate([counts, np.array([left_counts[chosen], right_counts[chosen]]).ravel("F")])
-    totals = np.concatenate([totals, np.array([left_totals[chosen], right_totals[chosen]]).ravel("F")])
-    grown["value"] = np.sign(totals) * shrunk(totals) / weight(counts)
-    grown["open"] = counts >= 2 * least_rows
-    grown["open"][: len(tree)] = False
+    best = offers[0]
+    for offer in offers[1:]:
+        best = np.where(offer["score"] > best["score"], offer, best)
+    rows, residuals = best["rows"].sum(axis=1), best["residuals"].sum(axis=1)
+    gains = best["score"] * (1 - _ROUNDING) - leaf_score(rows, residuals, settings) > settings.min_split_gain
+    tried = tree["open"].nonzero()[0]
+    parents, best = tried[gains], best[gains]
+
+    grown = leaves(len(tree) + 2 * len(parents))
+    old, new = grown[: len(tree)], grown[len(tree) :]
+    old[:] = tree
+    old["open"], old["rows"][tried], old["residuals"][tried] = False, rows, residuals
+    old["left"][parents] = new["left"][::2]
+    old["predictor"][parents], old["cut"][parents] = best["predictor"], best["cut"]
+    new["rows"], new["residuals"], new["depth"] = best["rows"].ravel(), best["residuals"].ravel(), old["depth"][-1] + 1
+    new["open"] = (new["depth"] < settings.max_depth) & (new["rows"] >= 2 * settings.least_leaf_rows)
+    mean = np.sign(grown["residuals"]) * _shrunk(grown["residuals"], settings) / _weight(grown["rows"], settings)
+    grown["value"] = settings.learning_rate * mean
     return grown
 
 
-def _starts(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal keys begins."""
-    begins = np.ones(len(keys), bool)
-    np.not_equal(keys[1:], keys[:-1], out=begins[1:])
-    return begins.nonzero()[0]
+def _shrunk(residuals: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    sizes = np.abs(residuals)
+    sizes -= settings.l1_penalty
+    return np.maximum(sizes, 0, out=sizes)
 
 
-def _running(values: np.ndarray, run_starts: np.ndarray, run_totals: np.ndarray) -> np.ndarray:
-    """Running sums that begin anew with each run."""
-    restarting = values.copy()
-    restarting[run_starts[1:]] -= run_totals[:-1]
-    return restarting.cumsum()
+def _weight(rows: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    return np.maximum(rows, 1) + settings.l2_penalty

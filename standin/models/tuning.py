@@ -10,7 +10,7 @@ from functools import partial
 from statistics import fmean
 from typing import Any
 
-from standin.models.learner import BoostSettings, Learner
+from standin.models.learner import MAX_BINS, BoostSettings
 from standin.models.training_set import FOLDS
 from standin.models.validation import CrossValidation, EarlyStopping
 from standin.sources.journal import Journal
@@ -80,7 +80,7 @@ class Search:
     final_learning_rate: float = 0.01
     stopping: EarlyStopping = EarlyStopping()
     folds: int = FOLDS
-    learner: Learner = Learner()
+    max_bins: int = MAX_BINS
 
 
 # Tunes only the shape of the trees, which matters most, in about a third of the passes.

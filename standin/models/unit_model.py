@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from standin.feature_spec import LABEL
 from standin.functions.accuracy import explained_variance, mean_squared_error
 from standin.functions.values import clamp_units
 from standin.models.boosting import Fit, boost
-from standin.models.learner import BoostSettings, Learner
+from standin.models.learner import BoostSettings
 from standin.models.training_set import TrainingSet, to_bins
-from standin.models.trees import Tree, route, split_predictors
+from standin.models.trees import Tree, heap_numbers, is_split, route
 from standin.shipping import ship_package
 from standin.sources.files import Location
 from standin.sources.schemas import SchemaError
@@ -79,10 +80,10 @@ class BoostedTrees(UnitModel):
         return cls(training.predictors, training.cuts, training.label_mean(), trees)
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: BoostSettings, learner: Learner = Learner()) -> BoostedTrees:
+    def fit(cls, training: TrainingSet, settings: BoostSettings) -> BoostedTrees:
         """Fit on all rows."""
         fit = Fit(settings)
-        boost(training, [fit], learner)
+        boost(training, [fit])
         return cls.of(training, fit.trees)
 
     @classmethod
@@ -100,7 +101,29 @@ class BoostedTrees(UnitModel):
 
     def split_counts(self) -> Counter[str]:
         """How often the trees split on each predictor."""
-        return Counter(self.predictors[position] for tree in self.trees for position in split_predictors(tree))
+        return Counter(self.predictors[place] for tree in self.trees for place in tree["predictor"][is_split(tree)])
+
+    def nodes(self) -> pa.Table:
+        """All trees as a table that is enough to score with. The settings bound its size.
+
+        Node ``k`` sends rows whose ``feature`` is at most ``threshold`` to node ``2k`` and the others
+        to ``2k + 1``. ``n_rows`` and ``residual_sum`` total the rows that the tree sampled.
+        """
+        nodes, splits = np.concatenate(self.trees), np.concatenate([is_split(tree) for tree in self.trees])
+        first_cuts = np.cumsum([0, *map(len, self.cuts)])
+        thresholds = np.concatenate(self.cuts)[np.where(splits, first_cuts[nodes["predictor"]] + nodes["cut"], 0)]
+        return pa.table(
+            {
+                "tree_no": np.arange(1, len(self.trees) + 1, dtype=np.int32).repeat([*map(len, self.trees)]),
+                "node_no": pa.array(np.concatenate([heap_numbers(tree) for tree in self.trees]), pa.int32()),
+                "feature": pa.array(self.predictors).take(pa.array(nodes["predictor"], mask=~splits)),
+                "threshold": pa.array(thresholds, mask=~splits),
+                "n_rows": nodes["rows"],
+                "residual_sum": nodes["residuals"],
+                "leaf_value": pa.array(nodes["value"], mask=splits),
+                "base_score": np.full(len(nodes), self.base),
+            }
+        )
 
     def values(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         bins = to_bins(columns, self.cuts)

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from statistics import fmean
 
 from standin.models.boosting import Fit, boost
-from standin.models.learner import BoostSettings, Learner
+from standin.models.learner import BoostSettings
 from standin.models.training_set import TrainingSet
 from standin.models.unit_model import BoostedTrees
 
@@ -62,11 +62,10 @@ class CrossValidation:
     fitted twice.
     """
 
-    def __init__(self, training: TrainingSet, learner: Learner = Learner()) -> None:
+    def __init__(self, training: TrainingSet) -> None:
         if unfilled := [str(fold) for fold in range(training.folds) if not training.size_of(fold)]:
             raise ValueError(f"too few series to cross-validate: no training rows in fold {', '.join(unfilled)}")
         self.training = training
-        self.learner = learner
         self._curves: dict[BoostSettings, list[list[float]]] = {}
         self._refits: dict[BoostSettings, Fit] = {}
 
@@ -76,7 +75,7 @@ class CrossValidation:
         longest = {each.without_rounds(): each for each in sorted(unknown, key=lambda each: each.rounds)}
         fits = {key: self._fold_fits(settings) for key, settings in longest.items()}
         if fits:
-            boost(self.training, [fit for by_fold in fits.values() for fit in by_fold], self.learner)
+            boost(self.training, [fit for by_fold in fits.values() for fit in by_fold])
         self._curves |= {key: _by_round(by_fold) for key, by_fold in fits.items()}
         return [self._curves[each.without_rounds()][each.rounds - 1] for each in candidates]
 
@@ -89,7 +88,7 @@ class CrossValidation:
             cv_rmse.extend(fmean(map(math.sqrt, errors)) for errors in _by_round(by_fold, len(cv_rmse)))
             return stopping.end_of(cv_rmse) is not None
 
-        boost(self.training, [*by_fold, refit], self.learner, has_ended)
+        boost(self.training, [*by_fold, refit], has_ended)
         fold_mse = _by_round(by_fold)
         self._curves[settings.without_rounds()], self._refits[settings.without_rounds()] = fold_mse, refit
         return ErrorCurve([[math.sqrt(mse) for mse in errors] for errors in fold_mse[: stopping.end_of(cv_rmse)]])
@@ -106,7 +105,7 @@ class CrossValidation:
         key = settings.without_rounds()
         if key not in self._refits or len(self._refits[key].errors) < settings.rounds:
             self._refits[key] = Fit(settings)
-            boost(self.training, [self._refits[key]], self.learner)
+            boost(self.training, [self._refits[key]])
         return self._refits[key]
 
     def _fold_fits(self, settings: BoostSettings) -> list[Fit]:

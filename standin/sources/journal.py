@@ -26,12 +26,14 @@ class Journal:
     """One small file per step, named for the output that the step writes.
 
     An entry counts only under the ``signature`` it was made with, which sums up inputs and
-    settings. A job that is run again with anything changed therefore redoes the step.
+    settings. A job that is run again with anything changed therefore redoes the step. Entries
+    also note the number of the ``run`` that made them, if it has one.
     """
 
     spark: SparkSession
     folder: str
     signature: str = ""
+    run: int | None = None
 
     def given(self, *conditions: object) -> Journal:
         """The journal of steps that also depend on ``conditions``."""
@@ -52,13 +54,22 @@ class Journal:
     def is_finished(self, name: str) -> bool:
         return self._file(name).read_json().get("signature") == self.signature
 
+    def result(self, name: str) -> Any:
+        """What a step returned; None unless it is finished."""
+        entry = self._file(name).read_json()
+        return entry["result"] if entry.get("signature") == self.signature else None
+
+    def run_of(self, name: str) -> int | None:
+        """The run that last finished a step, under whichever signature."""
+        return self._file(name).read_json().get("run")
+
     def reopen(self, name: str) -> None:
         """Note that a step's output is about to change, under whichever signature it was made."""
         if (entry := self._file(name)).exists():
             entry.write_json({})
 
     def finish(self, name: str, result: Any = None) -> None:
-        self._file(name).write_json({"signature": self.signature, "result": result})
+        self._file(name).write_json({"signature": self.signature, "run": self.run, "result": result})
 
     def _file(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/{name}.json")

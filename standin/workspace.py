@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from standin.sources.files import Location
 from standin.sources.journal import Journal
 from standin.sources.schemas import Schema
 from standin.sources.scratch import scratch_path
@@ -23,14 +25,21 @@ class Workspace:
     results go to a new scratch folder that lasts until the application ends.
     """
 
-    def __init__(self, spark: SparkSession, root: str | PathLike | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | PathLike | None = None, run: int | None = None) -> None:
         self.spark = spark
+        self.run = run
         self.root = scratch_path(spark, "workspace") if root is None else fspath(root).rstrip("/")
 
     @classmethod
     def of(cls, spark: SparkSession, out: Out) -> Workspace:
         return out if isinstance(out, cls) else cls(spark, out)
 
+    def next_run(self) -> Workspace:
+        """This workspace under the next run number, from 1, which the journal notes with every step."""
+        number = len(Location(self.spark, self.path("_runs")).names()) + 1
+        Location(self.spark, self.path("_runs", f"{number}.json")).write_json({"began": datetime.now(UTC).isoformat()})
+        return Workspace(self.spark, self.root, number)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -47,7 +56,7 @@ class Workspace:
 
     @property
     def journal(self) -> Journal:
-        return Journal(self.spark, self.path("_journal"))
+        return Journal(self.spark, self.path("_journal"), run=self.run)
 
 
 Out = Workspace | str | PathLike | None

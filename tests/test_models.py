@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from standin.models import boosting, training_set
-from standin.models.learner import BoostSettings, Learner
-from standin.models.training_set import MAX_BLOCK_ROWS, TrainingSet, block_count, fold_of
+from standin.models import boosting, passes, training_set
+from standin.models.learner import BoostSettings
+from standin.models.training_set import MAX_BLOCK_ROWS, Block, TrainingSet, block_count, fold_of
+from standin.models.trees import is_split, route
+from standin.models.tuning import Search
 from standin.models.unit_model import BoostedTrees
 from standin.models.validation import CrossValidation, EarlyStopping
 from standin.sources.schemas import SchemaError
@@ -20,7 +22,6 @@ from tests.support import frame, tuples
 KEYS = ["supplier_id", "product_id"]
 PREDICTORS = ["noise", "signal", "constant"]
 SMALL = BoostSettings(rounds=6, learning_rate=0.5, max_depth=2, column_sample=1)
-ONE_AT_A_TIME = Learner(rate_per_pass=0)
 
 
 @pytest.fixture(scope="module")
@@ -66,20 +67,62 @@ def tree_by_hand(columns, cuts, residuals, settings, depth):
     return values
 
 
-def test_trees_grown_one_at_a_time_equal_textbook_boosting(training, rows):
-    settings = replace(SMALL, rounds=3, max_depth=3, row_sample=1, min_leaf_weight=25, min_split_gain=150, l1_penalty=9)
+@pytest.mark.parametrize(
+    "settings",
+    [
+        replace(SMALL, rounds=3, max_depth=3, row_sample=1, min_leaf_weight=25, min_split_gain=150, l1_penalty=9),
+        replace(Search().start, rounds=12, learning_rate=Search().final_learning_rate, row_sample=1, column_sample=1),
+    ],
+    ids=["penalised", "final rate"],
+)
+def test_the_trees_equal_textbook_boosting(training, rows, settings):
     *columns, labels = np.array(rows.select(*PREDICTORS, "y").collect()).T
     wanted = np.full(len(labels), labels.mean())
     for _ in range(settings.rounds):
-        wanted += 0.5 * tree_by_hand(np.array(columns), training.cuts, labels - wanted, settings, settings.max_depth)
-    assert BoostedTrees.fit(training, settings, ONE_AT_A_TIME).values(columns) == pytest.approx(wanted, abs=1e-6)
-
-
-def test_overlapping_trees_validate_about_as_well_as_trees_grown_one_at_a_time(training):
-    settings = replace(SMALL, rounds=12, learning_rate=0.1)
-    (overlapping,) = CrossValidation(training).fold_mse([settings])
-    (in_turn,) = CrossValidation(training, ONE_AT_A_TIME).fold_mse([settings])
-    assert sum(overlapping) == pytest.approx(sum(in_turn), rel=0.1)
+        values = tree_by_hand(np.array(columns), training.cuts, labels - wanted, settings, settings.max_depth)
+        wanted += settings.learning_rate * values
+    assert BoostedTrees.fit(training, settings).values(columns) == pytest.approx(wanted, abs=1e-6)
+
+
+def test_with_the_final_settings_each_tree_is_fitted_to_what_all_earlier_ones_left(training):
+    settings = replace(Search().start, rounds=boosting.TASK_ROUNDS + 5, learning_rate=Search().final_learning_rate)
+    model, (block,) = BoostedTrees.fit(training, settings), training.blocks.collect()
+    residuals = block.labels - model.base
+    for round_no, tree in enumerate(model.trees):
+        nodes, is_leaf = route(tree, block.bins), ~is_split(tree)
+        is_sampled = passes._draws(block.keys, settings.seed, round_no) < settings.row_sample
+        sums = np.bincount(nodes[is_sampled], residuals[is_sampled], len(tree))
+        assert tree["residuals"][is_leaf] == pytest.approx(sums[is_leaf], abs=1e-6)
+        residuals = residuals - tree["value"][nodes]
+    assert len(model.trees) == settings.rounds
+
+
+def test_a_deep_tree_ships_no_more_than_its_rows_and_no_reducer_gets_all_predictors():
+    draw, size, width = np.random.default_rng(0), 20_000, 24
+    settings = BoostSettings(rounds=2, max_depth=11, row_sample=1, column_sample=1)
+    bins = draw.integers(0, 64, (3 * size, width), dtype=np.uint8)
+    whole = Block(bins, bins.sum(axis=1, dtype=float), np.zeros(len(bins), int), np.arange(len(bins), dtype=np.uint64))
+    setup = passes.Setup([passes.Model(settings, None, whole.labels.mean())], 2.0**-20, width, 64, 3)
+
+    def begun(block):
+        return passes.State(block, {0: passes.Progress.at_root(np.full(len(block.labels), setup.models[0].base))})
+
+    states, sums, shipped = [begun(Block(*(column[part::3] for column in whole))) for part in range(3)], [], []
+
+    def run(step):
+        states[:] = map(step.advance, states)
+        sent = [keyed for state in states for keyed in step.share_out(state)]
+        shares = [share for (_, number), share in sent if number != passes.ERROR]
+        assert all(len(share.rows.bins) == width // 3 for share in shares)
+        shipped.append(sum(array.nbytes for share in shares for part in share for array in part))
+        sums[:] = list(step.complete([*(sums if step.needs_parents else []), *step.add_up(sent)]))
+        return dict(map(step.choose, sums))
+
+    spread = [outcome[0][0] for outcome in boosting._rounds(setup, [0], range(2), run)]
+    _, alone = boosting._run_alone(replace(setup, n_ranges=1), range(2), begun(whole))
+    assert all((tree == outcome[0][0]).all() for tree, outcome in zip(spread, alone, strict=True))
+    assert len(spread[0]) > 3000 and len(shipped) == 2 * 11 + 1
+    assert max(shipped) < whole.bins.nbytes + whole.labels.nbytes
 
 
 def test_the_model_splits_on_the_signal_and_never_on_a_constant(model, rows):
@@ -96,23 +139,35 @@ def test_predictions_are_the_fitted_values_raised_to_zero(model, rows):
     assert all(row.y_pred == max(row.y_fit, 0) for row in scored)
 
 
-def test_neither_the_layout_of_the_rows_nor_lost_caches_change_the_model(spark, model, rows, monkeypatch):
-    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 150)
-    monkeypatch.setattr(boosting, "PASSES_PER_STORE", 2)
-    monkeypatch.setattr(boosting, "STORES_PER_CHECKPOINT", 2)
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_neither_the_layout_of_the_rows_nor_lost_caches_change_the_model(spark, model, rows, monkeypatch, blocks):
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 450 // blocks)
+    monkeypatch.setattr(boosting, "TASK_ROUNDS", 1)
+    monkeypatch.setattr(boosting, "JOBS_PER_CHECKPOINT", 3)
+    follow = boosting._Kept.follow
 
-    def lose_all_caches():
+    def lose_all_caches(kept, following):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
+        return follow(kept, following)
 
+    monkeypatch.setattr(boosting._Kept, "follow", lose_all_caches)
     shuffled = rows.select(*reversed(rows.columns)).repartition(5).sortWithinPartitions(F.desc("noise"))
     spread, fit = TrainingSet(shuffled, PREDICTORS, KEYS, folds=3), boosting.Fit(SMALL)
-    boosting.boost(spread, [fit], Learner(), stop=lose_all_caches)
-    assert spread.blocks.getNumPartitions() == 3
+    boosting.boost(spread, [fit])
+    assert spread.blocks.getNumPartitions() == blocks
     again = BoostedTrees.of(spread, fit.trees)
     assert tuples(again.fitted(shuffled), *KEYS, "y_fit") == tuples(model.fitted(rows), *KEYS, "y_fit")
 
 
+def test_candidates_of_any_depth_and_length_validate_alike_in_one_block_and_in_several(training, rows, monkeypatch):
+    candidates = [replace(SMALL, rounds=2, max_depth=5, column_sample=0.7), replace(SMALL, rounds=3, max_depth=1)]
+    wanted = CrossValidation(training).fold_mse(candidates)
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 150)
+    spread = CrossValidation(TrainingSet(rows, PREDICTORS, KEYS, folds=3)).fold_mse(candidates)
+    assert np.array(spread) == pytest.approx(np.array(wanted), rel=1e-12)
+
+
 def test_more_candidates_take_no_more_passes(spark, training):
     def jobs(name, candidates):
         spark.sparkContext.setJobGroup(name, name)
