@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.dates import first_open_period, months_apart, period_array
-from standin.operators.joins import attach
+from standin.operators.bloom import might_be_in
+from standin.operators.joins import attach, fits_one_task
 from standin.operators.roster import member_role, membership_spells
 from standin.operators.sales import SERIES, is_hidden, net_units
 from standin.periods import Lookback, as_periods
+from standin.sources.scratch import materialize
 
 # Real ids are above 0, so neither of these can be mistaken for one.
 POOL_ID = -1
@@ -22,18 +24,31 @@ REGIONAL_SERIES = ("supplier_id", "region_id", "product_id")
 
 
 def member_sales(
-    sales: DataFrame, members: DataFrame, anchors: Sequence[date], feedback: DataFrame | None = None
+    sales: DataFrame,
+    members: DataFrame,
+    anchors: Sequence[date],
+    feedback: DataFrame | None = None,
+    keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """The members' observed sales, once per spell of membership, with the pool relabelled.
 
     Held-out rows in ``sales`` are dropped here: members carry their cut-off, so the largest table
     needs only this one join. ``feedback`` holds estimates that stand in for those rows.
+
+    Rows with the same ``keys`` and period may come summed. No raw row is ever shuffled: a roster that
+    is too large to broadcast is met by such sums, of the suppliers that pass its Bloom filter.
     """
     rows = sales.withColumn("is_imputed", F.lit(False))
     if feedback is not None:
         rows = rows.unionByName(feedback.withColumn("is_imputed", F.lit(True)), allowMissingColumns=True)
+    rows, spells = rows.select(*keys, "is_imputed", "period", "units"), membership_spells(members, anchors)
+    row_counts = None
+    if not fits_one_task(spells):
+        rows = rows.where(might_be_in(spells, "supplier_id"))
+        row_counts = materialize(rows.groupBy("supplier_id").count(), "supplier-rows")
+        rows = net_units(rows, [*keys, "is_imputed"])
     return (
-        attach(rows, membership_spells(members, anchors), ["supplier_id"], "inner")
+        attach(rows, spells, ["supplier_id"], "inner", row_counts)
         .where(F.col("is_imputed") | ~is_hidden())
         .withColumn("supplier_id", F.when(F.col("cutoff").isNull(), POOL_ID).otherwise(F.col("supplier_id")))
     )
@@ -58,11 +73,13 @@ def anchor_slices(
     as much shuffling as a single one that spans them all.
     """
     anchors = as_periods(anchors)
-    rows = member_sales(sales, members, anchors, feedback)
     earliest = F.greatest("first_anchor", "period")
-    if closing_day is not None:
-        rows = rows.where(F.col("received_at").isNotNull())
-        earliest = F.greatest(earliest, first_open_period(F.col("received_at"), closing_day))
+    if closing_day is None:
+        rows = member_sales(sales, members, anchors, feedback, grain)
+    else:
+        sales = sales.withColumn("first_open", first_open_period(F.col("received_at"), closing_day))
+        rows = member_sales(sales, members, anchors, feedback, [*grain, "first_open"]).dropna(subset="first_open")
+        earliest = F.greatest(earliest, "first_open")
     latest = F.least("last_anchor", F.add_months("period", lookback.months))
     rows = rows.withColumns({"first_anchor": earliest, "last_anchor": latest}).where("first_anchor <= last_anchor")
     if "region_id" in grain:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from standin import feature_store
 from standin.inputs import Inputs
 from standin.operators import joins
+from standin.operators.bloom import might_be_in
 from standin.operators.features import feature_rows
 from standin.operators.growth import winsorize
 from standin.operators.joins import attach, fits_one_task
@@ -27,6 +28,13 @@ def plan_of(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_shuffled(node) -> list[int]:
+    """The rows that each shuffle of an executed plan wrote."""
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    children = (node.children().apply(index) for index in range(node.children().size()))
+    return own + [count for child in children for count in rows_shuffled(child)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(large_scale_spark, how):
     rows = frame(
@@ -77,6 +85,40 @@ def test_counted_keys_are_salted_only_if_they_are_hot(large_scale_spark, monkeyp
     assert "_salt" not in plan_of(attach(rows, lookup, ["supplier_id"], key_counts=evenly))
 
 
+def test_a_bloom_filter_passes_all_its_keys_and_few_others(large_scale_spark):
+    members = materialize(large_scale_spark.range(0, 200_000, 10).toDF("supplier_id"), "members")
+    passed = large_scale_spark.range(200_000).toDF("supplier_id").where(might_be_in(members, "supplier_id"))
+    by_kind = dict(passed.groupBy(F.col("supplier_id") % 10 == 0).count().collect())
+    assert by_kind[True] == 20_000 and by_kind[False] < 180_000 / 100
+
+
+@pytest.mark.parametrize("hot_rows", [10**9, 3000])
+def test_a_large_roster_meets_only_its_members_sums_and_salts_only_hot_suppliers(
+    spark, large_scale_spark, monkeypatch, hot_rows
+):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", hot_rows)
+
+    def pooled(session):
+        # Supplier 1 has a third of the rows, 2 to 11 are constant too, and all others sell in a single month.
+        reports = session.range(0, 36_000, numPartitions=1).selectExpr(
+            "CASE WHEN id < 12000 THEN 1 WHEN id < 24000 THEN 2 + id % 10 ELSE id END AS supplier_id",
+            "1 + id div 40 % 5 AS product_id",
+            "IF(id div 10 % 4 < 2, 2016, 2017) AS report_year",
+            "array(9, 12, 3, 6)[int(id div 10 % 4)] AS report_month",
+            "1D AS units",
+        )
+        cutoffs = frame(session, "supplier_id bigint, cutoff_year int, cutoff_month int", [(2, 2017, 6)])
+        return panel.build_panel(session, Inputs(session, unit_reports=reports, supplier_cutoffs=cutoffs))
+
+    with settings(large_scale_spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = pooled(large_scale_spark)
+        assert tuples(rows) == tuples(pooled(spark))
+    shuffled = sorted(rows_shuffled(rows._jdf.queryExecution().executedPlan()))
+    member_sums, strangers = 11 * 5 * 4, 12_000
+    assert member_sums <= shuffled[-1] < member_sums + strangers / 20
+    assert shuffled[0] == 11 + (3 if hot_rows == 3000 else 0)
+
+
 def test_series_pass_through_three_joins_when_nothing_can_be_broadcast(large_scale_spark, example_data, monkeypatch):
     plans = []
 
