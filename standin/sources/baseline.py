@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from standin.functions.dates import file_period
 from standin.operators.estimates import BASELINE_FILE_PREFIX, check_baseline
-from standin.operators.sales import USABLE
-from standin.sources.csv import MALFORMED, read_headed
+from standin.operators.sales import SERIES, USABLE
+from standin.sources.csv import MALFORMED, SOURCE, scan_headed
+from standin.sources.files import Location, is_marker
+from standin.sources.schemas import from_records
 from standin.sources.scratch import materialize
 from standin.workspace import BY_PERIOD, Out, Workspace
 
@@ -21,6 +23,8 @@ BASELINE = BASELINE_LINE | {"file_name": "string", "period": "date"}
 # The headings of a baseline file, with the names they get.
 BASELINE_HEADINGS = MappingProxyType({"labcode": "supplier_id", "PFC": "product_id", "Units": "units"})
 
+MISSING_COLUMN = "missing_column"
+
 
 def load_baseline_files(
     spark: SparkSession,
@@ -32,28 +36,57 @@ def load_baseline_files(
 ) -> DataFrame:
     """Load headed, semicolon-separated files named like ``baseline_2017_M06.txt``.
 
-    Each file replaces its period in the table ``baseline``. Stray files are listed, and unusable
-    lines counted, in ``baseline_skipped``. Returns the stored totals per period and product.
+    Each file is read by its own headings and replaces its period in the table ``baseline``. Stray
+    files and those that lack a column are listed, and unusable lines counted, in ``baseline_skipped``.
+    Returns the stored totals per period and product.
     """
-    workspace = Workspace.of(spark, out)
-    file_name = F.col("_metadata.file_name")
-    lines = read_headed(spark, folder, BASELINE_LINE, renames, sep=";", pathGlobFilter=f"{prefix}*_M[0-9][0-9].txt")
-    is_malformed = (F.col("status") == USABLE) & F.col(MALFORMED).isNotNull()
-    checked = check_baseline(lines.withColumn("file_name", file_name), prefix).where(F.col("period").isNotNull())
-    checked = checked.withColumn("status", F.when(is_malformed, "bad_shape").otherwise(F.col("status")))
-    checked = materialize(checked, "baseline-lines")
-
-    listing = spark.read.format("binaryFile").load(folder).select(file_name, F.lit("bad_file_name").alias("status"))
-    strays = listing.where(file_period(F.col("file_name"), prefix).isNull())
-    unusable = checked.where(F.col("status") != USABLE)
-    bad_lines = unusable.groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
-    workspace.publish("baseline_skipped", bad_lines.unionByName(strays, allowMissingColumns=True))
-
-    table = workspace.table("baseline", BASELINE, BY_PERIOD)
-    delivered = checked.select("period").distinct().collect()
-    table.replace(checked.where(F.col("status") == USABLE), covering=delivered)
-    return table.read().groupBy("period", "product_id").agg(
+    stored, _ = _load(Workspace.of(spark, out), folder, prefix, renames)
+    return stored.groupBy("period", "product_id").agg(
         F.sum("units").alias("units"),
         F.count("*").alias("n_lines"),
         F.count_distinct("supplier_id").alias("n_suppliers"),
     )
+
+
+def load_baseline_series(
+    spark: SparkSession,
+    folder: str,
+    out: Out = None,
+    *,
+    prefix: str = BASELINE_FILE_PREFIX,
+    renames: Mapping[str, str] = BASELINE_HEADINGS,
+) -> DataFrame:
+    """Load baseline files as ``load_baseline_files`` does, and return the stored totals per period and series.
+
+    Those have the status ``loaded``. A file that lacks a column gives one row with just its period
+    and the status ``missing_column``, so that a gap in the baseline is not taken for estimates of 0.
+    """
+    stored, skipped = _load(Workspace.of(spark, out), folder, prefix, renames)
+    by_series = stored.groupBy("period", *SERIES, F.lit("loaded").alias("status"))
+    totals = by_series.agg(F.sum("units").alias("units"), F.count("*").alias("n_lines"))
+    set_aside = skipped.where(F.col("status") == MISSING_COLUMN)
+    gaps = set_aside.select(file_period(F.col("file_name"), prefix).alias("period"), "status")
+    return totals.unionByName(gaps, allowMissingColumns=True)
+
+
+def _load(workspace: Workspace, folder: str, prefix: str, renames: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+    """All stored lines, and what this load skipped. With one file to a period, the folder's names are few."""
+    spark, status = workspace.spark, F.col("status")
+    files = scan_headed(spark, folder, BASELINE_LINE, renames, name_pattern=f"{prefix}*_M[0-9][0-9].txt", sep=";")
+    checked = check_baseline(files.lines.withColumnRenamed(SOURCE, "file_name"), prefix).dropna(subset="period")
+    is_malformed = (status == USABLE) & F.col(MALFORMED).isNotNull()
+    checked = checked.withColumn("status", F.when(is_malformed, "bad_shape").otherwise(status))
+    checked = materialize(checked, "baseline-lines")
+
+    names, read = Location(spark, folder).names(), set(files.read)
+    entries = ({"file_name": name, "is_read": name in read} for name in names if not is_marker(name))
+    listing = from_records(spark, entries, {"file_name": "string", "is_read": "boolean"})
+    listing = listing.withColumn("period", file_period(F.col("file_name"), prefix))
+    fault = F.when(F.col("period").isNull(), "bad_file_name").when(~F.col("is_read"), MISSING_COLUMN)
+    bad_files = listing.select("file_name", fault.alias("status")).dropna()
+    bad_lines = checked.where(status != USABLE).groupBy("file_name", "status").agg(F.count("*").alias("n_lines"))
+    skipped = workspace.publish("baseline_skipped", bad_lines.unionByName(bad_files, allowMissingColumns=True))
+
+    table = workspace.table("baseline", BASELINE, BY_PERIOD)
+    table.replace(checked.where(status == USABLE), covering=listing.where(fault.isNull()).select("period").collect())
+    return table.read(), skipped

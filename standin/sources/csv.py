@@ -1,20 +1,47 @@
-"""CSV settings under which every value survives a round trip."""
+"""Reading CSV files in parallel, each by its own headings, under settings that every value survives."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import csv
+import logging
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from standin.sources.schemas import Schema, SchemaError, ddl
+from standin.sources.csv_records import split_records
+from standin.sources.files import Location
+from standin.sources.schemas import Schema, SchemaError, ddl, empty
 
+logger = logging.getLogger(__name__)
+
+SOURCE = "source_file"
 MALFORMED = "malformed_line"
 
 # Spark reads a quoted empty field as null if the null marker is empty as well. A marker that no
 # file holds keeps the two apart: a bare empty field is null, a quoted one is empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
+_LONGEST_HEADER = 1 << 16
+
+
+class HeadedFiles(NamedTuple):
+    """The ``lines`` of the files that are ``read``, and the columns that each of the others is ``lacking``."""
+
+    lines: DataFrame
+    read: list[str]
+    lacking: dict[str, list[str]]
+
+
+class _File(NamedTuple):
+    path: str
+    name: str
+    first_line: str
+    has_quotes: bool
 
 
 def write_options(header: bool = True, separator: str = ",") -> dict[str, str | bool]:
@@ -35,15 +62,14 @@ def read_options(free_text: bool, header: bool = True, separator: str = ",") ->
 
 def read_headerless(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a file or a folder, naming columns by position. A line that does not fit is kept in ``malformed_line``."""
-    free_text = "string" in schema.values()
-    options = read_options(free_text, header=False)
-    if not free_text:
-        return _read(spark, path, schema, options)
+    options, files = read_options(free_text=False, header=False), _survey(spark, path)
+    if "string" not in schema.values():
+        return _read(spark, files, schema, options).drop(SOURCE)
     # Spark would guess the line ending from the first line, where a break inside a text can
     # mislead it. A carriage return then stays in the last field, and the cast below drops it.
     last = list(schema)[-1]
-    lines = _read(spark, path, {**schema, last: "string"}, options | {"lineSep": "\n"})
-    return lines.withColumn(last, F.col(last).try_cast(schema[last]))
+    lines = _read(spark, files, {**schema, last: "string"}, options | {"lineSep": "\n"})
+    return lines.withColumn(last, F.col(last).try_cast(schema[last])).drop(SOURCE)
 
 
 def read_headed(
@@ -54,32 +80,78 @@ def read_headed(
     optional: Collection[str] = (),
     **options: str,
 ) -> DataFrame:
-    """Read a file or a folder, finding the declared columns by their headings in any case, and skip all others.
+    """The lines that ``scan_headed`` finds, for a table that is of no use unless all its files can be read."""
+    files = scan_headed(spark, path, schema, renames, optional, **options)
+    for name, absent in files.lacking.items():
+        raise SchemaError(f"{name} in {path} has no column for {', '.join(absent)}")
+    return files.lines.drop(SOURCE)
+
+
+def scan_headed(
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    renames: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
+    name_pattern: str = "*",
+    **options: str,
+) -> HeadedFiles:
+    """Read a file or a folder, finding the declared columns by each file's own headings, and skip all others.
 
-    ``renames`` maps other headings to declared names, and ``optional`` columns may be absent. A
-    file that is headed differently from the others is refused when it is read. A line that does not
-    fit keeps its text in ``malformed_line``. ``options`` are those of Spark's CSV reader.
+    Files with the same layout share a scan. Headings match in any case, and of two equal ones the
+    first counts. ``renames`` maps other headings to declared names, and ``optional`` columns may be
+    absent. Each line has its ``source_file``, and keeps its text in ``malformed_line`` if it does
+    not fit. ``options`` are those of Spark's CSV reader.
     """
-    options = read_options("string" in schema.values()) | options
-    declared = {heading.lower(): name for heading, name in (renames or {}).items()}
-    headings = _headings(spark, path, options) or schema
-    names = {heading: declared.get(heading.lower(), heading.lower()) for heading in headings}
-    if absent := [name for name in schema if name not in names.values() and name not in optional]:
-        raise SchemaError(f"{path} has no column for {', '.join(absent)}")
-    layout = {heading: schema.get(name, "string") for heading, name in names.items()}
-    lines = _read(spark, path, layout, options | {"enforceSchema": False}).toDF(*names.values(), MALFORMED)
-    return lines.select(*(name for name in schema if name in names.values()), MALFORMED)
-
-
-def _headings(spark: SparkSession, path: str, options: Mapping[str, str | bool]) -> list[str]:
-    try:
-        return spark.read.options(**options).csv(path).columns
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return []
-
-
-def _read(spark: SparkSession, path: str, schema: Schema, options: Mapping[str, str | bool]) -> DataFrame:
-    reader = spark.read.schema(ddl({**schema, MALFORMED: "string"}))
-    return reader.options(columnNameOfCorruptRecord=MALFORMED, **options).csv(path)
+    options = read_options(free_text=False) | options
+    declared = {name: name for name in schema} | {heading.lower(): name for heading, name in (renames or {}).items()}
+    layouts, lacking = defaultdict(list), {}
+    for file in _survey(spark, path, name_pattern):
+        names = [declared.get(heading.lower()) for heading in _headings(spark, file, options)]
+        if absent := [name for name in schema if name not in names and name not in optional]:
+            lacking[file.name] = absent
+        else:
+            layout = (name if name and names.index(name) == place else f"_{place}" for place, name in enumerate(names))
+            layouts[tuple(layout)].append(file)
+
+    def scan(layout: Sequence[str], files: Sequence[_File]) -> DataFrame:
+        return _read(spark, files, {name: schema.get(name, "string") for name in layout}, options)
+
+    scans = [scan(*entry) for entry in layouts.items()] or [scan(list(schema), [])]
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    lines = lines.select(*(name for name in schema if name in lines.columns), MALFORMED, SOURCE)
+    return HeadedFiles(lines, [file.name for files in layouts.values() for file in files], lacking)
+
+
+def _survey(spark: SparkSession, path: str, name_pattern: str = "*") -> list[_File]:
+    """The files that have a line, from one parallel pass. Spark's own listing also holds an entry for each."""
+    if hidden := Location(spark, path).hidden_files():
+        logger.warning("hidden files in %s are not read: %s", path, ", ".join(hidden))
+    text = spark.read.text(path, pathGlobFilter=name_pattern)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = text.select("_metadata.file_path", "_metadata.file_name", place, "value").where(F.trim("value") != "")
+    # Collecting the flags, rather than taking their maximum, lets Spark aggregate by hash without sorting the lines.
+    first_line, flags = F.min_by("value", "place"), F.collect_set(F.col("value").contains('"'))
+    files = lines.groupBy("file_path", "file_name").agg(F.substring(first_line, 1, _LONGEST_HEADER), F.array_max(flags))
+    return sorted(_File(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)), *facts) for uri, *facts in files.collect())
+
+
+def _headings(spark: SparkSession, file: _File, options: Mapping[str, str | bool]) -> list[str]:
+    if file.first_line.count('"') % 2:
+        return spark.read.options(**{**options, "multiLine": True}).csv(file.path).columns
+    return next(csv.reader([file.first_line], delimiter=options["sep"]))
+
+
+def _read(spark: SparkSession, files: Sequence[_File], schema: Schema, options: Mapping[str, str | bool]) -> DataFrame:
+    """Files of one layout, in splits. Only those with text in which quotes are misplaced are each read whole."""
+    paths, columns = [file.path for file in files], {**schema, MALFORMED: "string"}
+    if not paths:
+        return empty(spark, columns | {SOURCE: "string"})
+    options = {**options, "columnNameOfCorruptRecord": MALFORMED}
+    may_span_lines = "string" in schema.values() and any(file.has_quotes for file in files)
+    if may_span_lines and (records := split_records(spark, paths, options["sep"])) is not None:
+        records = records.where(~F.col("is_first")) if options["header"] else records
+        parsed = records.select(F.from_csv("record", ddl(columns), options).alias("row"), "file_name")
+        return parsed.select("row.*", F.col("file_name").alias(SOURCE))
+    lines = spark.read.schema(ddl(columns)).options(**options | {"multiLine": may_span_lines}).csv(paths)
+    return lines.withColumn(SOURCE, F.col("_metadata.file_name"))

@@ -5,6 +5,10 @@ A delivery has a header line, then the unquoted fields supplier, product, units
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow.fs import copy_files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +16,11 @@ from standin.functions.dates import parse_period
 from standin.inputs import Data, Inputs
 from standin.operators.joins import attach
 from standin.operators.ranking import with_position
-from standin.sources.ledger import LOAD, Ledger
-from standin.sources.scratch import materialize
+from standin.shipping import ship_package
+from standin.sources.files import Location, OwnFolder
+from standin.sources.ledger import LOAD, REVISION, Ledger
+from standin.sources.scratch import materialize, scratch_path, scratch_scope
+from standin.sources.task_files import resolve
 from standin.workspace import BY_PERIOD, Out, Workspace
 
 OK = "ok"
@@ -24,16 +31,26 @@ QUARANTINED_LINES = _LINE | {"status": "string", "line_text": "string"}
 
 # At most 15 digits, which is what a number that passed through a double still states exactly.
 _NUMBER = r"[0-9]{1,15}(\.[0-9]+)?"
+_COPY_PREFIX = "copy"
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of deliveries as the input table ``report_csv_lines``. Large files are still read in splits."""
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
+    """A folder of deliveries as the input table ``report_csv_lines``. Large files are still read in splits.
+
+    Spark passes over names that begin with ``_`` or ``.``, so such files are read from copies.
+    """
+
+    def lines_in(path: str, prefix: str = "") -> DataFrame:
+        return spark.read.text(path).select(
+            F.substr("_metadata.file_name", F.lit(len(prefix) + 1)).alias("file_name"),
+            F.col("_metadata.file_block_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
+        )
+
+    lines = lines_in(folder)
+    if hidden := Location(spark, folder).hidden_files():
+        lines = lines.union(lines_in(_visible_copies(spark, folder, hidden), _COPY_PREFIX))
     numbered = with_position(materialize(lines, "delivery-lines"), ["file_block_start", "read_order"], ["file_name"])
     return numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
 
@@ -75,17 +92,64 @@ def ingest_report_csv(spark: SparkSession, data: Data, out: Out = None) -> DataF
     A file that was loaded before adds nothing. If its lines have changed, they replace its earlier
     ones in both tables. Returns every stored line with its status.
     """
-    ledger = Ledger(Workspace.of(spark, out), "loaded_deliveries")
-    sales = ledger.table("delivered_sales", DELIVERED_SALES, BY_PERIOD)
-    quarantine = ledger.table("quarantined_lines", QUARANTINED_LINES)
-
-    lines = Inputs.of(spark, data).table("report_csv_lines")
-    version = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(28)")).cast("string").alias("version")
-    files = ledger.unloaded(lines.groupBy("file_name").agg(version))
-    is_ok = F.col("status") == OK
-    parsed = parse_lines(attach(lines, files, ["file_name"], "left_semi"))
-    parsed = materialize(parsed.withColumn("line_text", F.when(~is_ok, F.col("line_text"))), "parsed-lines")
-    ledger.load(files, [(sales, parsed.where(is_ok)), (quarantine, parsed.where(~is_ok))])
-
-    loaded = sales.read().withColumn("status", F.lit(OK))
-    return quarantine.read().drop("line_text").unionByName(loaded, allowMissingColumns=True).drop(LOAD)
+    store = _DeliveryStore(Workspace.of(spark, out))
+    store.load(Inputs.of(spark, data).table("report_csv_lines"))
+    return store.read()
+
+
+def reload_corrected_delivery(spark: SparkSession, data: Data, out: Out = None) -> DataFrame:
+    """Load deliveries and then their corrections, so that only each file's latest revision stays stored.
+
+    ``report_csv_lines`` is revision 0. A revision in ``report_csv_corrections`` is the whole file,
+    and replaces all that was loaded or quarantined under its name. Each load takes the next revision
+    of every file, and passes over those that are stored or out of date. Returns every stored line.
+    """
+    inputs, store = Inputs.of(spark, data), _DeliveryStore(Workspace.of(spark, out))
+    store.load(inputs.table("report_csv_lines").withColumn(REVISION, F.lit(0)))
+
+    corrections, sending = inputs.table("report_csv_corrections"), ["file_name", REVISION]
+    sent = materialize(corrections.select(*sending).distinct(), "revisions")
+    sent = materialize(with_position(sent, [REVISION], ["file_name"]), "revision-order")
+    for position in range(sent.agg(F.count_distinct("position")).first()[0]):
+        store.load(attach(corrections, sent.where(F.col("position") == position), sending, "left_semi"))
+    return store.read().select(*_LINE, "status", "supplier_id", "product_id", "period", "units")
+
+
+class _DeliveryStore:
+    """The delivered sales and the quarantine, with the ledger that says which files they hold."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._ledger = Ledger(workspace, "loaded_deliveries")
+        self._sales = self._ledger.table("delivered_sales", DELIVERED_SALES, BY_PERIOD)
+        self._quarantine = self._ledger.table("quarantined_lines", QUARANTINED_LINES)
+
+    def load(self, lines: DataFrame) -> None:
+        """Store whole files, each in one version, which may have a ``revision``."""
+        version = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(28)")).cast("string").alias("version")
+        is_ok = F.col("status") == OK
+        with scratch_scope(lines.sparkSession):
+            files = self._ledger.unloaded(lines.groupBy(*lines.drop("line_no", "line_text").columns).agg(version))
+            parsed = parse_lines(attach(lines, files, ["file_name"], "left_semi"))
+            parsed = materialize(parsed.withColumn("line_text", F.when(~is_ok, F.col("line_text"))), "parsed-lines")
+            self._ledger.load(files, [(self._sales, parsed.where(is_ok)), (self._quarantine, parsed.where(~is_ok))])
+
+    def read(self) -> DataFrame:
+        loaded = self._sales.read().withColumn("status", F.lit(OK))
+        return self._quarantine.read().drop("line_text").unionByName(loaded, allowMissingColumns=True).drop(LOAD)
+
+
+def _visible_copies(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """A scratch folder to which tasks have copied the named files, each with a prefix before its name."""
+    ship_package(spark)
+    copies = OwnFolder(spark, scratch_path(spark, "hidden-deliveries"), "files")
+    source_uri, target_uri = Location(spark, folder).uri(), copies.uri()
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source, origin), (target, destination) = resolve(source_uri), resolve(target_uri)
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                copy_files(f"{origin}/{name}", f"{destination}/{_COPY_PREFIX}{name}", source, target)
+            yield batch
+
+    spark.createDataFrame(pa.table({"name": names})).mapInArrow(copy, "name string").count()
+    return copies.path

@@ -1,4 +1,4 @@
-"""What loading the CSV deliveries returns, in DuckDB SQL over a view named like the input table."""
+"""What loading the CSV deliveries returns, in DuckDB SQL over views named like the input tables."""
 
 PARSED_LINES = r"""
     WITH split AS (
@@ -21,3 +21,12 @@ PARSED_LINES = r"""
            CASE WHEN status = 'ok' THEN f[3]::DOUBLE END AS units
     FROM judged
 """
+
+LATEST_LINES = f"""
+    WITH sent AS MATERIALIZED (
+        SELECT file_name, 0 AS revision, line_no, line_text FROM report_csv_lines
+        UNION ALL SELECT file_name, revision, line_no, line_text FROM report_csv_corrections)
+    SELECT * FROM (
+        WITH report_csv_lines AS (SELECT * FROM sent QUALIFY revision = max(revision) OVER (PARTITION BY file_name))
+        SELECT * FROM ({PARSED_LINES}))
+"""

@@ -10,6 +10,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def is_marker(name: str) -> bool:
+    """Whether a file is one that Hadoop's writers leave beside the data."""
+    return name == "_SUCCESS" or name.endswith(".crc")
+
+
 class Location:
     """A file or folder, local or remote, addressed through the session's Hadoop settings."""
 
@@ -31,6 +36,12 @@ class Location:
             return frozenset()
         return frozenset(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def hidden_files(self) -> list[str]:
+        """The names of a folder's files that Spark's readers pass over, though they are no marker of a writer."""
+        pattern = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self._path, "[_.]*")
+        names = (status.getPath().getName() for status in self._fs.globStatus(pattern) or () if status.isFile())
+        return sorted(name for name in names if not is_marker(name))
+
     def read_json(self) -> dict[str, Any]:
         """A small JSON file's content; empty if the file is absent or was left half written."""
         try:

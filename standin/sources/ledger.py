@@ -15,6 +15,7 @@ from standin.sources.tables import Table
 from standin.workspace import Workspace
 
 LOAD = "load_no"
+REVISION = "revision"
 
 
 class Ledger:
@@ -26,17 +27,23 @@ class Ledger:
 
     def __init__(self, workspace: Workspace, name: str) -> None:
         self._workspace = workspace
-        self._entries = self.table(name, {"file_name": "string", "version": "string"})
+        self._entries = self.table(name, {"file_name": "string", "version": "string", REVISION: "int"})
 
     def table(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> Table:
         """A table that loads fill with rows of their files, each of which has a ``file_name``."""
         return self._workspace.table(name, {**schema, LOAD: "int"}, [LOAD, *partition_by])
 
     def unloaded(self, files: DataFrame) -> DataFrame:
-        """Those ``files`` whose ``version`` is not the loaded one, with ``earlier_load`` if another is."""
-        newest = F.max(LOAD).alias("earlier_load"), F.max_by("version", LOAD).alias("earlier_version")
+        """Those ``files`` whose ``version`` is not the loaded one, with ``earlier_load`` if another is.
+
+        Files may have a ``revision``. One that is below the loaded revision is out of date, and left out too.
+        """
+        if REVISION not in files.columns:
+            files = files.withColumn(REVISION, F.lit(None).cast("int"))
+        newest = F.max(LOAD).alias("earlier_load"), F.max_by(F.struct("version", REVISION), LOAD).alias("loaded")
         known = files.join(self._entries.read().groupBy("file_name").agg(*newest), "file_name", "left")
-        return materialize(known.where("NOT version <=> earlier_version").drop("earlier_version"), "unloaded-files")
+        is_new = f"NOT version <=> loaded.version AND ({REVISION} < loaded.{REVISION}) IS NOT TRUE"
+        return materialize(known.where(is_new).drop("loaded"), "unloaded-files")
 
     def load(self, files: DataFrame, contents: Sequence[tuple[Table, DataFrame]]) -> None:
         """Store the rows of some ``unloaded`` files in their tables, in place of those of earlier versions."""

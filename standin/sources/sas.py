@@ -1,17 +1,18 @@
 """Loading a folder of SAS sales extracts.
 
-Spark spreads the files over tasks, and pandas decodes each from a stream, a chunk at a time, so a
-file may be of any size. Everything after that, from ids and periods to deciding which records are
-usable, is done by Spark.
+Spark cuts the files into ranges of bytes and deals those to tasks by size, so one large file keeps
+all cores busy and many small ones share a task. pandas decodes each range from a stream, a chunk
+at a time. Everything after that, from numbering the records to deciding which are usable, is done
+by Spark.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from standin.functions.values import id_from_number, id_from_text
 from standin.operators.joins import attach
+from standin.operators.ranking import with_prefix_sum
 from standin.operators.sales import USABLE, report_period, report_status
 from standin.shipping import ship_package
-from standin.sources.files import Location
+from standin.sources.files import Location, is_marker
 from standin.sources.ledger import LOAD, Ledger
+from standin.sources.sas_pages import PageRange
 from standin.sources.schemas import SALES, arrow_schema, ddl
 from standin.sources.scratch import materialize
 from standin.sources.task_files import resolve
@@ -39,82 +42,100 @@ EXTRACT_COLUMNS = {
 }
 REQUIRED_COLUMNS = frozenset(EXTRACT_COLUMNS) - {"brick"}
 
-RECORD = ("file_name", "record_no")
 EXTRACT_SALES = {"file_name": "string", "record_no": "bigint", **SALES}
 CHUNK_BYTES = 16 << 20
+RANGE_BYTES = 128 << 20
+# Opening a range costs about as much as decoding this many bytes.
+OPENING_BYTES = 1 << 20
 
+_RANGE = {"file_name": "string", "start": "bigint"}
+_OUTCOME = {"n_records": "bigint", "n_stated": "bigint", "problem": "string"}
 # A SAS column is numeric or text, and the same column can be either in different files.
-_DECODED = {"file_name": "string", "record_no": "bigint", "problem": "string"} | {
+_VALUES = {
     f"{name}_{form}": kind for name in EXTRACT_COLUMNS for form, kind in (("number", "double"), ("text", "binary"))
 }
+_DECODED = _RANGE | _OUTCOME | {"record_no": "bigint"} | _VALUES
 
 
 def _list_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, version`` of a folder's files, listed by a task, as Spark's own listing hides some names."""
+    """``file_name, size, version`` of a folder's files, listed by a task, as Spark's listing hides some names."""
     uri = Location(spark, folder).uri()
 
     def listing(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = resolve(uri)
         entries = (entry for entry in store.get_file_info(FileSelector(path)) if entry.is_file)
-        files = (entry for entry in entries if entry.base_name != "_SUCCESS" and entry.extension != "crc")
+        files = (entry for entry in entries if not is_marker(entry.base_name))
         for some in batched(files, 10_000):
             versions = [f"{entry.size} bytes at {entry.mtime_ns}" for entry in some]
-            yield pa.record_batch({"file_name": [entry.base_name for entry in some], "version": versions})
+            names, sizes = [entry.base_name for entry in some], [entry.size for entry in some]
+            yield pa.record_batch({"file_name": names, "size": sizes, "version": versions})
 
-    return spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, version string")
+    return spark.range(1, numPartitions=1).mapInArrow(listing, "file_name string, size bigint, version string")
 
 
-def decode_extracts(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Turn the folder's files that are named in ``file_name`` into records.
+def deal_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``file_name, start, end`` of the ranges of files with a ``size``, in partitions of about equal work."""
+    size, start = F.col("size"), F.col("start")
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = files.withColumn("start", F.explode(starts)).withColumn("end", F.least(start + range_bytes, size))
+    ranges, work = materialize(ranges.select(*_RANGE, "end"), "byte-ranges"), F.col("end") - start + OPENING_BYTES
+    total = ranges.agg(F.sum(work)).first()[0] or 1
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / (RANGE_BYTES + OPENING_BYTES)))
+    task = F.floor(F.col("work_before") / math.ceil(total / tasks)).cast("int")
+    return with_prefix_sum(ranges, "work_before", work, list(_RANGE)).repartitionById(tasks, task).drop("work_before")
 
-    Every file also gives one row without a ``record_no``. If the file cannot be read to its end,
-    that row states the ``problem``, and the records before it must not be used.
-    """
-    spark, schema = files.sparkSession, arrow_schema(_DECODED)
-    uri = Location(spark, folder).uri()
 
-    def rows_of(file_name: str, count: int, columns: dict[str, pa.Array]) -> pa.RecordBatch:
-        columns = columns | {"file_name": pa.repeat(file_name, count)}
-        arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
-        return pa.record_batch(arrays, schema=schema)
+def decode_extracts(ranges: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Turn ranges of the folder's files into records, numbered from 1 in each range.
+
+    Every range also gives one row without a ``record_no``: how many records it held and its file
+    states, or the ``problem`` with its content. A failure of the storage is no such problem. It
+    fails the task, so that Spark tries again.
+    """
+    uri = Location(ranges.sparkSession, folder).uri()
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = resolve(uri)
-        for file_name in chain.from_iterable(batch["file_name"].to_pylist() for batch in batches):
-            # A damaged file can make the decoder fail in any way, and must not stop the others.
-            try:
-                with store.open_input_file(f"{path}/{file_name}") as stream:
-                    for columns in _chunks(stream, chunk_bytes):
-                        yield rows_of(file_name, len(columns["record_no"]), columns)
-            except Exception as error:
-                yield rows_of(file_name, 1, {"problem": pa.array([str(error) or type(error).__name__])})
-            else:
-                yield rows_of(file_name, 1, {})
-
-    spread = files.select("file_name").repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return spread.mapInArrow(decode, ddl(_DECODED))
-
-
-def _chunks(stream: pa.NativeFile, chunk_bytes: int) -> Iterator[dict[str, pa.Array]]:
+        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with store.open_input_file(f"{path}/{entry['file_name']}") as stream:
+                for columns in decode_range(stream, entry["start"], entry["end"], chunk_bytes):
+                    count = len(next(iter(columns.values())))
+                    constants = {field.name: pa.scalar(entry.get(field.name), field.type) for field in schema}
+                    arrays = {name: pa.repeat(value, count) for name, value in constants.items() if name not in columns}
+                    yield pa.RecordBatch.from_pydict(arrays | columns, schema)
+
+    schema = arrow_schema(_DECODED)
+    return ranges.mapInArrow(decode, ddl(_DECODED))
+
+
+def decode_range(stream: pa.NativeFile, start: int, end: int, chunk_bytes: int) -> Iterator[dict[str, pa.Array]]:
+    """A range's records by chunk, and then its outcome."""
+    try:
+        yield from _chunks(stream, start, end, chunk_bytes)
+    except OSError:
+        raise
+    except Exception as error:
+        # Damaged content can make the decoder fail in any way, and must not stop the other files.
+        yield {"problem": pa.array([str(error) or type(error).__name__])}
+
+
+def _chunks(stream: pa.NativeFile, start: int, end: int, chunk_bytes: int) -> Iterator[dict[str, pa.Array]]:
     if not (size := stream.size()):
         raise ValueError("the file is empty")
-    with pd.read_sas(stream, format="sas7bdat", iterator=True) as reader:
-        reader.convert_dates = False
-        if absent := sorted(REQUIRED_COLUMNS - {name.lower() for name in reader.column_names}):
+    with PageRange(stream, start, end) as pages:
+        if absent := sorted(REQUIRED_COLUMNS - {name.lower() for name in pages.column_names}):
             raise ValueError(f"lacks the columns {', '.join(absent)}")
-        if not reader.compression and reader.row_count * reader.row_length > size:
-            raise ValueError(f"is too short for its {reader.row_count} records")
+        if not pages.compression and pages.row_count * pages.row_length > size:
+            raise ValueError(f"is too short for its {pages.row_count} records")
         done = 0
-        while done < reader.row_count:
-            chunk = reader.read(max(1, chunk_bytes // reader.row_length))
-            if chunk.empty:
-                raise ValueError(f"ends after {done} of {reader.row_count} records")
+        for chunk in pages.chunks(chunk_bytes):
             columns = {"record_no": pa.array(np.arange(done + 1, done + len(chunk) + 1))}
             for name, values in chunk.items():
                 form, kind = ("number", pa.float64()) if values.dtype == float else ("text", pa.binary())
                 columns[f"{name.lower()}_{form}"] = pa.array(values, kind, from_pandas=True)
             done += len(chunk)
             yield columns
+        yield {"n_records": pa.array([done]), "n_stated": pa.array([pages.row_count], pa.int64())}
 
 
 def typed_records(decoded: DataFrame) -> DataFrame:
@@ -125,12 +146,17 @@ def typed_records(decoded: DataFrame) -> DataFrame:
         return F.coalesce(id_from_number(F.col(f"{name}_number")), id_from_text(text))
 
     numbers = (whole_number(source).alias(name) for source, name in EXTRACT_COLUMNS.items() if name != "units")
-    typed = decoded.select(*RECORD, "problem", *numbers, F.col("unit_number").alias("units"))
+    typed = decoded.select(*_RANGE, *_OUTCOME, "record_no", *numbers, F.col("unit_number").alias("units"))
     return typed.withColumns({"period": report_period(), "status": report_status()})
 
 
 def load_sas_extracts(
-    spark: SparkSession, folder: str, out: Out = None, *, chunk_bytes: int = CHUNK_BYTES
+    spark: SparkSession,
+    folder: str,
+    out: Out = None,
+    *,
+    range_bytes: int = RANGE_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add a folder's extracts to the table ``extract_sales``, and return that table.
 
@@ -142,14 +168,26 @@ def load_sas_extracts(
     workspace = Workspace.of(spark, out)
     ledger = Ledger(workspace, "loaded_extracts")
     files = ledger.unloaded(_list_extracts(spark, folder))
-    rows = materialize(typed_records(decode_extracts(files, folder, chunk_bytes)), "records")
-    problems = rows.where(F.col("problem").isNotNull()).select("file_name", "problem")
-    unreadable = workspace.publish("unreadable_extracts", problems)
-
-    records = attach(rows.where(F.col("record_no").isNotNull()).drop("problem"), unreadable, ["file_name"], "left_anti")
+    rows = materialize(typed_records(decode_extracts(deal_ranges(files, range_bytes), folder, chunk_bytes)), "records")
+    outcomes = materialize(rows.where(F.col("record_no").isNull()).select(*_RANGE, *_OUTCOME), "range-outcomes")
+    unreadable = workspace.publish("unreadable_extracts", _problems(outcomes))
+
+    readable = materialize(attach(outcomes, unreadable, ["file_name"], "left_anti"), "readable-ranges")
+    offsets = with_prefix_sum(readable, "earlier", F.col("n_records"), ["start"], ["file_name"])
+    offsets = materialize(offsets.select(*_RANGE, "earlier", "n_stated"), "record-offsets")
+    records = attach(rows.dropna(subset="record_no").drop(*_OUTCOME), offsets, list(_RANGE), "inner")
+    records = records.withColumn("record_no", F.col("earlier") + F.col("record_no"))
+    records = records.where(F.col("record_no") <= F.col("n_stated")).drop("start", "earlier", "n_stated")
     sales = ledger.table("extract_sales", EXTRACT_SALES, BY_PERIOD)
     rejects = ledger.table("extract_rejects", dict(records.dtypes))
     is_usable = F.col("status") == USABLE
     contents = [(sales, records.where(is_usable)), (rejects, records.where(~is_usable))]
     ledger.load(attach(files, unreadable, ["file_name"], "left_anti"), contents)
     return sales.read().drop("record_no", LOAD)
+
+
+def _problems(outcomes: DataFrame) -> DataFrame:
+    """The files with a problem in any range, or whose ranges hold fewer records than they state."""
+    found, stated = F.sum("n_records"), F.max("n_stated")
+    miscount = F.when(found < stated, F.format_string("ends after %d of %d records", found, stated))
+    return outcomes.groupBy("file_name").agg(F.coalesce(F.min("problem"), miscount).alias("problem")).dropna()

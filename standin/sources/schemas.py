@@ -45,6 +45,7 @@ INPUT_SCHEMAS: dict[str, Schema] = {
         "units": "double",
     },
     "report_csv_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    "report_csv_corrections": {"file_name": "string", "revision": "int", "line_no": "bigint", "line_text": "string"},
     "growth_exclusions": {"supplier_id": "bigint"},
 }
 

@@ -96,6 +96,15 @@ DELIVERY_LINES = [
     "1,2,3,2017-06-01\r",
 ]
 
+CORRECTIONS = [
+    ("first.csv", 2, DELIVERY_LINES[:1]),
+    ("first.csv", 2**31 - 1, [DELIVERY_LINES[0], "1,2,3,2018-06-01", "1,2,x,2018-06-01"]),
+    ("First.csv", 1, DELIVERY_LINES),
+    ("First.csv", 2, DELIVERY_LINES[:1]),
+    ("new.csv", 7, DELIVERY_LINES[:4]),
+    ("new.csv", 8, DELIVERY_LINES[:4]),
+]
+
 
 def odd_tables() -> dict[str, list[tuple]]:
     draw = random.Random(5)
@@ -149,6 +158,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         "report_csv_lines": [
             (name, number, line) for name in ("first.csv", "") for number, line in enumerate(DELIVERY_LINES, start=1)
         ],
+        "report_csv_corrections": [
+            (name, revision, number, line)
+            for name, revision, lines in CORRECTIONS
+            for number, line in enumerate(lines, start=1)
+        ],
     }
 
 

@@ -2,22 +2,27 @@
 
 import io
 import math
+import random
 from datetime import date
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from standin.inputs import Inputs
 from standin.operators.sales import as_reports
-from standin.sources import csv
-from standin.sources.baseline import load_baseline_files
-from standin.sources.deliveries import load_deliveries, read_delivery_lines
+from standin.sources import csv, sas
+from standin.sources.baseline import load_baseline_files, load_baseline_series
+from standin.sources.csv_records import split_records
+from standin.sources.deliveries import load_deliveries, read_delivery_lines, reload_corrected_delivery
 from standin.sources.masters import load_cluster_maps, load_price_list, load_product_master
 from standin.sources.sas import load_sas_extracts
 from standin.sources.schemas import SchemaError
 from standin.sources.tables import Table
-from tests.support import data_files, sample_folder, settings, tuples
+from tests.support import assert_same, data_files, frame, sample_folder, settings, tuples
 
 JUNE, JULY = date(2017, 6, 1), date(2017, 7, 1)
 MASTER_HEADER = "product_id,maker_id,category,launch_month,launch_year,product_name"
@@ -84,6 +89,58 @@ def test_extracts_are_decoded_and_bad_files_harm_no_others(spark, inbox, out):
     assert ("bad_period",) in tuples(spark.read.parquet(str(out / "extract_rejects")), "status")
 
 
+@pytest.fixture(scope="module")
+def largest_extract():
+    files = pq.read_table(f"{sample_folder('sf0.1')}/report_sas_files.parquet")["file_bytes"].to_pylist()
+    return next(content for content in sorted(files, key=len, reverse=True) if any(decoded_by_hand("", content)))
+
+
+@pytest.mark.parametrize("range_bytes", [1000, 4096, 8192, 10_007])
+def test_ranges_of_any_size_hold_each_record_once_and_in_order(largest_extract, range_bytes):
+    units = []
+    for start in range(0, len(largest_extract), range_bytes):
+        *chunks, outcome = sas.decode_range(pa.BufferReader(largest_extract), start, start + range_bytes, 3000)
+        assert outcome["n_records"].to_pylist() == [sum(len(chunk["record_no"]) for chunk in chunks)]
+        units += [chunk["unit_number"] for chunk in chunks]
+    whole = pd.read_sas(io.BytesIO(largest_extract), format="sas7bdat")
+    assert pa.concat_arrays(units).equals(pa.array(whole["unit"], from_pandas=True))
+
+
+def test_one_extract_is_decoded_by_several_tasks_and_a_damaged_one_gives_no_rows(
+    large_scale_spark, largest_extract, inbox, out, tmp_path
+):
+    spark, range_bytes = large_scale_spark, len(largest_extract) // 7
+    (inbox / "whole.sas7bdat").write_bytes(largest_extract)
+    # These are corrupted on purpose for the test.
+    (inbox / "cut.sas7bdat").write_bytes(largest_extract[:-100])
+    (inbox / "hole.sas7bdat").write_bytes(largest_extract[:-49152] + bytes(32768) + largest_extract[-16384:])
+    load_sas_extracts(spark, str(inbox), out, range_bytes=range_bytes)
+    load_sas_extracts(spark, str(inbox), tmp_path / "unsplit")
+    for table in ("extract_sales", "extract_rejects"):
+        assert_same(*(spark.read.parquet(str(root / table)) for root in (out, tmp_path / "unsplit")))
+    assert set(tuples(spark.read.parquet(str(out / "extract_sales")), "file_name")) == {("whole.sas7bdat",)}
+
+    files = frame(spark, "file_name string, size bigint", [("whole.sas7bdat", len(largest_extract))])
+    records = sas.decode_extracts(sas.deal_ranges(files, range_bytes), str(inbox)).dropna(subset="record_no")
+    by_task = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(by_task) >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_a_storage_error_fails_the_task_and_is_not_blamed_on_the_file(spark, largest_extract, inbox):
+    class FailingStorage(io.BytesIO):
+        def read(self, size=-1):
+            if self.tell() > len(largest_extract) // 2:
+                raise OSError("connection reset")
+            return super().read(size)
+
+    with pytest.raises(OSError, match="connection reset"):
+        list(sas.decode_range(pa.PythonFile(FailingStorage(largest_extract), "r"), 0, len(largest_extract), 3000))
+    sas.ship_package(spark)
+    vanished = frame(spark, "file_name string, start bigint, end bigint", [("gone.sas7bdat", 0, 1)])
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        sas.decode_extracts(vanished, str(inbox)).collect()
+
+
 def test_a_folder_without_extracts_loads_nothing(spark, inbox, out):
     assert load_sas_extracts(spark, str(inbox), out).collect() == []
 
@@ -113,6 +170,18 @@ def test_a_corrected_delivery_replaces_its_lines_in_both_tables(spark, inbox, ou
     assert lines == [("a.csv", 2, "ok", 2), ("a.csv", 3, "bad_units", None), ("b.csv", 2, "ok", 4)]
 
 
+def test_deliveries_with_names_that_spark_hides_are_loaded(spark, inbox, out):
+    for name in ("a.csv", "_b.csv", ".c.csv", "_SUCCESS"):
+        (inbox / name).write_text("header\n7,101,2,2017-06-01\n")
+    assert tuples(load_deliveries(spark, str(inbox), out), "file_name") == [(".c.csv",), ("_b.csv",), ("a.csv",)]
+
+
+def test_corrections_that_are_loaded_again_never_bring_an_older_revision_back(spark, odd_data, out):
+    first, files = reload_corrected_delivery(spark, odd_data, out).toArrow(), data_files(out)
+    assert_same(reload_corrected_delivery(spark, odd_data, out), first)
+    assert data_files(out) == files
+
+
 def test_a_new_load_reads_no_earlier_rows_and_replaces_what_a_stopped_one_left(spark, inbox, out, monkeypatch):
     (inbox / "a.csv").write_text("header\n7,101,2,2017-06-01\nbad\n")
     load_deliveries(spark, str(inbox), out)
@@ -163,6 +232,49 @@ def test_baseline_files_replace_their_period_and_strays_are_reported(spark, inbo
     assert tuples(totals, "period", "product_id") == [(JUNE, 101), (JULY, 105)]
 
 
+def test_each_baseline_file_is_read_by_its_own_headings_and_set_aside_alone(spark, inbox, out):
+    files = {
+        "baseline_2017_M06.txt": "labcode;PFC;Units\n1;101;2\n1;101;3\n",
+        "baseline_2017_M07.txt": '\ufeffUNITS;Note;pfc;"labcode"\r\n4;"two\r\nlines; quoted";102;2\r\n',
+        "baseline_2017_M08.txt": "labcode;PFC\n1;101\n",
+        "baseline_2017_M09.txt": "",
+        "baseline_2017_M10.txt": "PFC;labcode;Units\n",
+        "_baseline_2017_M11.txt": "PFC;labcode;Units\n101;1;1\n",
+    }
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+    assert tuples(load_baseline_series(spark, str(inbox), out)) == [
+        (JUNE, 1, 101, "loaded", 5, 2),
+        (JULY, 2, 102, "loaded", 4, 1),
+        (date(2017, 8, 1), None, None, "missing_column", None, None),
+        (date(2017, 9, 1), None, None, "missing_column", None, None),
+    ]
+    skipped = tuples(spark.read.parquet(str(out / "baseline_skipped")), "file_name", "status")
+    assert ("_baseline_2017_M11.txt", "bad_file_name") in skipped and len(skipped) == 3
+
+
+def test_a_file_with_line_breaks_in_its_fields_is_read_in_splits_as_it_is_read_whole(large_scale_spark, inbox):
+    spark, draw, schema = large_scale_spark, random.Random(1), {"id": "bigint", "a": "string", "b": "string"}
+    awkward = ["".join(draw.choices(['"', "\n", ",", "id,a,b", "7,x,y\n"], k=draw.randint(0, 5))) for _ in range(600)]
+    texts = [*awkward, *["plain"] * 600, "a field longer than a split\n" * 400, *awkward]
+    rows = frame(spark, "id bigint, a string, b string", [(n, text, texts[n - 1]) for n, text in enumerate(texts)])
+    path = str(inbox / "one")
+    rows.coalesce(1).write.options(**csv.write_options()).csv(path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        assert split_records(spark, [path], ",").where("is_first").count() == 1
+        in_splits = csv.read_headed(spark, path, schema).drop(csv.MALFORMED).toArrow()
+    assert_same(in_splits, spark.read.schema(rows.schema).options(**csv.read_options(free_text=True)).csv(path))
+    assert_same(in_splits, rows)
+
+
+def test_a_quote_inside_a_bare_field_does_not_join_lines(spark, inbox):
+    (inbox / "odd [name] 100%.csv").write_text('id,name\n1,5" pipe\n2,"two\nlines"\n3,pipe 7"\n')
+    assert split_records(spark, [str(inbox)], ",") is None
+    lines = csv.read_headed(spark, str(inbox), {"id": "bigint", "name": "string"})
+    assert tuples(lines, "id", "name") == [(1, '5" pipe'), (2, "two\nlines"), (3, 'pipe 7"')]
+
+
 def test_cluster_maps_keep_their_first_line_and_settle_conflicts(spark, inbox, out):
     (inbox / "region_clusters.csv").write_text("5,3\n5,2\n6,1\n6,1\n,4\n7,\n")
     (inbox / "category_clusters.csv").write_text('"A\rB",4\nA,1\r\n"A ",2\n"",3\n')
@@ -199,11 +311,13 @@ def test_every_text_survives_the_product_master(spark, odd_data, inbox, out):
     assert tuples(products.where("NOT code_is_shared").select("maker_id").distinct()) == [(12,)]
 
 
-def test_swapped_headings_are_followed_and_files_that_disagree_are_refused(spark, inbox, out):
+def test_swapped_headings_are_followed_in_each_file_and_one_that_lacks_a_column_is_refused(spark, inbox, out):
     (inbox / "a.csv").write_text("product_id,maker_id,category,LAUNCH_YEAR,launch_month,product_name\n1,7,A,40,3,x\n")
     assert tuples(load_product_master(spark, str(inbox), out), "launch_month", "launch_year") == [(3, 40)]
     (inbox / "b.csv").write_text(f"{MASTER_HEADER}\n2,7,A,3,40,y\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    assert tuples(load_product_master(spark, str(inbox), out), "launch_month", "launch_year") == [(3, 40)] * 2
+    (inbox / "c.csv").write_text("product_id,category,launch_year,launch_month\n3,A,40,3\n")
+    with pytest.raises(SchemaError, match="c.csv .* no column for maker_id"):
         load_product_master(spark, str(inbox), out)
 
 
