@@ -10,7 +10,7 @@ import pytest
 from standin.inputs import Inputs
 from standin.plans import preparation
 from standin.sources import csv, scratch
-from standin.sources.changes import ChangeTable
+from standin.sources.changes import BucketedChanges, ChangeTable
 from standin.sources.schemas import SchemaError, empty
 from standin.sources.tables import Table
 from standin.workspace import BY_SCENARIO_AND_PERIOD, Workspace
@@ -77,6 +77,16 @@ def test_changes_supersede_by_batch_and_are_compacted_now_and_then(spark, tmp_pa
     assert stored_rows == [4, 5, 3]
 
 
+def test_a_replayed_batch_finds_the_values_from_before_it_even_after_a_compaction(spark, tmp_path):
+    schema, keys = {"id": "bigint", "units": "double"}, frame(spark, "id bigint", [(1,)])
+    totals = BucketedChanges(Workspace(spark, tmp_path), "t", schema, ["id"], "id", 4, writes_per_compaction=1)
+    totals.upsert(frame(spark, "id bigint, units double", [(1, 1.0), (2, 5.0)]), 0)
+    for batch_id in (1, 2, 2):
+        totals.upsert(totals.before(batch_id, keys).selectExpr("id", "units + 10 AS units"), batch_id)
+    assert tuples(totals.read(), "id", "units") == [(1, 21), (2, 5)]
+    assert totals.history().count() == 3
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_any_scenario_name_survives_and_can_be_found(spark, tmp_path, file_format):
     names = [name for name in NAMES if name is not None] + ["007", "7", "../up", "a=b/c", "\U0001f48a", "Plain"]
