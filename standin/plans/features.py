@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from standin.feature_spec import LABEL, FeatureSpec, Feedback
 from standin.feature_store import FeatureStore
 from standin.inputs import Data
+from standin.operators.drift import predictor_drift
 from standin.operators.features import packed_predictors
 from standin.operators.levels import CLUSTER_LEVELS, PRODUCT, REGION, SERIES_LEVEL, Level
 from standin.operators.lookups import with_attributes
@@ -218,3 +219,17 @@ def growth_exclusion_features(
     spec = replace(spec, growth_exclusions=True)
     rows = custom_feature_set(spark, data, out, spec=spec, training=spec.training_anchors(period), scoring=[period])
     return rows.select("period", *spec.grain, "role", "series_mean", "product_mean", *spec.estimate_columns, LABEL)
+
+
+def feature_drift(
+    spark: SparkSession, data: Data, out: Out = None, *, period: date = TARGET, spec: FeatureSpec = STANDARD_FEATURES
+) -> DataFrame:
+    """Show, per predictor, how far a period's scoring rows lie from the rows that its model learns on.
+
+    Estimates deserve less trust if a predictor that the model favours has a large ``distance``, or
+    many values outside the training range.
+    """
+    anchors = spec.training_anchors(period)
+    store = FeatureStore.of(spark, data, out, spec, max(anchors)).with_feedback_stored()
+    store.ensure(training=anchors, scoring=[period])
+    return predictor_drift(store.training_rows(anchors), store.scoring_rows([period]), spec.predictors)

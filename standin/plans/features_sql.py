@@ -75,6 +75,31 @@ TRAINING_FEATURES = training_rows(every_month("2016-09", "2017-03", 3))
 
 SCORING_FEATURES = scoring_rows(every_month("2017-06", "2017-06"))
 
+_HISTORY_NAMES = "diff_mean mean median min max std active lag1 lag2 lag3".split()
+_PREDICTOR_VALUES = ", ".join(
+    [f"{name}::DOUBLE AS {name}" for name in "maker_id category_code launch_month launch_year price".split()]
+    + [f"{level}_growth_est" for level in ("product", "category", "maker")]
+    + [f"{level}_history[{n}] AS {level}_{name}" for level in LEVEL_KEYS for n, name in enumerate(_HISTORY_NAMES, 1)]
+)
+
+PREDICTOR_DRIFT = f"""
+    WITH cells AS MATERIALIZED (
+        UNPIVOT (SELECT true AS is_training, {_PREDICTOR_VALUES} FROM ({TRAINING_FEATURES})
+                 UNION ALL SELECT false, {_PREDICTOR_VALUES} FROM ({SCORING_FEATURES}))
+        ON COLUMNS(* EXCLUDE (is_training)) INTO NAME feature VALUE exact),
+    placed AS (
+        SELECT *, min(v) FILTER (is_training) OVER whole AS lowest, max(v) FILTER (is_training) OVER whole AS highest,
+               abs(count(*) FILTER (is_training) OVER below / count(*) FILTER (is_training) OVER whole
+                   - count(*) FILTER (NOT is_training) OVER below / count(*) FILTER (NOT is_training) OVER whole) AS gap
+        FROM (SELECT *, round(exact, 6) AS v FROM cells)
+        WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY v))
+    SELECT feature, count(*) FILTER (is_training) AS n_train, count(*) FILTER (NOT is_training) AS n_score,
+           avg(exact) FILTER (is_training) AS train_mean, avg(exact) FILTER (NOT is_training) AS score_mean,
+           avg((v < lowest)::INT) FILTER (NOT is_training) AS below_share,
+           avg((v > highest)::INT) FILTER (NOT is_training) AS above_share, max(gap) AS distance
+    FROM placed GROUP BY feature HAVING n_train > 0 AND n_score > 0
+"""
+
 MONTHLY_TRAINING_FEATURES = training_rows(every_month("2015-07", "2018-03"), step=1)
 
 REFRESHED_FEATURES = f"""

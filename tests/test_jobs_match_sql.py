@@ -32,6 +32,7 @@ EXPECTED_SQL = {
     preparation.pivot_periods: preparation_sql.WIDE_SALES,
     preparation.dense_series: preparation_sql.DENSE_SERIES,
     deliveries.ingest_report_csv: deliveries_sql.PARSED_LINES,
+    deliveries.reload_corrected_delivery: deliveries_sql.LATEST_LINES,
     panel.constant_suppliers: panel_sql.CONSTANT_SUPPLIERS,
     panel.supplier_roster: panel_sql.SUPPLIER_ROSTER,
     panel.reporting_gaps: panel_sql.REPORTING_GAPS,
@@ -59,6 +60,7 @@ EXPECTED_SQL = {
     features.missing_training_features: features_sql.MISSING_TRAINING_FEATURES,
     features.feedback_scoring_features: features_sql.FEEDBACK_SCORING_FEATURES,
     features.custom_feature_set: features_sql.REGIONAL_FEATURES,
+    features.feature_drift: features_sql.PREDICTOR_DRIFT,
     estimates.publish_estimates: estimates_sql.CURRENT_ESTIMATES,
     estimates.append_estimates: estimates_sql.COMPLETED_SALES,
     estimates.completed_market_totals: estimates_sql.MARKET_TOTALS,
