@@ -20,7 +20,7 @@ def might_be_in(table: DataFrame, key: str) -> Column:
     """A condition that every ``key`` of the stored ``table`` meets, and few others: a Bloom filter of bounded size."""
     spark, n_words = table.sparkSession, min(table.count() // KEYS_PER_WORD + 1, MAX_WORDS)
     word = F.pmod(F.shiftright(F.xxhash64(key), 6 * BITS_PER_KEY), F.lit(n_words))
-    bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {6 * n}) & 63))") for n in range(BITS_PER_KEY))
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * n}) & 63))") for n in range(BITS_PER_KEY))
     mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
 
     words = table.select(word.alias("id"), mask.alias("bits")).union(spark.range(n_words).withColumn("bits", F.lit(0)))
