@@ -20,14 +20,20 @@ UNREAD_TAGS = frozenset(
     "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Tags, ARIA roles, and words in a class or id that mark the furniture around an article.
+# Tags and ARIA roles that say an element is furniture around an article, and words in a class or id that suggest it.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE_ROLES = frozenset("banner complementary contentinfo dialog menu navigation search toolbar".split())
 FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+    comments consent cookie cookies copyright dialog disclaimer discussion footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond search
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+)
+# Words that only say where or of what kind an element is, and so leave the meaning of a name to the others.
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons column container content entry form inline inner item
+    left links list main media page panel post posts primary reader right secondary section site slot stories text
+    thread top unit user wrap wrapper""".split()
 )
 # The open elements that a start tag ends.
 _ENDS_OPEN = {
@@ -52,11 +58,17 @@ class TagPath:
 
     parent: TagPath | None
     tag: str
-    names: frozenset[str]
+    names: frozenset[frozenset[str]]
+    role: str = ""
 
     @property
     def is_furniture(self) -> bool:
-        return self.tag in FURNITURE_TAGS or not self.names.isdisjoint(FURNITURE_WORDS)
+        return self.tag in FURNITURE_TAGS or self.role in FURNITURE_ROLES
+
+    @property
+    def suspect_names(self) -> list[frozenset[str]]:
+        """The classes and the id, each as its words, that have a word for furniture."""
+        return [name for name in self.names if not name.isdisjoint(FURNITURE_WORDS)]
 
     def ancestors(self) -> Iterator[TagPath]:
         path = self
@@ -88,7 +100,7 @@ def read_page(html: str) -> Page:
     shared: dict[tuple, TagPath] = {}
     path_of: dict[TagPath | None, TagPath | None] = {None: None}
     for element in reader.elements:
-        step = path_of[element.parent], element.tag, element.names
+        step = path_of[element.parent], element.tag, element.names, element.role
         path_of[element] = shared.setdefault((*step, element in reader.above_h1), TagPath(*step))
     blocks = [block._replace(path=path_of[block.path]) for block in reader.blocks]
     return Page(" ".join(reader.title.split()), list(shared.values()), blocks)
@@ -127,9 +139,7 @@ class _BlockReader(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         _, block, is_unread, in_link = self._open[-1]
         if tag in BLOCK_TAGS:
-            self.elements.append(block := TagPath(block, tag, _names(given)))
-        elif tag != "a" and not _names(given).isdisjoint(FURNITURE_WORDS):
-            is_unread = True
+            self.elements.append(block := TagPath(block, tag, _names(tag, given), given.get("role", "").lower()))
         if tag == "h1":
             self.above_h1.update(takewhile(lambda outer: outer not in self.above_h1, block.ancestors()))
         is_unread = is_unread or tag in UNREAD_TAGS or _is_hidden(given)
@@ -161,9 +171,10 @@ class _BlockReader(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _names(attributes: Mapping[str, str]) -> frozenset[str]:
-    named = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    return frozenset(word.lower() for word in _NAME_WORDS.findall(named))
+def _names(tag: str, attributes: Mapping[str, str]) -> frozenset[frozenset[str]]:
+    """The words of each class and of the id. The id of a heading is only an anchor that repeats its text."""
+    names = [*attributes.get("class", "").split(), *([] if tag in HEADINGS else attributes.get("id", "").split())]
+    return frozenset(frozenset(word.lower() for word in _NAME_WORDS.findall(name)) for name in names)
 
 
 def _is_hidden(attributes: Mapping[str, str]) -> bool:

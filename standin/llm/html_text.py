@@ -8,13 +8,15 @@ For each page:
 3. *Smooth* the scores over the tree of paths: each is shared by the whole container that the path
    lies in, so headings, lists and short paragraphs rise with the prose around them.
 4. *Threshold* them against the page's best.
+
+Only tags and roles that declare furniture remove an element outright. A class or an id is one more weight.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
 from itertools import islice
 
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm.chunks import Columns, describe_texts
-from standin.llm.html_blocks import HEADINGS, Block, TagPath, read_page
+from standin.llm.html_blocks import FURNITURE_WORDS, HEADINGS, LAYOUT_WORDS, Block, TagPath, read_page
 
 # Elements that structure an article from within, and so never bound it.
 INNER_TAGS = frozenset("blockquote dd details dl figure hgroup li ol table tbody tfoot thead tr ul".split())
@@ -32,6 +34,13 @@ INNER_TAGS = frozenset("blockquote dd details dl figure hgroup li ol table tbody
 OUTSIDE_ARTICLE_WEIGHT = 0.5
 HEADLINE_WEIGHT = 3.0
 TITLE_WEIGHT = 20.0
+# What an element counts if a name of it says nothing but furniture, like ``comment-list``, and if one merely has such
+# a word, like ``side-effects``. The second yields to prose that has this share of the ratios of the page's best.
+FURNITURE_NAME_WEIGHT = 0.002
+SUSPECT_NAME_WEIGHT = 0.2
+PROSE_SHARE = 0.5
+# A single unmarked word scores this much. A page whose best is lower holds only furniture.
+LEAST_SCORE = 0.5
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
 
@@ -43,10 +52,13 @@ class _Totals:
     link_chars: int = 0
     marks: int = 0
 
+    def ratios(self) -> float:
+        """The geometric mean of the text length and the punctuation per block."""
+        return ((self.chars - self.link_chars) / self.blocks * (1 + self.marks / self.blocks)) ** 0.5
+
     def fused(self) -> float:
         """The geometric mean of the text length, the punctuation, and the ratios of both per block."""
-        length = self.chars - self.link_chars
-        return (length * (length / self.blocks) * (1 + self.marks) * (1 + self.marks / self.blocks)) ** 0.25
+        return ((self.chars - self.link_chars) * (1 + self.marks) * self.ratios() ** 2) ** 0.25
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -54,7 +66,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Blocks are joined in page order by line feeds, with character references decoded and each run of
     white space made one space. A page that is null or has no article gives an empty text. Every row
-    is read by itself, whatever its id.
+    is read by itself and whole, whatever its id and its length. Other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
 
     def describe(chunk: pa.Array) -> Columns:
@@ -68,18 +81,21 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks whose path has at least ``threshold`` times the page's best smoothed score."""
     title, paths, blocks = read_page(html)
     totals = _aggregate(blocks)
-    furniture = _furniture(paths, totals)
+    frames = _frames(paths, totals)
+    furniture = _furniture(paths, frames)
     readable = {
         path: total
         for path, total in totals.items()
         if path not in furniture and (2 * total.link_chars <= total.chars or path.tag in HEADINGS or path.tag == "p")
     }
+    names = _name_weights(paths, readable, frames)
     headlines = [block for block in blocks if block.path.tag == "h1" and block.path in readable]
+    headlines = [block for block in headlines if names[block.path] > FURNITURE_NAME_WEIGHT]
     titled = [block for block in headlines if block.text in title and 2 * len(block.text) >= len(title)]
     headline = next((block.path for block in titled or headlines), None)
-    scores = _smooth(paths, readable, headline, TITLE_WEIGHT if titled else HEADLINE_WEIGHT)
-    least = threshold * max(scores.values(), default=0)
-    return "\n".join(block.text for block in blocks if scores.get(block.path, 0) >= least > 0)
+    scores = _smooth(paths, readable, names, headline, TITLE_WEIGHT if titled else HEADLINE_WEIGHT)
+    least = threshold * max([LEAST_SCORE, *scores.values()])
+    return "\n".join(block.text for block in blocks if block.path in scores and scores[block.path] >= least)
 
 
 def _aggregate(blocks: Sequence[Block]) -> dict[TagPath, _Totals]:
@@ -93,35 +109,69 @@ def _aggregate(blocks: Sequence[Block]) -> dict[TagPath, _Totals]:
     return dict(totals)
 
 
-def _furniture(paths: Sequence[TagPath], totals: Mapping[TagPath, _Totals]) -> set[TagPath]:
-    """The paths within menus, adverts and the like.
-
-    A wrapper of the whole page is none, whatever it is named, and neither is a heading in an
-    article's own header.
-    """
+def _frames(paths: Sequence[TagPath], totals: Mapping[TagPath, _Totals]) -> set[TagPath]:
+    """The paths that wrap the page's core and most of its text, and so are no furniture whatever they are called."""
     chars = {path: totals[path].chars if path in totals else 0 for path in paths}
     holds_core = {path: path.tag in ("h1", "main") for path in paths}
     for path in reversed(paths[1:]):
         chars[path.parent] += chars[path]
         holds_core[path.parent] |= holds_core[path]
+    return {path for path in paths if holds_core[path] and 2 * chars[path] > chars[paths[0]] and path.tag != "header"}
 
-    furniture, article_headers = set(), set()
+
+def _furniture(paths: Sequence[TagPath], frames: Set[TagPath]) -> set[TagPath]:
+    """The paths within elements whose tag or role declares a menu, a sidebar or the like."""
+    furniture = set()
     for path in paths[1:]:
-        is_wrapper = holds_core[path] and 2 * chars[path] > chars[paths[0]] and path.tag != "header"
-        is_header = path.tag == "header" or "header" in path.names
-        if is_header and path.parent.tag in ("article", "main") and path.parent not in furniture:
-            article_headers.add(path)
-        if path.tag in HEADINGS and path.parent in article_headers:
-            continue
-        if path.parent in furniture or (path.is_furniture and not is_wrapper):
+        if _surrounding(path) in furniture or (path.is_furniture and path not in frames):
             furniture.add(path)
     return furniture
 
 
+def _surrounding(path: TagPath) -> TagPath:
+    """The path whose kind another shares: its parent, except that a heading in an article's header is the article's."""
+    parent = path.parent
+    in_header = parent.tag == "header" or any("header" in name for name in parent.names)
+    return parent.parent if path.tag in HEADINGS and in_header and parent.parent.tag in ("article", "main") else parent
+
+
+def _name_weights(
+    paths: Sequence[TagPath], readable: Mapping[TagPath, _Totals], frames: Set[TagPath]
+) -> dict[TagPath | None, float]:
+    """For each path, the lowest weight that the names of its element and of those around it give."""
+    ratios = {path: readable[path].ratios() if path in readable else 0 for path in paths}
+    for path in reversed(paths[1:]):
+        if path in frames or not _is_named_furniture(path):
+            ratios[path.parent] = max(ratios[path.parent], ratios[path])
+
+    weights: dict[TagPath | None, float] = {None: 1, paths[0]: 1}
+    for path in paths[1:]:
+        if path in frames or not path.suspect_names:
+            own = 1
+        elif _is_named_furniture(path):
+            own = FURNITURE_NAME_WEIGHT
+        else:
+            is_prose = path.tag in ("article", "main", "section") or ratios[path] >= PROSE_SHARE * ratios[paths[0]]
+            own = 1 if is_prose else SUSPECT_NAME_WEIGHT
+        weights[path] = min(own, weights[_surrounding(path)])
+    return weights
+
+
+def _is_named_furniture(path: TagPath) -> bool:
+    return any(name - FURNITURE_WORDS <= LAYOUT_WORDS for name in path.suspect_names)
+
+
 def _smooth(
-    paths: Sequence[TagPath], readable: Mapping[TagPath, _Totals], headline: TagPath | None, headline_weight: float
+    paths: Sequence[TagPath],
+    readable: Mapping[TagPath, _Totals],
+    names: Mapping[TagPath | None, float],
+    headline: TagPath | None,
+    headline_weight: float,
 ) -> dict[TagPath, float]:
-    """For each readable path, the sum of the weighted, fused scores of the paths whose container it lies in."""
+    """For each readable path, the sum of the weighted, fused scores of the paths whose container it lies in.
+
+    The weight of its ``names`` scales both what a path adds to its container and what it gets from those around it.
+    """
     articles: dict[TagPath | None, TagPath | None] = {None: None}
     in_main: dict[TagPath | None, bool] = {None: False}
     for path in paths:
@@ -138,10 +188,10 @@ def _smooth(
 
     shared: dict[TagPath | None, float] = defaultdict(float)
     for path, total in readable.items():
-        weight = headline_weight if path in beside_headline and path is not headline else 1
+        weight = names[path] * (headline_weight if path in beside_headline and path is not headline else 1)
         shared[container_of(path)] += weight * (1 if in_main[path] else OUTSIDE_ARTICLE_WEIGHT) * total.fused()
     for path in paths:
-        shared[path] += shared[path.parent]
+        shared[path] += shared[path.parent] * names[path] / names[path.parent]
 
     scores = {path: shared[path] for path in readable}
     best = max(scores, key=scores.get, default=None)

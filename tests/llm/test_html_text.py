@@ -1,12 +1,17 @@
-"""Main text of pages that are made up for the test."""
+"""Main text of sample pages, and of pages that are made up for the test."""
 
+import html
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from standin.llm import html_text
 from standin.llm.html_text import extract_main_text, main_text
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, sample_folder, tuples
 
 FIRST = "The ferry left at dawn, heavy with timber, and did not return. Nobody on the quay could say why."
 SECOND = "By noon, the harbour master had sent two boats, a kite and, in the end, a pigeon. All came back."
@@ -51,6 +56,51 @@ def test_the_article_tag_decides_between_texts_of_like_length():
     assert main_text(f"<div><p>{SECOND[:70]}</p></div><article><p>{FIRST}</p></article>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post has-comments"><h1>Lost ferry</h1>{BODY}</article><div id=comments>{COMMENT * 40}</div>',
+        f'<div class="post has-comments"><h1>Lost ferry</h1>{BODY}</div><ol class=commentlist>{COMMENT * 40}</ol>',
+        f'<h1>Lost ferry</h1><article class="post category-social tag-search">{BODY}</article>',
+        f"""<article><h1 id="search">Lost ferry</h1><p>{FIRST}</p><section id="side-effects"><p>No.</p></section>
+            <div class="ad-mpu">Sale today</div><div class="related-work"><p>{SECOND}</p></div>
+            <div class="ad">{COMMENT}</div><div role="navigation">{COMMENT}</div></article>""",
+    ],
+)
+def test_a_word_for_furniture_in_a_name_does_not_remove_the_article(page):
+    assert main_text(page) == ARTICLE
+
+
+def test_names_of_inline_elements_remove_nothing_and_a_page_of_adverts_has_no_text():
+    assert main_text('<p>Do <span class="alert">not</span> mix them.</p>') == "Do not mix them."
+    assert main_text(f'<div class="ad">{COMMENT * 3}</div><article></article>') == ""
+
+
+@given(st.lists(st.lists(st.text("ab ,.", min_size=1, max_size=60), min_size=1, max_size=5), min_size=1, max_size=6))
+def test_without_hints_in_the_markup_the_ratios_alone_choose(boxes):
+    boxes = [[" ".join(f"x{text}".split()) for text in box] for box in boxes]
+    page = "".join(f"<div class={name}><p>{'<p>'.join(box)}</div>" for name, box in zip("klmnop", boxes))
+
+    def score(box):
+        length, marks = sum(map(len, box)), sum(text.count(",") + text.count(".") for text in box)
+        return (length * length / len(box) * (1 + marks) * (1 + marks / len(box))) ** 0.25
+
+    wanted = [text for box in boxes if score(box) >= 0.501 * max(map(score, boxes)) for text in box]
+    assert main_text(page, threshold=0.501) == "\n".join(wanted)
+
+
+def test_sample_pages_give_their_article_and_it_is_the_score_that_leaves_the_advert_out(monkeypatch):
+    pages = pq.read_table(f"{sample_folder('sf0.01')}/pages.parquet")["html"].to_pylist()
+
+    def article(page):
+        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<b>", ""))
+        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+    assert [main_text(page) for page in pages] == [article(page) for page in pages]
+    monkeypatch.setattr(html_text, "_smooth", lambda paths, readable, *_: dict.fromkeys(readable, 1))
+    assert all(main_text(page) != article(page) for page in pages)
+
+
 def test_blocks_keep_their_order_and_lose_their_markup():
     page = """<article><h2>A &amp; B</h2><p> one\n\t<em>tw</em>o&nbsp;<a href="/">&#x33;</a> &lt;p&gt; </p><!-- no -->
         <ul><li>item<ul><li>inner</ul><li>last</ul><p hidden>no</p>
