@@ -12,7 +12,6 @@ one *variant* of the family.
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -39,18 +38,15 @@ _WINDOW = (
 _WINDOWS = f"n_tokens long, windows array<{_WINDOW}>"
 
 
-class SkippedItemsWarning(UserWarning):
-    """Some benchmark items are too short to look for."""
-
-
 @dataclass(frozen=True)
 class Matching:
     """When a document counts as containing an item.
 
     It needs ``min_tokens`` matched tokens, or all of a shorter item's, with no gap longer than a
-    ``window``. An item shorter than a window is one window. It is too commonplace to look for if it has
-    fewer than ``min_item_tokens`` tokens and these have fewer than ``min_item_chars`` characters. Names
-    and units must map one to one. So must numbers, but as two may be equal by chance,
+    ``window``. An item shorter than a window is one window. It is *short* if it has fewer than
+    ``min_item_tokens`` tokens and these have fewer than ``min_item_chars`` characters. Such an item is
+    too commonplace to condemn a document, so it is only looked for word for word, and reported apart.
+    Names and units must map one to one. So must numbers, but as two may be equal by chance,
     ``number_conflicts`` exceptions are allowed.
 
     Slots alone would match any table or list of names, so an alignment of templates needs
@@ -67,12 +63,13 @@ class Matching:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """``(doc_id, contaminated, reparameterised, matched_tokens, item_ids)`` for every row.
+    """``(doc_id, contaminated, reparameterised, matched_tokens, item_ids, short_item_ids)`` for every row.
 
     ``benchmark`` has ``item_id`` and ``text``. ``matched_tokens`` counts the longest stretch that matches
     one item, and ``item_ids`` lists every item contained. ``reparameterised`` says that some passage
     matches only with other values in its slots. Null and empty texts match nothing, and rows with a
-    null or repeated id are judged each by itself. A ``SkippedItemsWarning`` counts the items not looked for.
+    null or repeated id are judged each by itself. Texts of any length are read whole, other columns
+    are ignored whatever their names, no documents give no rows, and no items leave all documents clean.
     """
     verdicts = _verdicts(docs, benchmark, matching)
     return verdicts.select("identity.doc_id", *verdicts.columns[1:])
@@ -88,8 +85,6 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
     def steps() -> DataFrame:
         items = materialize(_items(benchmark, matching), "items")
-        if skipped := items.where(F.size("windows") == 0).count():
-            warnings.warn(f"benchmark items too short to look for: {skipped}", SkippedItemsWarning, stacklevel=5)
         wanted = materialize(_item_windows(items), "item-windows")
         widths = sorted(row.width for row in wanted.select("item.width").distinct().collect()) or [matching.window]
         sieve = spark.sparkContext.broadcast(Sieve.of(wanted))
@@ -109,7 +104,7 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
             F.coalesce("contaminated", F.lit(False)).alias("contaminated"),
             F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
             F.coalesce("matched_tokens", F.lit(0)).cast("long").alias("matched_tokens"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "short_item_ids")),
         )
 
     return materialize_steps(spark, steps, "contamination")
@@ -209,7 +204,7 @@ def _slot_pattern(templates: Templates) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``(item_id, n_tokens, n_chars, windows, family, variant)`` for every item. One too short has no windows."""
+    """``(item_id, n_tokens, n_chars, windows, is_short, family, variant)`` for every item."""
 
     def describe(chunk: pa.Array) -> Columns:
         templates = Templates.of(chunk)
@@ -219,11 +214,12 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     texts = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
     items = describe_texts(texts, describe, f"{_WINDOWS}, n_chars long")
-    is_long_enough = (F.col("n_tokens") >= matching.min_item_tokens) | (F.col("n_chars") >= matching.min_item_chars)
+    is_short = (F.col("n_tokens") < matching.min_item_tokens) & (F.col("n_chars") < matching.min_item_chars)
     width = F.least("n_tokens", F.lit(matching.window))
-    widest = F.filter("windows", lambda window: is_long_enough & (window["width"] == width))
+    widest = F.filter("windows", lambda window: (window["verbatim"] | ~is_short) & (window["width"] == width))
     family = F.xxhash64("n_tokens", F.filter("windows", _is_common))
-    return items.withColumn("windows", widest).withColumns({"family": family, "variant": F.xxhash64("windows")})
+    items = items.withColumns({"windows": widest, "is_short": is_short})
+    return items.withColumns({"family": family, "variant": F.xxhash64("windows")})
 
 
 def _is_common(window: Column) -> Column:
@@ -296,9 +292,10 @@ def _stretches(alignments: DataFrame, matching: Matching) -> DataFrame:
 def _findings(stretches: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The verdict on each document that has a stretch. A copy of one item is no refill of its relatives."""
     searched = items.where(F.size("windows") > 0)
-    groups = searched.select("item_id", F.explode(F.array("family", "variant")).alias("group"))
-    members = materialize(groups.groupBy("group").agg(F.collect_set("item_id").alias("item_ids")), "members")
-    is_enough = F.col("matched_tokens") >= F.least("n_tokens", F.lit(matching.min_tokens))
+    groups = searched.select("item_id", "is_short", F.explode(F.array("family", "variant")).alias("group"))
+    members = groups.groupBy("group").agg(F.collect_set("item_id").alias("item_ids"), F.min("is_short").alias("short"))
+    members, is_short = materialize(members, "members"), F.coalesce("short", F.lit(False))
+    is_enough = ~is_short & (F.col("matched_tokens") >= F.least("n_tokens", F.lit(matching.min_tokens)))
     grouped = stretches.withColumn("group", F.coalesce("variant", "family"))
     refills = _union(F.when(is_enough & F.col("refilled"), F.col("covered")))
     copies = _union(F.when(is_enough & ~F.col("refilled"), F.col("covered")))
@@ -306,8 +303,9 @@ def _findings(stretches: DataFrame, items: DataFrame, matching: Matching) -> Dat
     return documents.agg(
         F.bool_or(is_enough).alias("contaminated"),
         (F.size(F.array_except(refills, copies)) > 0).alias("reparameterised"),
-        F.max("matched_tokens").alias("matched_tokens"),
+        F.max(F.when(~is_short, F.col("matched_tokens"))).alias("matched_tokens"),
         F.sort_array(_union(F.when(is_enough, F.col("item_ids")))).alias("item_ids"),
+        F.sort_array(_union(F.when(is_short, F.col("item_ids")))).alias("short_item_ids"),
     )
 
 

@@ -30,11 +30,23 @@ UNIT_WORDS = """
 """.split()
 UNIT_LETTERS = ["m", "g", "l", "h"]
 
+# English words that are capitalised for opening a sentence, not for being a name.
+OPENING_WORDS = """
+    a after all an and any are as assume at before both but by calculate can choose compute consider convert could
+    describe determine did do does during each estimate evaluate every explain express find for from given he her his
+    how i if in is it its let list name of on prove round she should show simplify since so solve some sort suppose
+    that the their then there these they this those to using was we were what when where which while who whose why
+    with would write you
+""".split()
+
+_OPENERS = pa.array(OPENING_WORDS, pa.large_string())
 _NUMBERS = pa.array(NUMBER_WORDS, pa.large_string())
 _UNITS = pa.array([*UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS), *UNIT_LETTERS], pa.large_string())
 _PLACEHOLDERS = scramble(np.arange(4, dtype=np.uint64))
 _IS_SEPARATOR = byte_class(bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode())))
 _IS_DIGIT = byte_class(string.digits.encode())
+_LETTERS = np.frombuffer(string.ascii_letters.encode(), np.uint8)
+_JOINS_WORDS = np.frombuffer(b"- \n", np.uint8)
 _JOINS_DIGITS = np.frombuffer(b".,/:", np.uint8)
 _MAY_BEGIN_SIGN = byte_class(b"\xc2\xe2\xe3")
 _MAY_BEGIN_UNSPACED = byte_class(bytes([*range(0xE3, 0xEA), 0xEF, 0xF0]))
@@ -55,8 +67,9 @@ class Templates:
 
     @classmethod
     def of(cls, chunk: pa.Array) -> Templates:
-        """Punctuation and white space only separate tokens. Any capitalised word counts as a name.
+        """Punctuation and white space only separate tokens. A capitalised word is a name, unless a common opener.
 
+        Digits are parted from the letters after them, and a run of number words is one number.
         Chinese and Japanese have no spaces, so each of their characters is a token.
         """
         texts = Texts(chunk)
@@ -65,10 +78,25 @@ class Templates:
         spelled = tokens.strings(examples).view(pa.large_string())
         lowered = pc.replace_substring(pc.utf8_lower(spelled), "ß", "ss")
         begins_with_digit = texts.data[tokens.starts[examples]] - np.uint8(ord("0")) < 10
-        tests = (pc.is_in(lowered, _NUMBERS), pc.is_in(lowered, _UNITS), pc.utf8_is_title(spelled))
-        is_number, is_unit, is_name = (test.to_numpy(zero_copy_only=False) for test in tests)
-        kinds = np.select([begins_with_digit | is_number, is_unit, is_name], [NUMBER, UNIT, NAME], PLAIN)
-        return cls(tokens, hash_strings(lowered)[numbers], kinds.astype(np.int8)[numbers])
+        has_capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(spelled, 0, 1))
+        is_capitalised = pc.and_(has_capital, pc.or_(pc.utf8_is_title(spelled), pc.invert(pc.utf8_is_upper(spelled))))
+        tests = (*(pc.is_in(lowered, listed) for listed in (_NUMBERS, _UNITS, _OPENERS)), is_capitalised)
+        is_number, *others = (test.to_numpy(zero_copy_only=False) for test in tests)
+        kinds = np.select([begins_with_digit | is_number, *others], [NUMBER, UNIT, PLAIN, NAME], PLAIN)
+        templates = cls(tokens, hash_strings(lowered)[numbers], kinds.astype(np.int8)[numbers])
+        return templates._folded(np.flatnonzero(is_number[numbers]), texts)
+
+    def _folded(self, words: np.ndarray, texts: Texts) -> Templates:
+        """Make one token of those ``words`` that follow each other in a text with just a space or a hyphen between."""
+        starts, ends, later = self.tokens.starts, self.tokens.ends, words[1:][np.diff(words) == 1]
+        is_joined = (starts[later] == ends[later - 1] + 1) & np.isin(texts.data[ends[later - 1]], _JOINS_WORDS)
+        if not len(later := later[is_joined & ~np.isin(starts[later], texts.offsets)]):
+            return self
+        values = self.values.copy()
+        for place in later[::-1]:
+            values[place - 1 : place] += scramble(values[place : place + 1])
+        tokens = texts.spans(np.delete(starts, later), np.delete(ends, later - 1))
+        return Templates(tokens, np.delete(values, later), np.delete(self.kinds, later))
 
     def canonical(self) -> np.ndarray:
         """The tokens' hashes with every slot's replaced by that of its placeholder."""
@@ -81,9 +109,10 @@ class Templates:
 
 
 def _tokens(texts: Texts) -> Spans:
-    separators = _separators(texts)
-    leads = np.flatnonzero(texts.mask(_MAY_BEGIN_UNSPACED))
-    if not len(leads):
+    digits = np.flatnonzero(texts.mask(_IS_DIGIT))
+    separators, leads = _separators(texts, digits), np.flatnonzero(texts.mask(_MAY_BEGIN_UNSPACED))
+    suffixes = digits[np.isin(texts.data[digits + 1], _LETTERS)] + 1
+    if not len(leads) and not len(suffixes):
         return texts.runs_between(separators)
 
     sizes = np.where(texts.data[leads] < 0xF0, 3, 4)
@@ -91,15 +120,14 @@ def _tokens(texts: Texts) -> Spans:
     is_sign, is_unspaced = (np.searchsorted(edges, points, "right") % 2 == 1 for edges in (_WIDE_SIGNS, _UNSPACED))
     separators[ranges(leads[is_sign], sizes[is_sign])] = True
     is_cut = np.diff(separators, prepend=True)
-    is_cut[leads[is_unspaced]] = is_cut[(leads + sizes)[is_unspaced]] = True
+    is_cut[suffixes] = is_cut[leads[is_unspaced]] = is_cut[(leads + sizes)[is_unspaced]] = True
     cuts = np.flatnonzero(is_cut)
     tokens = np.flatnonzero(~separators[cuts])
     return texts.spans(cuts[tokens], cuts[tokens + 1])
 
 
-def _separators(texts: Texts) -> np.ndarray:
+def _separators(texts: Texts, digits: np.ndarray) -> np.ndarray:
     separators = texts.mask(_IS_SEPARATOR).copy()
-    digits = np.flatnonzero(texts.mask(_IS_DIGIT))
     between_digits = digits[:-1][np.diff(digits) == 2] + 1
     separators[between_digits[np.isin(texts.data[between_digits], _JOINS_DIGITS)]] = False
 

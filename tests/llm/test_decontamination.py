@@ -1,6 +1,7 @@
 """Benchmark items planted in invented prose. All questions are made up for the test."""
 
-import pytest
+import random
+import re
 
 from standin.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import documents, numbered, odd_rows, prose, with_clashing_columns
@@ -75,7 +76,8 @@ def test_items_that_share_a_template_are_each_judged_by_their_own_slots(large_sc
     last_names = [("Cy", "Di"), ("Ada", "Bo"), ("Bo", "Bo")]
     refills = [QUESTION.format("Ada", "Bo", "1", "2", "pounds", *names) for names in last_names]
     found = verdicts(large_scale_spark, [ORIGINAL, four_names, two_names], [*refills, two_names, two_names.upper()])
-    assert found == [(True, [2]), (True, [1, 3]), (False, []), (False, [1, 3]), (False, [3])]
+    # In capitals no word is a name, so the last text also fits the second item wherever that has none.
+    assert found == [(True, [2]), (True, [1, 3]), (False, []), (False, [1, 3]), (False, [1, 2, 3])]
 
 
 def test_every_item_needs_its_own_length(spark):
@@ -95,12 +97,64 @@ def test_refills_are_found_however_dense_the_slots_but_bare_tables_are_not(spark
     assert verdicts(spark, items, texts) == [(True, [1]), (True, [2]), *[(False, [])] * 3]
 
 
-def test_items_of_few_words_are_found_unless_short_in_characters_too_and_then_counted(spark):
+def test_items_of_few_words_are_found_unless_short_in_characters_too(spark):
     chinese = "小明有{}个苹果，他给了妹妹{}个，还剩下多少个？"
     japanese = "𠮷田さんの町で一番長い川は何ですか。"
     compounds = "Donaudampfschifffahrt rückwärts buchstabieren"
     items = [chinese.format(12, 5), japanese, compounds, "too short", "苹果", "очень коротко", None]
     texts = [f"请问{items[0]}谢谢", chinese.format(30, 7), f"では{japanese}", compounds, "too short 苹果 очень коротко"]
-    with pytest.warns(UserWarning, match="too short to look for: 4"):
-        found = verdicts(spark, items, texts)
+    found = verdicts(spark, items, texts)
     assert found == [(False, [1]), (True, [1]), (False, [2]), (False, [3]), (False, [])]
+
+
+def test_short_items_are_reported_apart_and_only_word_for_word(spark):
+    texts = ["now Solve 3x = 12 please", "now Solve 4x = 20 please", f"too short {SHORT}"]
+    items = [(1, "Solve 3x = 12"), (2, "too short"), (3, SHORT)]
+    found = find_contamination(documents(spark, numbered(texts)), benchmark(spark, items))
+    wanted = [(0, False, [], [1]), (1, False, [], []), (2, True, [3], [2])]
+    assert tuples(found, "doc_id", "contaminated", "item_ids", "short_item_ids") == wanted
+
+
+TEMPLATES = [
+    "{name0} buys {number0} {unit0} of flour and gives {number1} {unit0} to {name1}. How much does {name0} have left?",
+    "What is {number0} plus {number1}?",
+    "If {name0} walks {number0} {unit0} and {name1} walks {number1} {unit0}, how much farther did {name1} walk?",
+    "A tank holds {number0} {unit0}. {name0} pours {number1} {unit0} into it. Find what is missing to fill the tank.",
+]
+FILLINGS = {
+    "name": ["Mara", "Tom", "DeShawn", "McKay", "Émile", "Li", "LaToya"],
+    "number": ["3", "12", "7", "1,200", "2.5", "3/4", "nine", "twenty-one", "forty-two", "two hundred five"],
+    "unit": ["kg", "pounds", "km", "litres", "m"],
+}
+
+
+def aligned_by_hand(text):
+    """The templates that match somewhere in the text, with distinct slots filled differently and equal ones alike."""
+
+    def pattern(template):
+        seen, parts = set(), re.split(r"\{(\w+)\}", template)
+        for place, slot in list(enumerate(parts))[1::2]:
+            choices = "|".join(map(re.escape, FILLINGS[slot[:-1]]))
+            parts[place] = f"(?P={slot})" if slot in seen else f"(?P<{slot}>{choices})"
+            seen.add(slot)
+        parts[::2] = [" ?" if part == " " else re.escape(part) for part in parts[::2]]
+        return "".join(parts)
+
+    matches = ((number, re.search(pattern(template), text)) for number, template in enumerate(TEMPLATES, start=1))
+    return [number for number, match in matches if match and len(set(match.groups())) == len(match.groups())]
+
+
+def test_generated_refills_are_found_as_by_a_plain_aligner(spark):
+    draw = random.Random(4)
+
+    def filled(template, choose):
+        slots = {f"{kind}{n}": value for kind, values in FILLINGS.items() for n, value in enumerate(choose(values))}
+        return template.format(**slots)
+
+    items = [filled(template, lambda values: values[:2]) for template in TEMPLATES]
+    texts = [filled(template, lambda values: draw.sample(values, 2)) for template in TEMPLATES * 75]
+    texts += [re.sub(r"(\d) (kg|km|m)\b", r"\1\2", text) for text in texts[:100]]
+    texts += ["Who is 7 plus 9?", *(" ".join(reversed(text.split())) for text in texts[:40])]
+    wanted = [aligned_by_hand(text) for text in texts]
+    assert sum(map(bool, wanted)) == 400
+    assert [item_ids for _, item_ids in verdicts(spark, items, texts)] == wanted
