@@ -3,21 +3,21 @@
 Spark counts words and n-grams over all texts. The counts are stored as sorted hash arrays, which
 scoring tasks search, so neither the model nor the texts pass through a join.
 
-Three choices let the model judge the very corpus that it was counted on:
+A token is a 32-bit number that stands for a word or for its shape. What the lowest order withholds
+is spread over all such numbers, so an unknown word is as unlikely in a small corpus as in a large
+one. Two choices, the same at every size, let a model judge the very corpus that it was counted on:
 
 - A family of copies shares one vote. Otherwise a much-copied text would be learnt by heart.
 - An n-gram seen only once is pruned and its count left to the lower order, as the one text that has
   it would otherwise vouch for itself.
-- A word too rare for its followers to be estimated stands for its *shape*: whether it begins with
-  a capital or a digit, and its last two bytes. The vocabulary grows with the corpus.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from enum import Enum
+from functools import partial, reduce
 from typing import TypeVar
 
 import numpy as np
@@ -26,11 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.hashing import scramble
-from standin.llm.chunks import Columns, map_chunks
+from standin.llm.chunks import Columns, describe_texts, lists
 from standin.llm.hash_arrays import HashArrays
+from standin.llm.ngram_counts import Tally, count_ngrams, tallies, widened
 from standin.llm.shingles import Shingles
 from standin.llm.spans import Spans, Texts, number_distinct, offsets_of, ranges
-from standin.sources.scratch import materialize
+from standin.sources.scratch import materialize, scratch_scope
 
 Hashes = TypeVar("Hashes", Column, np.ndarray)
 
@@ -40,78 +41,102 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _FINGERPRINTS = 6
 _FINGERPRINT_WORDS = 5
 _ROTATION = 21
-_INITIALS = np.array([bytes([value]).isupper() + 2 * bytes([value]).isdigit() for value in range(256)])
-_BEGIN, _END = scramble(np.array([1 << 24, 2 << 24], np.uint64))
+_BEGIN, _END = 1, 2
+_INITIALS = np.array([1 + bytes([value]).isupper() + 2 * bytes([value]).isdigit() for value in range(256)])
 
 
-@dataclass(frozen=True)
-class _Tokenizer:
-    """Turns words into n-grams of vocabulary words and shapes."""
+class Tokens(Enum):
+    """What a model sees of a word: all of it, or whether it begins with a capital or a digit and its last byte."""
 
-    vocabulary: HashArrays
-    order: int
+    WORDS = "words"
+    SHAPES = "shapes"
 
-    def ngrams(self, words: Spans) -> list[np.ndarray]:
-        """One array per place in the n-gram. A text has an n-gram ending at each word, and one at its end."""
+    def of(self, words: Spans) -> np.ndarray:
+        if self is Tokens.WORDS:
+            return words.hashes
         data = np.frombuffer(words.raw, np.uint8)
-        next_to_last = data[np.maximum(words.ends - 2, words.starts)]
-        spelled = (_INITIALS[data[words.starts]] << 8 | next_to_last) << 8 | data[words.ends - 1]
-        shapes = scramble(spelled.view(np.uint64))
-        padded_offsets = offsets_of(words.counts + self.order)
-        stream = np.full(padded_offsets[-1], _BEGIN)
-        stream[padded_offsets[1:] - 1] = _END
-        is_known = self.vocabulary.look_up(words.hashes) > 0
-        stream[ranges(padded_offsets[:-1] + self.order - 1, words.counts)] = np.where(is_known, words.hashes, shapes)
-        firsts = ranges(padded_offsets[:-1], words.counts + 1)
-        return [stream[firsts + place] for place in range(self.order)]
+        return _INITIALS[data[words.starts]] << 8 | data[words.ends - 1]
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """The ``texts`` that models are counted on, with the sizes of their families of copies."""
+
+    texts: DataFrame
+    families: HashArrays
+    n_ngrams: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, folder: str) -> Corpus:
+        texts = docs.select("text")
+        sketches = materialize(describe_texts(texts, _sketch, "n_ngrams long, keys array<long>"), "fingerprints")
+        n_ngrams = sketches.agg(F.sum("n_ngrams")).first()[0] or 0
+        return cls(texts, HashArrays.write(_family_sizes(sketches), folder), n_ngrams)
+
+
+def ngrams_of(words: Spans, order: int, tokens: Tokens = Tokens.WORDS) -> np.ndarray:
+    """Tokens with a row for each place in the n-gram. A text has an n-gram ending at each word, and one at its end."""
+    padded_offsets = offsets_of(words.counts + order)
+    stream = np.full(padded_offsets[-1], _BEGIN, np.uint32)
+    stream[padded_offsets[1:] - 1] = _END
+    stream[ranges(padded_offsets[:-1] + order - 1, words.counts)] = tokens.of(words)
+    firsts = ranges(padded_offsets[:-1], words.counts + 1)
+    return np.stack([stream[firsts + place] for place in range(order)])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """For each order, the discounted count of every n-gram, and the total and withheld count of every context."""
 
-    tokenizer: _Tokenizer
+    order: int
+    tokens: Tokens
     statistics: HashArrays
-    distinct_tokens: int
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, folder: str, order: int = 2, rarity: float = 0.25, min_count: int = 2
+        cls, corpus: Corpus, folder: str, order: int = 2, min_count: int = 2, tokens: Tokens = Tokens.WORDS
     ) -> LanguageModel:
         """Count all texts and store the model under ``folder``.
 
-        The vocabulary holds the words seen at least ``rarity`` times the square root of the number of words.
-        N-grams seen fewer than ``min_count`` times are pruned.
+        N-grams seen fewer than ``min_count`` times are pruned, so 1 keeps them all. Each pruned
+        occurrence counts as a continuation of its own, which is exact for a ``min_count`` of up to 2.
         """
-        texts = docs.select("text")
-        families = HashArrays.write(_family_sizes(texts), f"{folder}/families")
-        word_counts = materialize(_word_counts(texts, families), "word-counts")
-        least_count = rarity * math.sqrt(word_counts.agg(F.sum("value")).first()[0] or 0)
-        vocabulary = HashArrays.write(word_counts.where(F.col("value") >= least_count), f"{folder}/vocabulary")
-        tokenizer = _Tokenizer(vocabulary, order)
-
-        places = [f"token_{place}" for place in range(order)]
-        counts = materialize(_ngram_counts(texts, families, tokenizer, places), "ngrams")
-        entries = [_statistics(counts, places, min_count)]
-        while places := places[1:]:
-            # Below the highest order, an n-gram counts once for each different token before it.
-            counts = materialize(counts.groupBy(*places).count(), "continuations")
+        if order < 2:
+            raise ValueError("the order must be at least 2")
+        texts, places = corpus.texts, [f"token_{place}" for place in range(order)]
+        tally = partial(_tally, corpus.families, order, tokens)
+        with scratch_scope(texts.sparkSession):
+            if tokens is Tokens.WORDS:
+                counts = materialize(count_ngrams(texts, tally, places, corpus.n_ngrams, min_count), "ngrams")
+                seen = _seen_in_texts(texts, tally, places[1:])
+            else:
+                # Shapes make so few n-grams that storing the rare ones too costs less than reading the texts again.
+                counts = materialize(count_ngrams(texts, tally, places, corpus.n_ngrams, 1), "ngrams")
+                seen = _seen_in_counts(counts, places)
+            shorter = materialize(_shorter_ngrams(seen, counts, places), "shorter-ngrams")
+
+            # What a context has beyond its stored n-grams was pruned, and counts as n-grams that were seen once.
+            pruned = shorter.toDF(*places[:-1], *shorter.columns[-2:]).where(F.col("pruned") > 0).drop("count")
+            entries, counts = [_statistics(counts, places, min_count, pruned)], shorter.where(F.col("count") > 0)
+            while len(places := places[1:]) > 1:
+                entries.append(_statistics(counts, places, min_count))
+                # Below the highest order, an n-gram counts once for each different token before it.
+                counts = materialize(counts.groupBy(*places[1:]).count(), "continuations")
             entries.append(_statistics(counts, places, min_count))
-        statistics = HashArrays.write(reduce(DataFrame.union, entries), f"{folder}/statistics")
-        return cls(tokenizer, statistics, counts.count())
+            return cls(order, tokens, HashArrays.write(reduce(DataFrame.union, entries), folder))
 
     def probabilities(self, ngrams: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of each n-gram's last token after the others."""
-        probability = np.full(len(ngrams[0]), 1 / (self.distinct_tokens + 1))
+        probability = np.full(len(ngrams[0]), 2.0**-32)
         for first in reversed(range(len(ngrams))):
-            keys = _statistic_keys(ngrams[first:], lambda seed: np.full(len(probability), seed), _absorb_array)
+            keys = _statistic_keys(ngrams[first:], lambda seed: np.array([seed]), _absorb_array)
             discounted, total, withheld = (self.statistics.look_up(key) for key in keys)
             probability = np.where(total > 0, (discounted + withheld * probability) / np.maximum(total, 1), probability)
         return probability
 
     def perplexities(self, words: Spans) -> np.ndarray:
         """Each text's perplexity per token, its end included."""
-        ngrams = self.tokenizer.ngrams(words)
+        ngrams = widened(ngrams_of(words, self.order, self.tokens))
         numbers, examples = number_distinct(reduce(_absorb_array, ngrams))
         surprise = -np.log(self.probabilities([tokens[examples] for tokens in ngrams]))[numbers]
         return np.exp(np.add.reduceat(surprise, offsets_of(words.counts + 1)[:-1]) / (words.counts + 1))
@@ -131,11 +156,14 @@ def _fingerprints(words: Spans) -> np.ndarray:
     return Shingles.of_words(words, _FINGERPRINT_WORDS).minhashes(_FINGERPRINTS)
 
 
-def _family_sizes(texts: DataFrame) -> DataFrame:
-    def fingerprints(chunk: pa.RecordBatch) -> Columns:
-        return {"key": _fingerprints(Texts(chunk["text"]).words()).ravel().view(np.int64)}
+def _sketch(texts: pa.Array) -> Columns:
+    words = Texts(texts).words()
+    keys = _fingerprints(words).T.ravel().view(np.int64)
+    return {"n_ngrams": words.counts + 1, "keys": lists(_FINGERPRINTS * np.arange(len(texts) + 1), keys)}
+
 
-    sizes = map_chunks(texts, fingerprints, "key long").groupBy("key").agg(F.count("*").alias("value"))
+def _family_sizes(sketches: DataFrame) -> DataFrame:
+    sizes = sketches.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("value"))
     return sizes.where((F.col("value") > 1) & (F.col("key") != 0))
 
 
@@ -148,41 +176,64 @@ def _votes(words: Spans, families: HashArrays) -> np.ndarray:
     return np.ceil(2**20 / np.maximum(np.sort(sizes, axis=0)[-2], 1)) / 2**20
 
 
-def _word_counts(texts: DataFrame, families: HashArrays) -> DataFrame:
-    def tally(chunk: pa.RecordBatch) -> Columns:
-        words = Texts(chunk["text"]).words()
-        numbers, examples = number_distinct(words.hashes)
-        votes = np.bincount(numbers, np.repeat(_votes(words, families), words.counts))
-        return {"key": words.hashes[examples].view(np.int64), "votes": votes}
+def _tally(families: HashArrays, order: int, tokens: Tokens, texts: pa.Array) -> Tally:
+    words = Texts(texts).words()
+    return Tally(ngrams_of(words, order, tokens), np.repeat(_votes(words, families), words.counts + 1))
 
-    return map_chunks(texts, tally, "key long, votes double").groupBy("key").agg(F.sum("votes").alias("value"))
 
+def _seen_in_texts(texts: DataFrame, tally: Callable[[pa.Array], Tally], names: Sequence[str]) -> DataFrame:
+    """The ``votes`` of the n-grams that are one token shorter. Each ends an n-gram, but for the padding of a text."""
 
-def _ngram_counts(texts: DataFrame, families: HashArrays, tokenizer: _Tokenizer, places: Sequence[str]) -> DataFrame:
-    def tally(chunk: pa.RecordBatch) -> Columns:
-        words = Texts(chunk["text"]).words()
-        ngrams = tokenizer.ngrams(words)
-        numbers, examples = number_distinct(reduce(_absorb_array, ngrams))
-        votes = np.bincount(numbers, np.repeat(_votes(words, families), words.counts + 1))
-        return {place: tokens[examples].view(np.int64) for place, tokens in zip(places, ngrams)} | {"votes": votes}
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, votes in map(Tally.joined, tallies(batches, tally)):
+            is_padding = (tokens[:-1] == _BEGIN).all(axis=0)
+            tokens, votes = Tally.merged([Tally(tokens[1:], votes), Tally(tokens[:-1, is_padding], votes[is_padding])])
+            yield pa.record_batch(dict(zip(names, widened(tokens).view(np.int64))) | {"votes": votes})
+
+    return texts.mapInArrow(occurrences, "".join(f"{name} long, " for name in names) + "votes double")
+
+
+def _seen_in_counts(counts: DataFrame, places: Sequence[str]) -> DataFrame:
+    """The same from the counts of all n-grams."""
+    padding = counts.where(F.col(places[-2]) == _stored(_BEGIN)).select(*places[:-1], "count")
+    return counts.select(*places[1:], F.col("count").alias("votes")).union(padding)
 
-    tallies = map_chunks(texts, tally, "".join(f"{place} long, " for place in places) + "votes double")
-    return tallies.groupBy(*places).agg(F.greatest(F.rint(F.sum("votes")).cast("long"), F.lit(1)).alias("count"))
+
+def _stored(token: int) -> int:
+    return int(widened(np.array([token])).view(np.int64)[0])
+
+
+def _shorter_ngrams(seen: DataFrame, stored: DataFrame, places: Sequence[str]) -> DataFrame:
+    """For each n-gram one token shorter, the count of the ``pruned`` ones that it begins, and its own ``count``.
+
+    That is the number of different n-grams that it ends. Both follow from its votes and the ``stored`` counts.
+    """
+    names, count = places[1:], F.col("count")
+    begun = stored.select(*places[:-1], count).toDF(*names, "begun")
+    ended = stored.select(*names, (count - 1).alias("repeats"))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [seen, begun, ended]).fillna(0)
+    total, last = F.greatest(F.rint(F.sum("votes")).cast("long"), F.lit(1)), F.col(names[-1])
+    return rows.groupBy(*names).agg(
+        F.when(last == _stored(_END), 0).otherwise(F.greatest(total - F.sum("begun"), F.lit(0))).alias("pruned"),
+        F.when(last == _stored(_BEGIN), 0).otherwise(F.greatest(total - F.sum("repeats"), F.lit(1))).alias("count"),
+    )
 
 
-def _statistics(counts: DataFrame, places: Sequence[str], min_count: int) -> DataFrame:
-    """The ``(key, value)`` entries of one order."""
-    count = F.col("count")
-    by_count = discounts(counts.agg(*(F.count_if(count == small) for small in (1, 2, 3, 4))).first())
-    estimated = F.element_at(F.lit(list(by_count)), F.least(count, F.lit(3)).cast("int"))
-    discount = F.when(count >= min_count, estimated).otherwise(count)
+def _statistics(counts: DataFrame, places: Sequence[str], min_count: int, pruned: DataFrame | None = None) -> DataFrame:
+    """The ``(key, value)`` entries of one order. A context that keeps no n-gram passes all on, and needs none."""
+    count, counts = F.col("count"), counts.select(*places, "count", F.lit(0).alias("pruned"))
+    rows = counts if pruned is None else counts.unionByName(pruned, allowMissingColumns=True).fillna({"count": 0})
+    sizes = (F.count_if(count == small) + (F.sum("pruned") if small == 1 else 0) for small in (1, 2, 3, 4))
+    estimated = F.get(F.lit(list(discounts(rows.agg(*sizes).first()))), F.least(count, F.lit(3)).cast("int") - 1)
+    discounted = F.when(count >= min_count, count - estimated)
     ngram, total, withheld = _statistic_keys(
         [F.col(place) for place in places], lambda seed: F.lit(int(seed.view(np.int64))), _absorb_column
     )
-    contexts = counts.groupBy(*places[:-1]).agg(F.sum(count).alias("total"), F.sum(discount).alias("withheld"))
-    per_context = F.create_map(total, F.col("total"), withheld, F.col("withheld"))
-    stored = counts.where(count >= min_count).select(ngram.alias("key"), (count - discount).alias("value"))
-    return stored.union(contexts.where(F.col("total") > 0).select(F.explode(per_context)))
+    sums = F.sum(count + F.col("pruned")).alias("total"), F.sum(discounted).alias("kept")
+    contexts = rows.groupBy(*places[:-1]).agg(*sums).where(F.col("kept") > 0)
+    per_context = F.create_map(total, F.col("total"), withheld, F.col("total") - F.col("kept"))
+    stored = counts.where(count >= min_count).select(ngram.alias("key"), discounted.alias("value"))
+    return stored.union(contexts.select(F.explode(per_context)))
 
 
 def _statistic_keys(

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from standin.llm.chunks import Columns, describe_texts
 from standin.llm.documents import identity, without
-from standin.llm.kneser_ney import LanguageModel
+from standin.llm.kneser_ney import Corpus, LanguageModel, Tokens
 from standin.llm.spans import WHITE_SPACE, Spans, Texts, byte_class, number_distinct, sliding_hashes, within_one_text
 from standin.operators.joins import attach
+from standin.sources.schemas import ddl
 from standin.sources.scratch import materialize, materialize_steps, scratch_path
 
 SYMBOLS = b"#*$%&|<>"
@@ -23,6 +24,8 @@ REPEAT_WINDOW = 3
 _IS_SYMBOL = byte_class(SYMBOLS)
 _BEGINS_NO_WORD_CHARACTER = byte_class(WHITE_SPACE + bytes(range(0x80, 0xC0)))
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The models, by how their columns begin.
+_MODELS = {"": Tokens.WORDS, "shape_": Tokens.SHAPES}
 
 
 @dataclass(frozen=True)
@@ -30,25 +33,32 @@ class QualityRules:
     """What a document must meet.
 
     A language's band reaches ``fence`` interquartile ranges of log perplexity beyond its quartiles,
-    and at least a factor of ``least_ratio`` to either side of its median. A language with fewer than
-    ``min_band_docs`` documents that pass the base rules has no band. ``order`` is the model's n-gram length.
+    and at least a factor of ``least_ratio`` to either side of its median. The band of words reaches
+    ``quoting_fence`` such ranges down, because the model knows every much-quoted passage by heart. A
+    language with fewer than ``min_band_docs`` documents that pass the base rules has no bands.
+    The two orders are the models' n-gram lengths, and ``min_count`` how often they must see one to keep it.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 2
+    shape_order: int = 3
+    min_count: int = 2
     fence: float = 3.0
+    quoting_fence: float = 8.0
     least_ratio: float = 2.5
     min_band_docs: int = 10
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For every row: ``doc_id``, the counts of ``text_counts``, its perplexity and band, and the verdicts.
-
-    ``base_failed`` marks too few words or too many repeated ones. ``kept`` also needs a perplexity
-    within the band of the row's ``lang``: too low means lists, symbol runs or stuffing, and too high
-    means word salad. A null text has no words, a null language is a language of its own, and rows
-    with a null or repeated id are judged each by itself.
+    """For every row: ``doc_id``, the counts of ``text_counts``, the verdicts, and two perplexities with their bands.
+
+    ``base_failed`` marks too few words or too many repeated ones. ``kept`` also needs both
+    perplexities within the bands of the row's ``lang``. That of words is too high for garbled text
+    and too low for pure boilerplate. That of word shapes is too low for lists and runs of symbols.
+    A null text has no words, a null language is a language of its own, and rows with a null or
+    repeated id are judged each by itself. Texts of any length are read whole, other columns are
+    ignored whatever their names, and an empty table gives no rows.
     """
     verdicts = _verdicts(docs, rules)
     return verdicts.select("identity.doc_id", *verdicts.columns[1:])
@@ -84,22 +94,30 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     spark = docs.sparkSession
 
     def steps() -> DataFrame:
-        model = LanguageModel.fit(docs, scratch_path(spark, "language-model"), rules.order)
+        corpus = Corpus.of(docs, scratch_path(spark, "families"))
+        orders = {Tokens.WORDS: rules.order, Tokens.SHAPES: rules.shape_order}
+        models = {
+            prefix: LanguageModel.fit(corpus, scratch_path(spark, kind.value), orders[kind], rules.min_count, kind)
+            for prefix, kind in _MODELS.items()
+        }
 
         def describe(chunk: pa.Array) -> Columns:
             texts = Texts(chunk)
             words = texts.words()
-            return {**text_counts(texts, words), "perplexity": model.perplexities(words)}
+            perplexities = {f"{prefix}perplexity": model.perplexities(words) for prefix, model in models.items()}
+            return {**text_counts(texts, words), **perplexities}
 
         rows = docs.select(identity().alias("identity"), F.struct("lang").alias("language"), "text")
-        schema = "".join(f"{name} long, " for name in _COUNTS) + "perplexity double"
+        schema = ddl(dict.fromkeys(_COUNTS, "long") | {f"{prefix}perplexity": "double" for prefix in models})
         scored = materialize(describe_texts(rows, describe, schema).withColumn("base_failed", _fails(rules)), "scores")
-        bands = materialize(_bands(scored.where(~F.col("base_failed")), rules), "bands")
-        in_band = F.coalesce(F.col("perplexity").between(F.col("band_low"), F.col("band_high")), F.lit(True))
-        kept = (~F.col("base_failed") & in_band).alias("kept")
-        return attach(scored, bands, ["language"]).select(
-            "identity", *_COUNTS, "base_failed", kept, "perplexity", "band_low", "band_high"
-        )
+
+        judged, kept, shown = scored, ~F.col("base_failed"), []
+        for prefix in models:
+            judged = attach(judged, materialize(_bands(scored, prefix, rules), "bands"), ["language"])
+            perplexity, low, high = (F.col(prefix + name) for name in ("perplexity", "band_low", "band_high"))
+            kept &= F.coalesce(perplexity.between(low, high), F.lit(True))
+            shown += [perplexity, low, high]
+        return judged.select("identity", *_COUNTS, "base_failed", kept.alias("kept"), *shown)
 
     return materialize_steps(spark, steps, "quality")
 
@@ -109,16 +127,18 @@ def _fails(rules: QualityRules) -> Column:
     return (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+def _bands(scored: DataFrame, prefix: str, rules: QualityRules) -> DataFrame:
     """Quartiles come from a histogram with steps of 1%, so a language of any size fits one task."""
-    histogram = scored.groupBy("language", F.round(F.log("perplexity"), 2).alias("level")).count()
+    level = F.round(F.log(f"{prefix}perplexity"), 2).alias("level")
+    histogram = scored.where(~F.col("base_failed")).groupBy("language", level).count()
     languages = histogram.groupBy("language").agg(
         F.percentile("level", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"), F.sum("count").alias("n_docs")
     )
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    reach, least_reach = rules.fence * (upper - lower), math.log(rules.least_ratio)
+    spread, least_reach = upper - lower, math.log(rules.least_ratio)
+    low_fence = rules.quoting_fence if _MODELS[prefix] is Tokens.WORDS else rules.fence
     return languages.where(F.col("n_docs") >= rules.min_band_docs).select(
         "language",
-        F.exp(F.least(lower - reach, median - least_reach)).alias("band_low"),
-        F.exp(F.greatest(upper + reach, median + least_reach)).alias("band_high"),
+        F.exp(F.least(lower - low_fence * spread, median - least_reach)).alias(f"{prefix}band_low"),
+        F.exp(F.greatest(upper + rules.fence * spread, median + least_reach)).alias(f"{prefix}band_high"),
     )

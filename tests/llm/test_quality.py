@@ -1,17 +1,20 @@
 """Base counts and the language model against plain Python, and the bands on made-up junk."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from standin.llm.kneser_ney import FALLBACK_DISCOUNTS, LanguageModel, discounts
+from standin.llm.kneser_ney import FALLBACK_DISCOUNTS, Corpus, LanguageModel, Tokens, discounts, ngrams_of
+from standin.llm.ngram_counts import widened
 from standin.llm.quality import judge_quality
 from standin.llm.spans import Texts
 from tests.llm.corpus import documents, edited, in_order, numbered, odd_rows, prose, words
-from tests.support import tuples
+from tests.support import sample_folder, tuples
 
 
 def base_counts(text):
@@ -28,7 +31,7 @@ def base_counts(text):
 def kneser_ney(counts, ngram, min_count):
     """The textbook recursion over a dictionary of n-gram counts."""
     lower = Counter(seen[1:] for seen in counts)
-    fallback = kneser_ney(lower, ngram[1:], min_count) if len(ngram) > 1 else 1 / (len(counts) + 1)
+    fallback = kneser_ney(lower, ngram[1:], min_count) if len(ngram) > 1 else 2**-32
     by_count = [0, *discounts([list(counts.values()).count(small) for small in (1, 2, 3, 4)])]
     by_count[:min_count] = range(min_count)
     following = [count for seen, count in counts.items() if seen[:-1] == ngram[:-1]]
@@ -42,21 +45,26 @@ def words_of(texts):
     return Texts(pa.array(texts)).words()
 
 
-@pytest.mark.parametrize("min_count", [1, 2])
-def test_a_trigram_model_equals_the_textbook_and_sums_to_one(spark, tmp_path, min_count):
+@pytest.mark.parametrize(
+    ("order", "min_count", "kind"),
+    [(3, 1, Tokens.WORDS), (3, 2, Tokens.WORDS), (2, 2, Tokens.WORDS), (3, 2, Tokens.SHAPES)],
+)
+def test_the_model_equals_the_textbook_and_sums_to_one(spark, tmp_path, order, min_count, kind):
     texts = [" ".join(f"{word}{len(word) * seed % 3}" for word in prose(seed, 60).split()) for seed in range(30)]
-    model = LanguageModel.fit(documents(spark, numbered(texts)), str(tmp_path), order=3, min_count=min_count)
-    seen = model.tokenizer.ngrams(words_of(texts))
+    corpus = Corpus.of(documents(spark, numbered(texts)), str(tmp_path / "families"))
+    model = LanguageModel.fit(corpus, str(tmp_path / "model"), order, min_count, kind)
+    seen = widened(ngrams_of(words_of(texts), order, kind))
     counts = Counter(zip(*(tokens.tolist() for tokens in seen)))
 
     probe = words_of([f"{texts[0][:60]} Unheard-of {texts[1][:40]}"])
-    ngrams = zip(*(tokens.tolist() for tokens in model.tokenizer.ngrams(probe)))
+    ngrams = zip(*(tokens.tolist() for tokens in widened(ngrams_of(probe, order, kind))))
     wanted = [kneser_ney(counts, ngram, min_count) for ngram in ngrams]
     assert model.perplexities(probe)[0] == pytest.approx(math.exp(-np.log(wanted).mean()), rel=1e-5)
 
-    every_token = np.append(np.unique(seen[2]), np.uint64(12345))
-    context = [np.full(len(every_token), tokens[5]) for tokens in seen[:2]]
-    assert model.probabilities([*context, every_token]).sum() == pytest.approx(1, rel=1e-5)
+    every_token = np.append(np.unique(seen[-1]), np.uint64(12345))
+    context = [np.full(len(every_token), tokens[5]) for tokens in seen[:-1]]
+    *known, unknown = model.probabilities([*context, every_token])
+    assert sum(known) + unknown * (2**32 - len(known)) == pytest.approx(1, rel=1e-5)
 
 
 def test_discounts_follow_the_counts_of_counts_unless_there_are_too_few():
@@ -66,7 +74,7 @@ def test_discounts_follow_the_counts_of_counts_unless_there_are_too_few():
 
 def test_junk_falls_outside_its_language_s_band_and_much_copied_prose_does_not(large_scale_spark):
     clean = [prose(seed, 300) for seed in range(150)] + [edited(prose(777, 300), seed, 2) for seed in range(100)]
-    # Made up for the test: lists, which are too predictable, and rare words and shapes, which are too surprising.
+    # Made up for the test: lists, which are too predictable, and unknown words, which are too surprising.
     lists = [" | ".join(f"entry{seed}x{number}ly" for number in range(100)) for seed in range(15)]
     salad = " ".join(f"Zq{chr(97 + number % 26)}{chr(65 + number // 26)}" for number in range(100))
     in_own_language = [(1000 + seed, text.replace("entry", "row"), "lists", "web") for seed, text in enumerate(lists)]
@@ -77,10 +85,35 @@ def test_junk_falls_outside_its_language_s_band_and_much_copied_prose_does_not(l
     by_id = {row.doc_id: row for row in verdicts.collect()}
     assert not any(row.kept and row.base_failed for row in by_id.values())
     assert all(by_id[number].kept for number in [*range(250), *range(1000, 1015), -50, -60])
-    assert all(row.perplexity < row.band_low and not row.kept for row in map(by_id.get, range(250, 265)))
+    assert all(row.shape_perplexity < row.shape_band_low and not row.kept for row in map(by_id.get, range(250, 265)))
     assert by_id[265].perplexity > by_id[265].band_high and not by_id[265].kept
 
 
+def test_sample_prose_stays_and_the_same_prose_with_made_up_stems_goes(spark):
+    sample = pq.read_table(f"{sample_folder('sf0.1')}/documents.parquet").to_pylist()
+    rows = [(row["doc_id"], row["text"], row["lang"], row["source"]) for row in sample]
+    counts, draw = Counter(word for row in rows for word in words(row[1])), random.Random(0)
+
+    def share(text, characters):
+        return sum(map(text.count, characters)) / max(len(words(text)), 1)
+
+    def scrambled(word):
+        return word if counts[word] > 400 else "".join(draw.choices("qxzjkwv", k=len(word[:-2]))) + word[-2:]
+
+    kinds = {"symbols": "#*$%&", "lists": "|"}
+    kind_of = {row[0]: next((kind for kind in kinds if share(row[1], kinds[kind]) > 0.2), "prose") for row in rows}
+    clean = [row for row in rows if kind_of[row[0]] == "prose" and len(words(row[1])) >= 50]
+    # These texts are garbled on purpose for the test.
+    garbled = [(-n, " ".join(map(scrambled, words(row[1]))), *row[2:]) for n, row in enumerate(clean[:100], start=1)]
+
+    kept = {kind: [] for kind in ("prose", "garbled", *kinds)}
+    for row in judge_quality(documents(spark, rows + garbled)).where("NOT base_failed").collect():
+        kept[kind_of.get(row.doc_id, "garbled")].append(row.kept)
+    shares = {kind: np.mean(verdicts) for kind, verdicts in kept.items()}
+    assert shares["prose"] >= 0.98, shares
+    assert max(shares["garbled"], shares["symbols"]) <= 0.1 and shares["lists"] <= 0.15, shares
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_words_keeps_nothing(spark, texts):
     assert tuples(judge_quality(documents(spark, numbered(texts))), "kept") == [(False,)] * len(texts)
