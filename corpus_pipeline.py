@@ -1,6 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
+All stages read whole texts however long, and give no rows for an empty table. All but the last
+pass every column on unchanged, whatever its name.
 """
 
 from __future__ import annotations
@@ -17,27 +19,42 @@ from standin.sources.scratch import materialize_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or outside its language's band of perplexity."""
+    """Drop what is too short, too repetitive, or outside its language's band of perplexity.
+
+    A null or empty text is too short. A null language has a band of its own, and repeated rows are judged alike.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of documents whose sets of five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first of documents whose sets of five-word shingles have a similarity of 0.8 or more.
+
+    Texts without words and rows without an id are like no other, and stay. Of rows with the same id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what holds a passage of the benchmark, even with other numbers, names or units."""
+    """Drop what holds a passage of the benchmark, even with other numbers, names or units.
+
+    Null and empty texts stay, and rows with a null or repeated id are judged each by its own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source has its target share. Repeats keep their id."""
+    """Repeat or drop documents so that each source has its target share. Repeats keep their id.
+
+    Texts without words go, a null source is a source of its own, and equal rows are repeated equally often.
+    """
     return plan_mix(docs).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Write the token files, and return each row's place, length and checksum in them."""
+    """Write the token files, and return each row's place, length and checksum in them.
+
+    Every row is written, a null text as just the end id and a null id last. Other columns are ignored.
+    """
     return write_and_digest(docs, out)
 
 
@@ -53,9 +70,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, each reading the Parquet table that the one before wrote.
 
-    The token files go to ``out``. Without it they last only as long as the application.
+    The token files go to ``out``, in the order of their ids. The table ``reading_order`` beside them
+    lists the documents as a training job should read them: in shards that each have the target mix.
+    Without ``out`` the files last only as long as the application, and get no such table.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
-    return encode(spark, docs, sf_dir, out)
+        unmixed, docs = docs, materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
+    digests = encode(spark, docs, sf_dir, out)
+    if out is not None:
+        plan_mix(unmixed).reading_order().write.parquet(f"{out}/reading_order")
+    return digests

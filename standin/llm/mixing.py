@@ -25,13 +25,13 @@ from standin.sources.scratch import materialize
 class MixSettings:
     """``share`` of all words is mixed, with no source read more than ``max_passes`` times.
 
-    Blocks have ``block_words`` words, or fewer if the mix would otherwise have under ``min_blocks``.
+    The mix is cut into about ``blocks`` blocks of whole words, whatever its size, so the targets are
+    always met equally closely. Of equal quotients the null source's wins, and then the first by code point.
     """
 
     share: float = 1.0
     max_passes: int = 3
-    block_words: int = 2048
-    min_blocks: int = 100_000
+    blocks: int = 100_000
     shard_blocks: int = 4096
     seed: int = 0
 
@@ -41,7 +41,8 @@ class Mix:
     """A planned mix. A null source is a source of its own, and a null text has no words.
 
     Rows with the same id, text and source lie side by side on the tape and share evenly what the
-    last pass takes of them.
+    last pass takes of them. A text of any length counts whole, other columns are ignored whatever
+    their names, and an empty table gives an empty mix.
     """
 
     settings: MixSettings
@@ -61,7 +62,7 @@ class Mix:
         sources = _with_targets(materialize(totals.fillna({"weight": 0.0}), "sources"), settings)
 
         words, n_sources = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0)), F.count("*")).first()
-        block_words = max(1, min(settings.block_words, round(words) // settings.min_blocks))
+        block_words = max(1, round(words) // settings.blocks)
         n_blocks = round(round(words) / block_words)
         blocks = materialize(_apportion(sources, n_blocks, n_sources, block_words, settings), "blocks")
 
@@ -89,11 +90,24 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """Each row of the planned ``docs`` once per pass over it. A pass that stops within it counts from half on."""
         rows = docs.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("row"), *_places(self.settings))
-        at_stop = (2 * F.col("stop_words") >= F.col("stop_length")).cast("long")
-        copies = F.col("passes") + _in_last_pass(F.lit(1), at_stop)
-        planned = attach(rows, self._sources, ["tape"], "inner").select("row", copies.alias("copies"))
+        planned = attach(rows, self._sources, ["tape"], "inner").select("row", _copies().alias("copies"))
         return repeat_rows(planned, "copies").select("row.*")
 
+    def reading_order(self) -> DataFrame:
+        """``(position, shard, doc_id, source, size)`` for each row of ``apply``, in the order in which to read them.
+
+        A row is read with the block in which it begins. Every shard so has the mix of the whole, and
+        a repeat comes a whole pass over its source later.
+        """
+        placed = self._sizes.where(F.col("size") > 0).join(self._tapes, ["tape", "place"])
+        copies = with_each_number(attach(placed, self._sources, ["tape"], "inner"), "pass", _copies())
+        offset = F.col("pass") * F.col("source_size") + F.col("start")
+        copies = copies.select("doc_id", "tape", "size", offset.alias("offset"))
+        copies = copies.withColumn("block", F.expr(f"offset div {self.block_words}"))
+        dealt = attach(copies, self._blocks.withColumnRenamed("position", "turn"), ["tape", "block"], "inner")
+        ordered = with_position(materialize(dealt, "dealt-rows"), ["turn", "offset"])
+        return ordered.select("position", "shard", "doc_id", "tape.source", "size")
+
 
 def _places(settings: MixSettings) -> list[Column]:
     """The tape that a row is on, as a key that is never null, and the number that orders it there."""
@@ -117,7 +131,7 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def _apportion(sources: DataFrame, n_blocks: int, n_sources: int, block_words: int, settings: MixSettings) -> DataFrame:
-    """``(tape, block, shard)`` for the ``n_blocks`` highest quotients."""
+    """``(tape, block, position, shard)`` for the ``n_blocks`` highest quotients."""
     # Rounding moves under half a block per source, which bounds how far any can exceed its exact share.
     in_reach = F.ceil(F.col("target") / block_words * (1 + n_sources / max(n_blocks, 1)))
     on_tape = F.ceil(F.col("source_size") * settings.max_passes / block_words)
@@ -125,7 +139,7 @@ def _apportion(sources: DataFrame, n_blocks: int, n_sources: int, block_words: i
     by_quotient = bids.select("tape", "block", ((2 * F.col("block") + 1) / F.col("target")).alias("inverse_quotient"))
     ranked = with_position(materialize(by_quotient, "bids"), ["inverse_quotient", "tape"])
     shard = F.expr(f"position div {settings.shard_blocks}").alias("shard")
-    return ranked.where(F.col("position") < n_blocks).select("tape", "block", shard)
+    return ranked.where(F.col("position") < n_blocks).select("tape", "block", "position", shard)
 
 
 def _quotas(blocks: DataFrame) -> DataFrame:
@@ -150,6 +164,10 @@ def _with_stops(sources: DataFrame, tapes: DataFrame) -> DataFrame:
     return sources.join(stops.toDF("tape", "stop_place", "stop_words", "stop_length", "stop_rows"), "tape", "left")
 
 
+def _copies() -> Column:
+    return F.col("passes") + _in_last_pass(F.lit(1), (2 * F.col("stop_words") >= F.col("stop_length")).cast("long"))
+
+
 def _in_last_pass(before_stop: Column, at_stop: Column) -> Column:
     place, stop = F.col("place"), F.col("stop_place")
     return F.when(place < stop, before_stop).when(place == stop, at_stop).otherwise(0)

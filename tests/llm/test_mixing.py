@@ -46,11 +46,13 @@ def test_every_source_gets_its_target_however_the_rows_are_laid_out(spark, large
     assert tuples(plan_mix(documents(large_scale_spark, rows[::-1]).repartition(5)).taken()) == tuples(taken)
 
 
-def test_quotas_per_shard_are_those_of_the_highest_quotients_and_take_effect(spark):
-    weights = {"B": 1.0, "a": 3.1, "b": 2.3, "é": 1.7, "😀": 0.0}
+@pytest.mark.parametrize("last_weight", [1.7, 1.0], ids=["distinct", "tied"])
+def test_quotas_per_shard_are_those_of_the_highest_quotients_and_take_effect(spark, last_weight):
+    weights = {"B": 1.0, "a": 3.1, "b": 2.3, "é": last_weight, "😀": 0.0}
     docs = documents(spark, ROWS)
     given = frame(spark, "source string, weight double", [item for item in weights.items() if item[1]])
-    mix = Mix.plan(docs, given, MixSettings(block_words=12, min_blocks=1, shard_blocks=50))
+    mix = Mix.plan(docs, given, MixSettings(blocks=sum(sizes_of(ROWS).values()) // 12, shard_blocks=50))
+    assert mix.block_words == 12
 
     wanted, held, quotas = targets(sizes_of(ROWS), weights), Counter(), Counter()
     for block in range(round(sum(wanted.values()) / 12)):
@@ -67,6 +69,19 @@ def test_quotas_per_shard_are_those_of_the_highest_quotients_and_take_effect(spa
     assert [row.start for row in tape] == [0, *(row.start + row.size for row in tape[:-1])]
 
 
+def test_in_reading_order_each_shard_has_the_mix_and_repeats_lie_a_pass_apart(spark):
+    docs, weights = documents(spark, ROWS), frame(spark, "source string, weight double", [("B", 1.0), ("é", 1.0)])
+    mix = Mix.plan(docs, weights, MixSettings(blocks=1000, shard_blocks=260))
+    order = sorted(mix.reading_order().collect())
+    assert [row.position for row in order] == list(range(len(order)))
+    assert sorted((row.doc_id,) for row in order) == tuples(mix.apply(docs), "doc_id")
+    for shard in range(4):
+        sizes = [sum(row.size for row in order if (row.shard, row.source) == (shard, name)) for name in "Bé"]
+        assert sizes[0] == pytest.approx(sizes[1], rel=0.1)
+    repeated = [row.doc_id for row in order if row.source == "é"]
+    assert repeated[: SOURCES["é"]] == repeated[SOURCES["é"] : 2 * SOURCES["é"]]
+
+
 def test_the_seed_decides_which_documents_are_taken(spark):
     docs, weights = documents(spark, ROWS), frame(spark, "source string, weight double", [("B", 1.0)])
     one, other = (Mix.plan(docs, weights, MixSettings(share=0.3, seed=seed)).apply(docs) for seed in (1, 2))

@@ -41,3 +41,4 @@ def test_no_documents_give_finished_empty_token_files(spark, tmp_path):
     frame(spark, "item_id bigint, text string", []).write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")).collect() == []
     assert (tmp_path / "tokens" / "format.json").exists()
+    assert spark.read.parquet(str(tmp_path / "tokens" / "reading_order")).collect() == []
