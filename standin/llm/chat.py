@@ -157,7 +157,8 @@ class RoleModel:
         """Replace ``transcript`` with ``turns``, an array of ``(role, text)``, row for row.
 
         Markers and the blank lines around a turn are dropped. A null or blank transcript has no turns.
-        A column already named ``turns`` is replaced, and all others are kept.
+        A column already named ``turns`` is replaced, and all others are kept. A transcript of any
+        length is one Viterbi path, and an empty table gives no rows.
         """
         model = transcripts.sparkSession.sparkContext.broadcast(self)
 

@@ -83,7 +83,8 @@ class LanguageIdentifier:
 
         ``score`` multiplies the winner's confidence in its closest contest of either step. A text that
         is null or has no letter is ``und`` with score 0, as is every text if nothing was learnt. A tie
-        goes to the first label in sorted order.
+        goes to the first family, and then the first label, in sorted order. Other columns are ignored
+        whatever their names, and an empty table gives no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         texts = docs.select("doc_id", F.when(_has_letter(), F.col("text")).alias("text"))

@@ -25,7 +25,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = COMMON_PRE_
     """``(doc_id, n_bytes, n_tokens)`` for every row, as the ``tokenizers`` library counts the whole text.
 
     No special tokens are added, and nothing is cut or padded. A null text counts as empty. Rows with
-    a null or repeated id each get their own result.
+    a null or repeated id each get their own result. Other columns are ignored whatever their names,
+    and an empty table gives no rows.
 
     Each text's pre-token frequencies are joined to the piece counts in two parts. Up to ``common``
     of the most frequent pre-tokens are joined where the text is read, which keeps every hot key out

@@ -40,7 +40,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     A null text is empty, which leaves just the end id. Every row is written: null ids come last, and
     rows with the same id are ordered by a hash of their text. There is one shard per shuffle
-    partition. ``folder`` must be new or empty.
+    partition. ``folder`` must be new or empty. Other columns are ignored whatever their names, and
+    an empty table gives a finished folder without shards.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)

@@ -1,6 +1,13 @@
 """Language identification, judged on documents that it has not seen."""
 
+import math
+import re
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from standin.llm.language_id import UNDETERMINED, LanguageIdentifier
 from standin.llm.queries import predicted_languages, read_table
@@ -50,6 +57,48 @@ def test_the_whole_text_decides_and_only_texts_without_letters_are_undetermined(
     assert predicted.where("doc_id = 1").first().lang_pred == "unheard-of"
 
 
+def predicted_by_hand(model, text):
+    """The label and the score, from one n-gram and one contest at a time."""
+    padded = b"   " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b"   "
+    ngrams = [padded[start : start + length] for start in range(len(padded) - 3) for length in (1, 2, 3, 4)]
+    counts = Counter(int.from_bytes(ngram, "little") * 0x9E3779B1 % 2**32 >> 20 for ngram in ngrams)
+
+    def lead(own, other):
+        if (own, other) not in model.machines:
+            return -lead(other, own)
+        return sum(float(model.machines[own, other][key]) * math.sqrt(n / len(ngrams)) for key, n in counts.items())
+
+    def winner(rivals):
+        leads = {own: [lead(own, other) for other in rivals if other != own] for own in rivals}
+        best = max(rivals, key=lambda own: (sum(each > 0 for each in leads[own]), min(leads[own], default=0)))
+        return best, 1 / (1 + math.exp(-4 * min(leads[best], default=math.inf)))
+
+    family, family_confidence = winner(model.families)
+    (label,), confidence = winner([(language,) for language in family])
+    return label, pytest.approx(family_confidence * confidence, rel=1e-4)
+
+
+def test_predictions_equal_those_of_plain_python_even_on_texts_too_short_to_be_sure_of(spark, model):
+    rows = written(range(60, 80), 3)
+    wanted = [(row[0], *predicted_by_hand(model, row[1])) for row in rows]
+    assert tuples(model.predict(documents(spark, rows))) == wanted
+
+
+def test_a_tie_goes_to_the_first_label(model):
+    undecided = LanguageIdentifier(model.families, {contest: np.zeros(4096) for contest in model.machines})
+    assert [*map(list, undecided.classify(pa.array(["ka lo"])).values())] == [["da"], [0.25]]
+
+
+def test_held_out_labels_change_nothing(spark, tmp_path):
+    docs = documents(spark, written(range(20), 30))
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    relabelled = docs.withColumn("lang", F.when(is_held_out, "xx").otherwise(F.col("lang")))
+    for name, rows in (("true", docs), ("false", relabelled)):
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+    one, other = (tuples(predicted_languages(spark, str(tmp_path / name))) for name in ("true", "false"))
+    assert one == other
+
+
 def test_one_language_or_none_needs_no_machine(spark):
     docs, nothing = documents(spark, [(1, "word", "da", None)]), documents(spark, [])
     assert tuples(LanguageIdentifier.fit(docs).predict(docs)) == [(1, "da", 1.0)]
