@@ -12,7 +12,8 @@ Everything here is DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm.documents import identity
+from standin.operators import joins
+from standin.operators.bloom import might_be_in
 from standin.operators.joins import attach, hot_keys
 from standin.operators.ranking import with_position
 from standin.sources.scratch import materialize, materialize_steps
@@ -36,6 +39,8 @@ _SET = ["digest", "low", "high"]
 # For every so many words that two sets must share, they must meet on one more prefix word. This
 # takes over from the bitmaps, which say little about large sets.
 _WORDS_PER_MEETING = 40
+# One bitmap tells sets of up to this many words apart. Only larger ones get a second.
+_ONE_BITMAP_WORDS = 64
 _FIRST_HOLDERS = 2
 _HOLDERS_GROWTH = 32
 
@@ -66,11 +71,12 @@ class _Bounds:
         """Whether two postings of the same word, given by the names of their structs or tables, pass all filters."""
         sizes = [F.col(f"{side}.size") for side in (own, other)]
         overlap, meetings = self.overlap(*sizes), self.meetings(*sizes)
-        differing_bits = sum(
-            F.bit_count(F.col(f"{own}.{bitmap}").bitwiseXOR(F.col(f"{other}.{bitmap}"))) for bitmap in ("low", "high")
-        )
+        low, high = (F.col(f"{own}.{bitmap}").bitwiseXOR(F.col(f"{other}.{bitmap}")) for bitmap in ("low", "high"))
+        in_two_halves = F.bit_count(high) + F.bit_count(low.bitwiseXOR(high))
+        allowed = sizes[0] + sizes[1] - 2 * overlap
         return (
-            (differing_bits <= sizes[0] + sizes[1] - 2 * overlap)
+            (F.bit_count(low) <= allowed)
+            & ((F.least(*sizes) <= _ONE_BITMAP_WORDS) | (in_two_halves <= allowed))
             & (F.least(*sizes) >= overlap)
             & (F.col(f"{own}.index") < sizes[0] - overlap + meetings)
             & (F.col(f"{other}.index") < sizes[1] - overlap + meetings)
@@ -84,7 +90,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``threshold`` with it. Earlier means a smaller ``doc_id``, null first, then a smaller hash of the
     text, then a smaller line number. Lines without a word stay, and a null text stays null with no
     lines. Rows with the same id and text are one document, and all get its result. Words are compared
-    by 56-bit hashes.
+    by 56-bit hashes. Texts and lines of any length are read whole, other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -111,47 +118,49 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _removals(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """``(identity, removed_lines)`` for the documents that lose a line."""
-    lines = materialize_steps(texts.sparkSession, lambda: _signed_lines(texts, bounds), "lines")
-    copies, originals = lines.where("is_copy").select("place"), lines.where("NOT is_copy")
+    lines = texts.select("identity", F.posexplode(F.split(_spaced("text"), "\n")).alias("number", "line"))
+    placed = lines.select(F.struct("identity", "number").alias("place"), "line")
+    copies, originals = _copies_and_originals(materialize(_signatures(placed, _rarities(texts), bounds), "signatures"))
     removed = copies.union(_near_repeats(texts, originals, bounds))
     return removed.groupBy("place.identity").agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
 
 
-def _signed_lines(texts: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The signatures of all lines. ``is_copy`` marks those whose very set an earlier line has."""
-    lines = texts.select("identity", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    placed = lines.select(F.struct("identity", "number").alias("place"), "line")
-    signed = materialize(_signatures(placed, _rarities(placed), bounds), "line-signatures")
-    repeats = signed.groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("count"))
-    repeats = materialize(repeats.where(F.col("count") > 1), "repeated-sets")
-    is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
-    return attach(signed, repeats, _SET, key_counts=repeats).select(*signed.columns, is_copy.alias("is_copy"))
+def _copies_and_originals(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places of the lines whose very set an earlier line has, and all other lines. Few lines are shuffled whole."""
+    digests = materialize(signed.groupBy("digest").count().where(F.col("count") > 1), "repeated-digests")
+    may_repeat = might_be_in(digests, "digest")
+    repeats = signed.where(may_repeat).groupBy(*_SET).agg(F.min("place").alias("first"), F.count("*").alias("count"))
+    repeats = materialize(repeats, "repeated-sets")
+    marked = attach(signed.where(may_repeat), repeats, _SET, "inner", repeats)
+    marked = materialize(marked.select(*signed.columns, (F.col("place") > F.col("first")).alias("is_copy")), "repeats")
+    firsts = marked.where("NOT is_copy").drop("is_copy")
+    return marked.where("is_copy").select("place"), signed.where(~may_repeat).union(firsts)
 
 
-def _words(line: Column) -> Column:
-    """Replacing and splitting at plain characters is several times faster than splitting at a pattern."""
-    spaced = F.lower(line)
-    for space in _OTHER_SPACE:
+def _spaced(text: str, spaces: str = _OTHER_SPACE) -> Column:
+    """In lower case and with plain spaces, at which splitting is several times faster than at a pattern."""
+    spaced = F.lower(text)
+    for space in spaces:
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return F.split(spaced, " ")
+    return spaced
 
 
 def _word_hash(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - _RARITY_SHIFT)
 
 
-def _word_set(line: Column) -> Column:
-    return F.array_except(F.transform(_words(line), _word_hash), F.array(_word_hash(F.lit(""))))
+def _word_set(spaced: Column, key: Callable[[Column], Column] = _word_hash) -> Column:
+    return F.array_except(F.transform(F.split(spaced, " "), key), F.array(key(F.lit(""))))
 
 
-def _rarity_bucket(word_hash: Column) -> Column:
-    return F.hash(word_hash).bitwiseAND(RARITY_BUCKETS - 1)
+def _rarity_bucket(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(RARITY_BUCKETS - 1)
 
 
-def _rarities(lines: DataFrame) -> bytes:
-    """For each hash bucket of words, a byte that grows with the logarithm of its count in all lines."""
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    counts = words.groupBy(_rarity_bucket(_word_hash(F.col("word"))).alias("bucket")).count()
+def _rarities(texts: DataFrame) -> bytes:
+    """For each hash bucket of words, a byte that grows with the logarithm of its count in all texts."""
+    words = texts.select(F.explode(F.split(_spaced("text", _OTHER_SPACE + "\n"), " ")).alias("word"))
+    counts = words.groupBy(_rarity_bucket(F.col("word")).alias("bucket")).count()
     entry = F.col("bucket") * _RARITY_LEVELS + F.ceil(2 * F.log2("count"))
     rarities = bytearray(RARITY_BUCKETS)
     for _, page in counts.groupBy(F.col("bucket") % _RARITY_PAGES).agg(F.collect_list(entry)).collect():
@@ -167,28 +176,32 @@ def _look_up(values: Iterable[int], index: Column) -> Column:
 
 
 def _signatures(lines: DataFrame, rarities: bytes, bounds: _Bounds) -> DataFrame:
-    """For each line with a word: its set's size, digest and two bitmaps, and its prefix."""
+    """For each line with a word: its set's size, digest and bitmaps, its prefix, and whether that has a common word."""
 
     def with_rarity(word: Column) -> Column:
         level = F.ascii(F.substring(F.lit(rarities), _rarity_bucket(word) + 1, 1).cast("string"))
-        return _look_up((each << _RARITY_SHIFT for each in range(_RARITY_LEVELS)), level).bitwiseOR(word)
+        return _look_up((each << _RARITY_SHIFT for each in range(_RARITY_LEVELS)), level).bitwiseOR(_word_hash(word))
+
+    def bitmap(flipping: int) -> Column:
+        """Words flip one bit each, so two sets differ in at least as many words as their bitmaps in bits.
 
-    def bitmap(half: int) -> Column:
-        """Each word flips one of 128 bits, so two sets differ in at least as many words as their bitmaps in bits."""
-        flips = [1 << bit % 64 if bit // 64 == half else 0 for bit in range(128)]
+        Of every 128 words, ``flipping`` take part. The bitmaps of all and of half give that of the other half.
+        """
+        flips = [1 << bit % 64 if bit < flipping else 0 for bit in range(128)]
         none = F.lit(0).cast("long")
         return F.aggregate("words", none, lambda bits, word: bits.bitwiseXOR(_look_up(flips, word.bitwiseAND(127))))
 
-    ordered = F.sort_array(F.transform(_word_set(F.col("line")), with_rarity))
-    sets = lines.where(F.col("line").rlike(r"\S")).select("place", ordered.alias("words"))
-    prefix = F.slice("words", 1, bounds.prefix_length(F.size("words")))
+    ordered = F.sort_array(_word_set(F.col("line"), with_rarity))
+    sets, size = lines.where(F.trim("line") != "").select("place", ordered.alias("words")), F.size("words")
+    prefix = F.slice("words", 1, bounds.prefix_length(size))
     return sets.select(
         "place",
-        F.size("words").alias("size"),
+        size.alias("size"),
         F.xxhash64("words").alias("digest"),
-        bitmap(0).alias("low"),
-        bitmap(1).alias("high"),
+        bitmap(128).alias("low"),
+        F.when(size > _ONE_BITMAP_WORDS, bitmap(64)).otherwise(0).alias("high"),
         F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
+        (F.shiftright(F.element_at(prefix, -1), _RARITY_SHIFT) >= 2 * math.log2(joins.MIN_HOT_ROWS)).alias("is_common"),
     )
 
 
@@ -216,23 +229,28 @@ def _postings_with_partners(originals: DataFrame, bounds: _Bounds) -> DataFrame:
     A word with too many holders for one task is not searched here, and keeps them all.
     """
     postings = originals.select("size", *_SET, F.posexplode("prefix").alias("index", "word"))
-    crowded = hot_keys(postings.groupBy("word").count(), ["word"])
+    common = originals.where("is_common").select(F.explode("prefix").alias("word"))
+    crowded = hot_keys(common.groupBy("word").count(), ["word"])
     searched = postings if crowded is None else postings.join(crowded, "word", "left_anti")
     meet = (F.col("own.word") == F.col("other.word")) & (F.col("own.digest") != F.col("other.digest"))
-    # Both sides read the same stored table in the same way, so they share one shuffle.
+    # Both sides read the same stored tables in the same way, so they share one shuffle.
     kept = searched.alias("own").join(searched.alias("other"), bounds.plausible("own", "other") & meet, "left_semi")
     if crowded is not None:
         kept = kept.unionByName(postings.join(crowded, "word", "left_semi"))
-    return materialize(kept, "meetings").join(originals.select(*_SET, "place"), _SET).drop("digest").distinct()
+    kept = materialize(kept, "meetings")
+    places = originals.where(might_be_in(kept, "digest")).select(*_SET, "place")
+    return kept.join(places, _SET).drop("digest").distinct()
 
 
 def _sets_at(postings: DataFrame, texts: DataFrame) -> DataFrame:
     """``(place, words)`` for the lines that the postings come from."""
     numbers = postings.groupBy("place.identity").agg(F.collect_set("place.number").alias("numbers"))
+    numbers = materialize(numbers, "line-numbers")
+    texts = texts.where(might_be_in(numbers, "identity.doc_id"))
     numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("number"), line.alias("line")))
     wanted = F.filter(numbered, lambda line: F.array_contains("numbers", line["number"]))
-    lines = texts.join(materialize(numbers, "line-numbers"), "identity").select("identity", F.inline(wanted))
-    sets = lines.select(F.struct("identity", "number").alias("place"), _word_set(F.col("line")).alias("words"))
+    lines = texts.join(numbers, "identity").select("identity", F.inline(wanted))
+    sets = lines.select(F.struct("identity", "number").alias("place"), _word_set(_spaced("line")).alias("words"))
     return sets.dropDuplicates(["place"])
 
 
