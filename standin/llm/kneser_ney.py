@@ -37,6 +37,8 @@ Hashes = TypeVar("Hashes", Column, np.ndarray)
 
 # Used where a corpus is too small to estimate the discounts of counts 1, 2 and 3 or more.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# N-grams of words are counted in this many passes, so that their shuffle files never outweigh the stored texts.
+WORD_SLICES = 2
 
 _FINGERPRINTS = 6
 _FINGERPRINT_WORDS = 5
@@ -107,11 +109,11 @@ class LanguageModel:
         tally = partial(_tally, corpus.families, order, tokens)
         with scratch_scope(texts.sparkSession):
             if tokens is Tokens.WORDS:
-                counts = materialize(count_ngrams(texts, tally, places, corpus.n_ngrams, min_count), "ngrams")
+                counts = count_ngrams(texts, tally, places, corpus.n_ngrams, min_count, WORD_SLICES)
                 seen = _seen_in_texts(texts, tally, places[1:])
             else:
                 # Shapes make so few n-grams that storing the rare ones too costs less than reading the texts again.
-                counts = materialize(count_ngrams(texts, tally, places, corpus.n_ngrams, 1), "ngrams")
+                counts = count_ngrams(texts, tally, places, corpus.n_ngrams)
                 seen = _seen_in_counts(counts, places)
             shorter = materialize(_shorter_ngrams(seen, counts, places), "shorter-ngrams")
 

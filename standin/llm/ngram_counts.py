@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from standin.functions.hashing import scramble
 from standin.llm.chunks import chunks
 from standin.llm.spans import number_distinct
 from standin.shipping import ship_package
+from standin.sources.scratch import materialize
 
 # A task combines about this many n-grams at a time, and a shard receives about as many.
 BATCH_NGRAMS = 1 << 20
@@ -61,18 +62,30 @@ def tallies(batches: Iterable[pa.RecordBatch], tally: Callable[[pa.Array], Tally
 
 
 def count_ngrams(
-    texts: DataFrame, tally: Callable[[pa.Array], Tally], places: Sequence[str], n_ngrams: int, least: int
+    texts: DataFrame,
+    tally: Callable[[pa.Array], Tally],
+    places: Sequence[str],
+    n_ngrams: int,
+    least: int = 1,
+    slices: int = 1,
 ) -> DataFrame:
-    """The ``widened`` tokens and the ``count``, rounded and at least 1, of the n-grams with ``least`` or more.
+    """The ``widened`` tokens and the ``count``, rounded and at least 1, of the n-grams with ``least`` or more, stored.
 
     ``tally`` lists those of a chunk of ``text``, ``n_ngrams`` in all. A shard is chosen by the whole
-    n-gram after combining, so neither a common word nor a common n-gram loads one.
+    n-gram after combining, so neither a common word nor a common n-gram loads one. The hash space is
+    counted in ``slices``, each by a pass over the texts, so that only one's runs are on disk at a time.
     """
     ship_package(texts.sparkSession)
-    n_shards = max(math.ceil(n_ngrams / BATCH_NGRAMS), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(math.ceil(n_ngrams / slices / BATCH_NGRAMS), partitions)
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_runs(Tally.merged(parts), n_shards) for parts in tallies(batches, tally))
+    def send(number: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def in_slice(chunk: pa.Array) -> Tally:
+            tokens, counts = tally(chunk)
+            chosen = np.flatnonzero(tokens.sum(axis=0, dtype=np.uint32) % slices == number)
+            return Tally(tokens.take(chosen, axis=1), counts.take(chosen))
+
+        return (_runs(Tally.merged(parts), n_shards) for parts in tallies(batches, in_slice if slices > 1 else tally))
 
     def add_up(runs: pa.Table) -> pa.Table:
         tokens, counts = Tally.merged([_unpacked(run, len(places)) for run in runs.to_pylist()])
@@ -80,8 +93,12 @@ def count_ngrams(
         columns = dict(zip(places, widened(tokens[:, counts >= least]).view(np.int64)))
         return pa.table(columns | {"count": counts[counts >= least]})
 
-    runs = texts.mapInArrow(send, "shard long, size long, content binary")
-    return runs.groupBy("shard").applyInArrow(add_up, "".join(f"{place} long, " for place in places) + "count long")
+    def counted(number: int) -> DataFrame:
+        runs = texts.mapInArrow(partial(send, number), "shard long, size long, content binary")
+        schema = "".join(f"{place} long, " for place in places) + "count long"
+        return materialize(runs.groupBy("shard").applyInArrow(add_up, schema), "ngrams")
+
+    return reduce(DataFrame.union, map(counted, range(slices)))
 
 
 def _hashes(tokens: np.ndarray) -> np.ndarray:
