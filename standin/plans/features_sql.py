@@ -131,6 +131,15 @@ FEEDBACK_SCORING_FEATURES = f"""
     USING (supplier_id, product_id)
 """
 
+CLUSTER_RECIPE_FEATURES = f"""
+    WITH panel AS MATERIALIZED ({with_groups(panel(every_month("2017-12", "2017-12"), feedback=_FEEDBACK))})
+    SELECT period, supplier_id, product_id, series_history[8] AS series_lag1, product_group_mean,
+           coalesce(own_mean * (1 + growth), 0) AS category_group_growth_est
+    FROM ({FEEDBACK_SCORING_FEATURES}) JOIN ({with_groups(_SERIES)}) USING (supplier_id, product_id)
+    JOIN (SELECT product_group, {OWN_MEAN} AS product_group_mean FROM panel GROUP BY ALL) USING (product_group)
+    LEFT JOIN ({growth_by("category_group")}) USING (category_group)
+"""
+
 _REGIONAL_LEVELS = {
     "regional_series": "supplier_id, region_id, product_id",
     "series": "supplier_id, product_id",
