@@ -110,17 +110,19 @@ class FeatureStore:
 
     def ensure(self, training: Sequence[date] = (), scoring: Sequence[date] = ()) -> None:
         """Build those of the given anchors that are not stored, or for which a month that they read has changed."""
-        anchors = {*training, *scoring}
-        digests = self._digests(anchors)
+        anchors, wanted = {*training, *scoring}, {TRAINING: training, SCORING: scoring}
+        steps = {(use, period): self.step_name(use, period) for use, periods in wanted.items() for period in periods}
+        # With nothing stored there is nothing to compare, so the build need not wait for the digests.
+        is_first = not any(map(self.workspace.journal.was_begun, steps.values()))
+        first_build = [partial(self.build, training, scoring)] if is_first else []
+        digests, *_ = concurrently(self.workspace.spark, [partial(self._digests, anchors), *first_build])
+
         journals = {anchor: self._journal_of([anchor], digests) for anchor in anchors}
-        unfinished = {
-            use: [period for period in periods if not journals[period].is_finished(self.step_name(use, period))]
-            for use, periods in ((TRAINING, training), (SCORING, scoring))
-        }
-        self.build(unfinished[TRAINING], unfinished[SCORING])
-        for use, periods in unfinished.items():
-            for period in periods:
-                journals[period].finish(self.step_name(use, period))
+        stale = {key: name for key, name in steps.items() if not journals[key[1]].is_finished(name)}
+        if not is_first:
+            self.build(*([period for period in periods if (use, period) in stale] for use, periods in wanted.items()))
+        for (_, period), name in stale.items():
+            journals[period].finish(name)
 
     def _journal_of(self, anchors: Sequence[date], digests: Digests) -> Journal:
         return self.workspace.journal.given(*(anchor_evidence(self.spec, anchor, digests) for anchor in anchors))

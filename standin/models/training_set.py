@@ -26,7 +26,9 @@ FOLDS = 5
 MIN_BLOCK_ROWS = 10_000
 MAX_BLOCK_ROWS = 200_000
 
-_STEPS_PER_DOUBLING = 64
+# Values are rounded up to 64 steps per doubling, which are these fractions of a power of two.
+_STEPS = 2.0 ** (np.arange(-64, 1) / 64)
+_SIGNED_STEPS = np.concatenate([-_STEPS[::-1], [0], _STEPS])
 
 
 class Block(NamedTuple):
@@ -55,6 +57,18 @@ def to_bins(columns: Iterable[np.ndarray], cuts: Sequence[Sequence[float]]) -> n
     return np.column_stack([np.searchsorted(edges, values).astype(np.uint8) for values, edges in zip(columns, cuts)])
 
 
+def _value_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each column, by its position, how often each rounded value occurs in a batch."""
+    for batch in batches:
+        tallies = []
+        for position, column in enumerate(batch.columns):
+            fractions, exponents = np.frexp(np.nan_to_num(column.to_numpy(zero_copy_only=False).astype(float)))
+            rounded_up = np.ldexp(_SIGNED_STEPS[np.searchsorted(_SIGNED_STEPS, fractions)], exponents)
+            edges, counts = np.unique(rounded_up, return_counts=True)
+            tallies.append((np.full(len(edges), position), edges, counts))
+        yield pa.record_batch([*map(np.concatenate, zip(*tallies))], names=["pos", "edge", "count"])
+
+
 class TrainingSet:
     """Feature rows, identified by ``keys``, from which to learn the label with ``predictors``."""
 
@@ -106,10 +120,9 @@ class TrainingSet:
         n_even = self.max_bins * 3 // 4
         levels = [step / n_even for step in range(n_even)]
         levels += [1 - 0.75**step / n_even for step in range(1, self.max_bins - n_even)]
-        values = self.rows.selectExpr(f"posexplode(CAST(array({', '.join(self.predictors)}) AS array<double>))")
-        sign, steps = F.signum("col"), F.log2(F.abs("col")) * _STEPS_PER_DOUBLING
-        rounded_up = F.coalesce(sign * F.pow(2, sign * F.ceil(sign * steps) / _STEPS_PER_DOUBLING), F.lit(0.0))
-        histograms = values.groupBy("pos", rounded_up.alias("edge")).count()
+        ship_package(self.rows.sparkSession)
+        tallies = self.rows.select(*self.predictors).mapInArrow(_value_counts, "pos long, edge double, count long")
+        histograms = tallies.groupBy("pos", "edge").agg(F.sum("count").alias("count"))
         quantiles = histograms.groupBy("pos").agg(F.percentile("edge", levels, F.col("count")))
         return [sorted(set(edges)) for _, edges in sorted(quantiles.collect())]
 

@@ -54,6 +54,10 @@ class Journal:
     def is_finished(self, name: str) -> bool:
         return self._file(name).read_json().get("signature") == self.signature
 
+    def was_begun(self, name: str) -> bool:
+        """Whether a step has an entry, under whichever signature."""
+        return self._file(name).exists()
+
     def result(self, name: str) -> Any:
         """What a step returned; None unless it is finished."""
         entry = self._file(name).read_json()
