@@ -19,7 +19,9 @@ from standin.sources.files import Location
 from standin.sources.scratch import materialize
 
 SHARD_ENTRIES = 1 << 20
-OPEN_SHARDS = 32
+# A task holds this many shards that it had to fetch. Mapping one from a mounted file system takes none of its memory.
+FETCHED_SHARDS = 32
+MAPPED_SHARDS = 4096
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class HashArrays:
     """Shards of sorted keys with their values. A key's leading ``shard_bits`` name its shard.
 
     Only this description travels with a task. The arrays never pass through the application's own
-    process, and a task holds at most ``OPEN_SHARDS`` of them at a time.
+    process, and a task holds a bounded number of them at a time.
     """
 
     folder: str
@@ -74,7 +76,7 @@ class HashArrays:
     def _open_shard(self) -> Callable[[int], tuple[np.ndarray, np.ndarray]]:
         folder = self.folder
 
-        @lru_cache(OPEN_SHARDS)
+        @lru_cache(MAPPED_SHARDS if folder.startswith("file:") else FETCHED_SHARDS)
         def open_shard(shard: int) -> tuple[np.ndarray, np.ndarray]:
             return open_array(f"{folder}/{shard}.keys", "<u8"), open_array(f"{folder}/{shard}.values", "<f4")
 
