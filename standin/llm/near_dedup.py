@@ -44,7 +44,8 @@ class Similarity:
     """When two documents are linked, and how hard to look for them.
 
     ``miss_rate`` bounds the chance that a pair exactly at the ``threshold`` shares no table key; it
-    falls steeply for closer pairs. ``block_shingles`` is about half of what one task holds in step 4.
+    falls steeply for closer pairs. ``block_shingles`` is about half of what one task holds in step 4,
+    and ``block_rows`` about half of the documents that it compares, however short they are.
     """
 
     threshold: float = 0.8
@@ -52,6 +53,7 @@ class Similarity:
     hashes_per_half: int = 3
     miss_rate: float = 1e-5
     block_shingles: int = 250_000
+    block_rows: int = 128
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
@@ -74,7 +76,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that can be reached over links, and that document is ``kept``.
     A null text or one without words has no shingles and no links. A row without an id is compared
     with nothing, and is kept with a null component. Rows with the same id are one document; if their
-    texts differ, the one with the smallest hash stands for it.
+    texts differ, the one with the smallest hash stands for it. Texts of any length are read whole,
+    other columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _groups(docs, similarity).select("identity.doc_id", "n_shingles", "component_id", "kept")
 
@@ -237,7 +240,8 @@ def _tile_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     The largest component has blocks of its own, which need no comparing with each other.
     """
-    weight = F.sum(F.size("shingles") + F.size("halves")).alias("weight")
+    least_weight = F.lit(similarity.block_shingles // similarity.block_rows)
+    weight = F.sum(F.greatest(F.size("shingles") + F.size("halves"), least_weight)).alias("weight")
     weights = members.groupBy("neighbourhood", "component").agg(weight)
     totals = weights.groupBy("neighbourhood").agg(
         F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("weight")
