@@ -28,7 +28,7 @@ LATIN_LETTERS = r"[A-Za-zÀ-ÿ]+"
 
 LETTER_GROUPS = 12
 # Spark walks at least this many levels, so that even a small vocabulary is spread over many nodes.
-MIN_UPPER_LEVELS = 3
+MIN_UPPER_LEVELS = 5
 
 _PAIR = "a string, a_n bigint, b string, b_n bigint"
 
