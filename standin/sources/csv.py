@@ -62,7 +62,7 @@ def read_options(free_text: bool, header: bool = True, separator: str = ",") ->
 
 def read_headerless(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a file or a folder, naming columns by position. A line that does not fit is kept in ``malformed_line``."""
-    options, files = read_options(free_text=False, header=False), _survey(spark, path)
+    options, files = read_options(free_text=False, header=False), _files_in(spark, path)
     if "string" not in schema.values():
         return _read(spark, files, schema, options).drop(SOURCE)
     # Spark would guess the line ending from the first line, where a break inside a text can
@@ -106,7 +106,7 @@ def scan_headed(
     options = read_options(free_text=False) | options
     declared = {name: name for name in schema} | {heading.lower(): name for heading, name in (renames or {}).items()}
     layouts, lacking = defaultdict(list), {}
-    for file in _survey(spark, path, name_pattern):
+    for file in _files_in(spark, path, name_pattern):
         names = [declared.get(heading.lower()) for heading in _headings(spark, file, options)]
         if absent := [name for name in schema if name not in names and name not in optional]:
             lacking[file.name] = absent
@@ -123,7 +123,7 @@ def scan_headed(
     return HeadedFiles(lines, [file.name for files in layouts.values() for file in files], lacking)
 
 
-def _survey(spark: SparkSession, path: str, name_pattern: str = "*") -> list[_File]:
+def _files_in(spark: SparkSession, path: str, name_pattern: str = "*") -> list[_File]:
     """The files that have a line, from one parallel pass. Spark's own listing also holds an entry for each."""
     if hidden := Location(spark, path).hidden_files():
         logger.warning("hidden files in %s are not read: %s", path, ", ".join(hidden))
