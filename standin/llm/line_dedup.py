@@ -7,82 +7,36 @@ word pass a length, a positional and a bitmap filter before their Jaccard simila
 One earlier match settles a line. Lines are therefore tried against the earliest holders of each
 word first, and only unsettled ones against ever more, so a family of copies never yields all its pairs.
 
-Everything here is DataFrame operations.
+Lines are signed and postings are filtered in Arrow batches (``line_signatures``, ``prefix_join``).
+The steps here are DataFrame operations.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standin.llm.documents import identity
+from standin.llm.line_signatures import least_key, sign_lines
+from standin.llm.prefix_join import with_a_partner
+from standin.llm.set_filters import Bounds
 from standin.operators import joins
 from standin.operators.bloom import might_be_in
-from standin.operators.joins import attach, hot_keys
+from standin.operators.joins import attach
 from standin.operators.ranking import with_position
 from standin.sources.scratch import materialize, materialize_steps
 
-# Words are counted in this many hash buckets, which bounds the table of rarities that every task gets.
-RARITY_BUCKETS = 1 << 20
-
-_RARITY_LEVELS = 128
-_RARITY_PAGES = 1024
-_RARITY_SHIFT = 56
 _OTHER_SPACE = "\t\v\f\r"
 # The parts of a signature that together tell one set of words from another.
 _SET = ["digest", "low", "high"]
-# For every so many words that two sets must share, they must meet on one more prefix word. This
-# takes over from the bitmaps, which say little about large sets.
-_WORDS_PER_MEETING = 40
-# One bitmap tells sets of up to this many words apart. Only larger ones get a second.
-_ONE_BITMAP_WORDS = 64
+# The threshold is taken as a fraction no finer than this, so that no product with a size overflows.
+_MAX_DENOMINATOR = 10**9
 _FIRST_HOLDERS = 2
 _HOLDERS_GROWTH = 32
 
 
-@dataclass(frozen=True)
-class _Bounds:
-    """What a Jaccard similarity of at least ``ratio`` implies, in whole numbers."""
-
-    ratio: Fraction
-
-    def prefix_length(self, size: Column) -> Column:
-        return (size - self.least_overlap(size) + self.meetings(size, size)).cast("int")
-
-    def least_overlap(self, size: Column) -> Column:
-        """How many words a set shares at least with any similar one."""
-        return _ceil_div(size.cast("long") * self.ratio.numerator, self.ratio.denominator)
-
-    def overlap(self, size: Column, other_size: Column) -> Column:
-        """How many words two similar sets share at least."""
-        both = size.cast("long") + other_size
-        return _ceil_div(both * self.ratio.numerator, self.ratio.numerator + self.ratio.denominator)
-
-    def meetings(self, size: Column, other_size: Column) -> Column:
-        """On how many prefix words two similar sets meet at least."""
-        return _ceil_div(self.least_overlap(F.least(size, other_size)), _WORDS_PER_MEETING)
-
-    def plausible(self, own: str, other: str) -> Column:
-        """Whether two postings of the same word, given by the names of their structs or tables, pass all filters."""
-        sizes = [F.col(f"{side}.size") for side in (own, other)]
-        overlap, meetings = self.overlap(*sizes), self.meetings(*sizes)
-        low, high = (F.col(f"{own}.{bitmap}").bitwiseXOR(F.col(f"{other}.{bitmap}")) for bitmap in ("low", "high"))
-        in_two_halves = F.bit_count(high) + F.bit_count(low.bitwiseXOR(high))
-        allowed = sizes[0] + sizes[1] - 2 * overlap
-        return (
-            (F.bit_count(low) <= allowed)
-            & ((F.least(*sizes) <= _ONE_BITMAP_WORDS) | (in_two_halves <= allowed))
-            & (F.least(*sizes) >= overlap)
-            & (F.col(f"{own}.index") < sizes[0] - overlap + meetings)
-            & (F.col(f"{other}.index") < sizes[1] - overlap + meetings)
-        )
-
-
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed, removed_lines)`` for every row, with lines numbered from 0.
 
@@ -90,13 +44,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``threshold`` with it. Earlier means a smaller ``doc_id``, null first, then a smaller hash of the
     text, then a smaller line number. Lines without a word stay, and a null text stays null with no
     lines. Rows with the same id and text are one document, and all get its result. Words are compared
-    by 56-bit hashes. Texts and lines of any length are read whole, other columns are ignored whatever
-    their names, and an empty table gives no rows.
+    by hashes of 56 bits or more. Texts and lines of any length are read whole, other columns are ignored
+    whatever their names, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = docs.select(identity().alias("identity"), "text")
-    bounds = _Bounds(Fraction(str(threshold)))
+    bounds = Bounds(max(Fraction(str(threshold)).limit_denominator(_MAX_DENOMINATOR), Fraction(1, _MAX_DENOMINATOR)))
     removals = materialize_steps(docs.sparkSession, lambda: _removals(texts, bounds), "removed-lines")
 
     marked = texts.join(removals, "identity", "left").select(
@@ -116,11 +70,9 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def _removals(texts: DataFrame, bounds: _Bounds) -> DataFrame:
+def _removals(texts: DataFrame, bounds: Bounds) -> DataFrame:
     """``(identity, removed_lines)`` for the documents that lose a line."""
-    lines = texts.select("identity", F.posexplode(F.split(_spaced("text"), "\n")).alias("number", "line"))
-    placed = lines.select(F.struct("identity", "number").alias("place"), "line")
-    copies, originals = _copies_and_originals(materialize(_signatures(placed, _rarities(texts), bounds), "signatures"))
+    copies, originals = _copies_and_originals(materialize(sign_lines(texts, bounds), "signatures"))
     removed = copies.union(_near_repeats(texts, originals, bounds))
     return removed.groupBy("place.identity").agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
 
@@ -137,75 +89,16 @@ def _copies_and_originals(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("is_copy").select("place"), signed.where(~may_repeat).union(firsts)
 
 
-def _spaced(text: str, spaces: str = _OTHER_SPACE) -> Column:
-    """In lower case and with plain spaces, at which splitting is several times faster than at a pattern."""
-    spaced = F.lower(text)
-    for space in spaces:
+def _word_set(line: str) -> Column:
+    """The hashes of a line's words. Splitting at plain spaces is several times faster than at a pattern."""
+    spaced = F.lower(line)
+    for space in _OTHER_SPACE:
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return spaced
-
-
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _RARITY_SHIFT)
-
-
-def _word_set(spaced: Column, key: Callable[[Column], Column] = _word_hash) -> Column:
-    return F.array_except(F.transform(F.split(spaced, " "), key), F.array(key(F.lit(""))))
-
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
-def _rarity_bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(RARITY_BUCKETS - 1)
 
-
-def _rarities(texts: DataFrame) -> bytes:
-    """For each hash bucket of words, a byte that grows with the logarithm of its count in all texts."""
-    words = texts.select(F.explode(F.split(_spaced("text", _OTHER_SPACE + "\n"), " ")).alias("word"))
-    counts = words.groupBy(_rarity_bucket(F.col("word")).alias("bucket")).count()
-    entry = F.col("bucket") * _RARITY_LEVELS + F.ceil(2 * F.log2("count"))
-    rarities = bytearray(RARITY_BUCKETS)
-    for _, page in counts.groupBy(F.col("bucket") % _RARITY_PAGES).agg(F.collect_list(entry)).collect():
-        for bucket, level in (divmod(each, _RARITY_LEVELS) for each in page):
-            rarities[bucket] = level
-    return bytes(rarities)
-
-
-def _look_up(values: Iterable[int], index: Column) -> Column:
-    """One of some 64-bit constants. Spark interprets lambdas, where this costs far less than casts and shifts."""
-    signed = (value - (1 << 64) if value >> 63 else value for value in values)
-    return F.expr(f"array({', '.join(f'{value}L' for value in signed)})")[index]
-
-
-def _signatures(lines: DataFrame, rarities: bytes, bounds: _Bounds) -> DataFrame:
-    """For each line with a word: its set's size, digest and bitmaps, its prefix, and whether that has a common word."""
-
-    def with_rarity(word: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarities), _rarity_bucket(word) + 1, 1).cast("string"))
-        return _look_up((each << _RARITY_SHIFT for each in range(_RARITY_LEVELS)), level).bitwiseOR(_word_hash(word))
-
-    def bitmap(flipping: int) -> Column:
-        """Words flip one bit each, so two sets differ in at least as many words as their bitmaps in bits.
-
-        Of every 128 words, ``flipping`` take part. The bitmaps of all and of half give that of the other half.
-        """
-        flips = [1 << bit % 64 if bit < flipping else 0 for bit in range(128)]
-        none = F.lit(0).cast("long")
-        return F.aggregate("words", none, lambda bits, word: bits.bitwiseXOR(_look_up(flips, word.bitwiseAND(127))))
-
-    ordered = F.sort_array(_word_set(F.col("line"), with_rarity))
-    sets, size = lines.where(F.trim("line") != "").select("place", ordered.alias("words")), F.size("words")
-    prefix = F.slice("words", 1, bounds.prefix_length(size))
-    return sets.select(
-        "place",
-        size.alias("size"),
-        F.xxhash64("words").alias("digest"),
-        bitmap(128).alias("low"),
-        F.when(size > _ONE_BITMAP_WORDS, bitmap(64)).otherwise(0).alias("high"),
-        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
-        (F.shiftright(F.element_at(prefix, -1), _RARITY_SHIFT) >= 2 * math.log2(joins.MIN_HOT_ROWS)).alias("is_common"),
-    )
-
-
-def _near_repeats(texts: DataFrame, originals: DataFrame, bounds: _Bounds) -> DataFrame:
+def _near_repeats(texts: DataFrame, originals: DataFrame, bounds: Bounds) -> DataFrame:
     """The places of the distinct sets that are similar to an earlier one."""
     holders = materialize(_postings_with_partners(originals, bounds), "postings")
     sets = materialize(_sets_at(holders, texts), "line-sets")
@@ -223,20 +116,21 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, bounds: _Bounds) -> Da
     return found
 
 
-def _postings_with_partners(originals: DataFrame, bounds: _Bounds) -> DataFrame:
+def _postings_with_partners(originals: DataFrame, bounds: Bounds) -> DataFrame:
     """The prefix words on which a set meets another that passes the filters. Few do.
 
     A word with too many holders for one task is not searched here, and keeps them all.
     """
     postings = originals.select("size", *_SET, F.posexplode("prefix").alias("index", "word"))
-    common = originals.where("is_common").select(F.explode("prefix").alias("word"))
-    crowded = hot_keys(common.groupBy("word").count(), ["word"])
-    searched = postings if crowded is None else postings.join(crowded, "word", "left_anti")
-    meet = (F.col("own.word") == F.col("other.word")) & (F.col("own.digest") != F.col("other.digest"))
-    # Both sides read the same stored tables in the same way, so they share one shuffle.
-    kept = searched.alias("own").join(searched.alias("other"), bounds.plausible("own", "other") & meet, "left_semi")
-    if crowded is not None:
-        kept = kept.unionByName(postings.join(crowded, "word", "left_semi"))
+    n_postings = originals.agg(F.sum(bounds.prefix_length(F.col("size")))).first()[0] or 0
+    common = originals.where(F.col("commonest") >= least_key(joins.MIN_HOT_ROWS))
+    holders = common.select(F.explode("prefix").alias("word")).groupBy("word").count()
+    crowded = materialize(holders.where(F.col("count") > joins.MIN_HOT_ROWS), "crowded-words")
+    if crowded.isEmpty():
+        kept = with_a_partner(postings, n_postings, bounds)
+    else:
+        is_crowded = might_be_in(crowded, "word")
+        kept = with_a_partner(postings.where(~is_crowded), n_postings, bounds).unionByName(postings.where(is_crowded))
     kept = materialize(kept, "meetings")
     places = originals.where(might_be_in(kept, "digest")).select(*_SET, "place")
     return kept.join(places, _SET).drop("digest").distinct()
@@ -250,26 +144,22 @@ def _sets_at(postings: DataFrame, texts: DataFrame) -> DataFrame:
     numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("number"), line.alias("line")))
     wanted = F.filter(numbered, lambda line: F.array_contains("numbers", line["number"]))
     lines = texts.join(numbers, "identity").select("identity", F.inline(wanted))
-    sets = lines.select(F.struct("identity", "number").alias("place"), _word_set(_spaced("line")).alias("words"))
+    sets = lines.select(F.struct("identity", "number").alias("place"), _word_set("line").alias("words"))
     return sets.dropDuplicates(["place"])
 
 
-def _candidates(unsettled: DataFrame, earliest: DataFrame, bounds: _Bounds) -> DataFrame:
+def _candidates(unsettled: DataFrame, earliest: DataFrame, bounds: Bounds) -> DataFrame:
     later = unsettled.select("word", F.struct("*").alias("later"))
     earlier = earliest.select("word", F.struct("*").alias("earlier"))
     meetings = attach(later, earlier, ["word"], "inner", key_counts=later.groupBy("word").count()).where(
-        bounds.plausible("later", "earlier") & (F.col("earlier.position") < F.col("later.position"))
+        bounds.plausible(F.col("later"), F.col("earlier")) & (F.col("earlier.position") < F.col("later.position"))
     )
     needed = bounds.meetings(F.col("later.size"), F.col("earlier.size")).alias("needed")
     pairs = meetings.groupBy("later.place", F.col("earlier.place").alias("match"), needed).count()
     return pairs.where(F.col("count") >= F.col("needed"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, bounds: _Bounds) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, bounds: Bounds) -> DataFrame:
     both = attach(pairs.join(sets, "place"), sets.toDF("match", "match_words"), ["match"], "inner")
     shared = F.size(F.array_intersect("words", "match_words"))
     return both.where(shared >= bounds.overlap(F.size("words"), F.size("match_words"))).select("place").distinct()
-
-
-def _ceil_div(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend + (divisor - 1), F.lit(divisor))

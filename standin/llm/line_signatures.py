@@ -1,0 +1,106 @@
+"""Each line's set of words, ordered by their rarity in the whole corpus and reduced to what the join's filters need."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from standin.functions.hashing import scramble
+from standin.llm.chunks import Columns, chunks, lists, map_chunks
+from standin.llm.set_filters import Bounds
+from standin.llm.spans import Texts, number_distinct, offsets_of, owners_of, ranges
+from standin.shipping import ship_package
+
+# Words are counted in 2 ** RARITY_BITS hash buckets, which bounds the table of rarities that every task gets.
+RARITY_BITS = 20
+
+# A word's key is its level of frequency above this many bits of its hash, so keys sort by rarity.
+_HASH_BITS = 56
+_PAGES = 64
+_SIGNATURE = "number int, size int, digest bigint, low bigint, high bigint, prefix array<bigint>, commonest bigint"
+
+
+def sign_lines(texts: DataFrame, bounds: Bounds) -> DataFrame:
+    """For each line of ``texts(identity, text)`` with a word: its ``place``, and its set's size, digest and bitmap.
+
+    ``prefix`` holds the keys of its rarest words, the last of which is the ``commonest``.
+    """
+    lowered = texts.select("identity", F.lower("text").alias("text"))
+    schema = StructType([lowered.schema["identity"], *StructType.fromDDL(_SIGNATURE)])
+    signed = map_chunks(lowered, partial(_signatures, _frequency_levels(lowered), bounds), schema)
+    return signed.withColumn("place", F.struct("identity", "number")).drop("identity", "number")
+
+
+def least_key(count: int) -> int:
+    """No word that occurs at least ``count`` times has a smaller key."""
+    return math.floor(2 * math.log2(count)) << _HASH_BITS
+
+
+def _frequency_levels(texts: DataFrame) -> np.ndarray:
+    """For each hash bucket of words, a byte that grows with the logarithm of its count in all texts."""
+    ship_package(texts.sparkSession)
+    counted = texts.select("text").mapInArrow(_count_words, "page bigint, counts binary")
+    levels = np.zeros(1 << RARITY_BITS, np.uint8).reshape(_PAGES, -1)
+    for page, found in counted.repartition("page").mapInArrow(_sum_pages, "page bigint, levels binary").collect():
+        levels[page] = np.frombuffer(found, np.uint8)
+    return levels.ravel()
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's count of each bucket, by page."""
+    counts = np.zeros(1 << RARITY_BITS, "<i8")
+    for chunk in chunks(batches):
+        np.add.at(counts, _buckets(Texts(chunk["text"]).words().hashes), 1)
+    if counts.any():
+        yield pa.record_batch({"page": range(_PAGES), "counts": [page.tobytes() for page in np.split(counts, _PAGES)]})
+
+
+def _sum_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The levels of the pages whose counts stream past."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for page, counts in zip(batch["page"].to_pylist(), batch["counts"]):
+            totals[page] = totals.get(page, 0) + np.frombuffer(counts.as_buffer(), "<i8")
+    for page, total in totals.items():
+        levels = np.ceil(2 * np.log2(np.maximum(total, 1))).astype(np.uint8)
+        yield pa.record_batch({"page": [page], "levels": [levels.tobytes()]})
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - RARITY_BITS)).view(np.int64)
+
+
+def _signatures(levels: np.ndarray, bounds: Bounds, chunk: pa.RecordBatch) -> Columns:
+    texts = Texts(chunk["text"])
+    words, line_ends = texts.words(), np.flatnonzero(texts.data == ord("\n"))
+    numbers, examples = number_distinct(words.hashes)
+    hashes = words.hashes[examples]
+    keys = levels[_buckets(hashes)].astype(np.uint64) << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS)
+    keys, ranks = np.unique(keys.view(np.int64), return_inverse=True)
+
+    # One sort orders the words of all lines, and brings a line's repeats of a word together.
+    members = np.sort(owners_of(np.append(0, np.searchsorted(words.starts, line_ends))) << 32 | ranks[numbers])
+    members = members[np.diff(members, prepend=-1) != 0]
+    starts, ranks = np.flatnonzero(np.diff(members >> 32, prepend=-1)), members & 0xFFFFFFFF
+    lines, sizes = members[starts] >> 32, np.diff(starts, append=len(members))
+
+    first_lines = np.searchsorted(line_ends, texts.offsets)
+    owners = np.searchsorted(first_lines, lines, "right") - 1
+    flips, is_high, lengths = 1 << (keys & 63), (keys & 64) > 0, bounds.prefix_length(sizes)
+    return {
+        "identity": chunk["identity"].take(owners),
+        "number": (lines - first_lines[owners]).astype(np.int32),
+        "size": sizes.astype(np.int32),
+        "digest": np.add.reduceat(scramble(keys.astype(np.uint64))[ranks], starts).view(np.int64),
+        "low": np.bitwise_xor.reduceat((flips * ~is_high)[ranks], starts),
+        "high": np.bitwise_xor.reduceat((flips * is_high)[ranks], starts),
+        "prefix": lists(offsets_of(lengths), keys[ranks[ranges(starts, lengths)]]),
+        "commonest": keys[ranks[starts + lengths - 1]],
+    }

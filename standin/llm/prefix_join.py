@@ -1,0 +1,92 @@
+"""The semi-join of prefix postings with themselves (see ``set_filters``).
+
+Postings are many and small, so they cross the shuffle packed by hash bucket of their word. There
+are as many buckets as keep each at a fixed size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from standin.llm.set_filters import Bounds
+from standin.llm.spans import number_distinct, ranges
+from standin.shipping import ship_package
+
+# About how many postings a bucket has and a task packs at once, and how many pairs it filters at once.
+BUCKET_POSTINGS = 1 << 18
+FILTERED_PAIRS = 1 << 17
+
+_FIELDS = {"word": "bigint", "digest": "bigint", "low": "bigint", "high": "bigint", "size": "int", "index": "int"}
+_PACKED = np.dtype([(name, "<i8" if kind == "bigint" else "<i4") for name, kind in _FIELDS.items()])
+_FIRST_TRIES = 8
+
+
+def with_a_partner(postings: DataFrame, n_postings: int, bounds: Bounds) -> DataFrame:
+    """The ``postings`` that pass the filters with another set's posting of the same word.
+
+    All holders of a word meet in one task, so the caller keeps back words with too many.
+    ``n_postings`` only sizes the buckets.
+    """
+    ship_package(postings.sparkSession)
+    pack = partial(_packed, n_postings // BUCKET_POSTINGS + 1, BUCKET_POSTINGS)
+    buckets = postings.select(*_FIELDS).mapInArrow(pack, "bucket bigint, postings binary").groupBy("bucket")
+    search = partial(_search_bucket, bounds, FILTERED_PAIRS)
+    return buckets.applyInArrow(lambda rows: search(rows), ", ".join(map(" ".join, _FIELDS.items())))
+
+
+def _packed(n_buckets: int, at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _gathered(batches, at_once):
+        buckets = rows["word"].to_numpy() % n_buckets
+        order, postings = np.argsort(buckets), np.empty(len(rows), _PACKED)
+        for name in _FIELDS:
+            postings[name] = rows[name].to_numpy()[order]
+        starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
+        parts = [postings[start:end].tobytes() for start, end in pairwise([*starts, len(rows)])]
+        yield pa.record_batch({"bucket": buckets[order[starts]], "postings": parts})
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of at least ``n_rows``, but for the last."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (count := count + len(batch)) >= n_rows:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
+def _search_bucket(bounds: Bounds, n_pairs: int, rows: pa.Table) -> pa.Table:
+    """Sorted by word and size, the postings that pass one's length and positional filters are a range.
+
+    A posting stops at its first partner, so a family of near copies costs few tries for each member.
+    """
+    postings = np.frombuffer(b"".join(rows["postings"].to_pylist()), _PACKED)
+    words = number_distinct(postings["word"].copy())[0] << 32
+    order = np.argsort(words | postings["size"])
+    postings, words = postings.take(order), words[order]
+    sizes, lows = postings["size"].astype(np.int64), postings["low"].astype(np.uint64)
+    largest = np.clip(bounds.largest_partner(sizes, postings["index"]), 0, sizes.max())
+    untried = np.searchsorted(words | sizes, words | bounds.least_overlap(sizes))
+    ends = np.searchsorted(words | sizes, words | largest, "right")
+    # A set differs from no partner in more words, which lets half of the bitmap turn most pairs away.
+    slack = sizes + largest - 2 * bounds.overlap(sizes, largest) + 1
+
+    has_partner, hopeful = np.zeros(len(postings), bool), np.flatnonzero(untried < ends)
+    for searching in np.array_split(hopeful, len(hopeful) * _FIRST_TRIES // n_pairs + 1):
+        while len(searching):
+            tries = np.minimum(ends[searching] - untried[searching], n_pairs // len(searching))
+            own, other = np.repeat(searching, tries), ranges(untried[searching], tries)
+            close = np.flatnonzero((np.bitwise_count(lows[own] ^ lows[other]) <= slack[own]) & (own != other))
+            one, another = postings.take(own[close]), postings.take(other[close])
+            has_partner[own[close[bounds.plausible(one, another)]]] = True
+            untried[searching] += tries
+            searching = searching[(untried[searching] < ends[searching]) & ~has_partner[searching]]
+    return pa.table({name: postings[name][has_partner] for name in _FIELDS})

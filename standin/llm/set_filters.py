@@ -1,0 +1,82 @@
+"""The filters of an exact set-similarity join, which never rule out a pair that is similar.
+
+A *posting* is one prefix word of a set: the ``word``, its ``index`` in the set's order, and the set's
+``size``, ``digest`` and bitmap. Each word flips one of the bitmap's 128 bits, ``low`` and ``high``, so
+two sets differ in at least as many words as their bitmaps in bits (Sandes, Teodoro and Melo, 2020).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from fractions import Fraction
+from typing import TypeVar
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# For every so many words that two sets must share, they must meet on one more prefix word. This
+# takes over from the bitmaps, which say little about large sets.
+WORDS_PER_MEETING = 40
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
+
+@dataclass(frozen=True)
+class Bounds:
+    """What a Jaccard similarity of at least ``ratio`` implies, in whole numbers, for columns and arrays alike."""
+
+    ratio: Fraction
+
+    def prefix_length(self, size: Numbers) -> Numbers:
+        return size - self.least_overlap(size) + self.meetings(size, size)
+
+    def least_overlap(self, size: Numbers) -> Numbers:
+        """How many words a set shares at least with any similar one."""
+        return _ceil_div(_wide(size) * self.ratio.numerator, self.ratio.denominator)
+
+    def overlap(self, size: Numbers, other_size: Numbers) -> Numbers:
+        """How many words two similar sets share at least."""
+        both = _wide(size) + other_size
+        return _ceil_div(both * self.ratio.numerator, self.ratio.numerator + self.ratio.denominator)
+
+    def meetings(self, size: Numbers, other_size: Numbers) -> Numbers:
+        """On how many prefix words two similar sets meet at least."""
+        return _ceil_div(self.least_overlap(_least(size, other_size)), WORDS_PER_MEETING)
+
+    def largest_partner(self, size: np.ndarray, index: np.ndarray) -> np.ndarray:
+        """The size of the largest set that passes the length and positional filters with a posting."""
+        reachable = np.minimum(size, size - index + self.meetings(size, size) - 1)
+        return reachable * (self.ratio.numerator + self.ratio.denominator) // self.ratio.numerator - size
+
+    def plausible(self, own: Mapping[str, Numbers], other: Mapping[str, Numbers]) -> Numbers:
+        """Whether two postings of the same word pass the bitmap, length and positional filters."""
+        sizes = own["size"], other["size"]
+        overlap, meetings = self.overlap(*sizes), self.meetings(*sizes)
+        differing = _differing_bits(own["low"], other["low"]) + _differing_bits(own["high"], other["high"])
+        return (
+            (differing <= (sizes[0] - overlap) + (sizes[1] - overlap))
+            & (_least(*sizes) >= overlap)
+            & (own["index"] < sizes[0] - overlap + meetings)
+            & (other["index"] < sizes[1] - overlap + meetings)
+        )
+
+
+def _wide(numbers: Numbers) -> Numbers:
+    return numbers.cast("long") if isinstance(numbers, Column) else numbers.astype(np.int64)
+
+
+def _least(one: Numbers, other: Numbers) -> Numbers:
+    return F.least(one, other) if isinstance(one, Column) else np.minimum(one, other)
+
+
+def _ceil_div(dividend: Numbers, divisor: int) -> Numbers:
+    raised = dividend + (divisor - 1)
+    return F.call_function("div", raised, F.lit(divisor)) if isinstance(raised, Column) else raised // divisor
+
+
+def _differing_bits(one: Numbers, other: Numbers) -> Numbers:
+    if isinstance(one, Column):
+        return F.bit_count(one.bitwiseXOR(other))
+    return np.bitwise_count((one ^ other).view(np.uint64))

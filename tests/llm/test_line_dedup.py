@@ -3,10 +3,12 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from standin.llm import line_dedup
+from standin.llm import line_dedup, prefix_join
 from standin.llm.line_dedup import dedup_lines
+from standin.llm.set_filters import Bounds
 from standin.operators import joins
 from tests.llm.corpus import documents, edited, in_order, numbered, odd_rows, prose, words
 from tests.support import tuples
@@ -49,6 +51,30 @@ def test_removals_equal_those_of_all_pairs(large_scale_spark, monkeypatch, thres
     assert tuples(dedup_lines(documents(large_scale_spark, rows), threshold)) == brute_force(rows, threshold)
 
 
+@pytest.mark.parametrize("ratio", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
+def test_the_packed_semi_join_keeps_what_filtering_all_pairs_keeps(spark, monkeypatch, ratio):
+    monkeypatch.setattr(prefix_join, "BUCKET_POSTINGS", 300)
+    monkeypatch.setattr(prefix_join, "FILTERED_PAIRS", 64)
+    draw, bounds, n = np.random.default_rng(3), Bounds(ratio), 2000
+    sizes = draw.integers(1, 70, n)
+    low, high = np.bitwise_and.reduce(draw.integers(-(2**63), 2**63, (4, 2, n))) * (draw.random(n) < 0.8)
+    postings = {"digest": np.arange(n), "word": draw.integers(0, 20, n), "low": low, "high": high, "size": sizes}
+    postings["index"] = draw.integers(0, bounds.prefix_length(sizes))
+    own = {name: values[:, None] for name, values in postings.items()}
+    meet = (own["word"] == postings["word"]) & (own["digest"] != postings["digest"])
+    expected = np.flatnonzero((meet & bounds.plausible(own, postings)).any(axis=1)).tolist()
+
+    rows = np.column_stack(list(postings.values())).tolist()
+    table = spark.createDataFrame(rows, "digest long, word long, low long, high long, size int, index int")
+    assert 0 < len(expected) < n
+    assert sorted(row.digest for row in prefix_join.with_a_partner(table, n, bounds).collect()) == expected
+
+
+def test_texts_without_a_word_lose_nothing(spark):
+    rows = numbered([None, "", " \n\t\n", "\n"])
+    assert tuples(dedup_lines(documents(spark, rows))) == brute_force(rows, 0.8)
+
+
 def test_a_family_of_lines_is_settled_without_its_pairs(spark, monkeypatch):
     verify, sizes = line_dedup._verified, []
 
