@@ -34,8 +34,9 @@ def with_prefix_sum(
     totals = blocks.groupBy(*block_keys).agg(F.sum(amount).alias("_total"))
     starts = totals.select(*block_keys, _sum_before(F.col("_total"), groups, ["_block"]).alias("_start"))
     within_block = blocks.withColumn(name, _sum_before(amount, block_keys, order))
-    summed = attach(within_block, materialize(starts, "block-starts"), block_keys, "inner")
-    return summed.select(*rows.columns, (F.col("_start") + F.col(name)).alias(name))
+    # Only the first group of a block can have begun in an earlier one, so at most one start per block is not 0.
+    summed = attach(within_block, materialize(starts.where(F.col("_start") != 0), "block-starts"), block_keys)
+    return summed.select(*rows.columns, (F.coalesce("_start", F.lit(0)) + F.col(name)).alias(name))
 
 
 def _sum_before(amount: Column, groups: Sequence[str], order: Sequence[str]) -> Column:

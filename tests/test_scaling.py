@@ -17,7 +17,7 @@ from standin.operators.features import feature_rows
 from standin.operators.growth import winsorize
 from standin.operators.joins import attach, fits_one_task
 from standin.operators.levels import REGION
-from standin.operators.ranking import with_position
+from standin.operators.ranking import with_position, with_prefix_sum
 from standin.plans import evaluation, features, history, panel, preparation
 from standin.plans.defaults import ANCHORS
 from standin.sources.scratch import materialize
@@ -189,3 +189,23 @@ def test_plans_pair_no_rows_without_keys_and_stay_in_the_jvm(large_scale_spark,
     assert not re.search(
         "Cartesian|NestedLoop|Broadcast|EvalPython|SinglePartition", plan_of(job(large_scale_spark, odd_data))
     )
+
+
+def test_prefix_sums_of_many_groups_look_up_at_most_one_start_per_block(large_scale_spark, monkeypatch):
+    session, starts = large_scale_spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def counting(rows, lookup, keys):
+        starts.append(lookup.count())
+        return attach(rows, lookup, keys)
+
+    monkeypatch.setattr("standin.operators.ranking.attach", counting)
+    rows = session.range(3000).selectExpr("IF(id % 3 = 0, 250, id % 500) AS part", "id", "id % 7 - 2 AS amount")
+    totals, wanted = {}, []
+    for part, number, amount in sorted(rows.collect()):
+        wanted.append((part, number, amount, totals.get(part, 0)))
+        totals[part] = totals.get(part, 0) + amount
+    summed = with_prefix_sum(rows, "before", F.col("amount"), ["id"], ["part"])
+    assert sorted(map(tuple, summed.collect())) == wanted
+    assert 0 < starts[0] < int(session.conf.get("spark.sql.shuffle.partitions"))
