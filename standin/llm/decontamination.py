@@ -7,6 +7,9 @@ form an *alignment*, which counts only if its slots are filled consistently.
 Every item is judged by itself. Items with the same template and the same pattern of repeated slots
 form a *family*, whose common windows are joined only once. Items that also fill the slots alike are
 one *variant* of the family.
+
+Capitalised words in a row may be one name or several, so a text that has such a run is read both
+ways. Either *reading* of an item may match either reading of a document.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +34,14 @@ from standin.sources.scratch import materialize, materialize_steps
 
 MAX_SIEVE_BITS = 27
 
+_SUSPECT = ["identity", "reading"]
 _WINDOW_FIELDS = ("key", "start", "width", "n_slots", "verbatim", "kinds", "values")
 _WINDOW = (
     "struct<key: long, start: long, width: long, n_slots: long, verbatim: boolean,"
     " kinds: array<byte>, values: array<long>>"
 )
-_WINDOWS = f"n_tokens long, windows array<{_WINDOW}>"
+_READING = f"struct<n_tokens: long, windows: array<{_WINDOW}>>"
+_READINGS = f"by_words {_READING}, by_names {_READING}"
 
 
 @dataclass(frozen=True)
@@ -90,13 +96,12 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         sieve = spark.sparkContext.broadcast(Sieve.of(wanted))
 
         def describe(chunk: pa.Array) -> Columns:
-            templates = Templates.of(chunk)
-            return _windows(templates, templates.values, widths, sieve.value.passes)
+            return _readings(Templates.of(chunk), lambda read: _windows(read, read.values, widths, sieve.value.passes))
 
         texts = docs.select(identity().alias("identity"), F.make_valid_utf8("text").alias("text"))
-        scanned = materialize(describe_texts(texts, describe, _WINDOWS), "document-windows")
-        suspects = scanned.where(F.size("windows") > 0).dropDuplicates(["identity"])
-        matches = _matches(suspects.select("identity", F.inline("windows")), wanted)
+        scanned = materialize(describe_texts(texts, describe, _READINGS), "document-windows")
+        suspects = _by_reading(scanned).where(F.size("windows") > 0).dropDuplicates(_SUSPECT)
+        matches = _matches(suspects.select(*_SUSPECT, F.inline("windows")), wanted)
         stretches = _stretches(_consistent_alignments(matches, matching), matching)
         found = materialize(_findings(stretches, items, matching), "findings")
         return attach(scanned.select("identity"), found, ["identity"]).select(
@@ -138,6 +143,24 @@ class Sieve:
         return (words >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def _readings(templates: Templates, describe: Callable[[Templates], Columns]) -> Columns:
+    """Each text described ``by_words``, and ``by_names`` if it has a run of names."""
+
+    def described(read: Templates) -> pa.StructArray:
+        return pa.record_batch(dict(describe(read))).to_struct_array()
+
+    by_words, folded = described(templates), templates.with_whole_names()
+    by_names = by_words if folded is templates else described(folded)
+    has_run = folded.tokens.counts < templates.tokens.counts
+    return {"by_words": by_words, "by_names": pc.if_else(has_run, by_names, pa.scalar(None, by_names.type))}
+
+
+def _by_reading(described: DataFrame) -> DataFrame:
+    """A row with ``n_tokens`` and ``windows`` for each ``reading`` of a text. That by words is number 0."""
+    readings = described.select("*", F.posexplode(F.array("by_words", "by_names")).alias("reading", "read"))
+    return readings.where(F.col("read").isNotNull()).select("*", "read.*").drop("by_words", "by_names", "read")
+
+
 def _windows(
     templates: Templates, labels: np.ndarray, widths: Sequence[int], choose: Callable[[np.ndarray], np.ndarray]
 ) -> Columns:
@@ -204,21 +227,23 @@ def _slot_pattern(templates: Templates) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``(item_id, n_tokens, n_chars, windows, is_short, family, variant)`` for every item."""
+    """``(item_id, n_tokens, n_chars, windows, is_short, family, variant)`` for every reading of every item."""
+
+    def all_windows(templates: Templates) -> Columns:
+        widths = np.unique(templates.tokens.counts.clip(1, matching.window))
+        return _windows(templates, _slot_pattern(templates), widths, lambda keys: np.arange(len(keys)))
 
     def describe(chunk: pa.Array) -> Columns:
         templates = Templates.of(chunk)
-        widths = np.unique(templates.tokens.counts.clip(1, matching.window))
-        windows = _windows(templates, _slot_pattern(templates), widths, lambda keys: np.arange(len(keys)))
-        return {**windows, "n_chars": templates.characters()}
+        return {**_readings(templates, all_windows), "n_chars": templates.characters()}
 
     texts = benchmark.select("item_id", F.make_valid_utf8("text").alias("text"))
-    items = describe_texts(texts, describe, f"{_WINDOWS}, n_chars long")
+    items = _by_reading(describe_texts(texts, describe, f"{_READINGS}, n_chars long"))
     is_short = (F.col("n_tokens") < matching.min_item_tokens) & (F.col("n_chars") < matching.min_item_chars)
     width = F.least("n_tokens", F.lit(matching.window))
     widest = F.filter("windows", lambda window: (window["verbatim"] | ~is_short) & (window["width"] == width))
     family = F.xxhash64("n_tokens", F.filter("windows", _is_common))
-    items = items.withColumns({"windows": widest, "is_short": is_short})
+    items = items.where((F.col("reading") == 0) | ~is_short).withColumns({"windows": widest, "is_short": is_short})
     return items.withColumns({"family": family, "variant": F.xxhash64("windows")})
 
 
@@ -248,7 +273,7 @@ def _consistent_alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     fillings = F.arrays_zip(F.col("kinds").alias("kind"), was, now)
     offset = (F.col("start") - F.col("item.start")).alias("offset")
     positions = F.sequence("start", F.col("start") + F.col("width") - 1)
-    alignments = matches.groupBy("identity", "item.family", "item.variant", "item.n_tokens", "verbatim", offset).agg(
+    alignments = matches.groupBy(*_SUSPECT, "item.family", "item.variant", "item.n_tokens", "verbatim", offset).agg(
         _union(positions).alias("covered"),
         _union(F.filter(positions, lambda _, index: F.get("kinds", index) == PLAIN)).alias("plain"),
         _union(F.filter(fillings, lambda filling: filling["kind"] != PLAIN)).alias("fillings"),
@@ -269,13 +294,13 @@ def _conflicts(fillings: Column) -> Column:
 
 def _stretches(alignments: DataFrame, matching: Matching) -> DataFrame:
     """The positions that each family and each variant covers in a document, and the longest stretch of them."""
-    own = alignments.groupBy("identity", "family", "variant", "n_tokens").agg(
+    own = alignments.groupBy(*_SUSPECT, "family", "variant", "n_tokens").agg(
         _union(F.col("covered")).alias("covered"), _union(F.when(F.col("verbatim"), F.col("covered"))).alias("copied")
     )
 
     def with_family(positions: str) -> Column:
         common = F.first(F.when(F.col("variant").isNull(), F.col(positions)), ignorenulls=True)
-        return F.array_union(positions, F.coalesce(common.over(Window.partitionBy("identity", "family")), F.array()))
+        return F.array_union(positions, F.coalesce(common.over(Window.partitionBy(*_SUSPECT, "family")), F.array()))
 
     def state(last: Column, run: Column, longest: Column) -> Column:
         return F.struct(last.cast("long").alias("last"), run.alias("run"), longest.alias("longest"))
@@ -290,7 +315,10 @@ def _stretches(alignments: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _findings(stretches: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The verdict on each document that has a stretch. A copy of one item is no refill of its relatives."""
+    """The verdict on each document that has a stretch. A copy of one item is no refill of its relatives.
+
+    Nor is it a refill for standing next to a name, so the reading by names decides that only if it finds more items.
+    """
     searched = items.where(F.size("windows") > 0)
     groups = searched.select("item_id", "is_short", F.explode(F.array("family", "variant")).alias("group"))
     members = groups.groupBy("group").agg(F.collect_set("item_id").alias("item_ids"), F.min("is_short").alias("short"))
@@ -299,13 +327,20 @@ def _findings(stretches: DataFrame, items: DataFrame, matching: Matching) -> Dat
     grouped = stretches.withColumn("group", F.coalesce("variant", "family"))
     refills = _union(F.when(is_enough & F.col("refilled"), F.col("covered")))
     copies = _union(F.when(is_enough & ~F.col("refilled"), F.col("covered")))
-    documents = attach(grouped, members, ["group"]).groupBy("identity")
-    return documents.agg(
+    by_reading = attach(grouped, members, ["group"]).groupBy(*_SUSPECT)
+    verdicts = by_reading.agg(
         F.bool_or(is_enough).alias("contaminated"),
         (F.size(F.array_except(refills, copies)) > 0).alias("reparameterised"),
         F.max(F.when(~is_short, F.col("matched_tokens"))).alias("matched_tokens"),
-        F.sort_array(_union(F.when(is_enough, F.col("item_ids")))).alias("item_ids"),
-        F.sort_array(_union(F.when(is_short, F.col("item_ids")))).alias("short_item_ids"),
+        _union(F.when(is_enough, F.col("item_ids"))).alias("item_ids"),
+        _union(F.when(is_short, F.col("item_ids"))).alias("short_item_ids"),
+    )
+    finds = F.struct("contaminated", F.size("item_ids"), -F.col("reading"))
+    return verdicts.groupBy("identity").agg(
+        F.bool_or("contaminated").alias("contaminated"),
+        F.max_by("reparameterised", finds).alias("reparameterised"),
+        F.max("matched_tokens").alias("matched_tokens"),
+        *(F.sort_array(_union(F.col(name))).alias(name) for name in ("item_ids", "short_item_ids")),
     )
 
 

@@ -61,6 +61,7 @@ _WIDE_SIGNS = [0x30FB, 0x30FC, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0
 class Templates:
     """The tokens of some texts: where they are, a hash of each in lower case, and the kind of slot each fills."""
 
+    texts: Texts
     tokens: Spans
     values: np.ndarray
     kinds: np.ndarray
@@ -83,20 +84,23 @@ class Templates:
         tests = (*(pc.is_in(lowered, listed) for listed in (_NUMBERS, _UNITS, _OPENERS)), is_capitalised)
         is_number, *others = (test.to_numpy(zero_copy_only=False) for test in tests)
         kinds = np.select([begins_with_digit | is_number, *others], [NUMBER, UNIT, PLAIN, NAME], PLAIN)
-        templates = cls(tokens, hash_strings(lowered)[numbers], kinds.astype(np.int8)[numbers])
-        return templates._folded(np.flatnonzero(is_number[numbers]), texts)
+        templates = cls(texts, tokens, hash_strings(lowered)[numbers], kinds.astype(np.int8)[numbers])
+        return templates._folded(np.flatnonzero(is_number[numbers]))
 
-    def _folded(self, words: np.ndarray, texts: Texts) -> Templates:
+    def with_whole_names(self) -> Templates:
+        """The same texts read so that a run of names, such as a first name and a surname, is one name."""
+        return self._folded(np.flatnonzero(self.kinds == NAME))
+
+    def _folded(self, words: np.ndarray) -> Templates:
         """Make one token of those ``words`` that follow each other in a text with just a space or a hyphen between."""
-        starts, ends, later = self.tokens.starts, self.tokens.ends, words[1:][np.diff(words) == 1]
+        texts, starts, ends, later = self.texts, self.tokens.starts, self.tokens.ends, words[1:][np.diff(words) == 1]
         is_joined = (starts[later] == ends[later - 1] + 1) & np.isin(texts.data[ends[later - 1]], _JOINS_WORDS)
         if not len(later := later[is_joined & ~np.isin(starts[later], texts.offsets)]):
             return self
-        values = self.values.copy()
-        for place in later[::-1]:
-            values[place - 1 : place] += scramble(values[place : place + 1])
+        values, heads = self.values.copy(), np.maximum.accumulate((later - 1) * (np.diff(later, prepend=-1) > 1))
+        np.add.at(values, heads, scramble(values[later] + (later - heads).view(np.uint64)))
         tokens = texts.spans(np.delete(starts, later), np.delete(ends, later - 1))
-        return Templates(tokens, np.delete(values, later), np.delete(self.kinds, later))
+        return Templates(texts, tokens, np.delete(values, later), np.delete(self.kinds, later))
 
     def canonical(self) -> np.ndarray:
         """The tokens' hashes with every slot's replaced by that of its placeholder."""

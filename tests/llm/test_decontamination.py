@@ -97,6 +97,20 @@ def test_refills_are_found_however_dense_the_slots_but_bare_tables_are_not(spark
     assert verdicts(spark, items, texts) == [(True, [1]), (True, [2]), *[(False, [])] * 3]
 
 
+def test_a_name_of_several_words_fills_one_slot(spark):
+    gift, trip = "{0} gives {1} 4 pears. How many did {1} get from {0}?", "How far is it from {} to {} by boat?"
+    items = [gift.format("Mara", "Tom"), trip.format("Port Elm Bay", "New Arden")]
+    refills = [
+        gift.format("Mary Ann Lee", "Jean-Luc"),
+        trip.format("Oslo", "Riga"),
+        trip.format("San Remo", "Cape Town"),
+    ]
+    copies = [items[1], items[1].lower(), f"Exercise {items[0]} Answer"]
+    inconsistent = "Ann Lee gives Bo Ray 4 pears. How many did Ray Bo get from Ann Fox?"
+    found = verdicts(spark, items, [*refills, *copies, inconsistent])
+    assert found == [(True, [1]), (True, [2]), (True, [2]), (False, [2]), (False, [2]), (False, [1]), (False, [])]
+
+
 def test_items_of_few_words_are_found_unless_short_in_characters_too(spark):
     chinese = "小明有{}个苹果，他给了妹妹{}个，还剩下多少个？"
     japanese = "𠮷田さんの町で一番長い川は何ですか。"
