@@ -219,7 +219,7 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, bounds: _Bounds) -> Da
         found = found.union(matched)
         untried = unsettled.where(F.col("position") > limit).select("place").join(matched, "place", "left_anti")
         unsettled = materialize(unsettled.join(untried, "place", "left_semi"), "unsettled")
-        limit *= _HOLDERS_GROWTH
+        holders, limit = holders.where(might_be_in(unsettled, "word")), limit * _HOLDERS_GROWTH
     return found
 
 
@@ -266,7 +266,11 @@ def _candidates(unsettled: DataFrame, earliest: DataFrame, bounds: _Bounds) -> D
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    both = attach(pairs.join(sets, "place"), sets.toDF("match", "match_words"), ["match"], "inner")
+    """The places that are similar to their ``match``. Hardly a set is shuffled that no pair needs."""
+    pairs = materialize(pairs.select("place", "match"), "line-pairs")
+    own = pairs.join(sets.where(might_be_in(pairs, "place")), "place")
+    matches = sets.toDF("match", "match_words").where(might_be_in(pairs, "match"))
+    both = attach(own, matches, ["match"], "inner", key_counts=pairs.groupBy("match").count())
     shared = F.size(F.array_intersect("words", "match_words"))
     return both.where(shared >= bounds.overlap(F.size("words"), F.size("match_words"))).select("place").distinct()
 
