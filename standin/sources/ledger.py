@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.operators.joins import attach
+from standin.sources.files import Location
 from standin.sources.schemas import Schema
 from standin.sources.scratch import materialize
 from standin.sources.tables import Table
@@ -17,12 +18,17 @@ from standin.workspace import Workspace
 LOAD = "load_no"
 REVISION = "revision"
 
+# Folders with an empty file for each load that got so far. Readers of tables pass over names like these.
+_BEGUN = "_begun"
+_FINISHED = "_finished"
+
 
 class Ledger:
     """Which version of each file was loaded, and by which load.
 
-    Every load writes its own partition of each table and then its entries here. One that is stopped
-    has no entries, so the next takes its number and replaces what it left.
+    Every load writes its own partition of each table and of the entries here, with any number of
+    tasks, and is then marked as finished. The entries of one that was stopped before that do not
+    count, so the next takes its number and replaces what it left.
     """
 
     def __init__(self, workspace: Workspace, name: str) -> None:
@@ -41,7 +47,7 @@ class Ledger:
         if REVISION not in files.columns:
             files = files.withColumn(REVISION, F.lit(None).cast("int"))
         newest = F.max(LOAD).alias("earlier_load"), F.max_by(F.struct("version", REVISION), LOAD).alias("loaded")
-        known = files.join(self._entries.read().groupBy("file_name").agg(*newest), "file_name", "left")
+        known = files.join(self._finished_entries().groupBy("file_name").agg(*newest), "file_name", "left")
         is_new = f"NOT version <=> loaded.version AND ({REVISION} < loaded.{REVISION}) IS NOT TRUE"
         return materialize(known.where(is_new).drop("loaded"), "unloaded-files")
 
@@ -57,9 +63,17 @@ class Ledger:
                 stale = attach(table.read_partitions(corrected), names, ["file_name"], "left_semi")
                 table.merge(stale, lambda stored, _: attach(stored, names, ["file_name"], "left_anti"))
 
-        number = (self._entries.read().agg(F.max(LOAD)).first()[0] or 0) + 1
-        # The entries are one file, so they appear all at once.
-        for table, rows in [*contents, (self._entries, files.repartition(1))]:
+        number = (self._finished_entries().agg(F.max(LOAD)).first()[0] or 0) + 1
+        self._marks(f"{_BEGUN}/{number}").write_bytes(b"")
+        for table, rows in [*contents, (self._entries, files)]:
             schema = {name: kind for name, kind in table.schema.items() if name != LOAD}
             folder = f"{table.path}/{LOAD}={number}"
             replace(table, path=folder, schema=schema, partition_by=table.partition_by[1:]).overwrite(rows)
+        self._marks(f"{_FINISHED}/{number}").write_bytes(b"")
+
+    def _finished_entries(self) -> DataFrame:
+        stopped = self._marks(_BEGUN).names() - self._marks(_FINISHED).names()
+        return self._entries.read().where(~F.col(LOAD).isin([int(name) for name in stopped if name.isdigit()]))
+
+    def _marks(self, name: str) -> Location:
+        return Location(self._workspace.spark, f"{self._entries.path}/{name}")

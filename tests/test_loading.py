@@ -18,10 +18,12 @@ from standin.sources import csv, sas
 from standin.sources.baseline import load_baseline_files, load_baseline_series
 from standin.sources.csv_records import split_records
 from standin.sources.deliveries import load_deliveries, read_delivery_lines, reload_corrected_delivery
+from standin.sources.ledger import Ledger
 from standin.sources.masters import load_cluster_maps, load_price_list, load_product_master
 from standin.sources.sas import load_sas_extracts
 from standin.sources.schemas import SchemaError
 from standin.sources.tables import Table
+from standin.workspace import Workspace
 from tests.support import assert_same, data_files, frame, sample_folder, settings, tuples
 
 JUNE, JULY = date(2017, 6, 1), date(2017, 7, 1)
@@ -205,6 +207,31 @@ def test_a_new_load_reads_no_earlier_rows_and_replaces_what_a_stopped_one_left(s
     assert tuples(spark.read.parquet(str(out / "delivered_sales")), "supplier_id", "load_no") == [(7, 1), (8, 2)]
 
 
+def test_ledger_entries_are_written_by_many_tasks_and_count_only_once_all_are_there(spark, out, monkeypatch):
+    ledger = Ledger(Workspace(spark, out), "loaded")
+    table = ledger.table("contents", {"file_name": "string"})
+    files = spark.range(40, numPartitions=4).selectExpr("string(id) AS file_name", "'first' AS version")
+    overwrite = Table.overwrite
+
+    def load():
+        unloaded = ledger.unloaded(files)
+        ledger.load(unloaded.repartition(4), [(table, unloaded)])
+
+    def stop_among_the_entries(written, rows):
+        is_ledger = "version" in written.schema
+        overwrite(written, rows.limit(10) if is_ledger else rows)
+        if is_ledger:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "overwrite", stop_among_the_entries)
+        load()
+    load()
+    assert tuples(table.read().groupBy("load_no").count()) == [(1, 40)]
+    assert len(data_files(out / "loaded")) == 4
+    assert ledger.unloaded(files).isEmpty()
+
+
 def test_lines_of_a_file_read_in_splits_keep_their_numbers(large_scale_spark, inbox):
     (inbox / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 5001)))
     with settings(large_scale_spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
