@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standin.concurrency import concurrently
 from standin.functions.dates import month_start
 from standin.inputs import Data, Inputs
 from standin.operators import quality, reshape
@@ -73,8 +75,10 @@ def holdout_table(workspace: Workspace) -> Table:
 def store_holdout(inputs: Inputs, workspace: Workspace) -> None:
     workspace.journal.reopen("holdout")
     checked = inputs.table("unit_reports").withColumn("status", report_status())
-    workspace.publish("holdout_rejects", checked.where(F.col("status") != USABLE))
-    holdout_table(workspace).overwrite(with_cutoff(inputs.sales(), inputs.cutoffs).withColumn("side", holdout_side()))
+    rejects = checked.where(F.col("status") != USABLE)
+    sides = with_cutoff(inputs.sales(), inputs.cutoffs).withColumn("side", holdout_side())
+    outputs = [(holdout_table(workspace), sides), (workspace.table("holdout_rejects", rejects), rejects)]
+    concurrently(workspace.spark, [partial(table.overwrite, rows) for table, rows in outputs])
 
 
 def load_inputs(spark: SparkSession, data: Data) -> DataFrame:
