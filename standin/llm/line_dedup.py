@@ -13,7 +13,7 @@ Everything here is DataFrame operations.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -25,13 +25,17 @@ from standin.operators import joins
 from standin.operators.bloom import might_be_in
 from standin.operators.joins import attach, hot_keys
 from standin.operators.ranking import with_position
+from standin.session import session_setting
 from standin.sources.scratch import materialize, materialize_steps
 
-# Words are counted in this many hash buckets, which bounds the table of rarities that every task gets.
-RARITY_BUCKETS = 1 << 20
+# Words are counted in this many hash buckets, which bounds the table of rarities that every task gets to 8 MB.
+_RARITY_BITS = 20
+RARITY_BUCKETS = 1 << _RARITY_BITS
+# Spark's generated hash table for aggregates has room for two to the power of this setting.
+_FAST_AGGREGATION_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 _RARITY_LEVELS = 128
-_RARITY_PAGES = 1024
+_RARITY_PAGES = 64
 _RARITY_SHIFT = 56
 _OTHER_SPACE = "\t\v\f\r"
 # The parts of a signature that together tell one set of words from another.
@@ -120,7 +124,7 @@ def _removals(texts: DataFrame, bounds: _Bounds) -> DataFrame:
     """``(identity, removed_lines)`` for the documents that lose a line."""
     lines = texts.select("identity", F.posexplode(F.split(_spaced("text"), "\n")).alias("number", "line"))
     placed = lines.select(F.struct("identity", "number").alias("place"), "line")
-    copies, originals = _copies_and_originals(materialize(_signatures(placed, _rarities(texts), bounds), "signatures"))
+    copies, originals = _copies_and_originals(materialize(_signatures(placed, bounds), "signatures"))
     removed = copies.union(_near_repeats(texts, originals, bounds))
     return removed.groupBy("place.identity").agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
 
@@ -137,36 +141,43 @@ def _copies_and_originals(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("is_copy").select("place"), signed.where(~may_repeat).union(firsts)
 
 
-def _spaced(text: str, spaces: str = _OTHER_SPACE) -> Column:
+def _spaced(text: str) -> Column:
     """In lower case and with plain spaces, at which splitting is several times faster than at a pattern."""
-    spaced = F.lower(text)
-    for space in spaces:
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return spaced
+    spaced, has_other = F.col(text), F.lit(False)
+    for space in _OTHER_SPACE:
+        spaced, has_other = F.replace(spaced, F.lit(space), F.lit(" ")), has_other | F.col(text).contains(space)
+    # Looking for a character costs a fraction of replacing one that is not there.
+    return F.lower(F.when(has_other, spaced).otherwise(F.col(text)))
 
 
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _RARITY_SHIFT)
-
-
-def _word_set(spaced: Column, key: Callable[[Column], Column] = _word_hash) -> Column:
-    return F.array_except(F.transform(F.split(spaced, " "), key), F.array(key(F.lit(""))))
+def _word_set(spaced: Column) -> Column:
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _rarity_bucket(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(RARITY_BUCKETS - 1)
+    return word.bitwiseAND(RARITY_BUCKETS - 1)
 
 
-def _rarities(texts: DataFrame) -> bytes:
-    """For each hash bucket of words, a byte that grows with the logarithm of its count in all texts."""
-    words = texts.select(F.explode(F.split(_spaced("text", _OTHER_SPACE + "\n"), " ")).alias("word"))
-    counts = words.groupBy(_rarity_bucket(F.col("word")).alias("bucket")).count()
+def _rarities(lines: DataFrame) -> Column:
+    """An array with, for each hash bucket of words, a top byte that grows with the logarithm of its count."""
+    spark = lines.sparkSession
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    counts = words.groupBy(_rarity_bucket(F.xxhash64("word")).alias("bucket")).count()
     entry = F.col("bucket") * _RARITY_LEVELS + F.ceil(2 * F.log2("count"))
-    rarities = bytearray(RARITY_BUCKETS)
-    for _, page in counts.groupBy(F.col("bucket") % _RARITY_PAGES).agg(F.collect_list(entry)).collect():
+    levels = bytearray(RARITY_BUCKETS)
+    with session_setting(spark, _FAST_AGGREGATION_SETTING, str(_RARITY_BITS)):
+        pages = counts.groupBy(F.col("bucket") % _RARITY_PAGES).agg(F.collect_list(entry)).collect()
+    for _, page in pages:
         for bucket, level in (divmod(each, _RARITY_LEVELS) for each in page):
-            rarities[bucket] = level
-    return bytes(rarities)
+            levels[bucket] = level
+
+    def rarity(place: Column) -> Column:
+        level = F.ascii(F.substring(F.lit(bytes(levels)), place, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), _RARITY_SHIFT)
+
+    unpacked = F.transform(F.sequence(F.col("id").cast("int") + 1, F.lit(RARITY_BUCKETS)), rarity)
+    return materialize(spark.range(1, numPartitions=1).select(unpacked.alias("rarities")), "rarities").scalar()
 
 
 def _look_up(values: Iterable[int], index: Column) -> Column:
@@ -175,12 +186,13 @@ def _look_up(values: Iterable[int], index: Column) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in signed)})")[index]
 
 
-def _signatures(lines: DataFrame, rarities: bytes, bounds: _Bounds) -> DataFrame:
+def _signatures(lines: DataFrame, bounds: _Bounds) -> DataFrame:
     """For each line with a word: its set's size, digest and bitmaps, its prefix, and whether that has a common word."""
 
     def with_rarity(word: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarities), _rarity_bucket(word) + 1, 1).cast("string"))
-        return _look_up((each << _RARITY_SHIFT for each in range(_RARITY_LEVELS)), level).bitwiseOR(_word_hash(word))
+        key = F.col("rarities")[_rarity_bucket(word)].bitwiseOR(F.shiftrightunsigned(word, 64 - _RARITY_SHIFT))
+        # No key is null, and Spark sorts an array without boxing only if it can tell.
+        return F.coalesce(key, word)
 
     def bitmap(flipping: int) -> Column:
         """Words flip one bit each, so two sets differ in at least as many words as their bitmaps in bits.
@@ -191,8 +203,9 @@ def _signatures(lines: DataFrame, rarities: bytes, bounds: _Bounds) -> DataFrame
         none = F.lit(0).cast("long")
         return F.aggregate("words", none, lambda bits, word: bits.bitwiseXOR(_look_up(flips, word.bitwiseAND(127))))
 
-    ordered = F.sort_array(_word_set(F.col("line"), with_rarity))
-    sets, size = lines.where(F.trim("line") != "").select("place", ordered.alias("words")), F.size("words")
+    worded = lines.where(F.trim("line") != "").withColumn("rarities", _rarities(lines))
+    ordered = F.sort_array(F.transform(_word_set(F.col("line")), with_rarity))
+    sets, size = worded.select("place", ordered.alias("words")), F.size("words")
     prefix = F.slice("words", 1, bounds.prefix_length(size))
     return sets.select(
         "place",

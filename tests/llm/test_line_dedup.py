@@ -9,7 +9,7 @@ from standin.llm import line_dedup
 from standin.llm.line_dedup import dedup_lines
 from standin.operators import joins
 from tests.llm.corpus import documents, edited, in_order, numbered, odd_rows, prose, words
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def is_similar(one, other, ratio):
@@ -54,6 +54,17 @@ def test_texts_without_a_word_lose_nothing(spark):
     assert tuples(dedup_lines(documents(spark, rows))) == brute_force(rows, 0.8)
 
 
+def test_a_prefix_holds_the_rarest_words_of_its_line(spark):
+    lines = frame(spark, "place int, line string", [(number, f"the rare{number} and of to") for number in range(50)])
+    signed = line_dedup._signatures(lines, line_dedup._Bounds(Fraction(1)))
+    assert len({word for ((word,),) in tuples(signed, "prefix")}) == 50
+
+
+def test_every_kind_of_white_space_parts_words(spark):
+    texts = frame(spark, "text string", [(f"One{space}two",) for space in " \t\v\f\r"])
+    assert set(tuples(texts.select(line_dedup._spaced("text").alias("text")))) == {("one two",)}
+
+
 def test_a_family_of_lines_is_settled_without_its_pairs(spark, monkeypatch):
     verify, sizes = line_dedup._verified, []
 
