@@ -56,6 +56,16 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark):
         assert "Broadcast" not in plan_of(attach(rows, lookup, ["supplier_id"]))
 
 
+def test_the_salted_copies_of_a_wide_lookup_are_not_broadcast_when_few_of_its_columns_are_used(spark):
+    rows = spark.range(1_000_000).toDF("product_id")
+    wide = spark.range(20_000).selectExpr("id AS product_id", "id % 7 AS kind", "sha2(string(id), 256) AS name")
+    lookup = materialize(wide, "lookup")
+    stored_bytes = sum(Path(urlparse(name).path).stat().st_size for name in lookup.inputFiles())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(stored_bytes - 1)}):
+        plan = plan_of(attach(rows, lookup, ["product_id"]).select("kind"))
+    assert "_salt" in plan and "Broadcast" not in plan
+
+
 def test_a_small_file_that_unpacks_into_many_rows_is_not_small(spark):
     constant = materialize(spark.range(0, 2_000_000, numPartitions=1).select(F.lit(1).alias("key")), "constant")
     stored_bytes = Path(urlparse(constant.inputFiles()[0]).path).stat().st_size
