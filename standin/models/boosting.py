@@ -3,7 +3,8 @@
 The rows stay partitioned on the executors, beside each model's predictions and each row's node in
 the growing tree. In a pass, every block adds up one level of all trees, of all candidates and
 folds. The sums are shuffled by tree and range of predictors, each reducer offers its range's best
-splits, and only those return. A tree is added to the predictions before the next one begins.
+splits, and only those return. Sums that are too few to be worth a shuffle return themselves. A tree
+is added to the predictions before the next one begins.
 
 Samples are drawn from hashes and residuals are summed exactly, so the trees depend neither on how
 the rows are partitioned nor on which tasks had to be repeated.
@@ -25,14 +26,17 @@ from pyspark import RDD, StorageLevel
 from standin.models.histograms import Level
 from standin.models.learner import BoostSettings
 from standin.models.passes import ERROR, Growth, Key, Model, Pass, Progress, Setup, State
-from standin.models.training_set import Block, TrainingSet
+from standin.models.training_set import Block, TrainingSet, block_count
 from standin.models.trees import Splits, Tree, grow, leaves
 
 # The most predictions that a task holds: its block's rows times its models.
 TASK_PREDICTIONS = 1 << 23
-# The most predictors in a range, and about the most ranges of all models that a reducer holds.
-RANGE_PREDICTORS = 8
-REDUCER_RANGES = 32
+# A cell is the sums of one leaf, predictor and bin, in at most 16 bytes. About the most cells that a reducer adds up,
+# and the most that the blocks together may return in a pass without a shuffle.
+REDUCER_CELLS = 1 << 23
+COLLECTED_CELLS = 1 << 22
+# Rows' nodes are stored once in this many levels. In between, finding them again costs less than storing them.
+LEVELS_PER_STATE = 6
 # Where one block has all rows, a task holds the sums of at most this many models and runs this many rounds.
 TASK_MODELS = 8
 TASK_ROUNDS = 50
@@ -94,31 +98,72 @@ def _rounds(
 
 
 def _across_blocks(training: TrainingSet, models: Sequence[Model]) -> Iterator[_Round]:
-    """Every pass is a Spark job. The sums of a level stay with their reducers, for the next level to subtract from."""
+    """Every pass is a Spark job. Each block sends sums of its own, so models fill the cores before blocks do."""
     cores = training.blocks.context.defaultParallelism
-    n_ranges = max(2, math.ceil(len(training.predictors) / RANGE_PREDICTORS), cores // len(models))
+    n_blocks = min(block_count(training.size, math.ceil(cores / len(models))), training.blocks.getNumPartitions())
+    cells = [_most_cells(training, model.settings) for model in models]
+    is_collected = sum(cells) * n_blocks <= COLLECTED_CELLS
+    n_ranges = 1 if is_collected else max(2, math.ceil(max(cells) / REDUCER_CELLS), cores // len(models))
     setup = _setup(training, models, min(n_ranges, len(training.predictors)))
-    n_keys = len(models) * setup.n_ranges
-    reducers = max(min(n_keys, cores), math.ceil(n_keys / REDUCER_RANGES))
-
-    def reducer_of(key: Key) -> int:
-        return key[0] * setup.n_ranges + key[1]
+    reducers = min(len(models) * setup.n_ranges, cores * math.ceil(sum(cells) / REDUCER_CELLS / cores))
+    states = _Kept(_first_states(training, models, n_blocks, 1), JOBS_PER_CHECKPOINT)
+    sums, level = _CollectedSums() if is_collected else _ShuffledSums(setup.n_ranges, reducers), 0
 
     def run(step: Pass) -> Mapping[Key, Splits | float]:
-        sent = states.follow(states.present.map(step.advance)).flatMap(step.share_out)
-        totals = sent.partitionBy(reducers, reducer_of).mapPartitions(step.add_up, preservesPartitioning=True)
+        nonlocal level
+        level = 0 if step.ended else level
+        advanced = states.present.map(step.advance)
+        if level % LEVELS_PER_STATE == 0:
+            states.follow(advanced)
+        level += 1
+        return sums.results(step, advanced)
+
+    with closing(states), closing(sums):
+        yield from _rounds(setup, range(len(models)), range(max(model.settings.rounds for model in models)), run)
+
+
+def _most_cells(training: TrainingSet, settings: BoostSettings) -> int:
+    """The cells of a full tree's last level, where one of every two sibling leaves is added up."""
+    return min(2 ** max(settings.max_depth - 2, 0), training.size) * len(training.predictors) * training.max_bins
+
+
+class _ShuffledSums:
+    """Reducers add up a level's sums, and keep them for the next level to subtract from."""
+
+    def __init__(self, n_ranges: int, reducers: int) -> None:
+        self._kept, self._partitioner = _Kept(), (reducers, lambda key: key[0] * n_ranges + key[1])
+
+    def results(self, step: Pass, states: RDD[State]) -> Mapping[Key, Splits | float]:
+        received = states.flatMap(step.share_out).partitionBy(*self._partitioner)
+        totals = received.mapPartitions(step.add_up, preservesPartitioning=True)
         # Both sides have the same partitioner, so the union pairs their partitions without a shuffle.
-        totals = sums.present.union(totals) if step.needs_parents else totals
-        results = sums.follow(totals.mapPartitions(step.complete, preservesPartitioning=True)).map(step.choose)
-        return dict(results.collect())
+        totals = self._kept.present.union(totals) if step.needs_parents else totals
+        completed = self._kept.follow(totals.mapPartitions(step.complete, preservesPartitioning=True))
+        return dict(completed.map(step.choose).collect())
 
-    with closing(_Kept(_first_states(training, models, 1), JOBS_PER_CHECKPOINT)) as states, closing(_Kept()) as sums:
-        yield from _rounds(setup, range(len(models)), range(max(model.settings.rounds for model in models)), run)
+    def close(self) -> None:
+        self._kept.close()
+
+
+class _CollectedSums:
+    """The blocks return their sums, and never rows, so that a pass is a single stage."""
+
+    def __init__(self) -> None:
+        self._kept = []
+
+    def results(self, step: Pass, states: RDD[State]) -> Mapping[Key, Splits | float]:
+        totals = step.add_up(states.flatMap(step.sum_up).collect())
+        self._kept = list(step.complete(chain(self._kept if step.needs_parents else [], totals)))
+        return dict(map(step.choose, self._kept))
+
+    def close(self) -> None:
+        self._kept = []
 
 
 def _within_block(training: TrainingSet, models: Sequence[Model]) -> Iterator[_Round]:
     """With one block there is nothing to shuffle, so a job runs the passes of many rounds back to back."""
-    setup, first = _setup(training, models, 1), _first_states(training, models, math.ceil(len(models) / TASK_MODELS))
+    setup = _setup(training, models, 1)
+    first = _first_states(training, models, 1, math.ceil(len(models) / TASK_MODELS))
     with closing(_Kept(first.map(lambda state: (state, [])), JOBS_PER_CHECKPOINT)) as states:
         for start in range(0, max(model.settings.rounds for model in models), TASK_ROUNDS):
             numbers = range(start, start + TASK_ROUNDS)
@@ -143,19 +188,26 @@ def _setup(training: TrainingSet, models: Sequence[Model], n_ranges: int) -> Set
     return Setup(models, training.residual_unit, len(training.predictors), training.max_bins, n_ranges)
 
 
-def _first_states(training: TrainingSet, models: Sequence[Model], least_groups: int) -> RDD[State]:
-    """The blocks, once for each group of models. Groups bound a task's memory, and fill the cores if blocks are few."""
-    blocks, n_blocks = training.blocks, training.blocks.getNumPartitions()
+def _first_states(training: TrainingSet, models: Sequence[Model], n_blocks: int, least_groups: int) -> RDD[State]:
+    """The rows in ``n_blocks``, once for each group of models. Groups bound a task's memory, and fill the cores."""
+    blocks = training.blocks
     for_memory = math.ceil(len(models) * training.size / n_blocks / TASK_PREDICTIONS)
     n_groups = min(len(models), max(least_groups, for_memory, blocks.context.defaultParallelism // n_blocks))
 
+    def deal(partition: int, own: Iterable[Block]) -> Iterator[tuple[int, Block]]:
+        return ((group * n_blocks + partition % n_blocks, block) for block in own for group in range(n_groups))
+
     def begin(partition: int, own: Iterable[Block]) -> Iterator[State]:
         bases = {index: models[index].base for index in range(partition // n_blocks, len(models), n_groups)}
-        for block in own:
+        if parts := list(own):
+            block = Block.joined(parts)
             progress = {index: Progress.at_root(np.full(len(block.labels), base)) for index, base in bases.items()}
             yield State(block, progress)
 
-    return blocks.context.union([blocks] * n_groups).mapPartitionsWithIndex(begin)
+    if n_blocks == blocks.getNumPartitions():
+        return blocks.context.union([blocks] * n_groups).mapPartitionsWithIndex(begin)
+    dealt = blocks.mapPartitionsWithIndex(deal).partitionBy(n_groups * n_blocks, int)
+    return dealt.values().mapPartitionsWithIndex(begin)
 
 
 class _Kept:

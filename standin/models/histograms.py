@@ -16,6 +16,8 @@ from standin.models.trees import SPLIT, Splits, Tree, leaf_score
 
 # A leaf with fewer rows than this many per bin weighs less as rows than as sums.
 ROWS_PER_BIN = 8
+# From this many rows on, predictors are added up one at a time, so that the work stays in the processor's cache.
+MANY_ROWS = 1000
 
 
 class Level(NamedTuple):
@@ -57,7 +59,8 @@ class Rows(NamedTuple):
     bins: np.ndarray
 
     def where(self, is_kept: np.ndarray) -> Rows:
-        return Rows(self.slots[is_kept], self.residuals[is_kept], self.bins[:, is_kept])
+        places = is_kept.nonzero()[0]
+        return Rows(self.slots.take(places), self.residuals.take(places), self.bins.take(places, axis=1))
 
     def cells(self, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
         """Each row's cell and residual, once for every predictor."""
@@ -75,8 +78,16 @@ class Sums(NamedTuple):
 
     @classmethod
     def of(cls, rows: Rows, max_bins: int) -> Sums:
-        cells, residuals = rows.cells(max_bins)
-        return cls.filled(np.bincount(cells), np.bincount(cells, residuals))
+        if len(rows.slots) < MANY_ROWS:
+            cells, residuals = rows.cells(max_bins)
+            return cls.filled(np.bincount(cells), np.bincount(cells, residuals))
+        # With the count as the imaginary part, one addition serves both sums.
+        values, starts, width = rows.residuals + 1j, rows.slots * np.intp(max_bins), len(rows.bins)
+        totals, cells = np.zeros((width, starts.max() + max_bins), complex), np.empty_like(starts)
+        for total, bins in zip(totals, rows.bins):
+            np.add.at(total, np.add(starts, bins, out=cells), values)
+        by_slot = totals.reshape(width, -1, max_bins).swapaxes(0, 1).ravel()
+        return cls.filled(by_slot.imag.astype(np.int64), by_slot.real)
 
     @classmethod
     def filled(cls, counts: np.ndarray, residuals: np.ndarray) -> Sums:
@@ -86,6 +97,10 @@ class Sums(NamedTuple):
     def take(self, places: np.ndarray) -> Sums:
         return Sums(self.cells.take(places), self.counts.take(places), self.residuals.take(places))
 
+    def narrowed(self) -> Sums:
+        """The same sums in the smallest integer types, for sending."""
+        return Sums(_narrow(self.cells), _narrow(self.counts), self.residuals)
+
     def renumbered(self, numbers: np.ndarray, stride: int) -> Sums:
         """Move each leaf or slot, of ``stride`` cells, to its new number. Those numbered -1 and emptied cells go."""
         moves = np.where(numbers < 0, -len(numbers), numbers - np.arange(len(numbers))) * stride
@@ -97,17 +112,20 @@ class Share(NamedTuple):
     """What a block sends for a range of predictors: the sums of its large leaves, and the rows of its small ones."""
 
     sums: Sums
-    rows: Rows
+    rows: Rows | None = None
 
 
 def shares(rows: Rows, widths: Sequence[int], max_bins: int) -> Iterator[Share]:
     """A share for each range of so many predictors. However deep the tree, none outweighs the rows behind it."""
-    is_large = np.bincount(rows.slots).take(rows.slots) >= ROWS_PER_BIN * max_bins
-    large, small, first = rows.where(is_large), rows.where(~is_large), 0
+    is_large = np.bincount(rows.slots) >= ROWS_PER_BIN * max_bins
+    small, first = rows.where(~is_large.take(rows.slots)), 0
+    # Small leaves are added up in one spare slot that is then dropped, which costs less than copying all other rows.
+    numbers = np.append(is_large.nonzero()[0], -1)
+    slots = np.where(is_large, _numbered(is_large), len(numbers) - 1).take(rows.slots)
     for width in widths:
-        cells, counts, residuals = Sums.of(large._replace(bins=large.bins[first : first + width]), max_bins)
+        sums = Sums.of(Rows(slots, rows.residuals, rows.bins[first : first + width]), max_bins)
         unsummed = Rows(_narrow(small.slots), small.residuals, small.bins[first : first + width])
-        yield Share(Sums(_narrow(cells), _narrow(counts), residuals), unsummed)
+        yield Share(sums.renumbered(numbers, width * max_bins).narrowed(), unsummed)
         first += width
 
 
@@ -119,11 +137,14 @@ class Total:
         self._counts, self._residuals = np.zeros(size, np.int64), np.zeros(size)
 
     def add(self, share: Share) -> None:
-        self._counts[share.sums.cells] += share.sums.counts
-        self._residuals[share.sums.cells] += share.sums.residuals
-        cells, residuals = share.rows.cells(self._max_bins)
-        np.add.at(self._counts, cells, 1)
-        np.add.at(self._residuals, cells, residuals)
+        cells = share.sums.cells.astype(np.intp)
+        self._counts[cells] += share.sums.counts
+        self._residuals[cells] += share.sums.residuals
+        if share.rows is not None:
+            cells, residuals = share.rows.cells(self._max_bins)
+            np.add.at(self._counts, cells, 1)
+            # ``add.at`` is fast only for numpy's own type object, and an unpickled array has a copy of it.
+            np.add.at(self._residuals, cells, residuals.view(float))
 
     def sums(self) -> Sums:
         return Sums.filled(self._counts, self._residuals)

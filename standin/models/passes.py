@@ -15,7 +15,7 @@ from standin.functions.hashing import scramble
 from standin.models.histograms import Level, Rows, Share, Sums, Total, best_splits, shares, with_siblings
 from standin.models.learner import BoostSettings
 from standin.models.training_set import Block
-from standin.models.trees import Splits, Tree, step_down
+from standin.models.trees import Splits, Tree, depth_of, route
 
 # Results are keyed by model and range of predictors. A model's squared error travels under a range of its own.
 Key = tuple[int, int]
@@ -45,10 +45,14 @@ class Setup:
 
 
 class Progress(NamedTuple):
-    """For each row of a block, a model's prediction from its finished trees and its node in the growing one."""
+    """For each row of a block, a model's prediction from its finished trees and its node in the growing one.
+
+    The nodes are those that the rows reach within ``depth`` levels.
+    """
 
     predictions: np.ndarray
     nodes: np.ndarray
+    depth: int = 0
 
     @classmethod
     def at_root(cls, predictions: np.ndarray) -> Progress:
@@ -83,13 +87,14 @@ class Pass:
     ended: Mapping[int, Tree]
 
     def advance(self, state: State) -> State:
-        """Move each row one level down, and add the trees that ended to its predictions."""
+        """Move each row down to its present leaf, and add the trees that ended to its predictions."""
         bins, progress = state.block.bins, dict(state.progress)
-        for index, (predictions, nodes) in state.progress.items():
+        for index, (predictions, nodes, depth) in state.progress.items():
             if (tree := self.ended.get(index)) is not None:
-                progress[index] = Progress.at_root(predictions + tree["value"].take(step_down(tree, bins, nodes)))
-            elif index in self.growing and len(tree := self.growing[index].tree) > 1:
-                progress[index] = Progress(predictions, step_down(tree, bins, nodes))
+                progress[index] = Progress.at_root(predictions + tree["value"].take(route(tree, bins, nodes, depth)))
+            elif index in self.growing and depth_of(tree := self.growing[index].tree) > depth:
+                nodes = route(tree, bins, nodes, depth).astype(np.min_scalar_type(len(tree)))
+                progress[index] = Progress(predictions, nodes, depth_of(tree))
         return State(state.block, progress)
 
     def share_out(self, state: State) -> Iterator[tuple[Key, Share | float]]:
@@ -113,10 +118,15 @@ class Pass:
         yield from ((key, total.sums()) for key, total in totals.items())
 
     def add_up_alone(self, state: State) -> Iterator[tuple[Key, Sums | float]]:
-        """The same totals where one block has all rows and one range all predictors."""
+        """The same totals for one block alone, where one range has all predictors."""
         yield from self._errors(state)
         yield from (((index, 0), Sums.of(rows, self.setup.max_bins)) for index, _, rows in self._slot_rows(state))
 
+    def sum_up(self, state: State) -> Iterator[tuple[Key, Share | float]]:
+        """Those totals as shares, which hold no rows."""
+        for key, total in self.add_up_alone(state):
+            yield key, total if key[1] == ERROR else Share(total.narrowed())
+
     def complete(self, keyed: Iterable[tuple[Key, LeafSums | Sums | float]]) -> Iterator[tuple[Key, LeafSums | float]]:
         """The sums of all open leaves, from what the last pass kept and then this pass's totals."""
         kept = {}
@@ -152,14 +162,22 @@ class Pass:
     def _slot_rows(self, state: State) -> Iterator[tuple[int, list[np.ndarray], Rows]]:
         """For each growing tree, its ranges and its sampled rows that lie in a slot."""
         block, unit, draws = state.block, self.setup.unit, cache(partial(_draws, state.block.keys))
+
+        @cache
+        def is_sampled(seed: int, share: float, held_out: int | None) -> np.ndarray:
+            is_drawn = draws(seed, self.round_no) < share if share < 1 else np.ones(len(block.keys), bool)
+            return is_drawn if held_out is None else is_drawn & (block.folds != held_out)
+
         for index in state.progress.keys() & self.growing.keys():
-            (settings, held_out, _), (predictions, nodes) = self.setup.models[index], state.progress[index]
-            slots, ranges = self.growing[index].level.slot_of_node.take(nodes), self.setup.ranges(index, self.round_no)
-            is_used = (slots >= 0) & (draws(settings.seed, self.round_no) < settings.row_sample)
-            rows = (is_used if held_out is None else is_used & (block.folds != held_out)).nonzero()[0]
+            (settings, held_out, _), (predictions, nodes, _) = self.setup.models[index], state.progress[index]
+            slot_of_node, ranges = self.growing[index].level.slot_of_node, self.setup.ranges(index, self.round_no)
+            is_used = (slot_of_node >= 0).take(nodes) & is_sampled(settings.seed, settings.row_sample, held_out)
+            rows, predictors = is_used.nonzero()[0], np.concatenate(ranges)
             residuals = np.rint((block.labels.take(rows) - predictions.take(rows)) / unit) * unit
-            bins = block.bins.take(rows, axis=0).T[np.concatenate(ranges)]
-            yield index, ranges, Rows(slots.take(rows), residuals, bins)
+            bins = np.empty((len(predictors), len(rows)), block.bins.dtype)
+            for predictor, own in zip(predictors, bins):
+                block.bins[:, predictor].take(rows, out=own, mode="clip")
+            yield index, ranges, Rows(slot_of_node.take(nodes.take(rows)), residuals, bins)
 
 
 def _draws(keys: np.ndarray, seed: int, round_no: int) -> np.ndarray:

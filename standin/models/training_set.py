@@ -39,6 +39,12 @@ class Block(NamedTuple):
     folds: np.ndarray
     keys: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable[Block]) -> Block:
+        """The rows of all ``parts``, with each predictor's bins side by side in memory."""
+        bins, *others = map(np.concatenate, zip(*parts))
+        return cls(np.asfortranarray(bins), *others)
+
 
 def fold_of(folds: int = FOLDS) -> Column:
     """A fold that depends on supplier and product alone, so a series is never on both sides."""
@@ -54,7 +60,7 @@ def block_count(rows: int, cores: int) -> int:
 
 def to_bins(columns: Iterable[np.ndarray], cuts: Sequence[Sequence[float]]) -> np.ndarray:
     """For each row and predictor, how many of the predictor's cuts lie below the value."""
-    return np.column_stack([np.searchsorted(edges, values).astype(np.uint8) for values, edges in zip(columns, cuts)])
+    return np.stack([np.searchsorted(edges, values).astype(np.uint8) for values, edges in zip(columns, cuts)]).T
 
 
 def _value_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +145,7 @@ class TrainingSet:
                 labels, folds, keys, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
                 parts.append(Block(to_bins(columns, cuts), labels, folds, keys.view(np.uint64)))
             if parts:
-                yield pa.record_batch({"block": [pickle.dumps(Block(*map(np.concatenate, zip(*parts))))]})
+                yield pa.record_batch({"block": [pickle.dumps(Block.joined(parts))]})
 
         key = F.xxhash64(*self.keys).alias("_key")
         rows = self.rows.select(F.col(LABEL).cast("double"), "fold", key, *self.predictors)

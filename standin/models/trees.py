@@ -55,18 +55,21 @@ def heap_numbers(tree: Tree) -> np.ndarray:
     return numbers
 
 
-def step_down(tree: Tree, bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The node that each row of ``bins`` comes to one level below its present one."""
-    nodes = nodes.astype(np.intp)
-    tested = bins.ravel().take(np.arange(0, bins.size, bins.shape[1]) + tree["predictor"].take(nodes))
-    return tree["left"].astype(np.min_scalar_type(len(tree))).take(nodes) + (tested > tree["cut"].take(nodes))
-
-
-def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
-    """The leaf that each row of ``bins`` ends in."""
-    nodes, level_end = np.zeros(len(bins), np.intp), 1
-    while level_end < len(tree):
-        nodes, level_end = step_down(tree, bins, nodes), tree["left"][:level_end].max() + 2
+def depth_of(tree: Tree) -> int:
+    return int(tree["depth"][-1])
+
+
+def route(tree: Tree, bins: np.ndarray, nodes: np.ndarray | None = None, depth: int = 0) -> np.ndarray:
+    """The leaf that each row of ``bins`` ends in, from the root or from its ``nodes`` after ``depth`` levels."""
+    nodes = np.zeros(len(bins), np.intp) if nodes is None else nodes.astype(np.intp)
+    by_predictor, rows = bins.ravel("F"), np.arange(len(bins))
+    starts, lefts, cuts = tree["predictor"] * np.intp(len(bins)), tree["left"].astype(np.intp), tree["cut"].copy()
+    for _ in range(depth, depth_of(tree)):
+        places = starts.take(nodes)
+        places += rows
+        goes_right = by_predictor.take(places) > cuts.take(nodes)
+        nodes = lefts.take(nodes)
+        nodes += goes_right
     return nodes
 
 

@@ -168,6 +168,31 @@ def test_candidates_of_any_depth_and_length_validate_alike_in_one_block_and_in_s
     assert np.array(spread) == pytest.approx(np.array(wanted), rel=1e-12)
 
 
+@pytest.mark.parametrize("collected_cells", [0, boosting.COLLECTED_CELLS], ids=["shuffled", "collected"])
+def test_shuffled_and_collected_sums_give_the_trees_of_one_block(training, rows, monkeypatch, collected_cells):
+    def trees(training):
+        fits = [boosting.Fit(replace(SMALL, rounds=2, max_depth=1 + seed % 4, seed=seed)) for seed in range(8)]
+        boosting.boost(training, fits)
+        return np.concatenate([tree for fit in fits for tree in fit.trees]).tolist()
+
+    wanted = trees(training)
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 200)
+    monkeypatch.setattr(training_set, "MIN_BLOCK_ROWS", 100)
+    monkeypatch.setattr(boosting, "LEVELS_PER_STATE", 3)
+    monkeypatch.setattr(boosting, "COLLECTED_CELLS", collected_cells)
+    assert trees(TrainingSet(rows, PREDICTORS, KEYS, folds=3)) == wanted
+
+
+def test_a_shallow_model_over_several_blocks_takes_one_stage_per_pass(spark, rows, monkeypatch):
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 150)
+    spread, tracker = TrainingSet(rows, PREDICTORS, KEYS, folds=3), spark.sparkContext.statusTracker()
+    assert spread.blocks.getNumPartitions() == 3
+    spark.sparkContext.setJobGroup("shallow", "shallow")
+    BoostedTrees.fit(spread, SMALL)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("shallow")} == {1}
+
+
 def test_more_candidates_take_no_more_passes(spark, training):
     def jobs(name, candidates):
         spark.sparkContext.setJobGroup(name, name)
