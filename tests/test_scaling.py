@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from standin import feature_store
 from standin.inputs import Inputs
-from standin.operators import joins
+from standin.operators import joins, partitions
 from standin.operators.bloom import might_be_in
 from standin.operators.features import feature_rows
 from standin.operators.growth import winsorize
@@ -180,6 +180,30 @@ def test_more_anchors_add_no_shuffle(spark, odd_data):
     assert one.count(") Exchange") == all_of_them.count(") Exchange") == 3
 
 
+def dealt_tasks(rows) -> int:
+    """The most tasks of any shuffle that adaptive execution may not merge."""
+    return max(map(int, re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(rows))), default=0)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        history.level_totals,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_tasks_multiply_with_the_sales_and_give_the_same_rows(spark, odd_data, monkeypatch, job):
+    wanted, tasks = job(spark, odd_data), 2 * spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(partitions, "TASK_BYTES", Path(odd_data, "unit_reports.parquet").stat().st_size // tasks)
+    rows = job(spark, odd_data)
+    assert dealt_tasks(wanted) == 0 and dealt_tasks(rows) >= tasks
+    assert_same(rows, wanted)
+
+
+def test_rows_of_unknown_size_are_left_to_spark(spark):
+    assert partitions.task_count(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")) is None
+
+
 def test_the_worst_products_are_cut_down_before_the_shuffle(spark, odd_data):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(evaluation.largest_errors(spark, odd_data)))
 
