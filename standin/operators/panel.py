@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from standin.functions.dates import first_open_period, months_apart, period_array
 from standin.operators.bloom import might_be_in
 from standin.operators.joins import attach, fits_one_task
+from standin.operators.partitions import task_count
 from standin.operators.roster import member_role, membership_spells
 from standin.operators.sales import SERIES, is_hidden, net_units
 from standin.periods import Lookback, as_periods
@@ -85,8 +86,10 @@ def anchor_slices(
     if "region_id" in grain:
         rows = rows.fillna({"region_id": NO_REGION})
 
+    tasks = task_count(rows)
     # The calendar bounds the sums of one series, so partitioning them by series cannot be skewed.
-    sums = net_units(rows, [*grain, "cutoff", "first_anchor", "last_anchor"]).repartition(*grain)
+    sums = net_units(rows, [*grain, "cutoff", "first_anchor", "last_anchor"])
+    sums = sums.repartition(tasks, *grain) if tasks else sums.repartition(*grain)
     repeated = sums.withColumn("anchor", F.explode(period_array(anchors)))
     repeated = repeated.where("anchor >= first_anchor AND anchor <= last_anchor")
     return net_units(repeated, ["anchor", *grain, "cutoff"]).where(F.col("units") > 0).withColumn("role", member_role())

@@ -189,6 +189,8 @@ def dealt_tasks(rows) -> int:
     "job",
     [
         history.level_totals,
+        history.level_history,
+        panel.anchor_panel,
     ],
     ids=lambda job: job.__name__,
 )
