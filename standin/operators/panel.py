@@ -87,6 +87,9 @@ def anchor_slices(
         rows = rows.fillna({"region_id": NO_REGION})
 
     tasks = task_count(rows)
+    if tasks and "region_id" in grain:
+        # Few suppliers share a region's product and month, so summing within a split would hold nearly all its rows.
+        rows = rows.repartition(tasks, *grain)
     # The calendar bounds the sums of one series, so partitioning them by series cannot be skewed.
     sums = net_units(rows, [*grain, "cutoff", "first_anchor", "last_anchor"])
     sums = sums.repartition(tasks, *grain) if tasks else sums.repartition(*grain)

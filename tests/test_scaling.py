@@ -17,9 +17,10 @@ from standin.operators.features import feature_rows
 from standin.operators.growth import winsorize
 from standin.operators.joins import attach, fits_one_task
 from standin.operators.levels import REGION
+from standin.operators.panel import REGIONAL_SERIES
 from standin.operators.ranking import with_position
 from standin.plans import evaluation, features, history, panel, preparation
-from standin.plans.defaults import ANCHORS
+from standin.plans.defaults import ANCHORS, QUARTERLY
 from standin.sources.scratch import materialize
 from tests.support import assert_same, frame, settings, tuples
 
@@ -202,6 +203,17 @@ def test_tasks_multiply_with_the_sales_and_give_the_same_rows(spark, odd_data, m
     assert_same(rows, wanted)
 
 
+def test_large_regional_sales_are_dealt_once_and_before_they_are_summed(spark, odd_data, monkeypatch):
+    def series():
+        return panel.panel_series(Inputs(spark, odd_data), ANCHORS, QUARTERLY, REGIONAL_SERIES)
+
+    wanted = series()
+    monkeypatch.setattr(partitions, "TASK_BYTES", Path(odd_data, "unit_reports.parquet").stat().st_size // 10)
+    rows = series()
+    assert dealt_tasks(rows) >= 10 and plan_of(rows).count(") Exchange") == 1
+    assert_same(rows, wanted)
+
+
 def test_rows_of_unknown_size_are_left_to_spark(spark):
     assert partitions.task_count(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")) is None
 
