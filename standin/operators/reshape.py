@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standin.functions.dates import is_within, months_apart, period_array
+from standin.operators.partitions import spread
 from standin.operators.sales import SERIES
 from standin.periods import Lookback, Span, months_from, period_range
 
@@ -22,7 +23,7 @@ def monthly_cells(sales: DataFrame, span: Span) -> DataFrame:
     sums = (f"sum(IF(month_no = {number}, units, 0D))" for number in range(months_from(*span) + 1))
     cells = ", ".join(f"greatest({total}, 0D)" for total in sums)
     return (
-        sales.where(is_within("period", span))
+        spread(sales.where(is_within("period", span)), SERIES)
         .withColumn("month_no", months_apart("period", F.lit(span[0])))
         .groupBy(*SERIES)
         .agg(F.expr(f"array({cells}) AS cells"))

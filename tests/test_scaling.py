@@ -192,6 +192,9 @@ def dealt_tasks(rows) -> int:
         history.level_totals,
         history.level_history,
         panel.anchor_panel,
+        preparation.pivot_periods,
+        preparation.dense_series,
+        history.monthly_history_windows,
     ],
     ids=lambda job: job.__name__,
 )
