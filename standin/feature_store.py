@@ -63,7 +63,9 @@ class FeatureStore:
         return f"features/{self.spec.name}/{part}" + (f"/{label_of(period)}" if period else "")
 
     def table(self, use: str) -> Table:
-        return self.workspace.table(self.step_name(use), self.spec.schema(labelled=use == TRAINING), BY_PERIOD)
+        """Feature rows are so wide that regrouping them into fewer files would outweigh all other shuffles."""
+        schema = self.spec.schema(labelled=use == TRAINING)
+        return self.workspace.table(self.step_name(use), schema, BY_PERIOD, compact=False)
 
     def training_rows(self, periods: Sequence[date]) -> DataFrame:
         return self.dictionary(training=periods).encode(self.table(TRAINING).read(periods))

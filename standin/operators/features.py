@@ -7,7 +7,7 @@ joins; the much wider statistics are computed from them at the very end.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,11 +80,13 @@ def feature_rows(
 ) -> DataFrame:
     """One row of predictors, with the label, for each of stored ``series``."""
     by_product = {level: table for level, table in levels.items() if set(level.keys) <= set(PRODUCT_COLUMNS)}
-    rows = _with_product_facts(series, by_product, prices, dictionary)
+    rows = series
     for level, table in levels.items():
         if level not in by_product:
             keys = ["anchor", *level.keys]
             rows = attach(rows, table, keys, key_counts=series.groupBy(*keys).count())
+    # The products' many columns join last, and rows are put in the order of their files while they are still narrow.
+    rows = _with_product_facts(rows, series, by_product, prices, dictionary).sortWithinPartitions("anchor")
 
     histories = []
     for level in spec.levels:
@@ -122,24 +124,31 @@ def packed_predictors(spec: FeatureSpec) -> list[Column | str]:
 
 
 def _with_product_facts(
-    series: DataFrame, levels: Mapping[Level, DataFrame], prices: DataFrame, dictionary: CategoryDictionary
+    rows: DataFrame,
+    series: DataFrame,
+    levels: Mapping[Level, DataFrame],
+    prices: DataFrame,
+    dictionary: CategoryDictionary,
 ) -> DataFrame:
-    """Add all that the anchor and the product determine: some levels, the price and the category code.
+    """Give the ``rows`` of stored ``series`` all that anchor and product determine: levels, price and category code.
 
     Lookups too large to broadcast are first joined to the products, so that the series are shuffled once for all.
     """
 
-    def looked_up(rows: DataFrame) -> DataFrame:
-        for level, table in levels.items():
-            rows = attach(rows, table, ["anchor", *level.keys])
-        return dictionary.encode(with_price(rows, prices, "anchor"))
+    def looked_up(rows: DataFrame, counts: Callable[[list[str]], DataFrame | None]) -> DataFrame:
+        rows = with_price(rows, prices, "anchor", counts(keys))
+        for level in sorted(levels, key=lambda level: "product_id" not in level.keys):
+            level_keys = ["anchor", *level.keys]
+            rows = attach(rows, levels[level], level_keys, key_counts=counts(level_keys))
+        return dictionary.encode(rows)
 
-    if all(map(fits_one_task, [*levels.values(), prices, dictionary.codes])):
-        return looked_up(series)
     keys = ["anchor", "product_id"]
+    if all(map(fits_one_task, [*levels.values(), prices, dictionary.codes])):
+        return looked_up(rows, lambda _: None)
     attributes = [name for name in PRODUCT_COLUMNS if name in series.columns and name not in keys]
-    facts = looked_up(series.select(*keys, *attributes).distinct()).drop(*attributes)
-    return attach(series, materialize(facts, "product-facts"), keys, key_counts=series.groupBy(*keys).count())
+    products = materialize(series.select(*keys, *attributes).distinct(), "products")
+    facts = looked_up(products, lambda names: products.groupBy(*names).count()).drop(*attributes)
+    return attach(rows, materialize(facts, "product-facts"), keys, key_counts=series.groupBy(*keys).count())
 
 
 def _imputed_lags(spec: FeatureSpec) -> Column:

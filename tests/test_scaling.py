@@ -22,6 +22,7 @@ from standin.operators.ranking import with_position
 from standin.plans import evaluation, features, history, panel, preparation
 from standin.plans.defaults import ANCHORS, QUARTERLY
 from standin.sources.scratch import materialize
+from standin.sources.tables import Table
 from tests.support import assert_same, frame, settings, tuples
 
 
@@ -144,6 +145,20 @@ def test_series_pass_through_three_joins_when_nothing_can_be_broadcast(large_sca
     assert plans[0].count(") Exchange") == 6
 
 
+def test_wide_feature_rows_of_many_periods_are_written_without_a_shuffle(spark, example_data, monkeypatch):
+    plans, writer_of = [], Table._writer
+
+    def recording(table, *arguments, **options):
+        writer = writer_of(table, *arguments, **options)
+        if table.path.endswith(feature_store.TRAINING):
+            plans.append(plan_of(writer._df))
+        return writer
+
+    monkeypatch.setattr(Table, "_writer", recording)
+    features.monthly_feature_backfill(spark, example_data, anchors=ANCHORS)
+    assert len(plans) == 1 and "REBALANCE" not in plans[0]
+
+
 def test_months_before_the_first_cutoff_bypass_the_join_and_lose_nothing(spark, large_scale_spark, example_data):
     for span in (None, (date(2016, 12, 1), date(2017, 3, 1)), (date(2017, 6, 1), date(2017, 9, 1))):
         assert_same(*(Inputs(session, example_data).observed(span) for session in (large_scale_spark, spark)))
