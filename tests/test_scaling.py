@@ -13,6 +13,7 @@ from standin import feature_store
 from standin.inputs import Inputs
 from standin.operators import joins, partitions
 from standin.operators.bloom import might_be_in
+from standin.operators.evaluation import with_truth
 from standin.operators.features import feature_rows
 from standin.operators.growth import winsorize
 from standin.operators.joins import attach, fits_one_task
@@ -201,6 +202,11 @@ def dealt_tasks(rows) -> int:
     return max(map(int, re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(rows))), default=0)
 
 
+def runs_with_truth(spark, data):
+    inputs = Inputs(spark, data)
+    return with_truth(inputs.runs, inputs.sales())
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -210,6 +216,7 @@ def dealt_tasks(rows) -> int:
         preparation.pivot_periods,
         preparation.dense_series,
         history.monthly_history_windows,
+        runs_with_truth,
     ],
     ids=lambda job: job.__name__,
 )
