@@ -16,7 +16,7 @@ import math
 from collections import ChainMap
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import chain, zip_longest
 
@@ -35,8 +35,10 @@ TASK_PREDICTIONS = 1 << 23
 # and the most that the blocks together may return in a pass without a shuffle.
 REDUCER_CELLS = 1 << 23
 COLLECTED_CELLS = 1 << 22
-# Rows' nodes are stored once in this many levels. In between, finding them again costs less than storing them.
-LEVELS_PER_STATE = 6
+# Following a few levels again costs less than storing a block's state. It is stored once a core's models together
+# have grown this many, but no more often than every few passes.
+LEVELS_PER_STATE = 24
+MIN_PASSES_PER_STATE = 3
 # Where one block has all rows, a task holds the sums of at most this many models and runs this many rounds.
 TASK_MODELS = 8
 TASK_ROUNDS = 50
@@ -107,21 +109,29 @@ def _across_blocks(training: TrainingSet, models: Sequence[Model]) -> Iterator[_
     setup = _setup(training, models, min(n_ranges, len(training.predictors)))
     reducers = min(len(models) * setup.n_ranges, cores * math.ceil(sum(cells) / REDUCER_CELLS / cores))
     states = _Kept(_first_states(training, models, n_blocks, 1), JOBS_PER_CHECKPOINT)
-    sums, level = _CollectedSums() if is_collected else _ShuffledSums(setup.n_ranges, reducers), 0
+    sums = _CollectedSums() if is_collected else _ShuffledSums(setup.n_ranges, reducers)
+    interval = max(MIN_PASSES_PER_STATE, LEVELS_PER_STATE // math.ceil(len(models) / max(cores // n_blocks, 1)))
+    unstored: list[Pass] = []
 
     def run(step: Pass) -> Mapping[Key, Splits | float]:
-        nonlocal level
-        level = 0 if step.ended else level
-        advanced = states.present.map(step.advance)
-        if level % LEVELS_PER_STATE == 0:
+        steps = [*(replace(earlier, growing={}) for earlier in unstored if earlier.ended), step]
+        advanced = states.present.map(partial(_advanced, steps))
+        unstored.append(step)
+        if len(unstored) == interval or not states.present.is_cached:
             states.follow(advanced)
-        level += 1
+            unstored.clear()
         return sums.results(step, advanced)
 
     with closing(states), closing(sums):
         yield from _rounds(setup, range(len(models)), range(max(model.settings.rounds for model in models)), run)
 
 
+def _advanced(steps: Iterable[Pass], state: State) -> State:
+    for step in steps:
+        state = step.advance(state)
+    return state
+
+
 def _most_cells(training: TrainingSet, settings: BoostSettings) -> int:
     """The cells of a full tree's last level, where one of every two sibling leaves is added up."""
     return min(2 ** max(settings.max_depth - 2, 0), training.size) * len(training.predictors) * training.max_bins

@@ -193,6 +193,23 @@ def test_a_shallow_model_over_several_blocks_takes_one_stage_per_pass(spark, row
     assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("shallow")} == {1}
 
 
+def test_blocks_are_stored_once_in_several_rounds_and_lost_ones_are_made_again(spark, training, rows, monkeypatch):
+    settings, stored, follow = replace(SMALL, rounds=13), [], boosting._Kept.follow
+    wanted = BoostedTrees.fit(training, settings)
+
+    def lose_all_caches(kept, following):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        stored.append(following)
+        return follow(kept, following)
+
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 150)
+    monkeypatch.setattr(boosting, "JOBS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting._Kept, "follow", lose_all_caches)
+    assert BoostedTrees.fit(TrainingSet(rows, PREDICTORS, KEYS, folds=3), settings).nodes() == wanted.nodes()
+    assert len(stored) == 2
+
+
 def test_more_candidates_take_no_more_passes(spark, training):
     def jobs(name, candidates):
         spark.sparkContext.setJobGroup(name, name)
