@@ -1,5 +1,6 @@
 """Boosting and cross-validation, on made-up rows with a planted signal."""
 
+import gc
 import math
 import random
 from collections import Counter
@@ -210,6 +211,15 @@ def test_blocks_are_stored_once_in_several_rounds_and_lost_ones_are_made_again(s
     assert len(stored) == 2
 
 
+def test_a_worker_that_runs_passes_no_longer_searches_its_imports_for_garbage(training):
+    def searched_and_spared(block):
+        boosting._advanced([], passes.State(block, {}))
+        return len(gc.get_objects()), gc.get_freeze_count()
+
+    ((searched, spared),) = training.blocks.map(searched_and_spared).collect()
+    assert searched < spared
+
+
 def test_more_candidates_take_no_more_passes(spark, training):
     def jobs(name, candidates):
         spark.sparkContext.setJobGroup(name, name)
