@@ -5,12 +5,13 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from standin.models import boosting, passes, training_set
+from standin.models import boosting, histograms, passes, training_set
 from standin.models.learner import BoostSettings
 from standin.models.training_set import MAX_BLOCK_ROWS, Block, TrainingSet, block_count, fold_of
 from standin.models.trees import is_split, route
@@ -126,6 +127,18 @@ def test_a_deep_tree_ships_no_more_than_its_rows_and_no_reducer_gets_all_predict
     assert max(shipped) < whole.bins.nbytes + whole.labels.nbytes
 
 
+@pytest.mark.parametrize(("width", "n_slots", "max_bins"), [(5, 3, 16), (2, 17, 64), (4, 1, 256)])
+def test_many_rows_are_added_once_for_two_predictors_and_give_the_same_sums(monkeypatch, width, n_slots, max_bins):
+    draw, size = np.random.default_rng(1), histograms.ROWS_PER_BIN_PAIR * n_slots * max_bins**2
+    bins = draw.integers(0, max_bins, (width, size), dtype=np.uint8)
+    rows = histograms.Rows(draw.integers(0, n_slots, size), draw.integers(-999, 999, size) / 8, bins)
+    cells, residuals = rows.cells(max_bins)
+    wanted = histograms.Sums.filled(np.bincount(cells), np.bincount(cells, residuals))
+    monkeypatch.setattr(histograms, "_add_in_pairs", in_pairs := Mock(wraps=histograms._add_in_pairs))
+    assert all(map(np.array_equal, histograms.Sums.of(rows, max_bins), wanted))
+    in_pairs.assert_called_once()
+
+
 def test_the_model_splits_on_the_signal_and_never_on_a_constant(model, rows):
     splits = model.split_counts()
     assert splits.most_common(1)[0][0] == "signal"
