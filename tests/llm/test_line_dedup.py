@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from standin.llm import line_dedup
 from standin.llm.line_dedup import dedup_lines
@@ -60,6 +61,23 @@ def test_a_prefix_holds_the_rarest_words_of_its_line(spark):
     assert len({word for ((word,),) in tuples(signed, "prefix")}) == 50
 
 
+def test_rarities_take_a_byte_per_bucket_and_are_never_collected(spark, monkeypatch):
+    lines = frame(spark, "line string", [("often often twice",), ("often twice once often",)])
+    with monkeypatch.context() as patched:
+        patched.setattr(type(lines), "collect", None)
+        rarities = line_dedup._rarities(lines)
+    assert rarities.dtypes == [("rarities", "array<tinyint>")]
+    buckets = (line_dedup._rarity_bucket(F.xxhash64(F.lit(word))) for word in ("never", "once", "twice", "often"))
+    levels = rarities.select(F.size("rarities"), *(F.col("rarities")[bucket] for bucket in buckets))
+    assert tuples(levels) == [(line_dedup.RARITY_BUCKETS, 0, 0, 2, 4)]
+
+
+def test_every_word_of_a_small_set_flips_its_bit(spark):
+    sets = spark.range(1, 65).selectExpr("id", "sequence(-64L, id - 65) AS words")
+    bitmaps = sets.selectExpr("id", f"{line_dedup._small_bitmap(range(64))} AS bitmap")
+    assert [bitmap % 2**64 for _, bitmap in tuples(bitmaps)] == [2**size - 1 for size in range(1, 65)]
+
+
 def test_every_kind_of_white_space_parts_words(spark):
     texts = frame(spark, "text string", [(f"One{space}two",) for space in " \t\v\f\r"])
     assert set(tuples(texts.select(line_dedup._spaced("text").alias("text")))) == {("one two",)}
