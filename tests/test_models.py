@@ -127,6 +127,23 @@ def test_a_deep_tree_ships_no_more_than_its_rows_and_no_reducer_gets_all_predict
     assert max(shipped) < whole.bins.nbytes + whole.labels.nbytes
 
 
+def test_reducers_keep_narrow_sums_and_none_of_the_last_level(training, rows, monkeypatch):
+    settings, kept, results = replace(SMALL, rounds=1, max_depth=3), [], boosting._ShuffledSums.results
+    wanted = BoostedTrees.fit(training, settings)
+
+    def recording(sums, step, states):
+        outcome = results(sums, step, states)
+        kept.append([value.sums for _, value in sums._kept.present.collect() if isinstance(value, passes.LeafSums)])
+        return outcome
+
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 200)
+    monkeypatch.setattr(boosting, "COLLECTED_CELLS", 0)
+    monkeypatch.setattr(boosting._ShuffledSums, "results", recording)
+    assert BoostedTrees.fit(TrainingSet(rows, PREDICTORS, KEYS, folds=3), settings).nodes() == wanted.nodes()
+    assert [bool(level) for level in kept] == [True, True, False, False]
+    assert all(sums.cells.itemsize + sums.counts.itemsize <= 4 for level in kept for sums in level)
+
+
 @pytest.mark.parametrize(("width", "n_slots", "max_bins"), [(5, 3, 16), (2, 17, 64), (4, 1, 256)])
 def test_many_rows_are_added_once_for_two_predictors_and_give_the_same_sums(monkeypatch, width, n_slots, max_bins):
     draw, size = np.random.default_rng(1), histograms.ROWS_PER_BIN_PAIR * n_slots * max_bins**2
