@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,5 +97,37 @@ def test_a_family_of_lines_is_settled_without_its_pairs(spark, monkeypatch):
     assert sum(sizes) < 5000
 
 
+def test_lines_are_split_once_for_counting_and_signing_and_nothing_stays_cached(spark, monkeypatch):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(line_dedup, "_hashes", hashes := Mock(wraps=line_dedup._hashes))
+    lines = frame(spark, "place int, line string", [(0, "one  two one"), (1, " "), (2, "three")])
+    signed = line_dedup._signatures(lines, line_dedup._Bounds(Fraction(4, 5)))
+    assert tuples(signed, "place", "size") == [(0, 2), (2, 1)]
+    hashes.assert_called_once()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("ratio", [Fraction(4, 5), Fraction(1, 5), Fraction(1)], ids=str)
+def test_bands_keep_every_plausible_meeting_and_part_unlike_sizes(spark, ratio):
+    bounds, columns = line_dedup._Bounds(ratio), ["id AS line_id", "int(id) AS size", "0L AS low", "0L AS high"]
+    sets = spark.range(1, 80).selectExpr(*columns)
+    sets = sets.withColumn("prefix", F.sequence(F.lit(-1), -bounds.prefix_length(F.col("size"))))
+
+    def meetings(postings, condition):
+        met = postings.alias("own").join(postings.alias("other"), F.expr("own.word = other.word") & condition)
+        return set(tuples(met.selectExpr("own.size", "other.size AS other_size", "own.index")))
+
+    banded, plausible = line_dedup._postings(sets, bounds), bounds.plausible("own", "other")
+    plain = sets.select("*", F.posexplode("prefix").alias("index", "word"))
+    assert meetings(banded, plausible) == meetings(plain, plausible) != set()
+    assert not meetings(banded, F.col("own.size") > 2 * bounds.largest_partner(F.col("other.size")))
+
+
+def test_a_line_with_two_words_of_one_short_hash_is_not_its_own_match(spark):
+    schema = "line_id bigint, word bigint, size int, index int, low bigint, high bigint, position bigint"
+    holders = frame(spark, schema, [(7, 1, 20, 0, 0, 0, 0), (7, 1, 20, 1, 0, 0, 1), (8, 1, 20, 0, 0, 0, 2)])
+    assert tuples(line_dedup._candidates(holders, holders, line_dedup._Bounds(Fraction(4, 5)))) == [(8, 7)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
