@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,6 +240,19 @@ def test_large_regional_sales_are_dealt_once_and_before_they_are_summed(spark, o
     assert_same(rows, wanted)
 
 
+def test_large_sales_are_scanned_in_small_splits_and_the_session_is_left_alone(spark, odd_data, tmp_path, monkeypatch):
+    path, tasks = tmp_path / "unit_reports.parquet", 2 * spark.sparkContext.defaultParallelism + 1
+    reports = pq.read_table(Path(odd_data, path.name))
+    pq.write_table(reports, path, row_group_size=len(reports) // (4 * tasks) + 1)
+    wanted, split_size = Inputs(spark, tmp_path).sales(), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(partitions, "SPLIT_BYTES", path.stat().st_size // tasks)
+    rows = Inputs(spark, tmp_path).sales()
+    assert rows.rdd.getNumPartitions() >= tasks > wanted.rdd.getNumPartitions()
+    assert max(tuples(rows.groupBy(F.spark_partition_id()).count(), "count"))[0] < wanted.count() / 2
+    assert rows.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+    assert_same(rows, wanted)
+
+
 def test_rows_of_unknown_size_are_left_to_spark(spark):
     assert partitions.task_count(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")) is None
 
