@@ -2,16 +2,18 @@
 
 import gc
 import math
+import pickle
 import random
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from standin.models import boosting, histograms, passes, training_set
+from standin.models import block_files, boosting, histograms, passes, training_set, trees
 from standin.models.learner import BoostSettings
 from standin.models.training_set import MAX_BLOCK_ROWS, Block, TrainingSet, block_count, fold_of
 from standin.models.trees import is_split, route
@@ -241,6 +243,37 @@ def test_blocks_are_stored_once_in_several_rounds_and_lost_ones_are_made_again(s
     assert len(stored) == 2
 
 
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted folder", "other store"])
+def test_blocks_travel_as_paths_where_they_can_be_mapped(model, rows, monkeypatch, is_mounted):
+    blocks, results = [], boosting._CollectedSums.results
+
+    def recording(sums, step, states):
+        sent = states.map(lambda state: (len(pickle.dumps(state.block)), getattr(state.block, "path", None)))
+        blocks.extend(sent.collect())
+        return results(sums, step, states)
+
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 200)
+    monkeypatch.setattr(boosting._CollectedSums, "results", recording)
+    if not is_mounted:
+        monkeypatch.setattr(block_files.OwnFolder, "uri", lambda folder: f"hdfs://store{folder.path}")
+    assert BoostedTrees.fit(TrainingSet(rows, PREDICTORS, KEYS, folds=3), SMALL).nodes() == model.nodes()
+    assert {(size < 500, path is not None) for size, path in blocks} == {(is_mounted, is_mounted)}
+    assert not any(path and Path(path).exists() for _, path in blocks)
+
+
+def test_many_rows_reach_the_same_leaves_from_any_level(training, monkeypatch):
+    (tree,) = BoostedTrees.fit(training, replace(SMALL, rounds=1, max_depth=7, l1_penalty=0, l2_penalty=0)).trees
+    bins = np.random.default_rng(2).integers(0, 64, (len(PREDICTORS), 1000), dtype=np.uint8).T
+    wanted = route(tree, bins)
+    monkeypatch.setattr(trees, "COMPARED_ROWS", len(bins))
+    assert trees.depth_of(tree) == 7
+    for depth in range(8):
+        top = tree[tree["depth"] <= depth]
+        is_last = top["depth"] == depth
+        top["left"][is_last], top["cut"][is_last] = is_last.nonzero()[0], 255
+        assert np.array_equal(route(tree, bins, route(top, bins), depth), wanted)
+
+
 def test_a_worker_that_runs_passes_no_longer_searches_its_imports_for_garbage(training):
     def searched_and_spared(block):
         boosting._advanced([], passes.State(block, {}))
