@@ -201,6 +201,18 @@ def test_candidates_of_any_depth_and_length_validate_alike_in_one_block_and_in_s
     assert np.array(spread) == pytest.approx(np.array(wanted), rel=1e-12)
 
 
+def test_over_several_blocks_only_a_batch_of_equally_deep_models_shares_its_passes(training, rows, monkeypatch):
+    candidates = [replace(SMALL, rounds=1, max_depth=depth, seed=seed) for depth, seed in ((1, 0), (2, 0), (2, 1))]
+    wanted = CrossValidation(training).fold_mse(candidates)
+    monkeypatch.setattr(training_set, "MAX_BLOCK_ROWS", 200)
+    monkeypatch.setattr(boosting, "BATCH_MODELS", 4)
+    monkeypatch.setattr(boosting, "_across_blocks", runs := Mock(wraps=boosting._across_blocks))
+    spread = CrossValidation(TrainingSet(rows, PREDICTORS, KEYS, folds=3)).fold_mse(candidates)
+    depths = sorted([model.settings.max_depth for model in call.args[1]] for call in runs.call_args_list)
+    assert depths == [[1, 1, 1], [2, 2, 2], [2, 2, 2]]
+    assert np.array(spread) == pytest.approx(np.array(wanted), rel=1e-12)
+
+
 @pytest.mark.parametrize("collected_cells", [0, boosting.COLLECTED_CELLS], ids=["shuffled", "collected"])
 def test_shuffled_and_collected_sums_give_the_trees_of_one_block(training, rows, monkeypatch, collected_cells):
     def trees(training):
