@@ -17,6 +17,7 @@ from standin.operators.growth import pool_growth, winsorize, with_growth_estimat
 from standin.operators.levels import GROWTH_LEVELS, PRODUCT, REGION, level_key
 from standin.operators.lookups import with_attributes
 from standin.operators.panel import REGIONAL_SERIES
+from standin.operators.partitions import materialize_in_small_tasks
 from standin.operators.roster import KEPT, MISSING, panel_members
 from standin.operators.sales import SERIES
 from standin.periods import Lookback, label_of, period_range
@@ -77,7 +78,8 @@ def growth_estimates(
 def formula_estimates(inputs: Inputs, anchors: Sequence[date], lookback: Lookback, chosen: Column) -> DataFrame:
     """The trailing mean and the three growth estimates of the ``chosen`` series."""
     series = with_attributes(panel_series(inputs, anchors, lookback), inputs.products, ["maker_id", "category"])
-    estimates = with_growth_estimates(materialize(series, "series"), chosen, GROWTH_LEVELS, lookback.lags)
+    series = materialize_in_small_tasks(series, "series")
+    estimates = with_growth_estimates(series, chosen, GROWTH_LEVELS, lookback.lags)
     return estimates.select(
         "anchor", *SERIES, "role", "cutoff", "own_mean", *(f"{level.name}_growth_est" for level in GROWTH_LEVELS)
     )

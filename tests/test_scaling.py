@@ -21,7 +21,7 @@ from standin.operators.joins import attach, fits_one_task
 from standin.operators.levels import REGION
 from standin.operators.panel import REGIONAL_SERIES
 from standin.operators.ranking import with_position
-from standin.plans import evaluation, features, history, panel, preparation
+from standin.plans import evaluation, features, growth, history, panel, preparation
 from standin.plans.defaults import ANCHORS, QUARTERLY
 from standin.sources.scratch import materialize
 from standin.sources.tables import Table
@@ -253,6 +253,25 @@ def test_large_sales_are_scanned_in_small_splits_and_the_session_is_left_alone(s
     assert_same(rows, wanted)
 
 
+@pytest.mark.parametrize("job", [growth.impute_by_growth], ids=lambda job: job.__name__)
+def test_reducers_of_large_sales_stay_small_and_the_session_is_left_alone(spark, odd_data, monkeypatch, job):
+    names, used = (partitions.REDUCER_SIZE_SETTING, partitions.REDUCER_COUNT_SETTING), []
+    wanted, own, tasks = job(spark, odd_data), [spark.conf.get(name) for name in names], 24
+
+    def recording(rows, purpose):
+        settings_used = rows._jdf.sparkSession().conf()
+        used.append([int(settings_used.get(name)) for name in names])
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(partitions, "TASK_BYTES", Path(odd_data, "unit_reports.parquet").stat().st_size // tasks)
+    monkeypatch.setattr(partitions, "materialize", recording)
+    rows = job(spark, odd_data)
+    ((size, count),) = used
+    assert size == partitions.REDUCER_BYTES and count >= tasks
+    assert rows.sparkSession is spark and [spark.conf.get(name) for name in names] == own
+    assert_same(rows, wanted)
+
+
 def test_rows_of_unknown_size_are_left_to_spark(spark):
     assert partitions.task_count(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")) is None
 
