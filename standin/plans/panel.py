@@ -14,6 +14,7 @@ from standin.inputs import Data, Inputs
 from standin.operators import quality
 from standin.operators.lookups import with_attributes, with_price
 from standin.operators.panel import anchor_slices, member_sales, trailing_series
+from standin.operators.partitions import materialize_in_small_tasks, task_count
 from standin.operators.roster import (
     MISSING,
     anchor_activity,
@@ -109,7 +110,7 @@ def series_labels(
 ) -> DataFrame:
     """List the series that get a feature row at each anchor, with label, price and whether they have history."""
     inputs = Inputs.of(spark, data)
-    return with_price(panel_series(inputs, anchors, lookback), inputs.prices(anchors), "anchor").select(
+    labels = with_price(panel_series(inputs, anchors, lookback), inputs.prices(anchors), "anchor").select(
         "anchor",
         *SERIES,
         "role",
@@ -117,6 +118,7 @@ def series_labels(
         (history.maximum(lookback.lags) > 0).alias("has_history"),
         "price",
     )
+    return materialize_in_small_tasks(labels, "labels") if task_count(labels) else labels
 
 
 def panel_coverage(

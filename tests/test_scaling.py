@@ -253,7 +253,7 @@ def test_large_sales_are_scanned_in_small_splits_and_the_session_is_left_alone(s
     assert_same(rows, wanted)
 
 
-@pytest.mark.parametrize("job", [growth.impute_by_growth], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [growth.impute_by_growth, panel.series_labels], ids=lambda job: job.__name__)
 def test_reducers_of_large_sales_stay_small_and_the_session_is_left_alone(spark, odd_data, monkeypatch, job):
     names, used = (partitions.REDUCER_SIZE_SETTING, partitions.REDUCER_COUNT_SETTING), []
     wanted, own, tasks = job(spark, odd_data), [spark.conf.get(name) for name in names], 24
